@@ -2,7 +2,7 @@
 
 from starloom.errors import ModelError, SourceError, WarehouseError
 from starloom.plans.model import Calendar, Dimension, Link, StarModel
-from starloom.plans.refresh import LoadReport, refresh_star
+from starloom.plans.refresh import LoadReport, load_model
 from starloom.retail.loads import ExportOptions, load_dimension, load_fact, load_star, load_star_from_deliveries
 from starloom.retail.model import SALES_STAR
 from starloom.session import open_session
@@ -22,9 +22,9 @@ __all__ = [
     "WarehouseError",
     "load_dimension",
     "load_fact",
+    "load_model",
     "load_star",
     "load_star_from_deliveries",
     "open_session",
     "open_warehouse",
-    "refresh_star",
 ]

@@ -10,7 +10,7 @@ LATIN_1 = "ISO-8859-1"
 
 def fold_spelling(text: Column | str) -> Column:
     """Lower-case text with single inner spaces and no outer ones. Accents stay."""
-    return F.lower(F.trim(F.regexp_replace(text, r"[ \t\r\n ]+", " ")))
+    return F.lower(F.trim(F.regexp_replace(text, r"[ \t\r\n\xA0]+", " ")))
 
 
 def words(text: Column | str) -> Column:

@@ -19,10 +19,14 @@ def cluster_customers(lines: DataFrame, clusters: int = 5, seed: int = 0) -> Dat
     purchases = lines.withColumn("ordered_on", line_date("order_date")).dropna(subset=["customer_id", "ordered_on"])
     customers = customer_activity(purchases, "customer_id", "ordered_on", "order_id", "sales")
     customers = customers.withColumn("total_sales", F.col("total_sales").cast("double"))
+    as_one_cluster = customers.withColumn("cluster_no", F.lit(0).cast("long"))
     if customers.isEmpty():
-        return customers.withColumn("cluster_no", F.lit(0).cast("long"))
+        return as_one_cluster
     logs = F.array(*(F.log1p(F.greatest(name, F.lit(0.0))) for name in _MEASURES))
     points = customers.withColumn("logs", array_to_vector(logs))
-    points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points).transform(points)
+    scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points)
+    if not scaler.std.numNonzeros():
+        return as_one_cluster
+    points = scaler.transform(points)
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005).fit(points)
     return model.transform(points).select(*customers.columns, F.col("prediction").cast("long").alias("cluster_no"))

@@ -71,10 +71,8 @@ def find_hot_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
         F.count("*").alias("total_lines"),
         *(F.expr(f"approx_top_k_accumulate(`{name}`, {_TRACKED_VALUES})").alias(name) for name in columns),
     )
-    most = math.ceil(1 / min_share)
-    tops = (f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {_TRACKED_VALUES}), {most}) AS `{name}`" for name in columns)
-    merged = partial.selectExpr("sum(total_lines) AS total_lines", *tops)
-    candidates = merged.unpivot("total_lines", list(columns), "column_name", "top").select(
-        "column_name", F.inline("top").alias("key_value", "estimated_lines"), "total_lines"
-    )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {math.ceil(1 / min_share)})"
+    sketches = partial.unpivot("total_lines", list(columns), "column_name", "sketch")
+    merged = sketches.groupBy("column_name").agg(F.expr(top).alias("top"), F.sum("total_lines").alias("total_lines"))
+    candidates = merged.select("column_name", F.inline("top").alias("key_value", "estimated_lines"), "total_lines")
     return candidates.where(F.col("estimated_lines") >= min_share * F.col("total_lines"))

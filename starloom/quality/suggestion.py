@@ -23,9 +23,9 @@ from starloom.quality.profiling import profile_columns
 # Text with more distinct values per row than this is a document number, which stays on the fact.
 _DOCUMENT_SHARE = 0.25
 _MIN_DATE_SHARE = 0.9
-# Columns belong together from the first strength on. One that reaches the second for all others is their key.
-_RELATED = 0.6
-_IDENTIFIES = 0.8
+# From this strength on, one column determines another in spite of slips. Below it there is only a tendency, such as a
+# customer's usual place, and keeping one value per member would misfile the other rows.
+_DETERMINES = 0.8
 
 Strengths = dict[tuple[str, str], float]
 
@@ -148,7 +148,7 @@ def _arrange_dimensions(labels: dict[str, Suggestion], strengths: Strengths) ->
     """Related columns form a dimension, and all unrelated ones together form one more."""
     group_of = {name: {name} for name in labels}
     for (key, other), strength in strengths.items():
-        if strength >= _RELATED:
+        if strength >= _DETERMINES:
             merged = group_of[key] | group_of[other]
             group_of |= dict.fromkeys(merged, merged)
     related = {tuple(sorted(group)) for group in group_of.values() if len(group) > 1}
@@ -157,7 +157,7 @@ def _arrange_dimensions(labels: dict[str, Suggestion], strengths: Strengths) ->
     for group in filter(None, [*related, unrelated]):
         grip = {name: _grip(labels[name], group, strengths) for name in group}
         key = max(group, key=lambda name: (grip[name], labels[name].distinct_values))
-        natural_key = [key] if grip[key] >= _IDENTIFIES else group
+        natural_key = [key] if grip[key] >= _DETERMINES else group
         for name in group:
             parent = _parent(name, group, labels, strengths)
             arranged[name] = replace(
@@ -181,8 +181,8 @@ def _parent(name: str, group: tuple[str, ...], labels: dict[str, Suggestion], st
     coarser = (
         other
         for other in group
-        if strengths.get((name, other), 0) >= _RELATED
-        and strengths.get((other, name), 0) < _IDENTIFIES
+        if strengths.get((name, other), 0) >= _DETERMINES
+        and strengths.get((other, name), 0) < _DETERMINES
         and labels[other].distinct_values < labels[name].distinct_values
     )
     return max(coarser, key=lambda other: labels[other].distinct_values, default=None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ def start_stream(stream: DataFrame, target: StreamTarget, apply: Callable[[Chang
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", target.checkpoint).foreachBatch(handle)
     writer = writer.trigger(processingTime=target.interval) if target.interval else writer.trigger(availableNow=True)
-    with _defaults(spark, _STATE_ON_DISK):
+    with _starting, _defaults(spark, _STATE_ON_DISK):
         return writer.start()
 
 

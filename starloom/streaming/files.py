@@ -17,6 +17,8 @@ from starloom.streaming.batches import StreamTarget, start_stream
 LANDED_LINES = "landed_lines"
 FILE_LOG = "file_log"
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def land_folder(spark: SparkSession, inbox: str, target: StreamTarget, layout: Layout, files_per_batch: int = 1000) -> StreamingQuery:
     """Watch a folder into which finished CSV files are moved, and land them as `land_records` does.
@@ -28,8 +30,8 @@ def land_folder(spark: SparkSession, inbox: str, target: StreamTarget, layout: L
         if paths := [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in batch.collect()]:
             _land(change, CsvFiles(read_records(spark, paths)), layout)
 
-    announced = spark.readStream.format("binaryFile").schema("path string").option("maxFilesPerTrigger", files_per_batch)
-    return start_stream(announced.load(inbox), target, land)
+    arrivals = spark.readStream.load(inbox, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=files_per_batch)
+    return start_stream(arrivals.select("path"), target, land)
 
 
 def land_records(records: DataFrame, target: StreamTarget, layout: Layout) -> StreamingQuery:

@@ -8,7 +8,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -19,9 +22,6 @@ _SPARK_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
 }
 
-# Makes small inputs take the paths of large ones: nothing is broadcast, and shuffles keep all their partitions.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -39,12 +39,30 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    """A small DataFrame from tuples, or from dictionaries in which absent columns are null."""
+    struct = StructType.fromDDL(schema)
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def fetch(data_dir: str | Path, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over a data folder."""
+    with database(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
@@ -57,9 +75,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """A small table, or some of its columns, as sorted tuples."""
-    return in_order((table.select(*columns) if columns else table).collect())
+    return in_order((rows.select(*columns) if columns else rows).collect())
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -76,9 +94,9 @@ def _is_close(found: object, wanted: object) -> bool:
     return found == wanted
 
 
-def assert_matches_statement(result: DataFrame, statement: str, data_dir: str | Path) -> None:
-    """The result has the statement's column names, types and rows."""
+def assert_matches_statement(dtypes: list[tuple[str, str]], rows: list, statement: str, data_dir: str | Path) -> None:
+    """A collected result has the statement's column names, types and rows."""
     with database(data_dir) as connection:
         expected = connection.sql(statement)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert_same_rows(rows, expected.fetchall())
