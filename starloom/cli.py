@@ -11,16 +11,28 @@ import json
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
+from datetime import date
 from pathlib import Path
 
 from starloom.errors import ModelError, SourceError, WarehouseError
 from starloom.functions.dates import DATE_STYLES
 from starloom.functions.fields import MISSING_MARKERS
-from starloom.plans.model import StarModel
+from starloom.maintenance.dimensions import append_members, merge_versions, upsert_members
+from starloom.maintenance.feed import inserts
+from starloom.maintenance.star import KEY_MAP, load_increment, merge_duplicate_members, sample_star
+from starloom.plans.model import Calendar, StarModel
 from starloom.plans.refresh import LoadReport, load_model
 from starloom.registry import QUERIES
-from starloom.retail.loads import ExportOptions, load_dimension, load_fact, load_star, load_star_from_deliveries
-from starloom.retail.model import EXPORT, SALES, SALES_STAR
+from starloom.retail.loads import (
+    ExportOptions,
+    load_dimension,
+    load_fact,
+    load_star,
+    load_star_from_deliveries,
+    open_export,
+)
+from starloom.retail.model import EXPORT, SALES, SALES_STAR, SALES_STAR_BY_EVENT
+from starloom.retail.tables import StoredStar
 from starloom.session import open_session
 from starloom.sources.warehouse import open_warehouse
 from starloom.streaming.batches import StreamTarget
@@ -54,13 +66,13 @@ def _refresh(arguments: argparse.Namespace) -> None:
     """Rebuild the sales star, or one of its tables, from an export."""
     markers = tuple(marker for marker in MISSING_MARKERS if marker not in arguments.not_missing)
     options = ExportOptions(markers, arguments.date_style, arguments.legacy_postal)
-    spark, ends = open_session(), (arguments.source, arguments.destination)
+    spark, source, destination = open_session(), arguments.source, arguments.destination
     if arguments.table is None:
-        _print(load_star(spark, *ends, options=options))
+        _print(load_star(spark, source, destination, options=options))
     elif arguments.table == SALES:
-        _print([load_fact(spark, *ends, options=options)])
+        _print([load_fact(spark, source, destination, options=options)])
     else:
-        _print([load_dimension(spark, arguments.table, *ends, options=options)])
+        _print([load_dimension(spark, arguments.table, source, destination, options=options)])
 
 
 def _refresh_from_files(arguments: argparse.Namespace) -> None:
@@ -74,6 +86,46 @@ def _build(arguments: argparse.Namespace) -> None:
     _print(load_model(open_session(), model, arguments.source, arguments.destination))
 
 
+def _merge(arguments: argparse.Namespace) -> None:
+    """Merge an export into one published dimension, so that every existing key stays valid."""
+    dimension = SALES_STAR.dimension(arguments.table)
+    if isinstance(dimension, Calendar) and arguments.mode != "append":
+        raise ModelError("Days never change, so a calendar can only be appended to")
+    spark = open_session()
+    lines = open_export(spark, arguments.source, dimension.table)
+    warehouse = open_warehouse(spark, arguments.destination)
+    if arguments.mode == "append":
+        append_members(warehouse, lines, SALES_STAR, dimension)
+    elif arguments.mode == "upsert":
+        upsert_members(warehouse, lines, SALES_STAR, dimension)
+    else:
+        merge_versions(warehouse, lines, SALES_STAR, dimension, arguments.load_date)
+    print(json.dumps({"table_name": dimension.table, "members": warehouse.read(dimension.table).count()}))
+
+
+def _increment(arguments: argparse.Namespace) -> None:
+    """Append the lines that a Parquet change feed inserts to the published star, each once."""
+    spark = open_session()
+    new_lines = inserts(spark.read.parquet(arguments.feed))
+    facts = load_increment(open_warehouse(spark, arguments.destination), new_lines, SALES_STAR_BY_EVENT)
+    print(json.dumps({"table_name": SALES, "rows_appended": facts.count()}))
+
+
+def _merge_duplicates(arguments: argparse.Namespace) -> None:
+    """Keep one member per natural key in the published star, and repoint the facts."""
+    warehouse = open_warehouse(open_session(), arguments.destination)
+    merge_duplicate_members(warehouse.snapshot(), SALES_STAR, warehouse)
+    print(json.dumps({"members_removed": warehouse.read(KEY_MAP).count()}))
+
+
+def _sample(arguments: argparse.Namespace) -> None:
+    """Publish a repeatable share of a star's orders, with the members they use, for development."""
+    spark = open_session()
+    warehouse = open_warehouse(spark, arguments.destination)
+    sample_star(StoredStar(spark, arguments.star), SALES_STAR, warehouse, "orden_ID", arguments.fraction)
+    print(json.dumps({"table_name": SALES, "rows_loaded": warehouse.read(SALES).count()}))
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Feed the destination from a folder in which change events (Parquet) or deliveries (CSV) arrive."""
     spark = open_session()
@@ -85,7 +137,7 @@ def _stream(arguments: argparse.Namespace) -> None:
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    """Run a ready-made query over a data folder, and show its first rows or publish all of them."""
+    """Run a ready-made query over a data folder or a published star; show its first rows or publish them all."""
     spark = open_session()
     result = QUERIES[arguments.name](spark, arguments.data_dir)
     if arguments.destination:
@@ -99,6 +151,12 @@ def _show(arguments: argparse.Namespace) -> None:
     open_warehouse(open_session(), arguments.destination).read(arguments.table).show()
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the folders that no published table uses any more, for a retention job to expire."""
+    for folder in open_warehouse(open_session(), arguments.destination).superseded_folders():
+        print(folder)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
@@ -128,13 +186,29 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--legacy-postal", action="store_true", help="pass postal codes through numbers")
     command("refresh-from-files", _refresh_from_files, "folder", "destination")
     command("build", _build, "model", "source", "destination")
+
+    merge = command("merge", _merge, "source", "destination")
+    merge.add_argument("--table", choices=[dimension.table for dimension in SALES_STAR.dimensions], required=True)
+    merge.add_argument(
+        "--mode",
+        choices=["append", "upsert", "version"],
+        default="append",
+        help="whether a changed description is ignored, overwritten or opened as a new version",
+    )
+    merge.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="the day new versions start")
+    command("increment", _increment, "feed", "destination")
+    command("merge-duplicates", _merge_duplicates, "destination")
+    command("sample", _sample, "star", "destination").add_argument("--fraction", type=float, default=0.1)
+
     stream = command("stream", _stream, "inbox", "destination", "checkpoint")
     stream.add_argument("--job", choices=[*_FEED_JOBS, "files"], required=True)
     stream.add_argument("--interval", help='keep running, with a batch as often as this, e.g. "1 minute"')
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--destination", help="publish the result there, as a table of the query's name")
-    command("show", _show, "destination", "table")
     command("list", _list)
+    command("show", _show, "destination", "table")
+    command("superseded", _superseded, "destination")
     return parser

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import parse_in_style
-from starloom.functions.fields import marker_set, parse_number, parse_whole_number
+from starloom.functions.dates import parse_date
+from starloom.functions.fields import MISSING_MARKERS, parse_number, parse_whole_number
 from starloom.operators.lookup import Lookup, attach
-from starloom.sources.csv_files import CsvFiles, Layout
+from starloom.sources.csv_files import CsvFiles, Layout, style_column
 from starloom.sources.scratch import materialize
 
 _DIGEST_LANES = 4
@@ -22,7 +22,7 @@ def infer_types(files: CsvFiles) -> DataFrame:
     """
     fields = files.data_records().select("file_id", F.posexplode("fields").alias("place", "field"))
     field = F.col("field")
-    values = fields.where(~F.array_contains(marker_set(), field)).groupBy("file_id", "place").agg(
+    values = fields.where(~field.isin(*MISSING_MARKERS)).groupBy("file_id", "place").agg(
         F.count("*").alias("values"),
         F.count(parse_whole_number(field)).alias("whole_numbers"),
         F.count(parse_number(field)).alias("numbers"),
@@ -48,7 +48,7 @@ def infer_types(files: CsvFiles) -> DataFrame:
 def count_null_tokens(files: CsvFiles) -> DataFrame:
     """How often, and in how many files, each marker is read as null under each header. NA may be a real code."""
     cells = files.data_records().select("file_id", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "token"))
-    marked = cells.where(F.isnotnull("column_name") & F.array_contains(marker_set(), F.col("token")))
+    marked = cells.where(F.isnotnull("column_name") & F.col("token").isin(*MISSING_MARKERS))
     return marked.groupBy("column_name", "token").agg(F.count("*").alias("fields"), F.count_distinct("file_id").alias("files"))
 
 
@@ -59,28 +59,32 @@ def read_dates(files: CsvFiles, layout: Layout) -> DataFrame:
         F.struct(
             F.lit(field.header).alias("column_name"),
             F.col(field.name).alias("date_text"),
-            F.col(f"{field.name}_style").alias("style"),
+            F.col(style_column(field.name)).alias("style"),
         )
         for field in dates.fields
     )
-    values = files.text_with_styles(dates).select("file_id", "line_no", F.inline(F.array(*cells)))
-    return values.where(F.isnotnull("date_text")).withColumn("parsed", parse_in_style("date_text", F.col("style")))
+    records = files.with_line_numbers(files.text_with_styles(dates))
+    values = records.select("file_id", "line_no", F.inline(F.array(*cells)))
+    parsed = parse_date("date_text", F.col("style"), allow_time=True)
+    return values.where(F.isnotnull("date_text")).withColumn("parsed", parsed)
 
 
 def find_resent_files(files: CsvFiles) -> DataFrame:
     """Every file with the earliest file that has the same records in the same order.
 
-    Files are compared by a 240-bit digest: the sum of the SHA-256 hashes of their numbered records. Numbering makes
-    it depend on order, and summing lets each task digest its own part of a large file.
+    Files are compared by header, size and a 240-bit digest: the sum of the SHA-256 hashes of their numbered records.
+    Numbering makes it depend on order, and summing lets each task digest its own part of a large file.
     """
-    numbered = F.concat(F.concat("line_no", F.lit(":")).cast("binary"), "raw")
-    hashes = files.numbered_records().select("file_id", F.sha2(numbered, 256).alias("hash"))
+    hashes = files.data_records().select("file_id", "record_no", F.sha2("raw", 256).alias("hash"))
+    numbered = files.with_line_numbers(hashes).withColumn("hash", F.sha2(F.concat_ws(":", "line_no", "hash"), 256))
     lanes = (
         F.conv(F.substring("hash", 1 + lane * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE), 16, 10).cast("decimal(28,0)")
         for lane in range(_DIGEST_LANES)
     )
-    digests = hashes.groupBy("file_id").agg(F.concat_ws(":", *map(F.sum, lanes)).alias("digest"))
-    contents = materialize(files.files().select("file_id", "records").join(digests, "file_id", "left"))
-    originals = contents.groupBy("records", "digest").agg(F.min("file_id").alias("original_file_id"))
-    matched = attach(contents, Lookup(originals, ["records", "digest"], ["original_file_id"], match_nulls=True))
-    return matched.drop("digest").withColumn("is_resent", F.col("original_file_id") != F.col("file_id"))
+    digests = numbered.groupBy("file_id").agg(F.concat_ws(":", *map(F.sum, lanes)).alias("digest"))
+    content = ["raw_header", "records", "digest"]
+    contents = materialize(files.files().join(digests, "file_id", "left").select("file_id", *content))
+    originals = contents.groupBy(*content).agg(F.min("file_id").alias("original_file_id"))
+    matched = attach(contents, Lookup(originals, content, ["original_file_id"], match_nulls=True))
+    is_resent = F.col("original_file_id") != F.col("file_id")
+    return matched.select("file_id", "records", "original_file_id", is_resent.alias("is_resent"))

@@ -23,7 +23,8 @@ def _files(spark: SparkSession, data_dir: str) -> CsvFiles:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data record's 23 fields as text, found by its file's header. Only empty fields are null."""
-    return _files(spark, data_dir).text(replace(EXPORT, markers=("",))).drop("record_no")
+    files = _files(spark, data_dir)
+    return files.with_line_numbers(files.text(replace(EXPORT, markers=("",))))
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:

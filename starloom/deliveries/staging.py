@@ -17,11 +17,14 @@ def stage_with_quarantine(files: CsvFiles, layout: Layout, warehouse: Warehouse)
 
     Every data record lands in exactly one of the two tables.
     """
-    records = files.typed(layout).withColumn("reason", F.coalesce(*(F.when(F.col(fault), fault) for fault in FAULTS)))
+    gravest_fault = F.coalesce(*(F.when(F.col(fault), fault) for fault in FAULTS))
     is_good = F.isnull("reason")
-    judged = materialize(
-        records.select("file_id", "line_no", "reason", F.when(~is_good, F.col("raw")).alias("raw"), *layout.names)
+    records = (
+        files.typed(layout)
+        .withColumn("reason", gravest_fault)
+        .select("file_id", "record_no", "reason", F.when(~is_good, F.col("raw")).alias("raw"), *layout.names)
     )
+    judged = materialize(files.with_line_numbers(records))
     return warehouse.replace(
         {
             STAGING: judged.where(is_good).select("file_id", "line_no", *layout.names),

@@ -13,15 +13,31 @@ from pyspark.sql import functions as F
 # In order of preference: a value that reads both ways is month-first.
 DATE_STYLES = ("y-m-d", "y/m/d", "m-d-y", "m/d/y", "d-m-y", "d/m/y")
 
-_PART_PATTERNS = {"y": r"(?<y>(?!0000)\d{4})", "m": r"(?<m>\d{1,2})", "d": r"(?<d>\d{1,2})"}
+# Three numbers, none of them the year 0. Casting then insists on four digits for the year and at most two for the rest.
+_THREE_NUMBERS = r"(?!0000)\d{1,4}+[-/]\d\d?+[-/](?!0000)\d{1,4}+"
 _OPTIONAL_TIME = r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
 
 
-def parse_date(text: Column | str, style: str, allow_time: bool = False) -> Column:
-    """The date that ``text`` spells in ``style``; null for impossible dates and any other text."""
-    shape = "".join(_PART_PATTERNS.get(symbol, symbol) for symbol in style) + (_OPTIONAL_TIME if allow_time else "")
-    # Text of any other shape takes the second branch and becomes "--", which is no date.
-    return F.regexp_replace(text, rf"(?s)\A(?:{shape}|.*)\z", "${y}-${m}-${d}").try_cast("date")
+def parse_date(text: Column | str, style: Column | str, allow_time: bool = False) -> Column:
+    """The date that ``text`` spells in ``style``; null for impossible dates and any other text.
+
+    ``style`` is one of `DATE_STYLES`, or a column that names one for each row. Other styles are never tried.
+    """
+    style = F.lit(style)
+    separator = F.substring(style, 2, 1)
+
+    def parts(value: Column | str, count: int) -> Column:
+        return F.call_function("substring_index", value, separator, F.lit(count))
+
+    day = F.substring_index(text, " ", 1) if allow_time else text
+    first, middle, last = parts(day, 1), parts(parts(day, 2), -1), parts(day, -1)
+    year_month_day = (
+        F.when(style.startswith("y"), F.concat_ws("-", first, middle, last))
+        .when(style.startswith("m"), F.concat_ws("-", last, first, middle))
+        .when(style.startswith("d"), F.concat_ws("-", last, middle, first))
+    )
+    shape = _THREE_NUMBERS + (_OPTIONAL_TIME if allow_time else "")
+    return F.when(F.regexp_like(text, F.lit(rf"\A{shape}\z")), year_month_day.try_cast("date"))
 
 
 def require_date(text: Column | str, style: str) -> Column:
@@ -32,12 +48,8 @@ def require_date(text: Column | str, style: str) -> Column:
 
 def first_fitting_style(text: Column | str) -> Column:
     """The first of `DATE_STYLES` in which ``text`` is a real date, with or without a time of day."""
-    return F.coalesce(*(F.when(F.isnotnull(parse_date(text, style, allow_time=True)), style) for style in DATE_STYLES))
-
-
-def parse_in_style(text: Column | str, style: Column) -> Column:
-    """Parse ``text`` in the style that another column names. Other styles are never tried."""
-    return F.coalesce(*(F.when(style == name, parse_date(text, name, allow_time=True)) for name in DATE_STYLES))
+    fitting = F.filter(F.lit(list(DATE_STYLES)), lambda style: parse_date(text, style, allow_time=True).isNotNull())
+    return F.get(fitting, 0)
 
 
 def month_start(day: Column | str) -> Column:

@@ -23,16 +23,19 @@ _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def split_record(raw: Column | str) -> Column:
-    """The fields of one Latin-1 record as an array, quoting removed and nothing trimmed."""
+    """The fields of one Latin-1 record as an array, quoting removed and nothing trimmed.
+
+    ``from_csv`` would need the number of fields in advance, and cannot tell an empty field from one that was cut off.
+    """
     text = F.decode(raw, LATIN_1)
     quoted = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}|(?s:.*)),"), 1)
     return F.when(F.contains(raw, F.lit(b'"')), F.transform(quoted, _unquote)).otherwise(F.split(text, ","))
 
 
 def _unquote(field: Column) -> Column:
-    shape = rf'(?s)\A"({_QUOTED_CONTENT})"?(.*)'
-    content = F.replace(F.regexp_extract(field, shape, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(content, F.regexp_extract(field, shape, 2))).otherwise(field)
+    # A quoted field is a run of "..." segments, and where two of them meet, one quote is content.
+    content = F.regexp_replace(field, r'\G"([^"]*+)"?(?=("?))', "$1$2")
+    return F.when(field.startswith('"'), content).otherwise(field)
 
 
 def ends_inside_quotes(line: Column | str, starts_inside: bool) -> Column:
@@ -42,14 +45,9 @@ def ends_inside_quotes(line: Column | str, starts_inside: bool) -> Column:
     return F.when(F.contains(line, F.lit('"')), ~closed).otherwise(starts_inside)
 
 
-def marker_set(markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    """The markers as one array literal, to be shared by many `null_if_marker` calls."""
-    return F.lit(list(markers)).cast("array<string>")
-
-
-def null_if_marker(field: Column, markers: Column) -> Column:
+def null_if_marker(field: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
     """The field, or null if it is exactly one of the markers."""
-    return F.when(~F.array_contains(markers, field), field)
+    return F.when(~field.isin(*markers), field)
 
 
 def parse_whole_number(text: Column) -> Column:

@@ -19,7 +19,8 @@ from starloom.operators.ordering import number_rows
 from starloom.operators.sizing import shuffle_partitions, spread
 from starloom.sources.scratch import materialize, materialize_counted
 
-SMALL_BASKET = 64
+# A basket of this size has 32,640 pairs, which is little work for one task.
+SMALL_BASKET = 256
 
 
 class Baskets:

@@ -1,6 +1,6 @@
 """PageRank over the graph in which two items weigh as much as the baskets they share.
 
-Small baskets become edges. A bulk basket acts as a pool: each of its items pays in, and draws what all the others paid.
+Small baskets become edges. A bulk basket acts as a pool: each of its items pays in, and draws what the others paid.
 That equals its complete graph and costs one row per item.
 """
 
@@ -11,42 +11,58 @@ from pyspark.sql import functions as F
 
 from starloom.operators.baskets import Baskets, meet_in_bulk_baskets
 from starloom.operators.lookup import Lookup, attach
+from starloom.operators.sizing import fits_broadcast
 from starloom.sources.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 5
 
 
 def rank_items(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``(item, neighbours, score)``. Scores start equal and sum to 1; items without neighbours share theirs with all."""
+    """``(item, neighbours, score)``. Scores start equal and sum to 1; items without neighbours share theirs evenly."""
     weights = baskets.small_basket_pairs().groupBy("item_1", "item_2").agg(F.count("*").alias("weight"))
     edges = materialize(weights.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (item, neighbour)", "weight"))
     nodes = materialize(_describe_nodes(baskets, edges))
     size, isolated = nodes.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
-    shares = attach(edges, Lookup(nodes, ["item"], ["strength"]))
-    shares = materialize(shares.select("item", "neighbour", (F.col("weight") / F.col("strength")).alias("share")))
+    linked = nodes.where("neighbours > 0")
+    shares = materialize(_shares(edges, linked))
+    outlets = materialize(_outlets(linked)) if baskets.has_bulk else None
 
     # What every item gets without a link. It is the whole score of the isolated ones, so they need no rows.
     base = 1 / max(size, 1)
-    scores = nodes.where("neighbours > 0").select("item", F.lit(base).alias("score"))
+    scores = linked.select("item", F.lit(base).alias("score"))
     for step in range(1, iterations + 1):
         base = (1 - damping + damping * isolated * base) / max(size, 1)
         senders = attach(shares, Lookup(scores, ["item"], ["score"], max_rows=size))
-        flows = senders.selectExpr("neighbour AS item", "score * share AS flow")
-        if baskets.has_bulk:
-            flows = flows.union(_pooled_flows(nodes, scores, baskets.most_bulk))
+        flows = senders.selectExpr("neighbour AS item", "pool", "score * share AS flow")
+        if outlets is not None:
+            gathered = flows.groupBy(F.col("item").alias("own"), "pool").agg(F.sum("flow").alias("flow"))
+            most_rows = size + baskets.most_bulk
+            flows = attach(outlets, Lookup(gathered, ["own", "pool"], ["flow"], match_nulls=True, max_rows=most_rows))
         scores = flows.groupBy("item").agg((base + damping * F.sum("flow")).alias("score"))
-        # Pools read the scores three times, which would triple the plan with every step.
-        if baskets.has_bulk or step % _STEPS_PER_CHECKPOINT == 0:
+        # Scores too many to broadcast are written at every step, so that a lost executor costs one step at most.
+        if step % _STEPS_PER_CHECKPOINT == 0 or not fits_broadcast(scores, size):
             scores = materialize(scores)
     return nodes.select("item", "neighbours").join(scores, "item", "left").fillna(base, ["score"])
 
 
-def _pooled_flows(nodes: DataFrame, scores: DataFrame, most_pools: int) -> DataFrame:
-    payers = nodes.where(F.size("bulk") > 0).join(scores, "item")
-    paid = payers.select("item", F.explode("bulk").alias("bulk_no"), (F.col("score") / F.col("strength")).alias("paid"))
-    pools = paid.groupBy("bulk_no").agg(F.sum("paid").alias("pool"))
-    drawing = attach(paid, Lookup(pools, ["bulk_no"], ["pool"], max_rows=most_pools))
-    return drawing.selectExpr("item", "pool - paid AS flow")
+def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of each item's score that goes to a ``neighbour`` or to a ``pool``.
+
+    An item draws its pools whole, so a negative share to itself takes back what it paid in.
+    """
+    direct = attach(edges, Lookup(nodes, ["item"], ["strength"]))
+    pooled = nodes.where(F.size("bulk") > 0)
+    return (
+        direct.selectExpr("item", "neighbour", "NULL AS pool", "weight / strength AS share")
+        .union(pooled.selectExpr("item", "NULL", "explode(bulk)", "1 / strength"))
+        .union(pooled.selectExpr("item", "item", "NULL", "-size(bulk) / strength"))
+    )
+
+
+def _outlets(nodes: DataFrame) -> DataFrame:
+    """What each item draws: the flow sent to its ``own`` name, and that of each ``pool`` it is in."""
+    from_pools = nodes.selectExpr("item", "NULL AS own", "explode(bulk) AS pool")
+    return from_pools.union(nodes.selectExpr("item", "item", "NULL"))
 
 
 def _describe_nodes(baskets: Baskets, edges: DataFrame) -> DataFrame:
@@ -54,7 +70,8 @@ def _describe_nodes(baskets: Baskets, edges: DataFrame) -> DataFrame:
     items, is_extra = baskets.items.withColumn("bulk_neighbours", F.lit(0)), F.lit(True)
     if baskets.has_bulk:
         items = attach(items, Lookup(_bulk_neighbours(items), ["bulk"], ["bulk_neighbours"]))
-        edges = attach(edges, *(Lookup(baskets.items, {"item": end}, {f"{end}_bulk": "bulk"}) for end in ("item", "neighbour")))
+        ends = (Lookup(baskets.items, {"item": end}, {f"{end}_bulk": "bulk"}) for end in ("item", "neighbour"))
+        edges = attach(edges, *ends)
         is_extra = ~F.arrays_overlap("item_bulk", "neighbour_bulk")
     small = edges.groupBy("item").agg(F.sum("weight").alias("weight"), F.count_if(is_extra).alias("extra"))
     return items.join(small, "item", "left").fillna(0).selectExpr(

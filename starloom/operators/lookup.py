@@ -1,9 +1,9 @@
 """Left joins that fetch columns from smaller tables and survive hot keys.
 
 A table within the session's broadcast threshold is broadcast, and the rows are never shuffled. A larger table needs a
-shuffle, where all rows of one key would meet in one task. For those lookups a sample finds the hot keys; their rows are
-salted over many tasks and only their few members are replicated. The sample decides where rows go, never which rows
-come out.
+shuffle, where all rows of one key would meet in one task. For those lookups a sample finds the hot keys; their rows
+are salted over many tasks and only their few members are replicated. The sample decides where rows go, never which
+rows come out.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from starloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_p
 _SAMPLE_BYTES = 32 * 2**20
 _MIN_SAMPLE_FRACTION = 0.001
 _MIN_HOT_SAMPLE_ROWS = 20
+# Salts land on partitions by hash, so each holds a fraction of one and a few may collide without harm.
+_SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,8 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """
     joins = [_Join(f"_lookup{number}", lookup) for number, lookup in enumerate(lookups)]
     joined = rows.withColumns({name: value for join in joins for name, value in join.row_keys.items()})
-    shuffled = [join for join in joins if not join.is_broadcast]
+    # Rows shed a key once it is looked up, so the widest goes first and the later shuffles carry less.
+    shuffled = sorted((join for join in joins if not join.is_broadcast), key=lambda join: -len(join.row_keys))
     hot_keys = _find_hot_keys(joined, shuffled) if shuffled else []
     if any(hot_keys):
         # Unlike a random number, the input partition is the same when a lost task runs again, and unlike a hash of
@@ -56,8 +60,8 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     for join in joins:
         if join.is_broadcast:
             joined = join.plain(joined)
-    for join, shares in zip(shuffled, hot_keys):
-        joined = join.salted(joined, shares) if shares else join.plain(joined)
+    for join, salts in zip(shuffled, hot_keys):
+        joined = join.salted(joined, salts) if salts else join.plain(joined)
     fetched = {name: F.col(alias) for join in joins for name, alias in join.outputs.items()}
     helpers = [name for join in joins for name in (*join.row_keys, *join.table.columns)]
     return joined.withColumns(fetched).drop("_origin", *helpers)
@@ -73,23 +77,30 @@ class _Join:
         self.outputs = {name: f"{prefix}_value{number}" for number, name in enumerate(take)}
         self.table = lookup.table.select(*on, *take.values()).toDF(*self.table_keys, *self.outputs.values())
         self.is_broadcast = fits_broadcast(self.table, lookup.max_rows)
-        equals = "<=>" if lookup.match_nulls else "="
-        self._condition = " AND ".join(f"{left} {equals} {right}" for left, right in zip(self.row_keys, self.table_keys))
+        equals = " <=> " if lookup.match_nulls else " = "
+        self._condition = F.expr(" AND ".join(map(equals.join, zip(self.row_keys, self.table_keys))))
 
     def row_hash(self) -> Column:
         """The hash of the rows' key, in the table's types so that both sides hash alike."""
         return key_hash(*(F.col(name).try_cast(key.dataType) for name, key in zip(self.row_keys, self.table.schema)))
 
     def plain(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.table) if self.is_broadcast else self.table, F.expr(self._condition), "left")
+        """Join on the key alone."""
+        return rows.join(F.broadcast(self.table) if self.is_broadcast else self.table, self._condition, "left")
 
-    def salted(self, rows: DataFrame, shares: Mapping[int, float]) -> DataFrame:
-        ways = math.ceil(4 * max(shares.values()) * shuffle_partitions(rows.sparkSession))
-        row_salt = F.when(self.row_hash().isin(*shares), F.col("_origin") % ways).otherwise(0)
-        last_salt = F.when(key_hash(*self.table_keys).isin(*shares), ways - 1).otherwise(0)
-        copies = self.table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
-        condition = F.expr(f"{self._condition} AND _salt = _copy")
-        return rows.withColumn("_salt", row_salt).join(copies, condition, "left").drop("_salt", "_copy")
+    def salted(self, rows: DataFrame, salts: Mapping[int, int]) -> DataFrame:
+        """Join on key and salt. Each row of a hot key takes one of its salts, and each of its members takes all."""
+        # At most two rows per shuffle partition, whatever the size of the data.
+        hot = F.broadcast(rows.sparkSession.createDataFrame(pa.table({"_hash": [*salts], "_salts": [*salts.values()]})))
+
+        def with_salts(side: DataFrame, key: Column) -> DataFrame:
+            return side.withColumn("_hash", key).join(hot, "_hash", "left").drop("_hash").fillna(1, ["_salts"])
+
+        salted = with_salts(rows, self.row_hash()).withColumn("_salt", F.col("_origin") % F.col("_salts"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        copies = with_salts(self.table, key_hash(*self.table_keys)).withColumn("_copy", every_salt)
+        same_salt = F.col("_salt") == F.col("_copy")
+        return salted.join(copies, self._condition & same_salt, "left").drop("_salts", "_salt", "_copy")
 
 
 def _as_columns(columns: Mapping[str, Column | str] | Sequence[str]) -> dict[str, Column]:
@@ -97,23 +108,29 @@ def _as_columns(columns: Mapping[str, Column | str] | Sequence[str]) -> dict[str
     return {name: F.col(value) if isinstance(value, str) else value for name, value in pairs}
 
 
-def _find_hot_keys(rows: DataFrame, joins: Sequence[_Join]) -> list[dict[int, float]]:
-    """For each join, the hashes and row shares of the keys that would fill over half a shuffle partition.
+def _find_hot_keys(rows: DataFrame, joins: Sequence[_Join]) -> list[dict[int, int]]:
+    """For each join, the hashes of the keys that would fill over half a shuffle partition, and the salts each needs.
 
     One sampled pass serves all joins. No more than two keys per partition can be that large.
     """
-    most_keys = 2 * shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     keys = rows.select(*(name for join in joins for name in join.row_keys))
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(estimated_bytes(keys), 1)))
-    # The constant after the last join's hash counts the sample itself.
+    # Every sampled row also counts towards one constant key, which comes out on top and gives the sample's size.
     hashes = F.array(*(join.row_hash() for join in joins), F.lit(0).cast("long"))
-    counts = keys.sample(fraction, seed=1).select(F.posexplode(hashes).alias("join", "hash")).groupBy("join", "hash")
-    largest = counts.count().orderBy(F.desc("count"), F.desc("join")).take(1 + most_keys * len(joins))
-    hot: list[dict[int, float]] = [{} for _ in joins]
-    for join, value, count in largest[1:]:
-        share = count / largest[0]["count"]
-        if count >= _MIN_HOT_SAMPLE_ROWS and share * most_keys > 1:
-            hot[join][value] = share
+    largest = (
+        keys.sample(fraction, seed=1)
+        .select(F.posexplode(hashes).alias("join_no", "hash"))
+        .groupBy("join_no", "hash")
+        .count()
+        .orderBy(F.desc("count"), F.desc("join_no"))
+        .take(1 + 2 * partitions * len(joins))
+    )
+    hot: list[dict[int, int]] = [{} for _ in joins]
+    for join_no, key, count in largest[1:]:
+        partitions_filled = partitions * count / largest[0]["count"]
+        if count >= _MIN_HOT_SAMPLE_ROWS and partitions_filled > 0.5:
+            hot[join_no][key] = math.ceil(_SALTS_PER_PARTITION * partitions_filled)
     return hot
 
 

@@ -50,16 +50,24 @@ def find_members(
     A null natural key is a member, except in a calendar. Times of day are dropped before days are compared.
     """
     if isinstance(dimension, Dimension):
-        return keep_first(member_rows(source, dimension, model.position), dimension.natural_columns, [FIRST_SEEN])
+        # Repeated descriptions are folded by hashing first, so that only distinct ones are sorted to pick a whole row.
+        descriptions = keep_first(member_rows(source, dimension, model.position), list(dimension.sources), [FIRST_SEEN])
+        if not dimension.attributes:
+            return descriptions
+        return keep_first(descriptions, dimension.natural_columns, [FIRST_SEEN])
     days = (natural_key_of(source, link, strict_dates)[dimension.day] for link in model.links_to(dimension))
     return source.select(F.explode(F.array(*days)).alias(dimension.day)).dropna().distinct()
 
 
 def latest_members(source: DataFrame, dimension: Dimension, position: str) -> DataFrame:
     """Like `find_members`, with each member described by its last source row."""
-    rows = member_rows(source, dimension, position).withColumnRenamed(FIRST_SEEN, "_position")
-    latest = keep_last(rows, dimension.natural_columns, ["_position"], **{FIRST_SEEN: F.min("_position")})
-    return latest.drop("_position")
+    descriptions = (
+        member_rows(source, dimension, position)
+        .groupBy(*dimension.sources)
+        .agg(F.min(FIRST_SEEN).alias("_first"), F.max(FIRST_SEEN).alias("_last"))
+    )
+    latest = keep_last(descriptions, dimension.natural_columns, ["_last"], **{FIRST_SEEN: F.min("_first")})
+    return latest.drop("_first", "_last")
 
 
 def assign_keys(members: DataFrame, dimension: Dimension | Calendar, first_key: int = 1) -> DataFrame:

@@ -97,30 +97,36 @@ def audit_lookups(source: DataFrame, star: Tables, model: StarModel) -> DataFram
 def load_validated_facts(source: DataFrame, star: Tables, model: StarModel, warehouse: Warehouse) -> Snapshot:
     """Publish as `ACCEPTED_FACTS` the rows whose lookups each find exactly one member, and hold the others back.
 
-    `HELD_BACK_LINES` names each row's ``unmatched_lookups`` and ``ambiguous_lookups``. A missing or unreadable date
-    gives a null key and is no failure. No row is ever multiplied.
+    `HELD_BACK_LINES` names each row's ``unmatched_lookups`` and ``ambiguous_lookups``, and keeps its ``source_row`` so
+    that it can be loaded once the dimensions are mended. A missing or unreadable date gives a null key and is no
+    failure. No row is ever multiplied.
     """
     lookups, unmatched, ambiguous = [], {}, {}
     for link in model.links:
         dimension, matches = link.dimension, f"_matches_{link.role}"
+        is_calendar = isinstance(dimension, Calendar)
         natural_key = natural_key_of(source, link, strict_dates=False)
-        only_key = F.when(F.col("matches") == 1, F.col(dimension.key))
         keys = keys_by_natural_key(star[dimension.table], dimension)
-        is_calendar = isinstance(dimension, Calendar)
-        lookups.append(Lookup(keys, natural_key, {link.foreign_key: only_key, matches: "matches"}, not is_calendar))
+        take = {link.foreign_key: F.when(F.col("matches") == 1, F.col(dimension.key)), matches: "matches"}
+        lookups.append(Lookup(keys, natural_key, take, match_nulls=not is_calendar))
+        needs_member = F.isnotnull(natural_key[dimension.day]) if is_calendar else F.lit(True)
+        unmatched[link.role] = F.isnull(matches) & needs_member
         ambiguous[link.role] = F.col(matches) > 1
-        unmatched[link.role] = F.isnull(matches) & (F.isnotnull(natural_key[dimension.day]) if is_calendar else True)
+    is_accepted = F.size("unmatched_lookups") + F.size("ambiguous_lookups") == 0
     judged = materialize(
-        attach(source, *lookups).select(
+        attach(source, *lookups)
+        .withColumn("unmatched_lookups", names_that_apply(**unmatched))
+        .withColumn("ambiguous_lookups", names_that_apply(**ambiguous))
+        .select(
             model.position,
             *(link.foreign_key for link in model.links),
             *(F.col(column).alias(name) for name, column in model.carried.items() if name != model.position),
-            names_that_apply(**unmatched).alias("unmatched_lookups"),
-            names_that_apply(**ambiguous).alias("ambiguous_lookups"),
+            "unmatched_lookups",
+            "ambiguous_lookups",
+            F.when(~is_accepted, F.struct(*source.columns)).alias("source_row"),
         )
     )
-    is_accepted = F.size("unmatched_lookups") + F.size("ambiguous_lookups") == 0
-    accepted = judged.where(is_accepted).drop("unmatched_lookups", "ambiguous_lookups")
+    accepted = judged.where(is_accepted).drop("unmatched_lookups", "ambiguous_lookups", "source_row")
     return warehouse.replace({ACCEPTED_FACTS: accepted, HELD_BACK_LINES: judged.where(~is_accepted)})
 
 

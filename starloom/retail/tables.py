@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.concurrency import map_concurrently
 from starloom.retail.model import CALENDAR, CUSTOMER, GEOGRAPHY, ORDER_DETAIL, PRODUCT, SALES, SALES_STAR
+from starloom.sources.warehouse import open_warehouse
 
-# The name that each table of the sales star has in a data folder.
+# The name that each table of the sales star has where it is kept as plain Parquet.
 STORED_NAMES = {
     PRODUCT.table: "stored_products",
     CUSTOMER.table: "stored_customers",
@@ -44,17 +45,23 @@ def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class StoredStar(dict):
-    """The star that an earlier load left, under the model's names. A table is opened when it is first used."""
+    """The sales star in a data folder, by the model's table names. A table is opened when it is first used.
+
+    It is the star that a refresh last published there, or else the plain tables in `STORED_NAMES`.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__()
-        self._spark, self._data_dir = spark, data_dir
+        self._spark = spark
+        self._tables = open_warehouse(spark, data_dir).snapshot()
 
     def __missing__(self, table: str) -> DataFrame:
-        columns = SALES_STAR.fact_columns if table == SALES else SALES_STAR.dimension(table).columns
-        stored = read_table(self._spark, self._data_dir, STORED_NAMES[table])
-        self[table] = stored.selectExpr(*(f"{column.lower()} AS {column}" for column in columns))
-        return self[table]
+        stored = self._tables.get(table)
+        if stored is None:
+            columns = SALES_STAR.fact_columns if table == SALES else SALES_STAR.dimension(table).columns
+            stored = self._tables[STORED_NAMES[table]].selectExpr(*(f"{name.lower()} AS {name}" for name in columns))
+        self[table] = stored
+        return stored
 
     def opened(self) -> StoredStar:
         """The star with all six tables opened, side by side."""

@@ -6,10 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    # Scheduled jobs open no port; the event log holds the same information.
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh alone compiles more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session. Leave ``master`` out under ``spark-submit``, which then decides."""
-    builder = SparkSession.builder.appName("starloom").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("starloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     if spark.sparkContext.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)

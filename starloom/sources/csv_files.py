@@ -1,8 +1,7 @@
 """Read many CSV files at once, each by its own header and its own date styles.
 
-Files come as a table of records, ``(file_id, record_no, raw)``. Whatever is known about a file is stored once per
-block of consecutive record numbers, and records meet it by file and block. So no join or window ever sees more than a
-block of one file, however large that file is.
+Files come as a table of records, ``(file_id, record_no, raw)``. What is known about a file reaches its records through
+a lookup that spreads hot keys, and records are numbered block by block. So no task has to hold a whole file.
 """
 
 from __future__ import annotations
@@ -16,19 +15,17 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import first_fitting_style, parse_date, parse_in_style
-from starloom.functions.fields import (
-    MISSING_MARKERS,
-    marker_set,
-    null_if_marker,
-    parse_number,
-    parse_whole_number,
-    split_record,
-)
+from starloom.functions.dates import first_fitting_style, parse_date
+from starloom.functions.fields import MISSING_MARKERS, null_if_marker, parse_number, parse_whole_number, split_record
 from starloom.functions.flags import names_that_apply
+from starloom.operators.lookup import Lookup, attach
+from starloom.operators.ordering import number_rows
 from starloom.sources.scratch import materialize
 
-BLOCK_BITS = 15
+# A block spans 2^15 record numbers, which is about 10 MB of a sales export.
+_BLOCK_BITS = 15
+# A column's first value is nearly always among this many records at the top of its file.
+_TOP_RECORDS = 16
 
 # What can be wrong with a record, most serious first. The first two concern its whole file.
 FAULTS = ("missing_header", "unclosed_quote", "too_long", "bad_number", "bad_date")
@@ -73,42 +70,44 @@ class Layout:
 class CsvFiles:
     """Delivered files. A file's first non-empty record is its header, and the later ones are its data records."""
 
-    def __init__(self, records: DataFrame, block_bits: int = BLOCK_BITS):
-        records = records.select("file_id", "record_no", "raw", F.shiftright("record_no", block_bits).alias("block"))
+    def __init__(self, records: DataFrame):
         has_content = ~F.equal_null(F.length("raw"), F.lit(0))
-        self._records = records.where(has_content)
+        self._records = records.select("file_id", "record_no", "raw").where(has_content)
         self._blocks = materialize(_summarize_blocks(records, has_content))
+        self._files = self._blocks.where("is_first_block").drop("block", "is_first_block", "lines_before")
 
     def files(self) -> DataFrame:
-        """One row per file: its ``header`` fields, its number of non-empty ``records``, and ``unclosed_quote``."""
-        return self._blocks.where("is_first_block").select("file_id", "header", "records", "unclosed_quote")
-
-    def numbered_records(self) -> DataFrame:
-        """The non-empty records with their ``line_no``, which is 0 for the header."""
-        return self._with_blocks(self._blocks).select("file_id", "line_no", "raw")
+        """One row per file: its ``header`` and ``raw_header``, its non-empty ``records``, and ``unclosed_quote``."""
+        return self._files.drop("header_no")
 
     def data_records(self) -> DataFrame:
-        """The data records with their ``fields`` and their file's ``header``, both as arrays."""
-        return self._data_records(self._blocks).select("file_id", "record_no", "line_no", "header", "fields")
+        """The data records, ``raw`` and as an array of ``fields``, with their file's ``header``."""
+        return self._data_records(self._files).select("file_id", "record_no", "raw", "header", "fields")
+
+    def with_line_numbers(self, rows: DataFrame) -> DataFrame:
+        """Given one row per data record, swap its ``record_no`` for a ``line_no`` that counts from 1 in each file."""
+        in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("record_no"))
+        offsets = self._blocks.select("file_id", "block", "lines_before")
+        numbered = _in_blocks(rows).join(offsets, ["file_id", "block"], "left")
+        line_no = (F.col("lines_before") + in_block).alias("line_no")
+        return numbered.select(*(line_no if name == "record_no" else name for name in rows.columns))
 
     def text(self, layout: Layout) -> DataFrame:
         """The data records with the layout's columns as text; absent, cut-off and marked fields are null."""
-        return self._text(self._blocks, layout).select("file_id", "record_no", "line_no", *layout.names)
+        return self._text(self._files, layout).select("file_id", "record_no", *layout.names)
 
     def text_with_styles(self, layout: Layout) -> DataFrame:
-        """Like `text`, with a column ``<name>_style`` for each date column: the first that its first value fits."""
-        styles = [f"{name}_style" for name in layout.names_of("date")]
-        return self._text(self._styled_blocks(layout), layout).select("file_id", "line_no", *layout.names, *styles)
+        """Like `text`, with a `style_column` for each date column: the first that its first value fits."""
+        records = self._text(self._styled_files(layout), layout)
+        return records.select("file_id", "record_no", *layout.names, *map(style_column, layout.names_of("date")))
 
     def typed(self, layout: Layout) -> DataFrame:
         """The data records with the layout's columns parsed, a flag for each of `FAULTS`, and ``too_short``."""
-        records = self._text(self._blocks if layout.date_style else self._styled_blocks(layout), layout)
-        parsed = {field.name: _parse(field, layout) for field in layout.fields if field.kind != "string"}
-        records = records.withColumns({f"{name}_parsed": value for name, value in parsed.items()})
-        return records.select(
+        parsed = {field.name: _parse(field) for field in layout.fields if field.kind != "string"}
+        records = self._text(self._styled_files(layout), layout)
+        return records.withColumns({f"{name}_parsed": value for name, value in parsed.items()}).select(
             "file_id",
             "record_no",
-            "line_no",
             "raw",
             "missing_header",
             "unclosed_quote",
@@ -128,7 +127,7 @@ class CsvFiles:
             F.count_if("bad_number").alias("bad_number_records"),
             F.count_if("bad_date").alias("bad_date_records"),
         )
-        files = self.files().withColumn("missing_headers", missing_headers(layout)).drop("header", "records")
+        files = self._files.select("file_id", "unclosed_quote", missing_headers(layout).alias("missing_headers"))
         faults = names_that_apply(
             missing_header=F.size("missing_headers") > 0,
             unclosed_quote=F.col("unclosed_quote"),
@@ -138,35 +137,48 @@ class CsvFiles:
         )
         return files.join(counts, "file_id", "left").fillna(0).withColumn("faults", faults).drop("unclosed_quote")
 
-    def _with_blocks(self, blocks: DataFrame) -> DataFrame:
-        # Catalyst drops this window, and the shuffle it needs, from every query that does not use line_no.
-        in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("record_no"))
-        records = self._records.join(blocks, ["file_id", "block"], "left")
-        return records.withColumn("line_no", F.col("records_before") + in_block - 1)
-
-    def _data_records(self, blocks: DataFrame) -> DataFrame:
-        return self._with_blocks(blocks).where("record_no > header_no").withColumn("fields", split_record("raw"))
+    def _data_records(self, files: DataFrame) -> DataFrame:
+        """The data records of just the given files, with those files' columns."""
+        records = attach(self._records, Lookup(files, ["file_id"], files.drop("file_id").columns))
+        return records.where("record_no > header_no").withColumn("fields", split_record("raw"))
 
-    def _text(self, blocks: DataFrame, layout: Layout) -> DataFrame:
+    def _text(self, files: DataFrame, layout: Layout) -> DataFrame:
         places = F.transform(F.lit(layout.headers), lambda name: F.array_position("header", name).cast("int") - 1)
-        blocks = blocks.withColumns(
+        files = files.withColumns(
             {"places": places, "width": F.size("header"), "missing_header": F.array_contains(places, -1)}
         )
-        markers = marker_set(layout.markers)
-        fields = {name: F.expr(f"get(fields, places[{number}])") for number, name in enumerate(layout.names)}
-        return self._data_records(blocks).withColumns(
-            {name: null_if_marker(field, markers) for name, field in fields.items()}
-        )
+        values = F.transform("fields", lambda field: null_if_marker(field, layout.markers))
+        columns = {name: F.expr(f"get(fields, places[{number}])") for number, name in enumerate(layout.names)}
+        return self._data_records(files.drop("header", "raw_header")).withColumn("fields", values).withColumns(columns)
+
+    def _styled_files(self, layout: Layout) -> DataFrame:
+        """The files with the style of each date column. Only a file with no date near its top is read any further."""
+        files, dates = self._files, layout.only(layout.names_of("date"))
+        if layout.date_style or not dates.fields:
+            return files.withColumns({style_column(name): F.lit(layout.date_style) for name in dates.names})
+        is_near_top = F.col("record_no") - _TOP_RECORDS <= F.col("header_no")
+        styled = _detect_styles(files, self._text(files, dates).where(is_near_top), dates.names)
+        unsettled = styled.where("lacks_dates").select(*files.columns)
+        if unsettled.isEmpty():
+            return styled
+        searched = _detect_styles(unsettled, self._text(unsettled, dates), dates.names)
+        return styled.where("NOT lacks_dates").union(searched)
 
-    def _styled_blocks(self, layout: Layout) -> DataFrame:
-        dates = layout.only(layout.names_of("date"))
-        if not dates.fields:
-            return self._blocks
-        first_values = self.text(dates).groupBy("file_id").agg(
-            *(F.min_by(name, F.when(F.isnotnull(name), F.col("record_no"))).alias(name) for name in dates.names)
-        )
-        styles = first_values.select("file_id", *(first_fitting_style(name).alias(f"{name}_style") for name in dates.names))
-        return materialize(self._blocks.join(styles, "file_id", "left"))
+
+def in_arrival_order(records: DataFrame, files: DataFrame, position: str) -> DataFrame:
+    """The records of the given files, with a column ``position`` that rises through all of them in order.
+
+    It is one wide number and not a pair, because Spark can aggregate numbers by hashing but has to sort for pairs.
+    """
+    numbered = number_rows(files.select("file_id"), ["file_id"], "file_no")
+    starts = Lookup(numbered, ["file_id"], {position: F.expr(f"CAST(file_no AS DECIMAL(15, 0)) * {2**64}")})
+    placed = attach(records, starts).where(F.isnotnull(position))
+    return placed.withColumn(position, F.col(position) + F.col("record_no"))
+
+
+def style_column(name: str) -> str:
+    """The column that holds the style in which a date column is read."""
+    return f"{name}_style"
 
 
 def missing_headers(layout: Layout) -> Column:
@@ -174,9 +186,14 @@ def missing_headers(layout: Layout) -> Column:
     return F.sort_array(F.array_except(F.lit(layout.headers), "header"))
 
 
+def _in_blocks(records: DataFrame) -> DataFrame:
+    return records.withColumn("block", F.shiftright("record_no", _BLOCK_BITS))
+
+
 def _summarize_blocks(records: DataFrame, has_content: Column) -> DataFrame:
+    """One row per block, with the data records before it and with what concerns its whole file."""
     position = F.when(has_content, F.col("record_no"))
-    blocks = records.groupBy("file_id", "block").agg(
+    blocks = _in_blocks(records).groupBy("file_id", "block").agg(
         F.count(position).alias("size"),
         F.min(position).alias("first_no"),
         F.min_by("raw", position).alias("first_raw"),
@@ -188,24 +205,31 @@ def _summarize_blocks(records: DataFrame, has_content: Column) -> DataFrame:
         "file_id",
         "block",
         (F.row_number().over(in_order) == 1).alias("is_first_block"),
-        (F.sum("size").over(in_order) - F.col("size")).alias("records_before"),
+        F.greatest(F.sum("size").over(in_order) - F.col("size") - 1, F.lit(0)).alias("lines_before"),
         F.sum("size").over(in_file).alias("records"),
         F.min("first_no").over(in_file).alias("header_no"),
-        F.min_by("first_raw", "first_no").over(in_file).alias("header"),
+        F.min_by("first_raw", "first_no").over(in_file).alias("raw_header"),
         F.bool_or("unfinished").over(in_file).alias("unclosed_quote"),
     )
-    return blocks.withColumn("header", F.coalesce(split_record("header"), F.array()))
+    return blocks.withColumn("header", F.coalesce(split_record("raw_header"), F.array()))
+
+
+def _detect_styles(files: DataFrame, records: DataFrame, names: list[str]) -> DataFrame:
+    """The files with the styles of their first dates among ``records``, and whether a column had none there."""
+    first_values = (F.min_by(name, F.when(F.isnotnull(name), F.col("record_no"))).alias(name) for name in names)
+    firsts = records.groupBy("file_id").agg(*first_values)
+    styles = (first_fitting_style(name).alias(style_column(name)) for name in names)
+    lacks_dates = (reduce(or_, map(F.isnull, names)) & (F.col("records") > 1)).alias("lacks_dates")
+    return materialize(files.join(firsts, "file_id", "left").select(*files.columns, *styles, lacks_dates))
 
 
-def _parse(field: Field, layout: Layout) -> Column:
+def _parse(field: Field) -> Column:
     text = F.col(field.name)
     if field.kind == "long":
         return parse_whole_number(text)
     if field.kind == "double":
         return parse_number(text)
-    if layout.date_style:
-        return parse_date(text, layout.date_style, allow_time=True)
-    return parse_in_style(text, F.col(f"{field.name}_style"))
+    return parse_date(text, F.col(style_column(field.name)), allow_time=True)
 
 
 def _any_unreadable(names: list[str]) -> Column:

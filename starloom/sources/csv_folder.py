@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starloom.functions.fields import marker_set, null_if_marker
+from starloom.functions.fields import null_if_marker
 from starloom.functions.text import LATIN_1, to_latin_1
 from starloom.operators.ordering import number_rows
 from starloom.operators.sizing import shuffle_partitions
@@ -46,7 +46,6 @@ def read_csv_folder(spark: SparkSession, path: str, layout: Layout, schema: Stru
     by_header = StructType([StructField(field.header, schema[field.name].dataType) for field in layout.fields])
     scan = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, by_header)
     records = scan.select("*", "_metadata.file_name", F.monotonically_increasing_id()).toDF(*layout.names, "file", "row")
-    markers = marker_set(layout.markers)
     text_columns = [name for name in layout.names if isinstance(schema[name].dataType, StringType)]
     numbered = number_rows(records, ["file", "row"], "line_no").select("line_no", *layout.names)
-    return numbered.withColumns({name: null_if_marker(F.col(name), markers) for name in text_columns})
+    return numbered.withColumns({name: null_if_marker(F.col(name), layout.markers) for name in text_columns})

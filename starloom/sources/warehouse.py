@@ -26,6 +26,9 @@ from starloom.sources.scratch import scratch_path, write_counted
 
 CATALOG_PREFIX = "catalog:"
 
+# Beyond this many appended folders the small ones are merged, so that a stream's table stays quick to open.
+MAX_APPENDED_FOLDERS = 32
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -186,7 +189,7 @@ class Change(Snapshot):
             return self.replace(table, rows)
         added, count = self._write(table, _in_layout(rows, stored), stored.partition_by)
         if count:
-            self.staged[table] = replace(stored, folders=stored.folders + added.folders)
+            self.staged[table] = self._compacted(table, replace(stored, folders=stored.folders + added.folders))
         return count
 
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
@@ -208,6 +211,17 @@ class Change(Snapshot):
             self.replace(table, foreign)
         return self._stored(table)
 
+    def _compacted(self, table: str, stored: StoredTable) -> StoredTable:
+        """Merge the latest folders if there are too many. One that outweighs all later ones is never rewritten."""
+        if stored.partition_by or len(stored.folders) <= MAX_APPENDED_FOLDERS:
+            return stored
+        sizes = [self._warehouse.root.size(folder) for folder in stored.folders]
+        kept = next((number for number, size in enumerate(sizes) if size <= sum(sizes[number + 1 :])), None)
+        if kept is None:
+            return stored
+        merged, _ = self._write(table, self._scan(replace(stored, folders=stored.folders[kept:])), None)
+        return replace(stored, folders=stored.folders[:kept] + merged.folders)
+
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> tuple[StoredTable, int]:
         root, folder = self._warehouse.root, f"tables/{table}/{uuid.uuid4().hex}"
         if partition_by is None:

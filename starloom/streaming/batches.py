@@ -71,11 +71,10 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
+def first_deliveries(events: DataFrame, key: str = "event_id") -> DataFrame:
+    """Each event of a stream once, in the batch that first brings it. The state holds keys only, never whole rows.
 
-    Streaming ``dropDuplicates`` would send all copies of an event to one task; an aggregation folds them before the
-    shuffle. ``current_timestamp`` is the batch's own logged time, so a row is new while all its times are the same.
+    Copies are first dropped within each input split, so an event that is redelivered en masse does not fill one task.
     """
-    arrivals = events.withColumn("_batch_time", F.current_timestamp()).groupBy(*events.columns)
-    return arrivals.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")).where("_is_new").drop("_is_new")
+    thinned = events.withColumn("_split", F.spark_partition_id()).dropDuplicates([key, "_split"])
+    return thinned.drop("_split").dropDuplicates([key])

@@ -47,6 +47,6 @@ def _land(change: Change, files: CsvFiles, layout: Layout) -> None:
     checked = files.files().withColumn("missing_headers", missing_headers(layout))
     is_sound = (F.size("missing_headers") == 0) & ~F.col("unclosed_quote")
     log = checked.select("file_id", F.when(is_sound, "loaded").otherwise("refused").alias("status"), "missing_headers", "unclosed_quote")
-    lines = attach(files.text(layout).drop("line_no"), Lookup(log, ["file_id"], ["status"]))
+    lines = attach(files.text(layout), Lookup(log, ["file_id"], ["status"]))
     change.append(LANDED_LINES, lines.where("status = 'loaded'").drop("status"))
     change.append(FILE_LOG, log)
