@@ -19,7 +19,7 @@ from starloom.functions.dates import DATE_STYLES
 from starloom.functions.fields import MISSING_MARKERS
 from starloom.maintenance.dimensions import append_members, merge_versions, upsert_members
 from starloom.maintenance.feed import inserts
-from starloom.maintenance.star import KEY_MAP, load_increment, merge_duplicate_members, sample_star
+from starloom.maintenance.star import KEY_MAP, adopt_orphans, load_increment, merge_duplicate_members, sample_star
 from starloom.plans.model import Calendar, StarModel
 from starloom.plans.refresh import LoadReport, load_model
 from starloom.registry import QUERIES
@@ -118,6 +118,12 @@ def _merge_duplicates(arguments: argparse.Namespace) -> None:
     print(json.dumps({"members_removed": warehouse.read(KEY_MAP).count()}))
 
 
+def _adopt_orphans(arguments: argparse.Namespace) -> None:
+    """Point the published star's null and dangling keys to an unknown member in each dimension."""
+    warehouse = open_warehouse(open_session(), arguments.destination)
+    adopt_orphans(warehouse.snapshot(), SALES_STAR, warehouse)
+
+
 def _sample(arguments: argparse.Namespace) -> None:
     """Publish a repeatable share of a star's orders, with the members they use, for development."""
     spark = open_session()
@@ -198,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="the day new versions start")
     command("increment", _increment, "feed", "destination")
     command("merge-duplicates", _merge_duplicates, "destination")
+    command("adopt-orphans", _adopt_orphans, "destination")
     command("sample", _sample, "star", "destination").add_argument("--fraction", type=float, default=0.1)
 
     stream = command("stream", _stream, "inbox", "destination", "checkpoint")

@@ -47,9 +47,13 @@ def infer_types(files: CsvFiles) -> DataFrame:
 
 def count_null_tokens(files: CsvFiles) -> DataFrame:
     """How often, and in how many files, each marker is read as null under each header. NA may be a real code."""
-    cells = files.data_records().select("file_id", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "token"))
-    marked = cells.where(F.isnotnull("column_name") & F.col("token").isin(*MISSING_MARKERS))
-    return marked.groupBy("column_name", "token").agg(F.count("*").alias("fields"), F.count_distinct("file_id").alias("files"))
+    return (
+        files.data_records()
+        .select("file_id", F.inline(F.arrays_zip("header", "fields")).alias("column_name", "token"))
+        .where(F.isnotnull("column_name") & F.col("token").isin(*MISSING_MARKERS))
+        .groupBy("column_name", "token")
+        .agg(F.count("*").alias("fields"), F.count_distinct("file_id").alias("files"))
+    )
 
 
 def read_dates(files: CsvFiles, layout: Layout) -> DataFrame:

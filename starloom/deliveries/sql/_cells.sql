@@ -13,6 +13,7 @@ SELECT file_id, line_no, column_no, column_name, column_no = first_no AS is_firs
         '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
     ) THEN token END AS value,
     CASE WHEN regexp_full_match(token, '[+-]?\d+') THEN try_cast(token AS BIGINT) END AS whole,
-    CASE WHEN regexp_full_match(token, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN try_cast(token AS DOUBLE) END AS number
+    CASE WHEN regexp_full_match(token, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        THEN try_cast(token AS DOUBLE) END AS number
 FROM records JOIN columns USING (file_id)
 WHERE line_no > 0

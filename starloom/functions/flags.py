@@ -8,4 +8,5 @@ from pyspark.sql import functions as F
 
 def names_that_apply(**conditions: Column) -> Column:
     """An array of the names whose condition is true, in the given order. A null condition is not true."""
-    return F.array_remove(F.array(*(F.when(condition, name).otherwise("") for name, condition in conditions.items())), "")
+    names = (F.when(condition, name).otherwise("") for name, condition in conditions.items())
+    return F.array_remove(F.array(*names), "")

@@ -92,5 +92,7 @@ def _contributions(rows: DataFrame) -> DataFrame:
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    totals = contributions.groupBy(*_GROUP).agg(F.sum("lines").alias("lines"), F.sum("total_sales").alias("total_sales"))
+    totals = contributions.groupBy(*_GROUP).agg(
+        F.sum("lines").alias("lines"), F.sum("total_sales").alias("total_sales")
+    )
     return totals.where("lines > 0")

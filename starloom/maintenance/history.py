@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from starloom.operators.asof import attach_as_of
 from starloom.operators.dedup import keep_last
-from starloom.retail.model import line_date
+from starloom.operators.ordering import number_rows
+from starloom.retail.model import NUMBER_COLUMNS, line_date
+from starloom.sources.warehouse import Warehouse
+
+CUSTOMER_VERSIONS = "customer_versions"
+VERSIONED_SALES = "versioned_sales"
 
 
 def daily_segments(lines: DataFrame) -> DataFrame:
@@ -44,3 +49,25 @@ def segment_at_shipping(lines: DataFrame) -> DataFrame:
         take={"segment_at_shipping": "segment", "observed_on": "day"},
         row_identity=["row_id"],
     ).drop("customer_id", "shipped_on")
+
+
+def load_versioned_sales(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Publish the segment history as a keyed dimension, and a fact that points to the version of each order date.
+
+    Sales by segment then show what customers were when they ordered. A line without a customer or an order date, or
+    from before its customer's first known segment, gets a null key.
+    """
+    dated = lines.select("row_id", "customer_id", line_date("order_date").alias("ordered_on"), *NUMBER_COLUMNS)
+    with warehouse.change() as change:
+        versions = number_rows(segment_history(lines), ["customer_id", "version_no"], "version_key")
+        change.replace(CUSTOMER_VERSIONS, versions)
+        facts = attach_as_of(
+            dated,
+            change[CUSTOMER_VERSIONS],
+            key="customer_id",
+            row_time="ordered_on",
+            observed_time="valid_from",
+            take={"version_key": "version_key"},
+            row_identity=["row_id"],
+        )
+        change.replace(VERSIONED_SALES, facts.select("row_id", "version_key", "ordered_on", *NUMBER_COLUMNS))

@@ -31,4 +31,6 @@ def reload_months(warehouse: Warehouse, lines: DataFrame) -> None:
 
 def _by_month(lines: DataFrame, origin: str) -> DataFrame:
     month = F.coalesce(F.substring(F.col("order_date").cast("string"), 1, 7), F.lit(UNKNOWN_MONTH))
-    return lines.select("order_date", *SALES_STAR.carried.values(), F.lit(origin).alias("origin"), month.alias("order_month"))
+    return lines.select(
+        "order_date", *SALES_STAR.carried.values(), F.lit(origin).alias("origin"), month.alias("order_month")
+    )

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from starloom.concurrency import map_concurrently
 from starloom.maintenance.dimensions import append_members, merge_versions, preview_refresh, upsert_members
 from starloom.maintenance.feed import SUMMARY, build_summary, inserts, merge_feed, refresh_summary
-from starloom.maintenance.history import segment_at_shipping, segment_history
+from starloom.maintenance.history import VERSIONED_SALES, load_versioned_sales, segment_at_shipping, segment_history
 from starloom.maintenance.months import MONTHLY_LINES, fill_months, reload_months
-from starloom.maintenance.star import load_increment, merge_duplicate_members, renumber_dimensions, sample_star
+from starloom.maintenance.star import (
+    adopt_orphans,
+    load_increment,
+    merge_duplicate_members,
+    renumber_dimensions,
+    sample_star,
+)
 from starloom.plans.facts import flatten_star
 from starloom.plans.model import Dimension
 from starloom.retail.model import CUSTOMER, EXPORT, GEOGRAPHY, PRODUCT, SALES, SALES_STAR, SALES_STAR_BY_EVENT
@@ -28,7 +34,8 @@ def dim_geography_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored places followed by those that only the export has."""
     warehouse = _copy_of(spark, data_dir, GEOGRAPHY)
     new_keys = append_members(warehouse, order_lines(spark, data_dir), SALES_STAR, GEOGRAPHY)
-    return in_stored_spelling(warehouse.read(GEOGRAPHY.table).withColumn("is_new", F.col(GEOGRAPHY.key) >= new_keys.start))
+    is_new = F.col(GEOGRAPHY.key) >= new_keys.start
+    return in_stored_spelling(warehouse.read(GEOGRAPHY.table).withColumn("is_new", is_new))
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +61,13 @@ def lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_at_shipping(order_lines(spark, data_dir))
 
 
+def fact_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's measures with the key of the version that its customer had on the order date."""
+    warehouse = scratch_warehouse(spark)
+    load_versioned_sales(warehouse, order_lines(spark, data_dir))
+    return warehouse.read(VERSIONED_SALES)
+
+
 def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products and customers that a full refresh would add, remove, change or keep, with old and new keys."""
     lines, star = order_lines(spark, data_dir), StoredStar(spark, data_dir)
@@ -61,7 +75,8 @@ def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     def changes(role: str) -> DataFrame:
         dimension = SALES_STAR.link(role).dimension
         preview = preview_refresh(star[dimension.table], lines, SALES_STAR, dimension)
-        return preview.select(F.lit(role), "*").toDF("dimension_name", "old_key", "new_key", "business_key", "change_kind")
+        (business_key,) = dimension.natural_columns
+        return preview.select(F.lit(role).alias("dimension_name"), "*").withColumnRenamed(business_key, "business_key")
 
     products, customers = map_concurrently(spark, changes, ["product", "customer"])
     return products.union(customers)
@@ -74,6 +89,13 @@ def dimension_duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_stored_spelling(warehouse.read(SALES))
 
 
+def fact_orphan_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts after their null and dangling keys were pointed to an unknown member in each dimension."""
+    warehouse = scratch_warehouse(spark)
+    adopt_orphans(StoredStar(spark, data_dir).opened(), SALES_STAR, warehouse)
+    return in_stored_spelling(warehouse.read(SALES))
+
+
 def fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts with the product and customer keys that a refresh from the export gives."""
     warehouse, star = scratch_warehouse(spark), StoredStar(spark, data_dir)
@@ -96,8 +118,7 @@ def star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star as one wide table in the export's 23 columns."""
-    wide = flatten_star(SALES_STAR, StoredStar(spark, data_dir).opened())
-    return scratch_table("sales_wide", wide.select(*EXPORT.names))
+    return scratch_table("sales_wide", flatten_star(SALES_STAR, StoredStar(spark, data_dir).opened(), EXPORT.names))
 
 
 def feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:

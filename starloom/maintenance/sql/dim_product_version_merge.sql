@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT *, [product_name, category, sub_category] AS description, min(row_id) OVER (PARTITION BY product_id) AS first_row_id
+    SELECT *, [product_name, category, sub_category] AS description,
+        min(row_id) OVER (PARTITION BY product_id) AS first_row_id
     FROM order_lines
     QUALIFY row_id = max(row_id) OVER (PARTITION BY product_id)
 )
@@ -14,4 +15,5 @@ SELECT (SELECT coalesce(max(id_producto), 0) FROM stored_products) + row_number(
     product_id, product_name, category, sub_category, DATE '2024-01-01', NULL, true
 FROM latest
 ANTI JOIN stored_products
-    ON producto_id IS NOT DISTINCT FROM product_id AND description IS NOT DISTINCT FROM [nombre, categoria, subcategoria]
+    ON producto_id IS NOT DISTINCT FROM product_id
+        AND description IS NOT DISTINCT FROM [nombre, categoria, subcategoria]

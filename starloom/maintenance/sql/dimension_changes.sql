@@ -6,7 +6,8 @@ fresh (dimension_name, new_key, id, description) AS (
     SELECT 'product', id_producto, producto_id, [nombre, categoria, subcategoria] FROM {_products}
     UNION ALL SELECT 'customer', id_cliente, cliente_id, [nombre, segmento] FROM {_customers}
 )
-SELECT coalesce(s.dimension_name, f.dimension_name) AS dimension_name, old_key, new_key, coalesce(s.id, f.id) AS business_key,
+SELECT coalesce(s.dimension_name, f.dimension_name) AS dimension_name, old_key, new_key,
+    coalesce(s.id, f.id) AS business_key,
     CASE
         WHEN old_key IS NULL THEN 'added'
         WHEN new_key IS NULL THEN 'removed'

@@ -1,4 +1,5 @@
-SELECT coalesce(strftime(ordered_on, '%Y-%m'), 'unknown') AS order_month, origin, count(*) AS lines, sum(sales) AS total_sales
+SELECT coalesce(strftime(ordered_on, '%Y-%m'), 'unknown') AS order_month, origin, count(*) AS lines,
+    sum(sales) AS total_sales
 FROM (
     SELECT 'export' AS origin, ordered_on, sales FROM {_lines}
     UNION ALL SELECT 'stored', ordered_on, monto_ventas FROM {_facts}

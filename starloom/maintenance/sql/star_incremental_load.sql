@@ -3,7 +3,9 @@ WITH firsts AS (
         min(event_id) OVER (PARTITION BY product_id) AS first_product,
         min(event_id) OVER (PARTITION BY customer_id) AS first_customer,
         min(event_id) OVER (PARTITION BY ship_mode, order_priority) AS first_detail,
-        min(event_id) OVER (PARTITION BY region, country, state, city, market, coalesce(postal_code, 'N/A')) AS first_place
+        min(event_id) OVER (
+            PARTITION BY region, country, state, city, market, coalesce(postal_code, 'N/A')
+        ) AS first_place
     FROM {_matched_inserts}
 ),
 calendar AS (

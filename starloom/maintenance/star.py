@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,15 @@ from starloom.concurrency import map_concurrently
 from starloom.functions.hashing import stable_fraction
 from starloom.maintenance.dimensions import stage_new_members
 from starloom.operators.lookup import Lookup, attach
-from starloom.plans.dimensions import build_dimension
-from starloom.plans.facts import build_fact, keys_by_natural_key, used_keys
+from starloom.plans.dimensions import build_dimension, current_members, in_layout_of, next_key
+from starloom.plans.facts import build_fact, keys_by_natural_key, used_keys, with_attributes
 from starloom.plans.model import Calendar, Dimension, Link, StarModel, Tables
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
 
 KEY_MAP = "key_map"
 LOADED_ROWS = "loaded_rows"
+UNKNOWN = "(unknown)"
 
 
 def load_increment(warehouse: Warehouse, source: DataFrame, model: StarModel) -> DataFrame:
@@ -50,11 +52,12 @@ def load_increment(warehouse: Warehouse, source: DataFrame, model: StarModel) ->
 def merge_duplicate_members(star: Tables, model: StarModel, warehouse: Warehouse) -> None:
     """Publish the star with one member per natural key, the one with the lowest surrogate key.
 
-    Facts are repointed to the survivors, and `KEY_MAP` records every removed key. Null and dangling keys stay.
+    Facts are repointed to the survivors, and `KEY_MAP` records every removed key. Null and dangling keys stay, and so
+    do the closed versions of a dimension that keeps history.
     """
 
     def removed_keys(dimension: Dimension | Calendar) -> DataFrame:
-        stored = star[dimension.table]
+        stored = current_members(star[dimension.table])
         repeated = keys_by_natural_key(stored, dimension).where("matches > 1")
         return _map_keys(stored, repeated, dimension).where("old_key != new_key")
 
@@ -71,6 +74,35 @@ def merge_duplicate_members(star: Tables, model: StarModel, warehouse: Warehouse
         change.replace_all({**survivors, model.fact: facts})
 
 
+def adopt_orphans(star: Tables, model: StarModel, warehouse: Warehouse) -> None:
+    """Publish the star with an unknown member in every dimension, to which all null and dangling keys now point.
+
+    Reporting tools that use inner joins then lose no facts. The member is `UNKNOWN` in text columns and null in the
+    others. It takes the next free key, unless an earlier run has added it.
+    """
+    tables, adopted = {}, {}
+    for dimension in model.dimensions:
+        tables[dimension.table], unknown_key = _with_unknown_member(star[dimension.table], dimension)
+        for link in model.links_to(dimension):
+            adopted[link.foreign_key] = F.coalesce(link.foreign_key, F.lit(unknown_key))
+    # Fetching each key from its own dimension turns the dangling ones into nulls.
+    known_keys = {link.role: {link.foreign_key: link.dimension.key} for link in model.links}
+    tables[model.fact] = with_attributes(star[model.fact], model, star, **known_keys).withColumns(adopted)
+    warehouse.replace(tables)
+
+
+def _with_unknown_member(stored: DataFrame, dimension: Dimension | Calendar) -> tuple[DataFrame, int]:
+    """The dimension with its unknown member, and that member's key."""
+    values = {name: F.lit(UNKNOWN).try_cast(kind) for name, kind in stored.select(*dimension.columns).dtypes}
+    is_unknown = reduce(and_, (F.equal_null(name, values[name]) for name in dimension.natural_columns))
+    key = stored.where(is_unknown).agg(F.min(dimension.key)).first()[0]
+    if key is not None:
+        return stored, key
+    key = next_key(stored, dimension)
+    member = stored.sparkSession.range(1).drop("id").withColumns(values | {dimension.key: F.lit(key)})
+    return stored.unionByName(in_layout_of(stored, member)), key
+
+
 def renumber_dimensions(
     star: Tables, source: DataFrame, model: StarModel, dimensions: Sequence[Dimension | Calendar], warehouse: Warehouse
 ) -> None:
@@ -97,16 +129,17 @@ def _entries(key_map: DataFrame, dimension: Dimension | Calendar) -> DataFrame:
 
 
 def _translate(facts: DataFrame, links: Sequence[Link], key_map: DataFrame, keep_unmapped: bool) -> DataFrame:
-    lookups = (
-        Lookup(_entries(key_map, link.dimension), {"old_key": link.foreign_key}, {f"_new_{link.foreign_key}": "new_key"})
-        for link in links
-    )
-    keys = [link.foreign_key for link in links]
-    new_keys = {key: F.coalesce(f"_new_{key}", key) if keep_unmapped else F.col(f"_new_{key}") for key in keys}
+    lookups, new_keys = [], {}
+    for link in links:
+        key, found = link.foreign_key, f"_new_{link.foreign_key}"
+        lookups.append(Lookup(_entries(key_map, link.dimension), {"old_key": key}, {found: "new_key"}))
+        new_keys[key] = F.coalesce(found, key) if keep_unmapped else F.col(found)
     return attach(facts, *lookups).withColumns(new_keys).select(*facts.columns)
 
 
-def sample_star(star: Tables, model: StarModel, warehouse: Warehouse, unit: str, fraction: float, seed: int = 0) -> None:
+def sample_star(
+    star: Tables, model: StarModel, warehouse: Warehouse, unit: str, fraction: float, seed: int = 0
+) -> None:
     """Publish a share of the facts and exactly the members that they use.
 
     Facts with the same ``unit``, such as an order number, are in or out together. That depends on nothing but the
@@ -114,10 +147,8 @@ def sample_star(star: Tables, model: StarModel, warehouse: Warehouse, unit: str,
     """
     with warehouse.change() as change:
         change.replace(model.fact, star[model.fact].where(stable_fraction(unit, seed) < fraction))
-        facts = change[model.fact]
-        change.replace_all(
-            {
-                dimension.table: star[dimension.table].join(used_keys(facts, model, dimension), dimension.key, "left_semi")
-                for dimension in model.dimensions
-            }
-        )
+        members = {}
+        for dimension in model.dimensions:
+            used = used_keys(change[model.fact], model, dimension)
+            members[dimension.table] = star[dimension.table].join(used, dimension.key, "left_semi")
+        change.replace_all(members)

@@ -23,28 +23,36 @@ def predict_labels(rows: DataFrame, key: str, name: str, label: str) -> DataFram
     all other rows. A prediction is null only if no other row has a label.
     """
     named = rows.where(F.isnotnull(name)).select(key, label, words(name).alias("words"))
-    labelled = named.where(F.isnotnull(label)).withColumnRenamed(label, "candidate")
-    label_counts, word_counts = map_concurrently(
-        rows.sparkSession,
-        materialize,
-        [
-            labelled.groupBy("candidate").agg(F.count("*").alias("examples")),
-            labelled.select(F.explode("words").alias("word"), "candidate").groupBy("word", "candidate").count(),
-        ],
-    )
-    total = label_counts.agg(F.sum("examples")).first()[0] or 0
-    # Two are enough: leaving one row out can only demote that row's own label.
-    fallbacks = label_counts.orderBy(F.desc("examples"), "candidate").limit(2).select(F.lit(_ANY_NAME), "candidate", F.lit(0))
-    evidence = materialize(attach(word_counts.union(fallbacks), Lookup(label_counts, ["candidate"], ["examples"])))
-
+    evidence, labelled_rows = _count_evidence(named.where(F.isnotnull(label)).withColumnRenamed(label, "candidate"))
     mentions = named.select(key, label, F.explode(F.array_append("words", _ANY_NAME)).alias("word"))
-    matched = attach(mentions, Lookup(evidence, ["word"], ["candidate", "count", "examples"]))
+
     own = F.equal_null("candidate", label).cast("long")
-    prior = F.when(F.col("examples") > own, (F.col("examples") - own) / (total - F.isnotnull(label).cast("long")))
-    support = F.log1p(F.greatest(F.col("count") - own, F.lit(0)) / (_PRIOR_SIGHTINGS * prior))
+    other_rows = labelled_rows - F.isnotnull(label).cast("long")
+    prior = F.when(F.col("examples") > own, (F.col("examples") - own) / other_rows)
+    support = F.log1p(F.greatest(F.col("sightings") - own, F.lit(0)) / (_PRIOR_SIGHTINGS * prior))
     # Summing in decimals keeps ties, and so predictions, independent of the order of rows.
-    scores = matched.groupBy(key, label, "candidate").agg(
-        (F.log(F.first(prior)) + F.sum(support.cast("decimal(8,5)"))).alias("score")
-    )
+    score = F.log(F.first(prior)) + F.sum(support.cast("decimal(8,5)"))
     best = F.min_by("candidate", F.when(F.isnotnull("score"), F.struct(-F.col("score"), "candidate")))
-    return scores.groupBy(key, label).agg(best.alias("predicted"))
+    return (
+        attach(mentions, Lookup(evidence, ["word"], ["candidate", "sightings", "examples"]))
+        .groupBy(key, label, "candidate")
+        .agg(score.alias("score"))
+        .groupBy(key, label)
+        .agg(best.alias("predicted"))
+    )
+
+
+def _count_evidence(labelled: DataFrame) -> tuple[DataFrame, int]:
+    """The model, and the number of rows in it: each word's ``sightings`` per label, and that label's ``examples``."""
+    by_label = labelled.groupBy("candidate").agg(F.count("*").alias("examples"))
+    by_word = (
+        labelled.select(F.explode("words").alias("word"), "candidate")
+        .groupBy("word", "candidate")
+        .agg(F.count("*").alias("sightings"))
+    )
+    by_label, by_word = map_concurrently(labelled.sparkSession, materialize, [by_label, by_word])
+    # Without a word in its favour only the most common label can win, or the second if leaving a row out demotes it.
+    most_common = by_label.orderBy(F.desc("examples"), "candidate").limit(2)
+    sightings = by_word.union(most_common.select(F.lit(_ANY_NAME), "candidate", F.lit(0)))
+    evidence = materialize(attach(sightings, Lookup(by_label, ["candidate"], ["examples"])))
+    return evidence, by_label.agg(F.sum("examples")).first()[0] or 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_index
@@ -26,30 +26,46 @@ _SEASON_PRIOR_UNITS = 2000.0
 def forecast_demand(lines: DataFrame, first_month: date, history_months: int, horizon: int) -> DataFrame:
     """``forecast_units`` beside ``actual_units`` for the ``horizon`` months that follow the history."""
     step = (month_index(line_date("order_date")) - month_index(F.lit(first_month))).alias("step")
-    monthly = lines.dropna(subset=_PAIR).groupBy(*_PAIR, step).agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
-    monthly = materialize(monthly)
+    monthly = materialize(
+        lines.dropna(subset=_PAIR).groupBy(*_PAIR, step).agg(F.zeroifnull(F.sum("quantity")).alias("units"))
+    )
     history = monthly.where(F.col("step").between(0, history_months - 1))
+    # One number per month of the history.
     totals = dict(history.groupBy("step").sum("units").collect())
     curve = _common_curve(np.array([max(totals.get(month, 0), 0) for month in range(history_months)], float), horizon)
-    season_shares = [float(curve[season:history_months:_YEAR].sum()) for season in range(_YEAR)]
 
-    by_season = (F.sum(F.when(F.col("step") % _YEAR == season, F.col("units")).otherwise(0)) for season in range(_YEAR))
-    categories = history.groupBy("category").agg(F.array(*by_season).alias("by_season"), F.sum("units").alias("volume"))
     pairs = history.groupBy(*_PAIR).agg(F.greatest(F.sum("units"), F.lit(0)).alias("level"))
-    future = attach(pairs, Lookup(categories, ["category"], ["by_season", "volume"])).withColumn(
-        "step", F.explode(F.sequence(F.lit(history_months), F.lit(history_months + horizon - 1)))
-    )
-    season = F.col("step") % _YEAR
-    seen, expected = F.get("by_season", season), F.col("volume") * F.get(F.lit(season_shares), season)
-    adjustment = (F.greatest(seen, F.lit(0)) + _SEASON_PRIOR_UNITS) / (F.greatest(expected, F.lit(0)) + _SEASON_PRIOR_UNITS)
-    return future.join(monthly, [*_PAIR, "step"], "left").select(
-        *_PAIR,
-        F.add_months(F.lit(first_month.replace(day=1)), "step").alias("month_start"),
-        F.coalesce("units", F.lit(0)).alias("actual_units"),
-        (F.col("level") * F.get(F.lit(curve.tolist()), "step") * adjustment).alias("forecast_units"),
+    seasons = Lookup(_season_adjustments(history, curve[:history_months]), ["category"], ["adjustments"])
+    future_steps = F.sequence(F.lit(history_months), F.lit(history_months + horizon - 1))
+    forecast = F.col("level") * F.get(F.lit(curve.tolist()), "step") * F.get("adjustments", F.col("step") % _YEAR)
+    return (
+        attach(pairs, seasons)
+        .withColumn("step", F.explode(future_steps))
+        .join(monthly, [*_PAIR, "step"], "left")
+        .select(
+            *_PAIR,
+            F.add_months(F.lit(first_month.replace(day=1)), "step").alias("month_start"),
+            F.zeroifnull("units").alias("actual_units"),
+            forecast.alias("forecast_units"),
+        )
     )
 
 
+def _season_adjustments(history: DataFrame, curve: np.ndarray) -> DataFrame:
+    """Each category's twelve factors: its units in a calendar month against those that the common curve expects."""
+
+    def adjustment(season: int) -> Column:
+        seen = F.sum(F.when(F.col("step") % _YEAR == season, F.col("units")))
+        expected = F.sum("units") * float(curve[season::_YEAR].sum())
+        return _with_prior(seen) / _with_prior(expected)
+
+    return history.groupBy("category").agg(F.array(*map(adjustment, range(_YEAR))).alias("adjustments"))
+
+
+def _with_prior(units: Column) -> Column:
+    return F.greatest(units, F.lit(0)) + _SEASON_PRIOR_UNITS
+
+
 def _common_curve(totals: np.ndarray, horizon: int) -> np.ndarray:
     """A linear trend times a factor per calendar month, through history and horizon, summing to 1 over the history."""
     known, steps = len(totals), np.arange(len(totals) + horizon)

@@ -27,10 +27,22 @@ def with_features(lines: DataFrame, training_size: int, numbers: Sequence[Column
 
     Labels are compared without regard to case and spacing. A null, rare or unseen label sets no feature.
     """
-    counts = lines.where("usage = 'train'").unpivot([], list(labels), "name", "label").dropna().groupBy("name", "label").count()
-    common = counts.where(F.col("count") >= _MIN_LABEL_SHARE * training_size).select("name", fold_spelling("label"))
-    indicators = [F.equal_null(f"_{name}", F.lit(label)) for name, label in sorted(set(common.collect()))]
+    common = _common_labels(lines, training_size, labels)
+    indicators = [F.equal_null(f"_{name}", F.lit(label)) for name, label in common]
     values = [*(F.coalesce(number, F.lit(0.0)) for number in numbers), *map(F.isnull, numbers), *indicators]
     folded = {f"_{name}": fold_spelling(name) for name in labels}
     vector = array_to_vector(F.array(*(value.cast("double") for value in values)))
     return lines.withColumns(folded).withColumn("features", vector).drop(*folded)
+
+
+def _common_labels(lines: DataFrame, training_size: int, labels: Sequence[str]) -> list[tuple[str, str]]:
+    """The column and folded spelling of each label that holds `_MIN_LABEL_SHARE` of the training lines."""
+    common = (
+        lines.where("usage = 'train'")
+        .unpivot([], list(labels), "name", "label")
+        .dropna()
+        .groupBy("name", "label")
+        .count()
+        .where(F.col("count") >= _MIN_LABEL_SHARE * training_size)
+    )
+    return sorted(set(common.select("name", fold_spelling("label")).collect()))

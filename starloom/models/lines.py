@@ -42,12 +42,7 @@ def estimate_loss_risk(lines: DataFrame, cutoff: date) -> DataFrame:
     lines = lines.withColumns({"usage": usage("profit", cutoff), "is_loss": F.col("profit") < 0})
     probability = F.lit(0.5)
     if training_size := lines.where("usage = 'train'").count():
-        typed = F.col("discount")
-        # A discount above 1 was typed as a percentage.
-        discount = F.when(typed > 100, 1.0).when(typed > 1, typed / 100).when(typed < 0, 0.0).otherwise(typed)
-        is_return = (F.col("quantity") < 0).cast("double")
-        numbers = [discount, discount * discount, is_return, is_return * discount, (F.col("quantity") == 0).cast("double")]
-        lines = with_features(lines, training_size, numbers, ["category", "sub_category", "market"])
+        lines = with_features(lines, training_size, _discount_terms(), ["category", "sub_category", "market"])
         outcomes = lines.where("usage = 'train'").groupBy("features", F.col("is_loss").cast("double").alias("label"))
         regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-2)
         lines = regression.fit(materialize(outcomes.count())).transform(lines)
@@ -55,5 +50,14 @@ def estimate_loss_risk(lines: DataFrame, cutoff: date) -> DataFrame:
     return lines.select("row_id", "usage", "is_loss", probability.alias("loss_probability"))
 
 
+def _discount_terms() -> list[Column]:
+    """The discount and its square, and terms for returns and empty lines, in which a discount acts differently."""
+    typed = F.col("discount")
+    # A discount above 1 was typed as a percentage.
+    discount = F.when(typed > 100, 1.0).when(typed > 1, typed / 100).when(typed < 0, 0.0).otherwise(typed)
+    is_return, is_empty = (F.col("quantity") < 0).cast("double"), (F.col("quantity") == 0).cast("double")
+    return [discount, discount * discount, is_return, is_return * discount, is_empty]
+
+
 def _log_amount(amount: Column) -> Column:
     return F.log(amount + _CENT)

@@ -1,8 +1,8 @@
 """Exact co-occurrence of items in baskets of any size.
 
-Listing the pairs of a basket costs the square of its size, so only small baskets list theirs. The few largest, the bulk
-baskets, are kept as short lists on their items instead: two items share as many bulk baskets as their lists have in
-common. Nothing is capped or sampled.
+Listing the pairs of a basket costs the square of its size, so only small baskets list theirs. The few largest, the
+bulk baskets, are kept as short lists on their items instead: two items share as many bulk baskets as their lists have
+in common. Nothing is capped or sampled.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import map_concurrently
@@ -26,19 +26,21 @@ SMALL_BASKET = 256
 class Baskets:
     """The sets of distinct items per basket, from a table of ``(basket, item)``. Rows with a null are left out.
 
-    There are ``count`` baskets, at most ``most_bulk`` of them bulk. ``items`` has one row per ``item``, with its number
-    of ``baskets``, the sorted numbers of the ``bulk`` baskets among them, and its ``bulk_company``: the other items in
-    those, with repeats.
+    There are ``count`` baskets, at most ``most_bulk`` of them bulk. ``items`` has one row per ``item``, with its
+    number of ``baskets``, the sorted numbers of the ``bulk`` baskets among them, and its ``bulk_company``: the other
+    items in those, with repeats. Bulk baskets are numbered from 1, smallest first.
     """
 
     def __init__(self, rows: DataFrame, small_basket: int = SMALL_BASKET):
         contents = materialize(rows.toDF("basket", "item").dropna().distinct())
         sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+        # One row per power of two, so 64 at most.
         by_magnitude = dict(sizes.groupBy(F.ceil(F.log2("size"))).count().collect())
         limit = _small_basket_limit(by_magnitude, small_basket)
         self.count: int = sum(by_magnitude.values())
         self.most_bulk: int = _baskets_beyond(limit, by_magnitude)
         self.has_bulk: bool = self.most_bulk > 0
+
         if self.has_bulk:
             bulk = number_rows(sizes.where(F.col("size") > limit), ["size", "basket"], "bulk_no")
             contents = attach(contents, Lookup(bulk, ["basket"], {"bulk_no": "bulk_no", "bulk_size": "size"}))
@@ -47,10 +49,15 @@ class Baskets:
         items = contents.groupBy("item").agg(
             F.count("*").alias("baskets"),
             F.sort_array(F.collect_list("bulk_no")).alias("bulk"),
-            F.coalesce(F.sum(F.col("bulk_size") - 1), F.lit(0)).alias("bulk_company"),
+            F.zeroifnull(F.sum(F.col("bulk_size") - 1)).alias("bulk_company"),
+        )
+        small = (
+            contents.where(F.isnull("bulk_no"))
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .where(F.size("items") > 1)
+            .select(F.monotonically_increasing_id().alias("basket"), "items")
         )
-        small = contents.where(F.isnull("bulk_no")).groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-        small = small.where(F.size("items") > 1).select(F.monotonically_increasing_id().alias("basket"), "items")
         self.items, self._small = map_concurrently(rows.sparkSession, materialize, [items, small])
 
     def small_basket_pairs(self) -> DataFrame:
@@ -60,17 +67,28 @@ class Baskets:
         return firsts.select("basket", "item_1", F.explode(later).alias("item_2"))
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """The pairs that share at least ``min_baskets`` ``baskets``, with each item's own count and the ``bulk`` shared."""
+        """The pairs ``(item_1, item_2)`` that share at least ``min_baskets``.
+
+        ``baskets`` is the number shared and ``bulk`` lists the bulk ones; ``baskets_1`` and ``baskets_2`` count each
+        item's own.
+        """
         sightings = self.small_basket_pairs().select("item_1", "item_2", F.lit(1).alias("baskets"))
         if self.has_bulk:
             sightings = sightings.union(self._bulk_only_candidates(min_baskets).withColumn("baskets", F.lit(0)))
-        counts = sightings.groupBy("item_1", "item_2").agg(F.sum("baskets").alias("baskets"))
-        if not self.has_bulk:
-            counts = counts.where(F.col("baskets") >= min_baskets)
-        sides = (Lookup(self.items, {"item": f"item_{n}"}, {f"baskets_{n}": "baskets", f"bulk_{n}": "bulk"}) for n in (1, 2))
-        shared = attach(materialize(counts), *sides).withColumn("bulk", F.array_intersect("bulk_1", "bulk_2"))
-        pairs = shared.withColumn("baskets", F.col("baskets") + F.size("bulk")).drop("bulk_1", "bulk_2")
-        return pairs.where(F.col("baskets") >= min_baskets)
+        candidates = materialize(
+            sightings.groupBy("item_1", "item_2")
+            .agg(F.sum("baskets").alias("baskets"))
+            .where(F.col("baskets") + self.most_bulk >= min_baskets)
+        )
+        first = Lookup(self.items, {"item": "item_1"}, {"baskets_1": "baskets", "bulk_1": "bulk"})
+        second = Lookup(self.items, {"item": "item_2"}, {"baskets_2": "baskets", "bulk_2": "bulk"})
+        return (
+            attach(candidates, first, second)
+            .withColumn("bulk", F.array_intersect("bulk_1", "bulk_2"))
+            .withColumn("baskets", F.col("baskets") + F.size("bulk"))
+            .where(F.col("baskets") >= min_baskets)
+            .drop("bulk_1", "bulk_2")
+        )
 
     def frequent_itemsets(self, min_baskets: int, max_size: int) -> DataFrame:
         """``(items, baskets)`` for all sets of two to ``max_size`` items that lie within at least ``min_baskets``.
@@ -82,13 +100,13 @@ class Baskets:
         found = [pairs.select(F.array("item_1", "item_2").alias("items"), "baskets")]
         occurrences = self._occurrences_of(pairs)
         for size in range(3, max_size + 1):
-            members = [f"item_{n}" for n in range(1, size + 1)]
+            members = [f"item_{place}" for place in range(1, size + 1)]
             candidates = _extend(materialize(occurrences), members)
             counts = candidates.groupBy(*members).agg(F.count("*").alias("baskets"))
             frequent, count = materialize_counted(counts.where(F.col("baskets") >= min_baskets))
-            if not count:
-                break
             found.append(frequent.select(F.sort_array(F.array(*members)), "baskets"))
+            if not count or size == max_size:
+                break
             occurrences = attach(candidates, Lookup(frequent, members, ["baskets"])).dropna().drop("baskets")
         return reduce(DataFrame.union, found)
 
@@ -104,13 +122,15 @@ class Baskets:
 
     def _occurrences_of(self, pairs: DataFrame) -> DataFrame:
         """``(basket, item_1, item_2, weight)`` with the rarer item first; ``weight`` counts the last item's baskets."""
-        counts = ["baskets_1", "baskets_2"]
-        in_small = attach(self.small_basket_pairs(), Lookup(pairs, ["item_1", "item_2"], counts)).dropna()
-        in_bulk = pairs.select(F.explode("bulk").alias("basket"), "item_1", "item_2", *counts)
-        weighted = [F.struct(F.col(f"baskets_{n}").alias("weight"), F.col(f"item_{n}").alias("item")) for n in (1, 2)]
-        rare, common = F.least(*weighted), F.greatest(*weighted)
-        return in_small.union(in_bulk.withColumn("basket", -F.col("basket"))).select(
-            "basket", rare["item"].alias("item_1"), common["item"].alias("item_2"), common["weight"].alias("weight")
+        columns = ["item_1", "item_2", "baskets_1", "baskets_2"]
+        in_small = attach(self.small_basket_pairs(), Lookup(pairs, columns[:2], columns[2:])).dropna()
+        in_bulk = pairs.withColumn("bulk_no", F.explode("bulk")).select(-F.col("bulk_no"), *columns)
+        ends = _by_rarity("item_1", "baskets_1"), _by_rarity("item_2", "baskets_2")
+        return in_small.union(in_bulk).select(
+            "basket",
+            F.least(*ends)["item"].alias("item_1"),
+            F.greatest(*ends)["item"].alias("item_2"),
+            F.greatest(*ends)["weight"].alias("weight"),
         )
 
 
@@ -125,11 +145,19 @@ def _baskets_beyond(limit: int, by_magnitude: dict[int, int]) -> int:
     return sum(count for magnitude, count in by_magnitude.items() if 2**magnitude > limit)
 
 
+def _by_rarity(item: str, baskets: str) -> Column:
+    return F.struct(F.col(baskets).alias("weight"), F.col(item).alias("item"))
+
+
 def _extend(occurrences: DataFrame, members: list[str]) -> DataFrame:
+    """Occurrences of the sets ``members``, from those of the sets that are one item smaller."""
     *stem, last, added = members
-    left = spread(occurrences).withColumnRenamed("weight", "last_weight")
-    is_later = (F.col("last_weight") < F.col("weight")) | ((F.col("last_weight") == F.col("weight")) & (F.col(last) < F.col(added)))
-    return left.join(occurrences.withColumnRenamed(last, added), ["basket", *stem]).where(is_later).drop("last_weight")
+    shorter = spread(occurrences).withColumnRenamed("weight", "last_weight")
+    return (
+        shorter.join(occurrences.withColumnRenamed(last, added), ["basket", *stem])
+        .where(_by_rarity(last, "last_weight") < _by_rarity(added, "weight"))
+        .drop("last_weight")
+    )
 
 
 def meet_in_bulk_baskets(members: DataFrame) -> DataFrame:
@@ -138,15 +166,16 @@ def meet_in_bulk_baskets(members: DataFrame) -> DataFrame:
     Each basket is cut into a grid of tiles, so that its work spreads over all shuffle partitions.
     """
     partitions = shuffle_partitions(members.sparkSession)
-    side, others = math.isqrt(4 * partitions), [name for name in members.columns if name != "bulk_no"]
+    grid_side = math.isqrt(4 * partitions)
+    tile = ["bulk_no", "tile_1", "tile_2"]
+    others = members.drop("bulk_no").columns
 
     def tiled(own: int, other: int) -> DataFrame:
         return members.select(
             "bulk_no",
-            F.pmod(F.hash(*others), side).alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), F.lit(side - 1))).alias(f"tile_{other}"),
+            F.pmod(F.hash(*others), grid_side).alias(f"tile_{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(grid_side - 1))).alias(f"tile_{other}"),
             *(F.col(name).alias(f"{name}_{own}") for name in others),
         ).repartition(partitions, *tile)
 
-    tile = ["bulk_no", "tile_1", "tile_2"]
     return tiled(1, 2).join(tiled(2, 1).hint("merge"), tile).drop("tile_1", "tile_2")

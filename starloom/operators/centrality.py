@@ -1,71 +1,71 @@
 """PageRank over the graph in which two items weigh as much as the baskets they share.
 
 Small baskets become edges. A bulk basket acts as a pool: each of its items pays in, and draws what the others paid.
-That equals its complete graph and costs one row per item.
+That equals its complete graph and costs one row per item. Items are nodes from 0 up, and pools have negative numbers.
 """
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.baskets import Baskets, meet_in_bulk_baskets
+from starloom.operators.flows import flow_along
 from starloom.operators.lookup import Lookup, attach
-from starloom.operators.sizing import fits_broadcast
 from starloom.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 4
 
 
 def rank_items(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(item, neighbours, score)``. Scores start equal and sum to 1; items without neighbours share theirs evenly."""
     weights = baskets.small_basket_pairs().groupBy("item_1", "item_2").agg(F.count("*").alias("weight"))
     edges = materialize(weights.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (item, neighbour)", "weight"))
-    nodes = materialize(_describe_nodes(baskets, edges))
+    nodes = materialize(_describe_items(baskets, edges).withColumn("node", F.monotonically_increasing_id()))
     size, isolated = nodes.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
-    linked = nodes.where("neighbours > 0")
-    shares = materialize(_shares(edges, linked))
-    outlets = materialize(_outlets(linked)) if baskets.has_bulk else None
+    linked, most_nodes = nodes.where("neighbours > 0"), size + baskets.most_bulk
 
     # What every item gets without a link. It is the whole score of the isolated ones, so they need no rows.
     base = 1 / max(size, 1)
-    scores = linked.select("item", F.lit(base).alias("score"))
-    for step in range(1, iterations + 1):
-        base = (1 - damping + damping * isolated * base) / max(size, 1)
-        senders = attach(shares, Lookup(scores, ["item"], ["score"], max_rows=size))
-        flows = senders.selectExpr("neighbour AS item", "pool", "score * share AS flow")
-        if outlets is not None:
-            gathered = flows.groupBy(F.col("item").alias("own"), "pool").agg(F.sum("flow").alias("flow"))
-            most_rows = size + baskets.most_bulk
-            flows = attach(outlets, Lookup(gathered, ["own", "pool"], ["flow"], match_nulls=True, max_rows=most_rows))
-        scores = flows.groupBy("item").agg((base + damping * F.sum("flow")).alias("score"))
-        # Scores too many to broadcast are written at every step, so that a lost executor costs one step at most.
-        if step % _STEPS_PER_CHECKPOINT == 0 or not fits_broadcast(scores, size):
-            scores = materialize(scores)
-    return nodes.select("item", "neighbours").join(scores, "item", "left").fillna(base, ["score"])
-
-
-def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``share`` of each item's score that goes to a ``neighbour`` or to a ``pool``.
+    scores = linked.select("node", F.lit(base).alias("value"))
+    with (
+        flow_along(_payments(edges, linked), most_nodes) as pay,
+        flow_along(_withdrawals(linked), most_nodes) if baskets.has_bulk else nullcontext() as withdraw,
+    ):
+        for step in range(1, iterations + 1):
+            base = (1 - damping + damping * isolated * base) / max(size, 1)
+            received = withdraw(pay(scores)) if withdraw else pay(scores)
+            scores = received.withColumn("value", base + damping * F.col("value"))
+            if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+                scores = materialize(scores)
+    return nodes.join(scores, "node", "left").select("item", "neighbours", F.nvl("value", F.lit(base)).alias("score"))
+
+
+def _payments(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The share of each item's score that goes to a neighbour or into a pool.
 
     An item draws its pools whole, so a negative share to itself takes back what it paid in.
     """
-    direct = attach(edges, Lookup(nodes, ["item"], ["strength"]))
+    senders = Lookup(nodes, ["item"], ["node", "strength"])
+    receivers = Lookup(nodes, {"item": "neighbour"}, {"target": "node"})
     pooled = nodes.where(F.size("bulk") > 0)
     return (
-        direct.selectExpr("item", "neighbour", "NULL AS pool", "weight / strength AS share")
-        .union(pooled.selectExpr("item", "NULL", "explode(bulk)", "1 / strength"))
-        .union(pooled.selectExpr("item", "item", "NULL", "-size(bulk) / strength"))
+        attach(edges, senders, receivers)
+        .selectExpr("node", "target", "weight / strength AS share")
+        .union(pooled.withColumn("pool", F.explode("bulk")).selectExpr("node", "-pool", "1 / strength"))
+        .union(pooled.selectExpr("node", "node", "-size(bulk) / strength"))
     )
 
 
-def _outlets(nodes: DataFrame) -> DataFrame:
-    """What each item draws: the flow sent to its ``own`` name, and that of each ``pool`` it is in."""
-    from_pools = nodes.selectExpr("item", "NULL AS own", "explode(bulk) AS pool")
-    return from_pools.union(nodes.selectExpr("item", "item", "NULL"))
+def _withdrawals(nodes: DataFrame) -> DataFrame:
+    """Each item keeps what was paid to it, and draws every pool that it is in."""
+    from_pools = nodes.withColumn("pool", F.explode("bulk")).selectExpr("-pool", "node")
+    return nodes.selectExpr("node", "node AS target").union(from_pools).withColumn("share", F.lit(1.0))
 
 
-def _describe_nodes(baskets: Baskets, edges: DataFrame) -> DataFrame:
+def _describe_items(baskets: Baskets, edges: DataFrame) -> DataFrame:
     """Each item's ``bulk`` baskets, its ``strength`` (the sum of its weights) and its number of ``neighbours``."""
     items, is_extra = baskets.items.withColumn("bulk_neighbours", F.lit(0)), F.lit(True)
     if baskets.has_bulk:
@@ -74,8 +74,10 @@ def _describe_nodes(baskets: Baskets, edges: DataFrame) -> DataFrame:
         edges = attach(edges, *ends)
         is_extra = ~F.arrays_overlap("item_bulk", "neighbour_bulk")
     small = edges.groupBy("item").agg(F.sum("weight").alias("weight"), F.count_if(is_extra).alias("extra"))
-    return items.join(small, "item", "left").fillna(0).selectExpr(
-        "item", "bulk", "weight + bulk_company AS strength", "extra + bulk_neighbours AS neighbours"
+    return (
+        items.join(small, "item", "left")
+        .fillna(0)
+        .selectExpr("item", "bulk", "weight + bulk_company AS strength", "extra + bulk_neighbours AS neighbours")
     )
 
 

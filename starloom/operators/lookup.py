@@ -32,15 +32,13 @@ class Lookup:
 
     ``on`` maps the table's key columns to the rows' columns or expressions, and ``take`` maps output names to the
     table's columns or expressions. A plain list stands for columns of the same name. With ``match_nulls`` a null key
-    finds the member whose key is null. ``max_rows`` is a counted bound on a table of fixed-width columns, for where
-    Spark's estimate is far too high.
+    finds the member whose key is null.
     """
 
     table: DataFrame
     on: Mapping[str, Column | str] | Sequence[str]
     take: Mapping[str, Column | str] | Sequence[str]
     match_nulls: bool = False
-    max_rows: int | None = None
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -76,7 +74,7 @@ class _Join:
         self.table_keys = [f"{prefix}_key{number}" for number in range(len(on))]
         self.outputs = {name: f"{prefix}_value{number}" for number, name in enumerate(take)}
         self.table = lookup.table.select(*on, *take.values()).toDF(*self.table_keys, *self.outputs.values())
-        self.is_broadcast = fits_broadcast(self.table, lookup.max_rows)
+        self.is_broadcast = fits_broadcast(self.table)
         equals = " <=> " if lookup.match_nulls else " = "
         self._condition = F.expr(" AND ".join(map(equals.join, zip(self.row_keys, self.table_keys))))
 

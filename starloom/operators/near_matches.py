@@ -88,5 +88,10 @@ def _segment_blocks(entries: DataFrame) -> DataFrame:
 def _compare_within_blocks(blocks: DataFrame) -> DataFrame:
     # Size estimates ignore that each text has many blocks, so without the hint Spark might broadcast one side.
     left, right = blocks.toDF("block", "smaller"), blocks.toDF("block", "larger").hint("merge")
-    candidates = left.join(right, "block").where("smaller < larger").select("smaller", "larger").distinct()
-    return candidates.withColumn("distance", F.levenshtein("smaller", "larger", MAX_DISTANCE).cast("long")).where("distance > 0")
+    return (
+        left.join(right, "block")
+        .where("smaller < larger")
+        .select("smaller", "larger", F.levenshtein("smaller", "larger", MAX_DISTANCE).cast("long").alias("distance"))
+        .where("distance > 0")
+        .distinct()
+    )

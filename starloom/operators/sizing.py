@@ -2,31 +2,35 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 _SMALL_SPLIT_BYTES = 4 * 2**20
-_WORD_BYTES = 8
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: close for a scan, and generally too high after joins and aggregations."""
+    """The size that ``explain("cost")`` shows: close for a scan, and mostly too high after joins and aggregations."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** _SIZE_UNITS.index(unit)
 
 
-def fits_broadcast(rows: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``rows`` is within the session's broadcast threshold, by Spark's estimate or by a counted bound."""
-    size = estimated_bytes(rows) if max_rows is None else max_rows * _WORD_BYTES * (1 + len(rows.columns))
-    return size <= broadcast_limit(rows.sparkSession)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame) -> DataFrame:

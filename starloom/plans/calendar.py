@@ -17,12 +17,21 @@ def continuous_calendar(source: DataFrame, calendar: Calendar, usages: Mapping[s
 
     ``usages`` maps a name to a date of the source; the column of that name counts the rows that fall on each day.
     """
-    dated = source.select(F.posexplode(F.array(*usages.values())).alias("usage", calendar.day)).dropna()
     counts = materialize(
-        dated.groupBy(calendar.day).agg(*(F.count_if(F.col("usage") == no).alias(name) for no, name in enumerate(usages)))
+        source.select(F.posexplode(F.array(*usages.values())).alias("usage", calendar.day))
+        .dropna()
+        .groupBy(calendar.day)
+        .agg(*(F.count_if(F.col("usage") == number).alias(name) for number, name in enumerate(usages)))
+    )
+    # Four-digit years span fewer than four million days, however large the source is.
+    days = (
+        counts.agg(F.min(calendar.day).alias("first"), F.max(calendar.day).alias("last"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))))
+        .withColumns({calendar.key: F.col("offset").cast("long") + 1, calendar.day: F.date_add("first", "offset")})
+    )
+    return (
+        describe_days(days, calendar)
+        .join(counts, calendar.day, "left")
+        .fillna(0, list(usages))
+        .select(*calendar.columns, *usages)
     )
-    span = counts.agg(F.min(calendar.day).alias("first"), F.max(calendar.day).alias("last"))
-    keys = span.withColumn(calendar.key, F.explode(F.sequence(F.lit(1), F.datediff("last", "first") + 1)))
-    days = keys.select(F.col(calendar.key).cast("long"), F.date_add("first", F.col(calendar.key) - 1).alias(calendar.day))
-    used = describe_days(days, calendar).join(counts, calendar.day, "left").fillna(0, list(usages))
-    return used.select(*calendar.columns, *usages)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from starloom.plans.model import Calendar, Dimension, Link, StarModel
 
 # The position of a member's first source row, which decides its surrogate key.
 FIRST_SEEN = "_first_seen"
+# The further columns of a dimension that keeps history.
+VERSION_COLUMNS = ("valid_from", "valid_to", "is_current")
 
 
 def natural_key_of(source: DataFrame, link: Link, strict_dates: bool = True) -> dict[str, Column]:
@@ -93,3 +97,24 @@ def next_key(stored: DataFrame, dimension: Dimension | Calendar) -> int:
     """The key after the highest stored one. Gaps are never reused, since old facts may still point into them."""
     highest = stored.agg(F.max(dimension.key)).first()[0]
     return 1 if highest is None else highest + 1
+
+
+def is_versioned(stored: DataFrame) -> bool:
+    """Whether a stored dimension keeps history, with one row per version of a member."""
+    return set(VERSION_COLUMNS) <= set(stored.columns)
+
+
+def as_open_versions(members: DataFrame, valid_from: date | None = None) -> DataFrame:
+    """Dimension rows with `VERSION_COLUMNS` added, valid from the given day or since ever."""
+    start, no_end = F.lit(valid_from).cast("date"), F.lit(None).cast("date")
+    return members.withColumns({"valid_from": start, "valid_to": no_end, "is_current": F.lit(True)})
+
+
+def in_layout_of(stored: DataFrame, members: DataFrame) -> DataFrame:
+    """New members as rows of a stored dimension, which takes them as open versions if it keeps history."""
+    return as_open_versions(members) if is_versioned(stored) else members
+
+
+def current_members(stored: DataFrame) -> DataFrame:
+    """The members that new facts may point to: all of them, or the open versions if the dimension keeps history."""
+    return stored.where("is_current") if is_versioned(stored) else stored

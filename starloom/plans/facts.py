@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 
 from starloom.errors import SourceError
 from starloom.operators.lookup import Lookup, attach
-from starloom.plans.dimensions import natural_key_of
+from starloom.plans.dimensions import current_members, natural_key_of
 from starloom.plans.model import Calendar, Dimension, StarModel, Tables
 
 OnRepeatedKey = Literal["multiply", "lowest", "fail"]
 
 
 def keys_by_natural_key(stored: DataFrame, dimension: Dimension | Calendar) -> DataFrame:
-    """One row per stored natural key, with its lowest surrogate key and its number of ``matches``."""
-    return stored.groupBy(*dimension.natural_columns).agg(
-        F.min(dimension.key).alias(dimension.key), F.count("*").alias("matches")
-    )
+    """One row per natural key of the current members, with its lowest surrogate key and its number of ``matches``."""
+    natural_keys = current_members(stored).groupBy(*dimension.natural_columns)
+    return natural_keys.agg(F.min(dimension.key).alias(dimension.key), F.count("*").alias("matches"))
 
 
 def used_keys(facts: DataFrame, model: StarModel, dimension: Dimension | Calendar) -> DataFrame:
@@ -43,7 +42,10 @@ def build_fact(
     Null matches null, and a row without a match keeps a null key. Where a dimension holds a natural key several
     times, the row appears once per match, takes the lowest key, or fails the job, as ``on_repeated_key`` says.
     """
-    keys = {dimension.table: _keys(dimensions[dimension.table], dimension, on_repeated_key) for dimension in model.dimensions}
+    keys = {
+        dimension.table: _keys(dimensions[dimension.table], dimension, on_repeated_key)
+        for dimension in model.dimensions
+    }
     lookups = (
         Lookup(
             keys[link.dimension.table],
@@ -59,7 +61,7 @@ def build_fact(
 
 def _keys(stored: DataFrame, dimension: Dimension | Calendar, on_repeated_key: OnRepeatedKey) -> DataFrame:
     if on_repeated_key == "multiply":
-        return stored
+        return current_members(stored)
     distinct = keys_by_natural_key(stored, dimension)
     if on_repeated_key == "fail" and (repeated := distinct.where("matches > 1").first()):
         raise SourceError(f"{dimension.table} holds the natural key {repeated[:-2]} {repeated.matches} times")
@@ -83,16 +85,20 @@ def with_attributes(
     )
 
 
-def flatten_star(model: StarModel, star: Tables) -> DataFrame:
-    """One wide row per fact under the source's column names, with placeholders turned back into nulls."""
+def flatten_star(model: StarModel, star: Tables, columns: Sequence[str]) -> DataFrame:
+    """One row per fact with the given source columns, and with placeholders turned back into nulls.
+
+    Only the dimensions that hold one of the columns are joined.
+    """
     by_role, restored = {}, {}
     for link in model.links:
         dimension = link.dimension
-        if isinstance(dimension, Calendar):
-            by_role[link.role] = {link.role: dimension.day}
-            continue
-        by_role[link.role] = {source: column for column, source in dimension.sources.items()}
-        for column, placeholder in dimension.placeholders.items():
-            restored[dimension.sources[column]] = F.nullif(dimension.sources[column], F.lit(placeholder))
+        sources = {dimension.day: link.role} if isinstance(dimension, Calendar) else dimension.sources
+        wanted = {source: column for column, source in sources.items() if source in columns}
+        if wanted:
+            by_role[link.role] = wanted
+        for source, column in wanted.items():
+            if isinstance(dimension, Dimension) and column in dimension.placeholders:
+                restored[source] = F.nullif(source, F.lit(dimension.placeholders[column]))
     facts = star[model.fact].withColumnsRenamed(dict(model.carried))
-    return with_attributes(facts, model, star, **by_role).withColumns(restored).select(*model.source_columns())
+    return with_attributes(facts, model, star, **by_role).withColumns(restored).select(*columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.flags import names_that_apply
 from starloom.functions.money import cents_or_zero
 from starloom.operators.lookup import Lookup, attach
-from starloom.plans.dimensions import natural_key_of
+from starloom.plans.dimensions import current_members, natural_key_of
 from starloom.plans.facts import keys_by_natural_key, used_keys
 from starloom.plans.model import Calendar, Dimension, Link, StarModel, Tables
 from starloom.sources.scratch import materialize
@@ -50,25 +50,26 @@ def check_foreign_keys(star: Tables, model: StarModel, amount: str) -> DataFrame
 
     Facts are scanned once and counted by key before any join, so a hot key is one row by then.
     """
-    foreign_keys = F.array(*(link.foreign_key for link in model.links))
-    facts = star[model.fact].select(foreign_keys.alias("keys"), cents_or_zero(amount).alias("amount"))
-    uses = facts.select("amount", F.posexplode("keys").alias("link_no", "key")).groupBy("link_no", "key").agg(
-        F.count("*").alias("facts"), F.sum("amount").alias("amount")
-    )
-    members = (
-        star[link.dimension.table].select(F.lit(number), link.dimension.key, F.lit(True)).toDF("link_no", "key", "is_known")
-        for number, link in enumerate(model.links)
+    foreign_keys = [link.foreign_key for link in model.links]
+    uses = (
+        star[model.fact]
+        .select(F.array(*foreign_keys).alias("keys"), cents_or_zero(amount).alias("amount"))
+        .select("amount", F.posexplode("keys").alias("link_no", "key"))
+        .groupBy("link_no", "key")
+        .agg(F.count("*").alias("facts"), F.sum("amount").alias("amount"))
     )
+    keys = (star[link.dimension.table].select(F.lit(no), link.dimension.key) for no, link in enumerate(model.links))
+    members = reduce(DataFrame.union, keys).toDF("link_no", "key").withColumn("is_known", F.lit(True))
     is_orphan = F.isnotnull("key") & F.isnull("is_known")
-    totals = uses.join(reduce(DataFrame.union, members), ["link_no", "key"], "left").groupBy("link_no").agg(
+    totals = uses.join(members, ["link_no", "key"], "left").groupBy("link_no").agg(
         F.sum("facts").alias("facts"),
         F.sum(F.when(F.isnull("key"), F.col("facts"))).alias("null_facts"),
         F.sum(F.when(is_orphan, F.col("facts"))).alias("orphan_facts"),
         F.count_if(is_orphan).alias("orphan_keys"),
         F.sum(F.when(is_orphan, F.col("amount"))).cast("double").alias("orphan_sales"),
     )
-    names = F.posexplode(F.lit([link.foreign_key for link in model.links])).alias("link_no", "key_column")
-    return facts.sparkSession.range(1).select(names).join(totals, "link_no", "left").fillna(0).drop("link_no")
+    names = F.posexplode(F.lit(foreign_keys)).alias("link_no", "key_column")
+    return totals.sparkSession.range(1).select(names).join(totals, "link_no", "left").fillna(0).drop("link_no")
 
 
 def audit_lookups(source: DataFrame, star: Tables, model: StarModel) -> DataFrame:
@@ -77,7 +78,7 @@ def audit_lookups(source: DataFrame, star: Tables, model: StarModel) -> DataFram
     def audit(link: Link) -> DataFrame:
         natural_key = natural_key_of(source, link, strict_dates=False)
         wanted = source.select(*natural_key.values(), F.lit(1), F.lit(0))
-        offered = star[link.dimension.table].select(*natural_key, F.lit(0), F.lit(1))
+        offered = current_members(star[link.dimension.table]).select(*natural_key, F.lit(0), F.lit(1))
         if isinstance(link.dimension, Calendar):
             offered = offered.where(F.isnotnull(link.dimension.day))
         both = wanted.union(offered).toDF(*natural_key, "lines", "matches")

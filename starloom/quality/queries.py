@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from starloom.operators.dependencies import dependency_strengths
 from starloom.operators.near_matches import near_matches
 from starloom.plans.dimensions import natural_key_of
+from starloom.plans.facts import flatten_star
 from starloom.plans.model import Dimension
 from starloom.quality import integrity
+from starloom.quality.cleansing import TYPED_COLUMNS, cleanse_export
 from starloom.quality.conflicts import find_attribute_conflicts, find_hierarchy_conflicts
+from starloom.quality.drift import measure_drift
 from starloom.quality.lines import QUARANTINED_LINES, find_outliers, split_by_rules
 from starloom.quality.profiling import estimate_members, estimate_percentiles, find_hot_values, profile_columns
 from starloom.quality.reconciliation import diff_lines, reconcile_days
@@ -18,9 +21,10 @@ from starloom.quality.spelling import find_garbled_text, find_spelling_variants,
 from starloom.quality.suggestion import suggest_roles, suggestions_table
 from starloom.retail.model import CUSTOMER, NUMBER_COLUMNS, PRODUCT, SALES_STAR, TEXT_COLUMNS
 from starloom.retail.tables import STORED_NAMES, StoredStar, in_stored_spelling, order_lines
-from starloom.sources.warehouse import scratch_warehouse
+from starloom.sources.warehouse import scratch_table, scratch_warehouse
 
 CANDIDATE_KEYS = ("order_id", "customer_id", "product_id", "city", "postal_code")
+REPORTING_LABELS = ("ship_mode", "order_priority", "segment", "category", "sub_category", "market", "country")
 CHILDREN_AND_PARENTS = (("sub_category", "category"), ("city", "state"), ("state", "country"), ("country", "market"))
 
 
@@ -63,7 +67,12 @@ def encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard spelling for each stray spelling of a customer ID, product ID, ship mode or city."""
-    return find_spelling_variants(order_lines(spark, data_dir), ["customer_id", "product_id", "ship_mode", "city"], "row_id")
+    return find_spelling_variants(order_lines(spark, data_dir), TYPED_COLUMNS, "row_id")
+
+
+def export_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export with garbled text, stray spellings and lost leading zeros mended, and repeated lines removed."""
+    return scratch_table("cleansed_lines", cleanse_export(order_lines(spark, data_dir)))
 
 
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +93,8 @@ def line_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose quantity is far outside what is usual in their sub-category."""
-    return find_outliers(order_lines(spark, data_dir).select("row_id", "sub_category", "quantity"), "sub_category", "quantity")
+    lines = order_lines(spark, data_dir).select("row_id", "sub_category", "quantity")
+    return find_outliers(lines, "sub_category", "quantity")
 
 
 def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +139,12 @@ def fact_line_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_lines(order_lines(spark, data_dir), StoredStar(spark, data_dir))
 
 
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the export's mix of labels is from the stored star's, to catch a partial export before it is loaded."""
+    stored = flatten_star(SALES_STAR, StoredStar(spark, data_dir), REPORTING_LABELS)
+    return measure_drift(stored, order_lines(spark, data_dir), REPORTING_LABELS)
+
+
 def approx_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many members each dimension would have, and how many orders there are."""
     lines = order_lines(spark, data_dir)

@@ -9,19 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.money import cents_or_zero
-from starloom.plans.facts import with_attributes
+from starloom.plans.facts import flatten_star
 from starloom.plans.model import Tables
-from starloom.retail.model import CALENDAR, SALES, SALES_STAR, line_date
+from starloom.retail.model import SALES_STAR, line_date
 
 _SIGNATURE = ["order_id", "product_id", "customer_id", "quantity", "sales"]
 
 
 def reconcile_days(lines: DataFrame, star: Tables) -> DataFrame:
     """Lines and sales per order day on both sides. A day that is not ``balanced`` needs reloading."""
-    facts = with_attributes(star[SALES], SALES_STAR, star, order_date=[CALENDAR.day])
-    both = _stack(lines.select(line_date("order_date").alias("ordered_on"), "sales"), facts.select(CALENDAR.day, "monto_ventas"))
+    exported = lines.select(line_date("order_date").alias("ordered_on"), "sales")
     is_export = F.col("is_export")
-    export_sales, stored_sales = (F.sum(cents_or_zero(F.when(side, F.col("sales")))) for side in (is_export, ~is_export))
+    export_sales = F.sum(cents_or_zero(F.when(is_export, F.col("sales"))))
+    stored_sales = F.sum(cents_or_zero(F.when(~is_export, F.col("sales"))))
+    both = _stack(exported, flatten_star(SALES_STAR, star, ["order_date", "sales"]))
     return both.groupBy("ordered_on").agg(
         *_line_counts(),
         export_sales.cast("double").alias("export_sales"),
@@ -32,8 +33,7 @@ def reconcile_days(lines: DataFrame, star: Tables) -> DataFrame:
 
 def diff_lines(lines: DataFrame, star: Tables) -> DataFrame:
     """The combinations of order, product, customer, quantity and sales that the two sides hold unequally often."""
-    facts = with_attributes(star[SALES], SALES_STAR, star, product=["producto_ID"], customer=["cliente_ID"])
-    both = _stack(lines.select(*_SIGNATURE), facts.select("orden_ID", "producto_ID", "cliente_ID", "cantidad", "monto_ventas"))
+    both = _stack(lines.select(*_SIGNATURE), flatten_star(SALES_STAR, star, _SIGNATURE))
     return both.groupBy(*_SIGNATURE).agg(*_line_counts()).where("export_lines != stored_lines")
 
 

@@ -21,12 +21,17 @@ def find_garbled_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def find_spelling_variants(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
-    """The spellings that differ only in case or spacing from a more frequent one, or an equally frequent earlier one."""
-    values = rows.unpivot(position, list(columns), "column_name", "variant").where(F.isnotnull("variant"))
-    counted = values.groupBy("column_name", "variant").agg(F.count("*").alias("lines"), F.min(position).alias("first_seen"))
-    spellings = materialize(counted.withColumn("folded", fold_spelling("variant")))
+    """The spellings that differ only in case or spacing from their standard: the most frequent, then the earliest."""
+    spellings = materialize(
+        rows.unpivot(position, list(columns), "column_name", "variant")
+        .where(F.isnotnull("variant"))
+        .groupBy("column_name", "variant")
+        .agg(F.count("*").alias("lines"), F.min(position).alias("first_seen"))
+        .withColumn("folded", fold_spelling("variant"))
+    )
     standards = spellings.groupBy("column_name", "folded").agg(
-        F.min_by("variant", F.struct(-F.col("lines"), "first_seen")).alias("standard_spelling"), F.count("*").alias("size")
+        F.min_by("variant", F.struct(-F.col("lines"), "first_seen")).alias("standard_spelling"),
+        F.count("*").alias("size"),
     )
     mapped = attach(spellings, Lookup(standards.where("size > 1"), ["column_name", "folded"], ["standard_spelling"]))
     return mapped.where("variant != standard_spelling").select("column_name", "variant", "standard_spelling", "lines")

@@ -3,7 +3,10 @@ SELECT 'stored_products' AS table_name, ['id_producto'] AS key_columns, id_produ
 FROM stored_products
 UNION ALL SELECT 'stored_customers', ['id_cliente'], id_cliente, [cliente_id] FROM stored_customers
 UNION ALL
-SELECT 'stored_locations', ['id_ubicgeografica'], id_ubicgeografica, [region, pais, estado, ciudad, mercado, codigo_postal]
+SELECT 'stored_locations', ['id_ubicgeografica'], id_ubicgeografica,
+    [region, pais, estado, ciudad, mercado, codigo_postal]
 FROM stored_locations
-UNION ALL SELECT 'stored_order_details', ['id_detalle_orden'], id_detalle_orden, [modo_envio, prioridad] FROM stored_order_details
-UNION ALL SELECT 'stored_dates', ['id_fecha_orden', 'id_fecha_envio'], id_tiempo, [fecha_completa::VARCHAR] FROM stored_dates
+UNION ALL SELECT 'stored_order_details', ['id_detalle_orden'], id_detalle_orden, [modo_envio, prioridad]
+FROM stored_order_details
+UNION ALL SELECT 'stored_dates', ['id_fecha_orden', 'id_fecha_envio'], id_tiempo, [fecha_completa::VARCHAR]
+FROM stored_dates

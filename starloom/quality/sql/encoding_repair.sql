@@ -1,13 +1,6 @@
-SELECT column_name, garbled, repaired, lines
+SELECT column_name, value AS garbled, repaired, lines
 FROM (
-    SELECT *, try(decode(unhex(array_to_string(
-        [printf('%02x', unicode(letter)) FOR letter IN regexp_extract_all(garbled, '(?s).')], ''
-    )))) AS repaired
-    FROM (
-        SELECT column_name, value AS garbled, count(*) AS lines
-        FROM {_text_values}
-        WHERE regexp_full_match(value, '[\x00-\xFF]*[\x80-\xFF][\x00-\xFF]*')
-        GROUP BY ALL
-    )
+    SELECT *, {_repaired_value} AS repaired
+    FROM (SELECT column_name, value, count(*) AS lines FROM {_text_values} GROUP BY ALL)
 )
 WHERE repaired IS NOT NULL

@@ -1,6 +1,7 @@
 WITH links AS (
     SELECT unnest(['sub_category', 'city', 'state', 'country']) AS child_column,
-        unnest([sub_category, city, state, country]) AS child_value, unnest([category, state, country, market]) AS parent
+        unnest([sub_category, city, state, country]) AS child_value,
+        unnest([category, state, country, market]) AS parent
     FROM order_lines
 )
 SELECT child_column, child_value, count(*) AS parents, first(parent ORDER BY size DESC, parent) AS usual_parent,

@@ -9,9 +9,17 @@ from dataclasses import asdict, dataclass, replace
 from itertools import permutations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, FractionalType, NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    FractionalType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from starloom.concurrency import map_concurrently
 from starloom.errors import ModelError
@@ -34,14 +42,16 @@ Strengths = dict[tuple[str, str], float]
 class Suggestion:
     """The part that a column should play.
 
-    ``role`` is row_key, measure, date, document_number, natural_key, attribute or unused. ``rolls_up_to`` is the next
-    coarser column in its hierarchy, and ``confidence`` how reliably it does so, or for a date how much of it parses.
+    ``role`` is row_key, measure, date, document_number, natural_key, attribute or unused. ``length_spread`` is by how
+    much its longest text exceeds its shortest. ``rolls_up_to`` is the next coarser column in its hierarchy, and
+    ``confidence`` how reliably it does so, or for a date how much of it parses.
     """
 
     column_name: str
     role: str
     distinct_values: int
     null_share: float
+    length_spread: int
     dimension_name: str | None = None
     rolls_up_to: str | None = None
     date_style: str | None = None
@@ -56,24 +66,10 @@ def suggest_roles(rows: DataFrame) -> list[Suggestion]:
     total, profiles, dates = map_concurrently(
         rows.sparkSession, lambda job: job(), [rows.count, profile.collect, lambda: _date_styles(rows)]
     )
-    suggestions = {}
-    for column in profiles:
-        name, filled = column.column_name, total - column.null_values
-        found = Suggestion(name, "attribute", column.distinct_values, column.null_values / max(total, 1))
-        style, parsed = dates.get(name, (None, 0))
-        if not filled:
-            found = replace(found, role="unused")
-        elif isinstance(kinds[name], (DateType, TimestampType, TimestampNTZType)):
-            found = replace(found, role="date", dimension_name="calendar", confidence=1.0)
-        elif parsed >= _MIN_DATE_SHARE * filled:
-            found = replace(found, role="date", dimension_name="calendar", date_style=style, confidence=parsed / filled)
-        elif column.distinct_values == total and not isinstance(kinds[name], FractionalType):
-            found = replace(found, role="row_key")
-        elif name in numbers:
-            found = replace(found, role="measure")
-        elif column.distinct_values > _DOCUMENT_SHARE * total:
-            found = replace(found, role="document_number")
-        suggestions[name] = found
+    suggestions = {
+        column.column_name: _role_alone(column, kinds[column.column_name], total, dates.get(column.column_name))
+        for column in profiles
+    }
     labels = {name: found for name, found in suggestions.items() if found.role == "attribute"}
     suggestions |= _arrange_dimensions(labels, _measure_strengths(rows, labels))
     return [suggestions[name] for name in kinds]
@@ -82,8 +78,8 @@ def suggest_roles(rows: DataFrame) -> list[Suggestion]:
 def suggestions_table(spark: SparkSession, suggestions: list[Suggestion]) -> DataFrame:
     """Suggestions as a DataFrame, one row per column."""
     schema = (
-        "column_name string, role string, distinct_values long, null_share double, dimension_name string, "
-        "rolls_up_to string, date_style string, confidence double"
+        "column_name string, role string, distinct_values long, null_share double, length_spread long, "
+        "dimension_name string, rolls_up_to string, date_style string, confidence double"
     )
     return spark.createDataFrame(pa.Table.from_pylist([asdict(found) for found in suggestions]), schema)
 
@@ -106,6 +102,28 @@ def to_model(suggestions: list[Suggestion], fact: str = "fact") -> StarModel:
     return StarModel(fact, next(iter(columns("row_key"))), tuple(links), columns("document_number", "measure"))
 
 
+def _role_alone(profile: Row, kind: DataType, total: int, dates: tuple[str, int] | None) -> Suggestion:
+    """What a column's own values say about it. Every label is an attribute until its relations are known."""
+    filled = total - profile.null_values
+    spread = (profile.max_length or 0) - (profile.min_length or 0)
+    null_share = profile.null_values / max(total, 1)
+    label = Suggestion(profile.column_name, "attribute", profile.distinct_values, null_share, spread)
+    style, parsed = dates or (None, 0)
+    if not filled:
+        return replace(label, role="unused")
+    if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+        return replace(label, role="date", dimension_name="calendar", confidence=1.0)
+    if parsed >= _MIN_DATE_SHARE * filled:
+        return replace(label, role="date", dimension_name="calendar", date_style=style, confidence=parsed / filled)
+    if profile.distinct_values == total and not isinstance(kind, FractionalType):
+        return replace(label, role="row_key")
+    if isinstance(kind, NumericType):
+        return replace(label, role="measure")
+    if profile.distinct_values > _DOCUMENT_SHARE * total:
+        return replace(label, role="document_number")
+    return label
+
+
 def _date_styles(rows: DataFrame) -> dict[str, tuple[str, int]]:
     """For the text columns with date-like values, the style that reads the most rows, and how many."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
@@ -127,7 +145,9 @@ def _measure_strengths(rows: DataFrame, labels: dict[str, Suggestion]) -> Streng
         return {}
     hashed = rows.select(*(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in labels))
     blind = [("_nothing", name) for name in labels]
-    measured = dependency_strengths(hashed.withColumn("_nothing", F.lit(0).cast("long")), pairs + blind, null_is_value=False)
+    measured = dependency_strengths(
+        hashed.withColumn("_nothing", F.lit(0).cast("long")), pairs + blind, null_is_value=False
+    )
     errors = {
         (pair.key_column, pair.dependent_column): (pair.lines - pair.agreeing_lines) / (pair.lines - pair.keys)
         for pair in measured.where("lines > keys").collect()
@@ -155,21 +175,30 @@ def _arrange_dimensions(labels: dict[str, Suggestion], strengths: Strengths) ->
     unrelated = tuple(sorted(name for name, group in group_of.items() if len(group) == 1))
     arranged = {}
     for group in filter(None, [*related, unrelated]):
-        grip = {name: _grip(labels[name], group, strengths) for name in group}
-        key = max(group, key=lambda name: (grip[name], labels[name].distinct_values))
-        natural_key = [key] if grip[key] >= _DETERMINES else group
+        natural_key = _natural_key(group, labels, strengths)
+        finest = max(natural_key, key=lambda name: labels[name].distinct_values)
         for name in group:
             parent = _parent(name, group, labels, strengths)
             arranged[name] = replace(
                 labels[name],
                 role="natural_key" if name in natural_key else "attribute",
-                dimension_name=key,
+                dimension_name=finest,
                 rolls_up_to=parent,
                 confidence=strengths.get((name, parent)),
             )
     return arranged
 
 
+def _natural_key(group: tuple[str, ...], labels: dict[str, Suggestion], strengths: Strengths) -> tuple[str, ...]:
+    """The column that determines its whole group, or all of them together if none does.
+
+    An ID and its name often both do. Codes have a fixed format and names do not, so the more even length wins.
+    """
+    grips = {name: _grip(labels[name], group, strengths) for name in group}
+    able = [name for name in group if grips[name] >= _DETERMINES]
+    return (min(able, key=lambda name: (labels[name].length_spread, -grips[name])),) if able else group
+
+
 def _grip(key: Suggestion, group: tuple[str, ...], strengths: Strengths) -> float:
     """How well a column determines the least obedient other column of its group, counting its nulls as misses."""
     others = (strengths.get((key.column_name, name), 0) for name in group if name != key.column_name)

@@ -19,20 +19,21 @@ from starloom.reports.facts import dated_sales, sales_with
 from starloom.retail.model import CALENDAR
 from starloom.sources.scratch import materialize
 
-_SCORES = 5
+_QUINTILES = {f"quintile_{number}": Fraction(number, 5) for number in range(1, 5)}
 
 
 def customer_activity(purchases: DataFrame, customer: str, day: str, order: str, amount: str) -> DataFrame:
     """Each customer's ``recency_days`` before the latest purchase of all, ``order_count`` and exact ``total_sales``."""
     customers = materialize(
         purchases.groupBy(customer).agg(
-            F.max(day).alias("last_day"),
+            F.unix_date(F.max(day)).cast("long").alias("last_day"),
             F.count_distinct(order).alias("order_count"),
             F.sum(cents_or_zero(amount)).alias("total_sales"),
         )
     )
-    today = F.lit(customers.agg(F.unix_date(F.max("last_day"))).first()[0]).cast("long")
-    return customers.select(customer, (today - F.unix_date("last_day")).alias("recency_days"), "order_count", "total_sales")
+    latest_day = customers.agg(F.max("last_day")).first()[0] or 0
+    recency = (latest_day - F.col("last_day")).alias("recency_days")
+    return customers.select(customer, recency, "order_count", "total_sales")
 
 
 def rfm_scores(star: Tables) -> DataFrame:
@@ -41,55 +42,70 @@ def rfm_scores(star: Tables) -> DataFrame:
     At least k fifths are worse than a value just when it exceeds the k-th quintile. So twelve exact cut points settle
     all scores, and customers need not be ranked.
     """
-    customers = customer_activity(dated_sales(star, "id_cliente"), "id_cliente", "ordered_on", "orden_ID", "monto_ventas")
+    facts = dated_sales(star, "id_cliente")
+    customers = customer_activity(facts, "id_cliente", "ordered_on", "orden_ID", "monto_ventas")
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("order_count"), "m_score": F.col("total_sales")}
     stacked = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    fifths = {f"cut_{k}": Fraction(k, _SCORES) for k in range(1, _SCORES)}
-    cuts = {score: values for score, *values in exact_quantiles(stacked, ["score"], "merit", fifths).collect()}
+    cuts = {name: values for name, *values in exact_quantiles(stacked, ["score"], "merit", _QUINTILES).collect()}
 
     def score(name: str) -> Column:
-        return sum(((merits[name] > cut).cast("long") for cut in cuts.get(name, ())), F.lit(1).cast("long"))
+        exceeded = ((merits[name] > cut).cast("long") for cut in cuts.get(name, ()))
+        return sum(exceeded, start=F.lit(1).cast("long"))
 
-    return customers.withColumns({"total_sales": F.col("total_sales").cast("double"), **{name: score(name) for name in merits}})
+    scored = customers.withColumns({name: score(name) for name in merits})
+    return scored.withColumn("total_sales", F.col("total_sales").cast("double"))
 
 
 def retention(star: Tables) -> DataFrame:
     """For customers by month of their first order, how many are active in each later month."""
-    active = dated_sales(star, "id_cliente").select("id_cliente", month_start("ordered_on").alias("month")).distinct()
-    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("id_cliente")))
     months_since = (month_index("month") - month_index("cohort_month")).cast("long").alias("months_since")
-    cells = active.groupBy("cohort_month", months_since).agg(F.count("*").alias("active_customers"))
-    cells = cells.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
-    return cells.withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+    return (
+        dated_sales(star, "id_cliente")
+        .select("id_cliente", month_start("ordered_on").alias("month"))
+        .distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("id_cliente")))
+        .groupBy("cohort_month", months_since)
+        .agg(F.count("*").alias("active_customers"))
+        # Every customer is active in its first month, so no later month has more.
+        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+    )
 
 
 def monthly_snapshot(star: Tables) -> DataFrame:
-    """Each customer's monthly and lifetime sales, in every calendar month from its first order on."""
-    active = dated_sales(star, "id_cliente").groupBy("id_cliente", month_start("ordered_on").alias("month")).agg(
-        F.count("*").alias("lines"), F.sum(cents_or_zero("monto_ventas")).alias("sales")
-    )
-    # Each active month brings along the quiet calendar months up to the customer's next active one.
+    """Each customer's monthly and lifetime sales, in every calendar month from its first order on.
+
+    Each active month brings along the quiet months up to the customer's next active one, as a slice of the list of
+    the calendar's months. That list does not grow with the facts.
+    """
     months = star[CALENDAR.table].agg(F.sort_array(F.collect_set(month_start(CALENDAR.day)))).scalar()
     in_time = Window.partitionBy("id_cliente").orderBy("month")
-    spans = active.withColumn("start", F.array_position(months, F.col("month")).cast("int")).select(
-        "*", F.lead("start").over(in_time).alias("end"), F.sum("sales").over(in_time).cast("double").alias("sales_to_date")
+    spans = (
+        dated_sales(star, "id_cliente")
+        .groupBy("id_cliente", month_start("ordered_on").alias("month"))
+        .agg(F.count("*").alias("lines"), F.sum(cents_or_zero("monto_ventas")).alias("sales"))
+        .withColumn("start", F.array_position(months, F.col("month")).cast("int"))
+        .withColumns({"end": F.lead("start").over(in_time), "sales_to_date": F.sum("sales").over(in_time)})
+        .withColumn("covered", F.slice(months, F.col("start"), F.coalesce("end", F.size(months) + 1) - F.col("start")))
     )
-    covered = F.slice(months, F.col("start"), F.coalesce("end", F.size(months) + 1) - F.col("start"))
-    filled = spans.withColumn("covered", covered).select("*", F.posexplode("covered").alias("offset", "month_start"))
     is_active = F.col("offset") == 0
-    return filled.select(
+    return spans.select("*", F.posexplode("covered").alias("offset", "month_start")).select(
         "id_cliente",
         "month_start",
         F.when(is_active, F.col("lines")).otherwise(0).alias("lines"),
         F.when(is_active, F.col("sales").cast("double")).otherwise(0.0).alias("month_sales"),
-        "sales_to_date",
+        F.col("sales_to_date").cast("double"),
     )
 
 
 def reach_summaries(star: Tables) -> DataFrame:
     """One row of bounded size per market and month: its lines and a sketch of its distinct customers."""
-    facts = sales_with(star, "id_cliente", order_date=["anio", "mes"], geography=["mercado"]).where(F.isnotnull("anio"))
-    return facts.groupBy("mercado", "anio", "mes").agg(F.count("*").alias("lines"), distinct_sketch("id_cliente").alias("customers"))
+    return (
+        sales_with(star, "id_cliente", order_date=["anio", "mes"], geography=["mercado"])
+        .where(F.isnotnull("anio"))
+        .groupBy("mercado", "anio", "mes")
+        .agg(F.count("*").alias("lines"), distinct_sketch("id_cliente").alias("customers"))
+    )
 
 
 def reach(summaries: DataFrame) -> DataFrame:

@@ -33,17 +33,22 @@ def best_sellers(star: Tables, places: int = 10) -> DataFrame:
 
 def abc_classes(star: Tables) -> DataFrame:
     """Products with positive sales, ranked: A until those before hold 80% of all sales, B until 95%, then C."""
-    totals = sales_with(star, "id_producto").groupBy("id_producto").agg(F.sum(cents_or_zero("monto_ventas")).alias("sales"))
+    totals = (
+        sales_with(star, "id_producto")
+        .groupBy("id_producto")
+        .agg(F.sum(cents_or_zero("monto_ventas")).alias("sales"))
+    )
     ordered = SortedRows(totals.where("sales > 0"), [F.desc("sales"), "id_producto"])
     ranked = ordered.with_columns(rank_no=ordered.row_number(), through=ordered.running_total("sales"))
     total = cents(F.lit(ranked.agg(F.sum("sales")).first()[0]))
     percent_before = cents(F.col("through") - F.col("sales")) * 100
+    abc_class = F.when(percent_before < total * 80, "A").when(percent_before < total * 95, "B").otherwise("C")
     return ranked.select(
         "id_producto",
         F.col("sales").cast("double").alias("total_sales"),
         "rank_no",
         (F.col("through").cast("double") / total.cast("double")).alias("cumulative_share"),
-        F.when(percent_before < total * 80, "A").when(percent_before < total * 95, "B").otherwise("C").alias("abc_class"),
+        abc_class.alias("abc_class"),
     )
 
 

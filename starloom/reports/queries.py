@@ -34,6 +34,11 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.growth_by_month(StoredStar(spark, data_dir))
 
 
+def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each category's sales changed from one year to the next: volume, price, new products or lost ones."""
+    return sales.yearly_bridge(StoredStar(spark, data_dir))
+
+
 def shipping_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from order to shipment by ship mode and priority."""
     return shipping.lead_times(StoredStar(spark, data_dir))

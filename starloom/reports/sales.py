@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_index, month_start
 from starloom.functions.money import cents, cents_or_zero, money_total
-from starloom.operators.lookup import Lookup, attach
 from starloom.plans.dimensions import find_members
+from starloom.plans.facts import with_attributes
 from starloom.plans.model import Tables
 from starloom.reports.facts import dated_sales, sales_with
-from starloom.retail.model import PRODUCT, SALES_STAR, line_date
+from starloom.retail.model import GEOGRAPHY, PRODUCT, SALES, SALES_STAR, line_date
 
 _PLACE_LEVELS = ["mercado", "pais", "estado", "ciudad"]
 
@@ -21,50 +21,70 @@ _PLACE_LEVELS = ["mercado", "pais", "estado", "ciudad"]
 def by_year_and_category(lines: DataFrame) -> DataFrame:
     """Lines, sales and profit by order year and by the category that the product dimension gives each product."""
     products = find_members(lines, SALES_STAR, replace(PRODUCT, attributes={"category": "category"}))
-    yearly = lines.groupBy("product_id", F.year(line_date("order_date")).cast("long").alias("order_year")).agg(
-        F.count("*").alias("lines"), F.sum(cents("sales")).alias("sales"), F.sum(cents("profit")).alias("profit")
+    order_year = F.year(line_date("order_date")).cast("long").alias("order_year")
+    yearly = lines.groupBy("product_id", order_year).agg(
+        F.count("*").alias("lines"),
+        F.sum(cents("sales")).alias("sales"),
+        F.sum(cents("profit")).alias("profit"),
     )
     # A product has one row per year by now, so this join has no hot key.
     categorized = yearly.join(products, F.equal_null("product_id", "producto_ID"))
     return categorized.groupBy("order_year", "category").agg(
-        F.sum("lines").alias("lines"), money_total("sales").alias("total_sales"), money_total("profit").alias("total_profit")
+        F.sum("lines").alias("lines"),
+        money_total("sales").alias("total_sales"),
+        money_total("profit").alias("total_profit"),
     )
 
 
 def by_order(lines: DataFrame) -> DataFrame:
     """One row per order with its first customer, its milestones and its totals. It completes with its last shipment."""
-    dated = lines.where(F.isnotnull("order_id")).withColumns({name: line_date(name) for name in ("order_date", "ship_date")})
-    return dated.groupBy("order_id").agg(
-        F.min_by("customer_id", "row_id").alias("customer_id"),
-        F.min("order_date").alias("ordered_on"),
-        F.min("ship_date").alias("first_shipped_on"),
-        F.when(F.count("ship_date") == F.count("*"), F.max("ship_date")).alias("completed_on"),
-        F.count("*").alias("lines"),
-        F.count_distinct("product_id").alias("products"),
-        *(money_total(name).alias(f"total_{name}") for name in ("sales", "profit", "shipping_cost")),
+    return (
+        lines.where(F.isnotnull("order_id"))
+        .withColumns({"order_date": line_date("order_date"), "ship_date": line_date("ship_date")})
+        .groupBy("order_id")
+        .agg(
+            F.min_by("customer_id", "row_id").alias("customer_id"),
+            F.min("order_date").alias("ordered_on"),
+            F.min("ship_date").alias("first_shipped_on"),
+            F.when(F.count("ship_date") == F.count("*"), F.max("ship_date")).alias("completed_on"),
+            F.count("*").alias("lines"),
+            F.count_distinct("product_id").alias("products"),
+            *(money_total(name).alias(f"total_{name}") for name in ("sales", "profit", "shipping_cost")),
+        )
     )
 
 
 def geography_rollup(star: Tables) -> DataFrame:
     """Lines, exact distinct customers and sales at every ``depth`` from the grand total (0) to the city (4)."""
-    visits = sales_with(star, geography=_PLACE_LEVELS).groupBy(*_PLACE_LEVELS, "id_cliente").agg(
-        F.count("*").alias("lines"), F.sum(cents("monto_ventas")).alias("sales")
+    visits = (
+        star[SALES]
+        .groupBy(GEOGRAPHY.key, "id_cliente")
+        .agg(F.count("*").alias("lines"), F.sum(cents("monto_ventas")).alias("sales"))
     )
-    totals = visits.rollup(*_PLACE_LEVELS).agg(
-        (len(_PLACE_LEVELS) - F.bit_count(F.grouping_id())).cast("long").alias("depth"),
-        F.sum("lines").alias("lines"),
-        F.count_distinct("id_cliente").alias("customers"),
-        money_total("sales").alias("total_sales"),
+    return (
+        with_attributes(visits, SALES_STAR, star, geography=_PLACE_LEVELS)
+        .rollup(*_PLACE_LEVELS)
+        .agg(
+            (len(_PLACE_LEVELS) - F.bit_count(F.grouping_id())).cast("long").alias("depth"),
+            F.sum("lines").alias("lines"),
+            F.count_distinct("id_cliente").alias("customers"),
+            money_total("sales").alias("total_sales"),
+        )
+        .select("depth", *_PLACE_LEVELS, "lines", "customers", "total_sales")
     )
-    return totals.select("depth", *_PLACE_LEVELS, "lines", "customers", "total_sales")
 
 
 def margins(star: Tables) -> DataFrame:
-    """Profit margin for every subset of segment, category and discount; ``rolled_up`` has a bit for each left out."""
+    """Profit margin for every subset of segment, category and discount; ``rolled_up`` has a bit for each left out.
+
+    Facts are summed to the finest cells first, so that only those are repeated for the eight subsets.
+    """
     axes = ["segmento", "categoria", "desceunto"]
     facts = sales_with(star, "monto_ventas", "ganancia", customer=["segmento"], product=["categoria"])
     cells = facts.groupBy(*axes).agg(
-        F.count("*").alias("lines"), F.sum(cents("monto_ventas")).alias("sales"), F.sum(cents("ganancia")).alias("profit")
+        F.count("*").alias("lines"),
+        F.sum(cents("monto_ventas")).alias("sales"),
+        F.sum(cents("ganancia")).alias("profit"),
     )
     totals = cells.cube(*axes).agg(
         F.grouping_id().cast("long").alias("rolled_up"),
@@ -78,9 +98,13 @@ def margins(star: Tables) -> DataFrame:
 
 def growth_by_month(star: Tables) -> DataFrame:
     """Each sub-category's monthly sales, year to date, over three months and against the year before."""
-    facts = dated_sales(star, product=["subcategoria"])
-    months = facts.groupBy("subcategoria", month_start("ordered_on").alias("month_start")).agg(
-        F.sum(cents_or_zero("monto_ventas")).alias("sales")
+    months = (
+        dated_sales(star)
+        .groupBy("id_producto", month_start("ordered_on").alias("month_start"))
+        .agg(F.sum(cents_or_zero("monto_ventas")).alias("sales"))
+        .join(star[PRODUCT.table], "id_producto", "left")
+        .groupBy("subcategoria", "month_start")
+        .agg(F.sum("sales").alias("sales"))
     )
     # Frames span calendar months and not rows, so months without sales are skipped correctly.
     in_time = Window.partitionBy("subcategoria").orderBy(month_index("month_start"))
@@ -95,3 +119,48 @@ def growth_by_month(star: Tables) -> DataFrame:
         prior.cast("double").alias("prior_year_sales"),
         F.when(prior > 0, (sales - prior).cast("double") / prior.cast("double")).alias("growth"),
     )
+
+
+def yearly_bridge(star: Tables) -> DataFrame:
+    """Each category's change in sales from the year before, split into four effects that add up to it.
+
+    A product that sold units in both years contributes a ``volume_effect``, its change in units at last year's price,
+    and the rest of its change as a ``price_effect``. One that sold units only this year counts as ``new_products``,
+    and any other as ``lost_products``. A category needs facts in both years to have a row.
+    """
+    sells, sold = F.zeroifnull("units") > 0, F.zeroifnull("prior_units") > 0
+    change = F.zeroifnull("sales") - F.zeroifnull("prior_sales")
+    volume = (F.col("units") - F.col("prior_units")) * F.col("prior_sales").cast("double") / F.col("prior_units")
+
+    def effect(applies: Column, amount: Column) -> Column:
+        return F.sum(F.when(applies, amount).otherwise(0)).cast("double")
+
+    return (
+        _product_years(star)
+        .join(star[PRODUCT.table], "id_producto", "left")
+        .groupBy("categoria", "anio")
+        .agg(
+            money_total("prior_sales").alias("prior_sales"),
+            effect(sells & sold, volume).alias("volume_effect"),
+            effect(sells & sold, change - volume).alias("price_effect"),
+            effect(sells & ~sold, change).alias("new_products"),
+            effect(~sells, change).alias("lost_products"),
+            money_total("sales").alias("total_sales"),
+        )
+        .dropna(subset=["prior_sales", "total_sales"])
+    )
+
+
+def _product_years(star: Tables) -> DataFrame:
+    """Each product's ``sales`` and ``units`` in a year beside those of the prior year; either may be null."""
+    amounts = ["sales", "units", "prior_sales", "prior_units"]
+    as_this_and_as_prior_year = "stack(2, anio, sales, units, NULL, NULL, anio + 1, NULL, NULL, sales, units)"
+    return (
+        sales_with(star, "monto_ventas", "cantidad", order_date=["anio"])
+        .where(F.isnotnull("anio"))
+        .groupBy("id_producto", "anio")
+        .agg(F.sum(cents("monto_ventas")).alias("sales"), F.sum("cantidad").alias("units"))
+        .select("id_producto", F.expr(as_this_and_as_prior_year).alias("anio", *amounts))
+        .groupBy("id_producto", "anio")
+        .agg(*(F.max(name).alias(name) for name in amounts))
+    )

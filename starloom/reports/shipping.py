@@ -25,10 +25,14 @@ def lead_times(star: Tables) -> DataFrame:
     """
     group = ["modo_envio", "prioridad"]
     facts = sales_with(star, order_detail=group, **_BOTH_DATES)
-    histogram = facts.groupBy(*group, F.datediff("shipped_on", "ordered_on").cast("long").alias("days")).count()
-    days, lines = F.col("days"), F.col("count")
-    valid, in_group = F.when(days >= 0, lines), Window.partitionBy(*group)
-    placed = histogram.withColumns({"so_far": F.sum(valid).over(in_group.orderBy("days")), "size": F.sum(valid).over(in_group)})
+    lead_time = F.datediff("shipped_on", "ordered_on").cast("long")
+    histogram = facts.groupBy(*group, lead_time.alias("days")).agg(F.count("*").alias("lines"))
+    days, lines = F.col("days"), F.col("lines")
+    valid = F.when(days >= 0, lines)
+    in_group = Window.partitionBy(*group)
+    placed = histogram.withColumns(
+        {"so_far": F.sum(valid).over(in_group.orderBy("days")), "size": F.sum(valid).over(in_group)}
+    )
     return placed.groupBy(*group).agg(
         F.sum(lines).alias("lines"),
         F.sum(F.when(F.isnull(days), lines).otherwise(0)).alias("undated_lines"),
@@ -45,18 +49,36 @@ def backlog(star: Tables) -> DataFrame:
     A line enters the backlog on one day and leaves it on another, so running totals of those movements give every
     day's level without matching lines to the days between.
     """
-    day = CALENDAR.day
-    is_ever_open = F.isnotnull("ordered_on") & (F.isnull("shipped_on") | (F.col("shipped_on") > F.col("ordered_on")))
-    facts = sales_with(star, geography=["mercado"], **_BOTH_DATES).withColumns(
-        {"lines": is_ever_open.cast("long"), "sales": cents_or_zero(F.when(is_ever_open, F.col("monto_ventas")))}
-    )
-    movements = facts.selectExpr("mercado", f"stack(2, ordered_on, lines, sales, shipped_on, -lines, -sales) AS ({day}, lines, sales)")
-    daily = materialize(movements.groupBy("mercado", day).agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales")))
+    movements = materialize(_backlog_movements(star))
     # The distinct days of a calendar do not grow with the facts.
-    calendar_days = star[CALENDAR.table].agg(F.collect_set(day)).scalar()
-    quiet = daily.select("mercado").distinct().withColumn("days", calendar_days).select("mercado", F.explode("days"), F.lit(0), F.lit(0))
-    so_far = Window.partitionBy("mercado").orderBy(day)
-    return daily.where(F.isnotnull(day)).union(quiet).groupBy(day, "mercado").agg(
-        F.sum(F.sum("lines")).over(so_far).alias("open_lines"),
-        F.sum(F.sum("sales")).over(so_far).cast("double").alias("open_sales"),
+    calendar_days = star[CALENDAR.table].agg(F.collect_set(CALENDAR.day)).scalar()
+    quiet_days = (
+        movements.select("mercado")
+        .distinct()
+        .withColumn("days", calendar_days)
+        .selectExpr("mercado", "explode(days) AS day", "0 AS lines", "0 AS sales")
+    )
+    so_far = Window.partitionBy("mercado").orderBy("day")
+    return (
+        movements.where(F.isnotnull("day"))
+        .unionByName(quiet_days)
+        .groupBy("day", "mercado")
+        .agg(
+            F.sum(F.sum("lines")).over(so_far).alias("open_lines"),
+            F.sum(F.sum("sales")).over(so_far).cast("double").alias("open_sales"),
+        )
+        .withColumnRenamed("day", CALENDAR.day)
+    )
+
+
+def _backlog_movements(star: Tables) -> DataFrame:
+    """The net ``lines`` and ``sales`` that enter each market's backlog per ``day``. Every market of a fact has rows."""
+    is_ever_open = F.isnotnull("ordered_on") & (F.isnull("shipped_on") | (F.col("shipped_on") > F.col("ordered_on")))
+    return (
+        sales_with(star, geography=["mercado"], **_BOTH_DATES)
+        .withColumn("lines", is_ever_open.cast("long"))
+        .withColumn("sales", cents_or_zero(F.when(is_ever_open, F.col("monto_ventas"))))
+        .selectExpr("mercado", "stack(2, ordered_on, lines, sales, shipped_on, -lines, -sales) AS (day, lines, sales)")
+        .groupBy("mercado", "day")
+        .agg(F.sum("lines").alias("lines"), F.sum("sales").alias("sales"))
     )

@@ -131,7 +131,9 @@ def star_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _row_counts(star: Tables, name: str) -> DataFrame:
-    counts = (star[table].agg(F.lit(table).alias("table_name"), F.count("*").alias(name)) for table in SALES_STAR.tables)
+    counts = (
+        star[table].agg(F.lit(table).alias("table_name"), F.count("*").alias(name)) for table in SALES_STAR.tables
+    )
     return reduce(DataFrame.union, counts)
 
 
@@ -139,7 +141,8 @@ def star_from_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of `ORDERS_STAR`, built by the same code as the sales star."""
     warehouse = scratch_warehouse(spark)
     refresh_star(read_table(spark, data_dir, "orders"), ORDERS_STAR, warehouse)
-    return warehouse.read(ORDERS_STAR.fact).select("o_orderkey", "customer_key", "status_key", "date_key", "o_totalprice")
+    facts = warehouse.read(ORDERS_STAR.fact)
+    return facts.select("o_orderkey", "customer_key", "status_key", "date_key", "o_totalprice")
 
 
 def dim_geography_legacy_postal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _looked_up(spark: SparkSession, data_dir: str, *roles: str) -> DataFrame:
     model = replace(SALES_STAR, links=tuple(map(SALES_STAR.link, roles)), carried={})
-    return build_fact(order_lines(spark, data_dir), model, StoredStar(spark, data_dir), strict_dates=False, keep=["row_id"])
+    lines, star = order_lines(spark, data_dir), StoredStar(spark, data_dir)
+    return build_fact(lines, model, star, strict_dates=False, keep=["row_id"])
 
 
 def lookup_single_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place once, with the line on which it first appears."""
-    return find_members(order_lines(spark, data_dir), SALES_STAR, GEOGRAPHY).withColumnRenamed(FIRST_SEEN, "first_row_id")
+    places = find_members(order_lines(spark, data_dir), SALES_STAR, GEOGRAPHY)
+    return places.withColumnRenamed(FIRST_SEEN, "first_row_id")
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +119,12 @@ def surrogate_key_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense key for every order number by value, so that reordering the export changes no key."""
-    orders = order_lines(spark, data_dir).where(F.isnotnull("order_id")).groupBy("order_id").agg(F.count("*").alias("lines"))
+    orders = (
+        order_lines(spark, data_dir)
+        .where(F.isnotnull("order_id"))
+        .groupBy("order_id")
+        .agg(F.count("*").alias("lines"))
+    )
     return number_rows(orders, ["order_id"], "order_key").select("order_key", "order_id", "lines")
 
 

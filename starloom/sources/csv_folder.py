@@ -45,7 +45,11 @@ def read_csv_folder(spark: SparkSession, path: str, layout: Layout, schema: Stru
     """
     by_header = StructType([StructField(field.header, schema[field.name].dataType) for field in layout.fields])
     scan = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, by_header)
-    records = scan.select("*", "_metadata.file_name", F.monotonically_increasing_id()).toDF(*layout.names, "file", "row")
+    # Files are never split, so an ID that rises within each task also rises within each file.
+    placed = scan.select("*", "_metadata.file_name", F.monotonically_increasing_id()).toDF(*layout.names, "file", "row")
     text_columns = [name for name in layout.names if isinstance(schema[name].dataType, StringType)]
-    numbered = number_rows(records, ["file", "row"], "line_no").select("line_no", *layout.names)
-    return numbered.withColumns({name: null_if_marker(F.col(name), layout.markers) for name in text_columns})
+    return (
+        number_rows(placed, ["file", "row"], "line_no")
+        .withColumns({name: null_if_marker(F.col(name), layout.markers) for name in text_columns})
+        .select("line_no", *layout.names)
+    )

@@ -32,7 +32,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made in a ``with`` block when it ends, so that a long-running job does not pile them up."""
+    """Free the scratch tables made in a ``with`` block when it ends, so that they do not pile up."""
     with Folder(spark, _application_root(spark)).temporary_folder() as folder:
         token = _scope.set(folder)
         try:

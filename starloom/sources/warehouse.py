@@ -8,6 +8,7 @@ files are never changed or removed, so a reader keeps a consistent star for as l
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -28,6 +29,7 @@ CATALOG_PREFIX = "catalog:"
 
 # Beyond this many appended folders the small ones are merged, so that a stream's table stays quick to open.
 MAX_APPENDED_FOLDERS = 32
+_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -219,7 +221,8 @@ class Change(Snapshot):
         kept = next((number for number, size in enumerate(sizes) if size <= sum(sizes[number + 1 :])), None)
         if kept is None:
             return stored
-        merged, _ = self._write(table, self._scan(replace(stored, folders=stored.folders[kept:])), None)
+        latest = self._scan(replace(stored, folders=stored.folders[kept:]))
+        merged, _ = self._write(table, latest.coalesce(math.ceil(sum(sizes[kept:]) / _FILE_BYTES)), None)
         return replace(stored, folders=stored.folders[:kept] + merged.folders)
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> tuple[StoredTable, int]:

@@ -16,7 +16,9 @@ from starloom.sources.warehouse import Change, Warehouse
 
 # No event is ever too late, so state never expires. It has to live on disk and be checkpointed incrementally.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _starting = threading.Lock()
@@ -52,8 +54,8 @@ def start_stream(stream: DataFrame, target: StreamTarget, apply: Callable[[Chang
                 # The tables have this batch already, but the stream's own state only advances when it is computed.
                 batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", target.checkpoint).foreachBatch(handle)
-    writer = writer.trigger(processingTime=target.interval) if target.interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", target.checkpoint).trigger(**trigger)
     with _starting, _defaults(spark, _STATE_ON_DISK):
         return writer.start()
 

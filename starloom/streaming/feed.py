@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.maintenance.feed import EVENT_ORDER, deciding_events, inserts
 from starloom.operators.dedup import keep_first
 from starloom.operators.ordering import number_rows
-from starloom.plans.dimensions import FIRST_SEEN, find_members, next_key
+from starloom.plans.dimensions import FIRST_SEEN, find_members, in_layout_of, next_key
 from starloom.plans.facts import build_fact, keys_by_natural_key
 from starloom.plans.model import Tables
 from starloom.retail.model import CALENDAR, CUSTOMER, EXPORT, SALES_STAR, line_date
@@ -38,8 +38,11 @@ _STREAMED_STAR = replace(
 
 def read_feed(spark: SparkSession, inbox: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """The Parquet files that arrive in a folder as a stream of events. A backlog is worked off in bounded batches."""
-    reader = spark.readStream.schema(FEED_SCHEMA).options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
-    return reader.parquet(inbox)
+    return (
+        spark.readStream.schema(FEED_SCHEMA)
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
+        .parquet(inbox)
+    )
 
 
 def track_lines(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -61,9 +64,11 @@ def load_facts(feed: DataFrame, target: StreamTarget, dimensions: Tables | None
     """
 
     def append(change: Change, batch: DataFrame) -> None:
-        lines = materialize(batch).withColumns({"fecha_orden": line_date("order_date"), "fecha_envio": line_date("ship_date")})
-        star, keep = change if dimensions is None else dimensions, ["event_id", "fecha_orden", "fecha_envio"]
-        change.append(STREAMED_FACTS, build_fact(lines, _STREAMED_STAR, star, on_repeated_key="lowest", keep=keep))
+        dates = {"fecha_orden": line_date("order_date"), "fecha_envio": line_date("ship_date")}
+        lines = materialize(batch).withColumns(dates)
+        star = change if dimensions is None else dimensions
+        facts = build_fact(lines, _STREAMED_STAR, star, on_repeated_key="lowest", keep=["event_id", *dates])
+        change.append(STREAMED_FACTS, facts)
 
     new_lines = inserts(feed).select("event_id", *SALES_STAR.source_columns(SALES_STAR.fact))
     return start_stream(first_deliveries(new_lines), target, append)
@@ -87,18 +92,26 @@ def added_customers(tables: Snapshot) -> DataFrame:
 
 def _upsert_customers(change: Change, batch: DataFrame) -> None:
     key, stored = CUSTOMER.key, change[CUSTOMER.table]
-    members = find_members(batch, replace(SALES_STAR, position="event"), CUSTOMER).withColumnRenamed(FIRST_SEEN, "event")
-    keys = keys_by_natural_key(stored, CUSTOMER).withColumnRenamed("cliente_ID", "stored_id")
-    members = materialize(members.join(keys, F.equal_null("cliente_ID", "stored_id"), "left").select(*CUSTOMER.columns, "event"))
+    stored_keys = keys_by_natural_key(stored, CUSTOMER).withColumnRenamed("cliente_ID", "stored_id")
+    members = materialize(
+        find_members(batch, replace(SALES_STAR, position="event"), CUSTOMER)
+        .join(stored_keys, F.equal_null("cliente_ID", "stored_id"), "left")
+        .select(*CUSTOMER.columns, F.col(FIRST_SEEN).alias("event"))
+    )
     added = number_rows(members.where(F.isnull(key)).drop(key), ["event"], key, next_key(stored, CUSTOMER))
-    change.append(CUSTOMER.table, added.select(*CUSTOMER.columns))
+    change.append(CUSTOMER.table, in_layout_of(stored, added.select(*CUSTOMER.columns)))
 
     sighted = added.select(key, "event")
     if (sightings := change.get(CUSTOMER_SIGHTINGS)) is not None:
         earliest = keep_first(sightings, [key], ["event"]).withColumnRenamed("event", "earliest")
-        earlier = materialize(members.join(earliest, key).where("event < earliest"))
-        sighted = sighted.union(earlier.select(key, "event"))
-        corrections = earlier.select(*CUSTOMER.columns)
-        if not corrections.subtract(stored.select(*CUSTOMER.columns)).isEmpty():
-            change.replace(CUSTOMER.table, change[CUSTOMER.table].join(corrections, key, "left_anti").unionByName(corrections))
+        seen_earlier = materialize(members.join(earliest, key).where("event < earliest"))
+        _correct_customers(change, seen_earlier.select(*CUSTOMER.columns))
+        sighted = sighted.union(seen_earlier.select(key, "event"))
     change.append(CUSTOMER_SIGHTINGS, sighted)
+
+
+def _correct_customers(change: Change, corrections: DataFrame) -> None:
+    stored = change[CUSTOMER.table]
+    if not corrections.subtract(stored.select(*CUSTOMER.columns)).isEmpty():
+        others = stored.join(corrections, CUSTOMER.key, "left_anti")
+        change.replace(CUSTOMER.table, others.unionByName(in_layout_of(stored, corrections)))

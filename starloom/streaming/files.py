@@ -20,7 +20,9 @@ FILE_LOG = "file_log"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def land_folder(spark: SparkSession, inbox: str, target: StreamTarget, layout: Layout, files_per_batch: int = 1000) -> StreamingQuery:
+def land_folder(
+    spark: SparkSession, inbox: str, target: StreamTarget, layout: Layout, files_per_batch: int = 1000
+) -> StreamingQuery:
     """Watch a folder into which finished CSV files are moved, and land them as `land_records` does.
 
     The stream only announces file names. The files are then read in splits, so that a large one is not one task.
@@ -44,9 +46,12 @@ def land_records(records: DataFrame, target: StreamTarget, layout: Layout) -> St
 
 
 def _land(change: Change, files: CsvFiles, layout: Layout) -> None:
-    checked = files.files().withColumn("missing_headers", missing_headers(layout))
     is_sound = (F.size("missing_headers") == 0) & ~F.col("unclosed_quote")
-    log = checked.select("file_id", F.when(is_sound, "loaded").otherwise("refused").alias("status"), "missing_headers", "unclosed_quote")
+    log = (
+        files.files()
+        .select("file_id", missing_headers(layout).alias("missing_headers"), "unclosed_quote")
+        .withColumn("status", F.when(is_sound, "loaded").otherwise("refused"))
+    )
     lines = attach(files.text(layout), Lookup(log, ["file_id"], ["status"]))
     change.append(LANDED_LINES, lines.where("status = 'loaded'").drop("status"))
     change.append(FILE_LOG, log)

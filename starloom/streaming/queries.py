@@ -19,7 +19,9 @@ from starloom.streaming.shipments import PLACEMENTS, match_shipments
 from starloom.streaming.totals import DAILY_SALES, FEED_HEALTH, monitor_feed, total_daily_sales
 
 
-def _after_feed(spark: SparkSession, data_dir: str, job: StreamingJob, tables: dict[str, DataFrame] | None = None) -> Snapshot:
+def _after_feed(
+    spark: SparkSession, data_dir: str, job: StreamingJob, tables: dict[str, DataFrame] | None = None
+) -> Snapshot:
     return replay(order_feed(spark, data_dir), feed.FEED_SCHEMA, job, scratch_warehouse(spark, tables))
 
 

@@ -17,7 +17,12 @@ StreamingJob = Callable[[DataFrame, StreamTarget], StreamingQuery]
 
 
 def replay(
-    archive: DataFrame, schema: str, job: StreamingJob, warehouse: Warehouse, batches: int = 3, together: str | None = None
+    archive: DataFrame,
+    schema: str,
+    job: StreamingJob,
+    warehouse: Warehouse,
+    batches: int = 3,
+    together: str | None = None,
 ) -> Snapshot:
     """Deliver all rows of ``archive``, unchanged, to a streaming job in several batches, and return its tables.
 
@@ -26,8 +31,9 @@ def replay(
     """
     spark = archive.sparkSession
     folder = Folder(spark, scratch_path(spark, "replay"))
-    draw = F.xxhash64(together or F.monotonically_increasing_id())
-    if not write_counted(archive.withColumn("batch", F.pmod(draw, batches)), folder.path("waiting"), partition_by="batch"):
+    batched = archive.withColumn("batch", F.pmod(F.xxhash64(together or F.monotonically_increasing_id()), batches))
+    if not write_counted(batched, folder.path("waiting"), partition_by="batch"):
+        # One empty batch still lets the job create its tables.
         archive.write.parquet(folder.path("waiting/batch=0"))
     folder.make_folder("inbox")
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder.path("inbox"))

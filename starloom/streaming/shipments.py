@@ -29,15 +29,17 @@ PLACEMENTS = KeyedTable("placements", "event_id", _earliest_confirmation)
 
 
 def match_shipments(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep `PLACEMENTS`: every line inserted without a ship date, and when it first got one within a week, if it did."""
+    """Keep `PLACEMENTS`: every line inserted without a ship date, and when it first got one within a week."""
     is_placement = (F.col("op") == "insert") & F.isnull("ship_date")
     is_confirmation = (F.col("op") == "update") & F.isnotnull("ship_date")
-    events = feed.where(is_placement | is_confirmation).select("event_id", "row_id", "changed_at", is_placement.alias("is_placement"))
-    return start_stream(events, target, _match_batch)
+    events = feed.where(is_placement | is_confirmation).withColumn("is_placement", is_placement)
+    return start_stream(events.select("event_id", "row_id", "changed_at", "is_placement"), target, _match_batch)
 
 
 def _match_batch(change: Change, batch: DataFrame) -> None:
-    events, window = materialize(batch.distinct()), F.expr(f"INTERVAL {CONFIRM_WITHIN_HOURS} HOURS")
+    """Match the batch's placements, and the stored ones that its confirmations could concern."""
+    events = materialize(batch.distinct())
+    window = F.expr(f"INTERVAL {CONFIRM_WITHIN_HOURS} HOURS")
     placements = events.where("is_placement").select("event_id", "row_id", F.col("changed_at").alias("placed_at"))
     confirmations = arrived = events.where("NOT is_placement").select("row_id", "changed_at")
     if (stored := PLACEMENTS.unmerged(change)) is not None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,36 +21,54 @@ LATE_AFTER_SECONDS = 3600
 
 def total_daily_sales(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep `DAILY_SALES`: what was booked per market on the day of each insert, however late it arrives."""
-    bookings = inserts(feed).select("event_id", F.col("changed_at").cast("date").alias("booked_on"), "market", "sales", "profit")
-    figures = first_deliveries(bookings).withColumns(
-        {"lines": F.lit(1), "total_sales": cents("sales"), "total_profit": cents("profit")}
+    bookings = first_deliveries(inserts(feed).select("event_id", "changed_at", "market", "sales", "profit"))
+    figures = bookings.select(
+        F.col("changed_at").cast("date").alias("booked_on"),
+        "market",
+        F.lit(1).alias("lines"),
+        cents("sales").alias("total_sales"),
+        cents("profit").alias("total_profit"),
     )
-    return _accumulate(figures, target, DAILY_SALES, ["booked_on", "market"], lines=F.sum, total_sales=F.sum, total_profit=F.sum)
+    combiners = {"lines": F.sum, "total_sales": F.sum, "total_profit": F.sum}
+    return _accumulate(figures, target, DAILY_SALES, ["booked_on", "market"], combiners)
 
 
 def monitor_feed(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep `FEED_HEALTH`: per day and kind of change, the deliveries and the distinct, late and early events."""
-    delay = (F.col("sent_at") - F.col("changed_at")).cast("decimal(20,6)").cast("double")
-    deliveries = feed.select("event_id", F.col("sent_at").cast("date").alias("sent_on"), "op", delay.alias("max_delay_seconds"))
+    deliveries = feed.select("event_id", "op", "changed_at", "sent_at", F.lit(False).alias("is_event"))
     # Every delivery passes once as itself, and the first of each event once more as the event.
-    both = deliveries.withColumn("is_event", F.lit(False)).union(first_deliveries(deliveries).withColumn("is_event", F.lit(True)))
-    is_event, seconds = F.col("is_event"), F.col("max_delay_seconds")
+    events = first_deliveries(deliveries).withColumn("is_event", F.lit(True))
+    is_event = F.col("is_event")
+    delay = (F.col("sent_at") - F.col("changed_at")).cast("decimal(20,6)")
     counters = {
         "deliveries": ~is_event,
         "distinct_events": is_event,
-        "late_events": is_event & (seconds > LATE_AFTER_SECONDS),
-        "early_events": is_event & (seconds < 0),
+        "late_events": is_event & (delay > LATE_AFTER_SECONDS),
+        "early_events": is_event & (delay < 0),
     }
-    figures = both.withColumns({name: condition.cast("long") for name, condition in counters.items()})
-    return _accumulate(figures, target, FEED_HEALTH, ["sent_on", "op"], **dict.fromkeys(counters, F.sum), max_delay_seconds=F.max)
+    figures = deliveries.union(events).select(
+        F.col("sent_at").cast("date").alias("sent_on"),
+        "op",
+        *(condition.cast("long").alias(name) for name, condition in counters.items()),
+        delay.cast("double").alias("max_delay_seconds"),
+    )
+    combiners = {**dict.fromkeys(counters, F.sum), "max_delay_seconds": F.max}
+    return _accumulate(figures, target, FEED_HEALTH, ["sent_on", "op"], combiners)
 
 
 def _accumulate(
-    figures: DataFrame, target: StreamTarget, table: str, keys: Sequence[str], **combiners: Callable[[str], Column]
+    figures: DataFrame,
+    target: StreamTarget,
+    table: str,
+    keys: Sequence[str],
+    combiners: Mapping[str, Callable[[str], Column]],
 ) -> StreamingQuery:
+    """Fold each batch of ``figures`` into a table, with an aggregate per column that also merges its own results."""
+
     def add(change: Change, batch: DataFrame) -> None:
         so_far = change.get(table)
         rows = batch if so_far is None else so_far.unionByName(batch)
-        change.replace(table, rows.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in combiners.items())))
+        totals = (combine(name).alias(name) for name, combine in combiners.items())
+        change.replace(table, rows.groupBy(*keys).agg(*totals))
 
-    return start_stream(figures.select(*keys, *combiners), target, add)
+    return start_stream(figures, target, add)

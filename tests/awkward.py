@@ -65,7 +65,9 @@ def _spoil_feed(rows: list[dict], draw: random.Random) -> None:
             event.update(order_date=draw.choice(["2-30-2024", "1-2-2024 ", "1-2-24", ""]), customer_id=None)
             event.update(sent_at=event["changed_at"] + timedelta(seconds=3600, microseconds=number % 2))
         elif number % 4 == 0:
-            event.update(row_id=draw.randrange(20) ** 5, customer_id=f"NEW-{number % 5}", sales=draw.choice(ODD_AMOUNTS))
+            event.update(
+                row_id=draw.randrange(20) ** 5, customer_id=f"NEW-{number % 5}", sales=draw.choice(ODD_AMOUNTS)
+            )
     hot = next(event for event in events.values() if event["op"] == "insert")
     rows[:] = [events[row["event_id"]] for row in rows] + [hot] * (len(rows) // 2)
 

@@ -6,9 +6,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom import open_session
 from tests.awkward import write_awkward_tables
+from tests.support import assert_plan_scales
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +19,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, which end before an optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g -Xms2g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -36,6 +37,7 @@ def as_if_large(spark):
     """A session in which small inputs take the paths of large ones, with the less usual settings on top.
 
     Nothing is broadcast, shuffles keep all their partitions, ANSI mode is off and the time zone has summer time.
+    The plan of every table that is written in it, intermediate ones included, must pass `assert_plan_scales`.
     """
     session = spark.newSession()
     for name, value in {
@@ -46,7 +48,16 @@ def as_if_large(spark):
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }.items():
         session.conf.set(name, value)
-    return session
+    write_parquet = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        if writer._df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+            assert_plan_scales(writer._df)
+        write_parquet(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield session
 
 
 @pytest.fixture(params=["spark", "as_if_large"])

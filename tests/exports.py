@@ -15,7 +15,8 @@ LINES = [
     "South,Brazil,São Paulo,São Paulo,LATAM,,30.0,3,0.2,4.0,2.5",
     "r4,O-2,12-31-2013,03-04-2014,Ground,Low,C-2,Zoë,Trade,P-1,Pad,Office,Paper,"
     "South,Brazil,São Paulo,São Paulo,LATAM,,30.0,3,0.2,4.0,2.5",
-    "r5,O-3,02-29-2012,,,Low,,Anon,Retail,P-9,Desk v2,Furniture,Tables,South,NA,Khomas,Windhoek,EMEA,,50.0,1,0.0,5.0,0.0",
+    "r5,O-3,02-29-2012,,,Low,,Anon,Retail,P-9,Desk v2,Furniture,Tables,"
+    "South,NA,Khomas,Windhoek,EMEA,,50.0,1,0.0,5.0,0.0",
     'r6,O-4,12-31-2013,01-02-2014,,Low,,Other,Trade,P-5,"Pen\nset",Office,Art,'
     "South,,Khomas,Windhoek,EMEA,N/A,2.0,4,0.5,-0.5,0.25",
 ]
@@ -51,6 +52,21 @@ STAR = {
     ],
 }
 
+# A model for a source that has nothing to do with sales.
+VISITS = {
+    "fact": "visits",
+    "position": "line",
+    "dimensions": [
+        {"table": "shops", "key": "shop_key", "natural_key": {"shop": "Shop"}, "attributes": {"town": "Home Town"}}
+    ],
+    "calendars": [{"table": "days", "key": "day_key", "day": "day", "attributes": {"weekday": "iso_weekday"}}],
+    "links": [
+        {"role": "shop", "foreign_key": "shop_key", "dimension": "shops"},
+        {"role": "Seen", "foreign_key": "seen_key", "dimension": "days"},
+    ],
+    "carried": {"guests": "Guests"},
+}
+
 
 def write_export(path, lines=LINES, header=HEADER, line_end="\n"):
     """Write a Latin-1 CSV file and return its path."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -51,6 +52,15 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_plan_scales(rows: DataFrame) -> None:
+    """For a session without automatic broadcasts: the plan has nothing that would stop working on large tables."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan), plan
+    assert not re.search(r"(Sort|Window) .*\n.*Exchange SinglePartition", plan), plan
+    for broadcast in plan.split("BroadcastExchange")[1:]:
+        assert re.search(r"\w*Scan", broadcast)[0] == "LocalTableScan", plan
+
+
 def fetch(data_dir: str | Path, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement over a data folder."""
     with database(data_dir) as connection:
@@ -70,7 +80,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows in an order that tolerates nulls and the last digits of floats."""
 
     def key(row: tuple) -> list:
-        return [(0, 0) if value is None else (1, round(value, 4) if isinstance(value, float) else value) for value in row]
+        return [
+            (0, 0) if value is None else (1, round(value, 4) if isinstance(value, float) else value) for value in row
+        ]
 
     return sorted(map(tuple, rows), key=key)
 

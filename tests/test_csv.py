@@ -1,8 +1,10 @@
 """Cutting files into records, and writing and reading folders of CSV files."""
 
 import csv
+import gzip
 import io
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -13,11 +15,11 @@ from starloom.deliveries.staging import QUARANTINE, STAGING, stage_with_quaranti
 from starloom.functions.fields import MISSING_MARKERS, split_record
 from starloom.retail.model import EXPORT
 from starloom.retail.tables import order_lines
-from starloom.sources.csv_files import CsvFiles
+from starloom.sources.csv_files import CsvFiles, in_arrival_order
 from starloom.sources.csv_folder import write_csv_folder
-from starloom.sources.csv_records import read_records
+from starloom.sources.csv_records import RECORD_SCHEMA, read_records
 from tests.exports import LINES, write_export
-from tests.support import fetch, rows_of, settings
+from tests.support import fetch, rows_of, settings, table
 
 
 @pytest.mark.parametrize("split_bytes", ["97", "1000000"])
@@ -32,6 +34,40 @@ def test_records_survive_splits_inside_quoted_fields(spark, tmp_path, split_byte
     assert found == [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
 
 
+@pytest.mark.parametrize("name, pack", [("plain.csv", bytes), ("packed.csv.gz", gzip.compress)])
+def test_lines_keep_their_order_and_numbers_across_splits(spark, tmp_path, name, pack):
+    orders = [f"O-{number}" for number in random.Random(7).sample(range(1000), 200)]
+    (tmp_path / name).write_bytes(pack("\r\n".join(["", "Order ID", *orders]).encode("latin-1")))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        files = CsvFiles(read_records(spark, str(tmp_path)))
+    numbered = files.with_line_numbers(files.text(EXPORT.only(["order_id"])))
+    assert rows_of(numbered, "line_no", "order_id") == list(enumerate(orders, start=1))
+
+
+def test_a_first_date_far_down_its_file_still_sets_the_style(either_session):
+    texts = {
+        1: ["Order Date,Ship Date", *["3-4-2014,NA"] * 40, "3-4-2014,31-7-2012", "3-4-2014,3-4-2014"],
+        2: ["Order Date,Ship Date", "3-4-2014,5-6-2014"],
+        3: ["Order Date,Ship Date", *["3-4-2014,"] * 40],
+    }
+    records = [(file_id, no, text.encode()) for file_id in texts for no, text in enumerate(texts[file_id])]
+    typed = CsvFiles(table(either_session, RECORD_SCHEMA, records)).typed(EXPORT.only(["order_date", "ship_date"]))
+    assert rows_of(typed.groupBy("file_id", "ship_date", "bad_date").count()) == [
+        (1, None, False, 40),
+        (1, date(2012, 7, 31), False, 1),
+        (1, date(2014, 4, 3), False, 1),
+        (2, date(2014, 5, 6), False, 1),
+        (3, None, False, 40),
+    ]
+
+
+def test_arrival_order_holds_for_any_record_numbers(spark):
+    places = [(file_id, record_no) for file_id in (-5, 0, 2**62) for record_no in (-(2**63), -1, 0, 2**63 - 1)]
+    records = table(spark, "file_id long, record_no long", places[::-1])
+    ordered = in_arrival_order(records, records.select("file_id").distinct().where("file_id != 0"), "position")
+    assert [row[1:] for row in rows_of(ordered, "position", "file_id", "record_no")] == places[:4] + places[8:]
+
+
 def test_an_export_comes_back_from_csv_files_in_its_order(either_session, awkward_data):
     def as_read(value):
         if not isinstance(value, str):

@@ -39,7 +39,9 @@ def test_member_counts(inputs):
 
 
 def test_sales_quantiles(inputs):
-    groups = dict(fetch(inputs[1], "SELECT sub_category, list(sales) FROM order_lines WHERE sales IS NOT NULL GROUP BY ALL"))
+    groups = dict(
+        fetch(inputs[1], "SELECT sub_category, list(sales) FROM order_lines WHERE sales IS NOT NULL GROUP BY ALL")
+    )
     found = quality.approx_sales_quantiles(*inputs).collect()
     assert len(found) == 6 * len(groups)
     for group, percentile, lines, estimate in found:
@@ -62,7 +64,8 @@ def test_hot_keys(inputs):
 def test_customer_reach(inputs):
     facts = """
         SELECT id_cliente, mercado, anio, mes
-        FROM stored_facts JOIN stored_dates ON id_tiempo = id_fecha_orden LEFT JOIN stored_locations USING (id_ubicgeografica)
+        FROM stored_facts JOIN stored_dates ON id_tiempo = id_fecha_orden
+        LEFT JOIN stored_locations USING (id_ubicgeografica)
         WHERE id_cliente IS NOT NULL
     """
     groups = defaultdict(list)
@@ -94,7 +97,8 @@ def test_the_sales_star_is_recognized_without_column_names(spark, medium_data):
         ["order_priority", "ship_mode"],
     ]
     assert [roles[name] for name in ("row_id", "order_id", "sales")] == ["row_key", "document_number", "measure"]
-    assert [roles[name] for name in ("product_id", "category", "customer_id", "segment")] == ["natural_key", "attribute"] * 2
+    assert roles["product_id"] == roles["customer_id"] == "natural_key"
+    assert roles["category"] == roles["segment"] == "attribute"
     assert [parents[name] for name in ("sub_category", "city", "state")] == ["category", "state", "country"]
     reports = load_model(spark, to_model(suggestions), anonymous, scratch_warehouse(spark))
     assert len(reports) == 6 and reports[-1].rows_loaded == lines.count()

@@ -86,7 +86,14 @@ def test_folding_keeps_accents(spark):
 
 
 def test_codes_passed_through_numbers(spark):
-    expected = {"05408": "5408.0", "000": "0.0", "12345678": "12345678.0", None: "nan", "1" * 16: "1" * 16, "N/A": "N/A"}
+    expected = {
+        "05408": "5408.0",
+        "000": "0.0",
+        "12345678": "12345678.0",
+        None: "nan",
+        "1" * 16: "1" * 16,
+        "N/A": "N/A",
+    }
     assert apply(spark, code_through_number, expected) == expected
 
 

@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 
+from starloom import WarehouseError
 from starloom.maintenance import feed as feed_jobs
 from starloom.maintenance import star as star_jobs
 from starloom.maintenance.dimensions import append_members, merge_versions, upsert_members
-from starloom.quality.integrity import check_dimension_keys
+from starloom.plans.facts import build_fact
+from starloom.quality.integrity import check_dimension_keys, check_foreign_keys
 from starloom.retail.model import CUSTOMER, GEOGRAPHY, SALES, SALES_STAR, SALES_STAR_BY_EVENT
 from starloom.retail.tables import StoredStar, order_feed, order_lines
 from starloom.sources.warehouse import Change, scratch_warehouse
@@ -47,7 +49,9 @@ def test_versions_over_several_loads(spark):
     stored = table(spark, "id_cliente long, cliente_ID string, nombre string, segmento string", [(5, None, None, "A")])
     warehouse = scratch_warehouse(spark, {CUSTOMER.table: stored})
     for day, segment in enumerate("BBA", start=1):
-        export = table(spark, "row_id long, customer_id string, customer_name string, segment string", [(1, None, None, segment)])
+        export = table(
+            spark, "row_id long, customer_id string, customer_name string, segment string", [(1, None, None, segment)]
+        )
         merge_versions(warehouse, export, SALES_STAR, CUSTOMER, date(2024, 1, day))
     assert rows_of(warehouse.read(CUSTOMER.table).drop("cliente_ID", "nombre")) == [
         (5, "A", None, date(2024, 1, 1), False),
@@ -56,6 +60,32 @@ def test_versions_over_several_loads(spark):
     ]
 
 
+def test_other_jobs_respect_a_dimension_that_keeps_history(spark, star, lines):
+    warehouse = scratch_warehouse(spark, star)
+    merge_versions(warehouse, lines.withColumn("segment", lines.market), SALES_STAR, CUSTOMER, date(2024, 1, 1))
+    closed = rows_of(warehouse.read(CUSTOMER.table).where("NOT is_current"))
+    with pytest.raises(WarehouseError, match="keeps history"):
+        upsert_members(warehouse, lines, SALES_STAR, CUSTOMER)
+    assert append_members(warehouse, lines.withColumn("customer_id", lines.market), SALES_STAR, CUSTOMER)
+    star_jobs.merge_duplicate_members(warehouse.snapshot(), SALES_STAR, warehouse)
+    assert closed and closed == rows_of(warehouse.read(CUSTOMER.table).where("NOT is_current"))
+    found = rows_of(build_fact(lines, SALES_STAR, warehouse.snapshot()), CUSTOMER.key)
+    assert len(found) == lines.count()
+    assert set(found) <= set(rows_of(warehouse.read(CUSTOMER.table).where("is_current"), CUSTOMER.key))
+
+
+def test_adopted_orphans_have_a_member_and_a_rerun_adds_none(spark, star):
+    warehouse = scratch_warehouse(spark)
+    star_jobs.adopt_orphans(star, SALES_STAR, warehouse)
+    once = published_star(warehouse)
+    checks = check_foreign_keys(warehouse.snapshot(), SALES_STAR, "monto_ventas")
+    assert rows_of(checks, "null_facts", "orphan_facts") == [(0, 0)] * 6
+    assert once[CUSTOMER.table][:-1] == rows_of(star[CUSTOMER.table])
+    assert set(once[CUSTOMER.table][-1][1:]) == {star_jobs.UNKNOWN}
+    star_jobs.adopt_orphans(warehouse.snapshot(), SALES_STAR, warehouse)
+    assert published_star(warehouse) == once
+
+
 def test_an_incremental_load_adds_nothing_twice_even_after_a_stop(spark, star, feed, monkeypatch):
     warehouse, inserts, append = scratch_warehouse(spark, star), feed_jobs.inserts(feed), Change.append
     before = published_star(warehouse)
@@ -102,7 +132,9 @@ def test_a_sample_keeps_orders_whole_with_exactly_their_members(spark, star):
     assert abs(len(chosen) - len(orders) / 10) <= 1.5 * math.sqrt(len(orders)) + 1
     assert sampled[SALES] == [fact for fact in facts if fact[order] in chosen]
     for dimension in SALES_STAR.dimensions:
-        used = {fact[SALES_STAR.links.index(link)] for fact in sampled[SALES] for link in SALES_STAR.links_to(dimension)}
+        used = {
+            fact[SALES_STAR.links.index(link)] for fact in sampled[SALES] for link in SALES_STAR.links_to(dimension)
+        }
         assert sampled[dimension.table] == [member for member in rows_of(star[dimension.table]) if member[0] in used]
     fewer = sample({**star, SALES: star[SALES].where("orden_ID > 'O'").repartition(3)})
     assert fewer[SALES] == [fact for fact in sampled[SALES] if (fact[order] or "") > "O"]

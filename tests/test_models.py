@@ -30,7 +30,9 @@ def test_categories_are_mostly_right(spark, medium_data):
 
 def test_a_row_never_learns_from_its_own_label(either_session):
     def predict(*rows):
-        products = table(either_session, "id long, name string, label string", [(n, *row) for n, row in enumerate(rows)])
+        products = table(
+            either_session, "id long, name string, label string", [(n, *row) for n, row in enumerate(rows)]
+        )
         return [row[-1] for row in rows_of(predict_labels(products, "id", "name", "label"))]
 
     pans, hoses = [("Pan", "Kitchen")] * 4, [("Long hose", "Garden")] * 3
@@ -51,12 +53,16 @@ def test_loss_risk_separates_losses_from_gains(spark, medium_data):
     found = queries.loss_risk_model(spark, medium_data).toPandas()
     train, test = (found[found.usage == usage].astype({"is_loss": bool}) for usage in ("train", "test"))
     losses = test.is_loss.sum()
-    area = (test.loss_probability.rank()[test.is_loss].sum() - losses * (losses + 1) / 2) / losses / (len(test) - losses)
-    assert area >= 0.85
-    assert ((test.loss_probability - test.is_loss) ** 2).mean() <= 0.7 * ((train.is_loss.mean() - test.is_loss) ** 2).mean()
+    loss_ranks = test.loss_probability.rank()[test.is_loss].sum()
+    area_under_roc_curve = (loss_ranks - losses * (losses + 1) / 2) / losses / (len(test) - losses)
+    assert area_under_roc_curve >= 0.85
+    baseline = ((train.is_loss.mean() - test.is_loss) ** 2).mean()
+    assert ((test.loss_probability - test.is_loss) ** 2).mean() <= 0.7 * baseline
 
 
-@pytest.mark.parametrize("model, target, highest", [(estimate_shipping_cost, "shipping_cost", math.inf), (estimate_loss_risk, "profit", 1)])
+@pytest.mark.parametrize(
+    "model, target, highest", [(estimate_shipping_cost, "shipping_cost", math.inf), (estimate_loss_risk, "profit", 1)]
+)
 def test_odd_lines_are_scored_and_later_lines_are_not_learned_from(spark, awkward_data, model, target, highest):
     def scores(lines):
         found = [(row[0], row[-1]) for row in model(lines, CUTOFF).collect()]
@@ -96,7 +102,12 @@ def test_demand_follows_trend_and_season(spark):
         return (1000 + 20 * step) * (3 if step % 12 == 11 else 1)
 
     rows = [("m", "c", f"{step % 12 + 1}-15-{2020 + step // 12}", units(step)) for step in range(42)]
-    rows += [("m", "returns", "1-1-2020", -5), ("m", "c", "7-1-2023", 7), ("m", "new", "7-1-2023", 1), (None, "c", "1-1-2020", 9)]
+    rows += [
+        ("m", "returns", "1-1-2020", -5),
+        ("m", "c", "7-1-2023", 7),
+        ("m", "new", "7-1-2023", 1),
+        (None, "c", "1-1-2020", 9),
+    ]
     lines = table(spark, "market string, category string, order_date string, quantity long", rows)
     found = rows_of(forecast_demand(lines, date(2020, 1, 1), 42, 6))
     assert [row[1:4] for row in found[:2]] == [("c", date(2023, 7, 1), 7), ("c", date(2023, 8, 1), 0)]
@@ -117,7 +128,8 @@ def test_demand_beats_the_mean_of_the_history(spark, medium_data):
 def purchases(data_dir):
     """Each customer's products before the cutoff, and from it on."""
     before, after = defaultdict(set), defaultdict(set)
-    for customer, product, day in fetch(data_dir, "SELECT customer_id, product_id, strptime(order_date, '%m-%d-%Y')::DATE FROM order_lines"):
+    statement = "SELECT customer_id, product_id, strptime(order_date, '%m-%d-%Y')::DATE FROM order_lines"
+    for customer, product, day in fetch(data_dir, statement):
         if None not in (customer, product, day):
             (before if day < CUTOFF else after)[customer].add(product)
     return before, after
@@ -138,8 +150,13 @@ def test_recommendations_beat_the_best_sellers(spark, medium_data):
     lists = recommended(spark, medium_data, history)
     buyers = Counter(product for owned in history.values() for product in owned)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
-    popular = {customer: [product for product in best_sellers if product not in owned][:10] for customer, owned in history.items()}
-    hits, baseline = (sum(bool(later[customer] & set(chosen[customer])) for customer in history) for chosen in (lists, popular))
+    popular = {
+        customer: [product for product in best_sellers if product not in owned][:10]
+        for customer, owned in history.items()
+    }
+    hits, baseline = (
+        sum(bool(later[customer] & set(chosen[customer])) for customer in history) for chosen in (lists, popular)
+    )
     assert hits > 1.2 * baseline
 
 

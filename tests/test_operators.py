@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.operators.asof import attach_as_of
 from starloom.operators.components import component_roots
 from starloom.operators.dedup import keep_first, keep_last
+from starloom.operators.flows import flow_along
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.near_matches import near_matches
 from starloom.operators.ordering import SortedRows
@@ -21,7 +22,9 @@ from tests.support import in_order, plan_of, rows_of, table
 
 
 def test_the_whole_first_or_last_row_is_kept(spark):
-    rows = table(spark, "key string, position long, name string", [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, "z")])
+    rows = table(
+        spark, "key string, position long, name string", [("a", 2, "x"), ("a", 1, None), (None, 3, "y"), (None, 4, "z")]
+    )
     assert rows_of(keep_first(rows, ["key"], ["position"])) == [(None, 3, "y"), ("a", 1, None)]
     assert rows_of(keep_last(rows, ["key"], ["position"], size=F.count("*"))) == [(None, 4, "z", 2), ("a", 2, "x", 2)]
 
@@ -47,8 +50,12 @@ def test_lookups_keep_unmatched_rows_and_multiply_repeated_keys(either_session,
     keys = [None] * 100 + [1] * 100 + list(range(60))
     members = [(None, "none"), (1, "one"), (1, "again"), *((key, str(key)) for key in range(2, 30))]
     rows = table(either_session, "key int", [(key,) for key in keys]).repartition(5)
-    found = attach(rows, Lookup(table(either_session, "key long, name string", members), ["key"], ["name"], match_nulls))
-    names = {key: [name for other, name in members if other == key and (match_nulls or key is not None)] for key in keys}
+    found = attach(
+        rows, Lookup(table(either_session, "key long, name string", members), ["key"], ["name"], match_nulls)
+    )
+    names = {
+        key: [name for other, name in members if other == key and (match_nulls or key is not None)] for key in keys
+    }
     assert rows_of(found) == in_order((key, name) for key in keys for name in names[key] or [None])
 
 
@@ -76,7 +83,9 @@ def test_as_of_finds_the_nearest_observation_of_the_same_key(either_session, for
 
     def nearest(key, time):
         known = [at for other, at in seen if other == key and None not in (key, time, at)]
-        return min((at for at in known if at == time or (at > time) == forward), key=lambda at: abs(at - time), default=None)
+        return min(
+            (at for at in known if at == time or (at > time) == forward), key=lambda at: abs(at - time), default=None
+        )
 
     result = attach_as_of(
         table(either_session, "id long, key string, time long", rows),
@@ -93,7 +102,9 @@ def test_as_of_finds_the_nearest_observation_of_the_same_key(either_session, for
 
 def test_quantiles_are_values_at_exact_positions(either_session):
     draw = random.Random(2)
-    groups = {name: [draw.randrange(-50, 50) for _ in range(size)] for name, size in [(None, 7), ("a", 1), ("hot", 400)]}
+    groups = {
+        name: [draw.randrange(-50, 50) for _ in range(size)] for name, size in [(None, 7), ("a", 1), ("hot", 400)]
+    }
     rows = [(name, value) for name, values in groups.items() for value in [None, *values]]
     fractions = {"low": Fraction(1, 4), "high": Fraction(95, 100)}
     result = exact_quantiles(table(either_session, "name string, value long", rows), ["name"], "value", fractions)
@@ -108,7 +119,17 @@ def test_components_of_a_long_chain_a_star_and_a_ring(either_session):
     chain, star, ring = nodes[:120], nodes[120:290], nodes[290:]
     edges = [*itertools.pairwise(chain), *((max(star), leaf) for leaf in star), *itertools.pairwise([*ring, ring[0]])]
     roots = component_roots(table(either_session, "a long, b long", edges + edges[:5]))
-    assert rows_of(roots) == sorted((node, min(group)) for group in (chain, star, ring) for node in group if node > min(group))
+    assert rows_of(roots) == sorted(
+        (node, min(group)) for group in (chain, star, ring) for node in group if node > min(group)
+    )
+
+
+def test_values_flow_along_the_links_of_a_hub(either_session):
+    links = [(0, target, 0.5) for target in range(1, 101)] + [(node, 0, 2.0) for node in (1, 2, 3)]
+    values = table(either_session, "node long, value double", [(0, 4.0), (1, 1.0), (2, 10.0), (999, 7.0)])
+    with flow_along(table(either_session, "node long, target long, share double", links), 101, lane_size=10) as send:
+        assert rows_of(send(values)) == [(0, 22.0), *((target, 2.0) for target in range(1, 101))]
+        assert rows_of(send(send(values)))[:2] == [(0, 12.0), (1, 11.0)]
 
 
 def edit_distance(first, second, budget=2):

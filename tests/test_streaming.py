@@ -15,7 +15,7 @@ from starloom.streaming.batches import StreamTarget
 from starloom.streaming.files import FILE_LOG, LANDED_LINES, land_folder
 from starloom.streaming.queries import stream_dim_customer
 from starloom.streaming.shipments import PLACEMENTS, match_shipments
-from starloom.streaming.totals import FEED_HEALTH, monitor_feed
+from starloom.streaming.totals import DAILY_SALES, FEED_HEALTH, monitor_feed, total_daily_sales
 from tests.exports import HEADER, LINES, write_export
 from tests.support import assert_same_rows, fetch, rows_of, table
 
@@ -42,18 +42,33 @@ def deliver(spark, tmp_path, target):
 
 
 def event(event_id, op, hours, row_id=1, **fields):
-    return {"event_id": event_id, "op": op, "changed_at": START + timedelta(hours=hours), "sent_at": START, "row_id": row_id, **fields}
-
-
-@pytest.mark.parametrize("name", ["stream_fact_load", "stream_feed_lateness", "stream_current_lines", "stream_order_to_ship"])
-def test_stops_just_before_and_just_after_publishing_lose_and_double_nothing(name, spark, small_data, deliver, monkeypatch):
+    return {
+        "event_id": event_id,
+        "op": op,
+        "changed_at": START + timedelta(hours=hours),
+        "sent_at": START,
+        "row_id": row_id,
+        **fields,
+    }
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_fact_load", "stream_feed_lateness", "stream_current_lines", "stream_order_to_ship"]
+)
+def test_stops_just_before_and_just_after_publishing_lose_and_double_nothing(
+    name, spark, small_data, deliver, monkeypatch
+):
     job, result = {
-        "stream_fact_load": (partial(jobs.load_facts, dimensions=StoredStar(spark, small_data)), lambda tables: tables[jobs.STREAMED_FACTS]),
+        "stream_fact_load": (
+            partial(jobs.load_facts, dimensions=StoredStar(spark, small_data)),
+            lambda tables: tables[jobs.STREAMED_FACTS],
+        ),
         "stream_feed_lateness": (monitor_feed, lambda tables: tables[FEED_HEALTH]),
         "stream_current_lines": (jobs.track_lines, jobs.current_lines),
         "stream_order_to_ship": (match_shipments, PLACEMENTS.read),
     }[name]
-    events, publish = [row.asDict() for row in order_feed(spark, small_data).orderBy("event_id").collect()], Warehouse._publish
+    events = [row.asDict() for row in order_feed(spark, small_data).orderBy("event_id").collect()]
+    publish = Warehouse._publish
 
     def stop_before(warehouse, base, change):
         raise OSError("A stop, made up for the test")
@@ -69,6 +84,16 @@ def test_stops_just_before_and_just_after_publishing_lose_and_double_nothing(nam
     assert_same_rows(result(deliver(job, events[2::3])).collect(), fetch(small_data, statements()[name]))
 
 
+def test_an_event_is_booked_once_on_its_own_day_however_late_and_often_it_comes(deliver):
+    booked = event(1, "insert", 0, sales=1.5)
+    deliver(total_daily_sales, [booked] * 50 + [event(2, "insert", 24 * 400)])
+    tables = deliver(
+        total_daily_sales, [booked, event(3, "insert", 23.99, sales=2.0), event(4, "update", 1, sales=9.0)]
+    )
+    expected = [(START.date(), 2, 3.5), (START.date() + timedelta(days=400), 1, None)]
+    assert rows_of(tables[DAILY_SALES], "booked_on", "lines", "total_sales") == expected
+
+
 def test_only_a_newer_change_brings_a_deleted_line_back(deliver):
     def sales_of_line(*events):
         return rows_of(jobs.current_lines(deliver(jobs.track_lines, list(events))).where("row_id = 1"), "sales")
@@ -83,15 +108,24 @@ def test_only_a_newer_change_brings_a_deleted_line_back(deliver):
 
 def test_a_confirmation_may_come_first_and_counts_for_exactly_a_week(deliver):
     shipped = partial(event, op="update", ship_date="soon")
-    deliver(match_shipments, [shipped(1, hours=168, row_id=1), shipped(2, hours=168.001, row_id=2), shipped(3, hours=9, row_id=3)])
+    deliver(
+        match_shipments,
+        [shipped(1, hours=168, row_id=1), shipped(2, hours=168.001, row_id=2), shipped(3, hours=9, row_id=3)],
+    )
     deliver(match_shipments, [event(10 + row_id, "insert", 0, row_id) for row_id in (1, 2, 3)])
     deliver(match_shipments, [event(20, "delete", 1)])
     tables = deliver(match_shipments, [shipped(4, hours=0, row_id=3), shipped(5, hours=-1, row_id=2)])
-    assert rows_of(PLACEMENTS.read(tables), "row_id", "confirmed_at") == [(1, START + timedelta(days=7)), (2, None), (3, START)]
+    assert rows_of(PLACEMENTS.read(tables), "row_id", "confirmed_at") == [
+        (1, START + timedelta(days=7)),
+        (2, None),
+        (3, START),
+    ]
 
 
 def test_a_late_event_changes_a_description_but_never_a_key(spark, deliver, target):
-    stored = table(spark, "id_cliente long, cliente_ID string, nombre string, segmento string", [(7, "old", "Kept", None)])
+    stored = table(
+        spark, "id_cliente long, cliente_ID string, nombre string, segmento string", [(7, "old", "Kept", None)]
+    )
     target.warehouse.replace({CUSTOMER.table: stored})
     deliver(jobs.grow_customers, [event(1, "insert", 5, customer_id="new", customer_name="Later")])
     late = [
@@ -101,8 +135,13 @@ def test_a_late_event_changes_a_description_but_never_a_key(spark, deliver, targ
     ]
     deliver(jobs.grow_customers, late)
     tables = deliver(jobs.grow_customers, [*late, event(5, "update", 3, customer_id="new", customer_name="Between")])
-    assert rows_of(tables[CUSTOMER.table]) == [(7, "old", "Kept", None), (8, "new", None, "Earlier"), (9, None, "No ID", None)]
-    assert rows_of(jobs.added_customers(tables), "id_cliente", "first_seen_at") == [(8, START + timedelta(hours=1)), (9, START)]
+    assert rows_of(tables[CUSTOMER.table]) == [
+        (7, "old", "Kept", None),
+        (8, "new", None, "Earlier"),
+        (9, None, "No ID", None),
+    ]
+    first_seen = rows_of(jobs.added_customers(tables), "id_cliente", "first_seen_at")
+    assert first_seen == [(8, START + timedelta(hours=1)), (9, START)]
 
 
 def test_the_feed_adds_each_unknown_customer_once(either_session, awkward_data):

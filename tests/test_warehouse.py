@@ -20,7 +20,9 @@ def warehouse(spark, tmp_path):
 def test_a_failed_change_publishes_none_of_its_tables(spark, warehouse):
     warehouse.replace({"a": spark.range(1), "b": spark.range(2)})
     with pytest.raises(PySparkException):
-        warehouse.replace({"a": spark.range(5), "b": spark.range(5).selectExpr("if(id < 4, id, raise_error('no')) AS id")})
+        warehouse.replace(
+            {"a": spark.range(5), "b": spark.range(5).selectExpr("if(id < 4, id, raise_error('no')) AS id")}
+        )
     assert [warehouse.read(name).count() for name in "ab"] == [1, 2]
 
 
@@ -33,7 +35,9 @@ def test_a_snapshot_outlives_later_changes(spark, warehouse):
 
 
 def test_jobs_may_publish_different_tables_side_by_side(spark, warehouse):
-    map_concurrently(spark, lambda size: Warehouse(spark, warehouse.root.location).replace({f"t{size}": spark.range(size)}), range(8))
+    map_concurrently(
+        spark, lambda size: Warehouse(spark, warehouse.root.location).replace({f"t{size}": spark.range(size)}), range(8)
+    )
     assert [warehouse.read(f"t{size}").count() for size in range(8)] == list(range(8))
 
 
@@ -54,6 +58,17 @@ def test_plain_parquet_tables_are_read_and_never_changed(spark, tmp_path, wareho
         warehouse.read("b")
 
 
+def test_many_appends_are_merged_without_rewriting_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starloom.sources.warehouse.MAX_APPENDED_FOLDERS", 3)
+    (large_file,) = warehouse.replace({"a": spark.range(100, 50_100, numPartitions=1)})["a"].inputFiles()
+    for number in range(8):
+        with warehouse.change() as change:
+            change.append("a", spark.range(number, number + 1, numPartitions=1))
+    rows = warehouse.read("a")
+    assert rows.count() == 50_008 and rows_of(rows.where("id < 100")) == [(number,) for number in range(8)]
+    assert large_file in rows.inputFiles() and len(rows.inputFiles()) < 9
+
+
 def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
     schema = "month string, amount long"
     with warehouse.change() as change:
