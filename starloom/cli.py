@@ -7,6 +7,7 @@ A DESTINATION is a folder or catalog:DATABASE.
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 from collections.abc import Callable, Iterable, Sequence
@@ -14,6 +15,7 @@ from dataclasses import asdict
 from datetime import date
 from pathlib import Path
 
+from starloom.deliveries.staging import QUARANTINE, STAGING, stage_with_quarantine
 from starloom.errors import ModelError, SourceError, WarehouseError
 from starloom.functions.dates import DATE_STYLES
 from starloom.functions.fields import MISSING_MARKERS
@@ -34,6 +36,8 @@ from starloom.retail.loads import (
 from starloom.retail.model import EXPORT, SALES, SALES_STAR, SALES_STAR_BY_EVENT
 from starloom.retail.tables import StoredStar
 from starloom.session import open_session
+from starloom.sources.csv_files import CsvFiles
+from starloom.sources.csv_records import read_records
 from starloom.sources.warehouse import open_warehouse
 from starloom.streaming.batches import StreamTarget
 from starloom.streaming.feed import grow_customers, load_facts, read_feed, track_lines
@@ -80,6 +84,15 @@ def _refresh_from_files(arguments: argparse.Namespace) -> None:
     _print(load_star_from_deliveries(open_session(), arguments.folder, arguments.destination))
 
 
+def _stage_files(arguments: argparse.Namespace) -> None:
+    """Load a folder of CSV files record by record, setting bad records aside with their reason."""
+    spark = open_session()
+    files = CsvFiles(read_records(spark, arguments.folder))
+    written = stage_with_quarantine(files, EXPORT, open_warehouse(spark, arguments.destination))
+    for table in (STAGING, QUARANTINE):
+        print(json.dumps({"table_name": table, "rows_loaded": written[table].count()}))
+
+
 def _build(arguments: argparse.Namespace) -> None:
     """Rebuild the star that a JSON file declares."""
     model = StarModel.from_dict(json.loads(Path(arguments.model).read_text("utf-8")))
@@ -166,7 +179,12 @@ def _superseded(arguments: argparse.Namespace) -> None:
 def _list(arguments: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
-        print(f"{name:30}{query.__doc__}")
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    """Explain what a ready-made query returns, and what it is for."""
+    print(inspect.getdoc(QUERIES[arguments.name]))
 
 
 def _print(reports: Iterable[LoadReport]) -> None:
@@ -187,10 +205,13 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "source", "destination")
     refresh.add_argument("--table", choices=SALES_STAR.tables, help="load this table alone")
-    refresh.add_argument("--date-style", choices=DATE_STYLES, help="style of CSV dates; detected per file by default")
+    refresh.add_argument(
+        "--date-style", choices=DATE_STYLES, help="style of date text; detected per CSV file by default"
+    )
     refresh.add_argument("--not-missing", nargs="+", default=[], metavar="MARKER", help="markers to keep as text")
     refresh.add_argument("--legacy-postal", action="store_true", help="pass postal codes through numbers")
     command("refresh-from-files", _refresh_from_files, "folder", "destination")
+    command("stage-files", _stage_files, "folder", "destination")
     command("build", _build, "model", "source", "destination")
 
     merge = command("merge", _merge, "source", "destination")
@@ -216,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("--destination", help="publish the result there, as a table of the query's name")
     command("list", _list)
+    command("describe", _describe).add_argument("name", choices=QUERIES, metavar="name")
     command("show", _show, "destination", "table")
     command("superseded", _superseded, "destination")
     return parser

@@ -21,3 +21,8 @@ def cents_or_zero(amount: Column | str) -> Column:
 def money_total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of the amounts in cents, as a double; null if there are none."""
     return F.sum(cents(amount)).cast("double")
+
+
+def unit_total(quantity: str) -> Column:
+    """Aggregate: the sum of whole quantities as a decimal, which no mistyped quantity can overflow."""
+    return F.sum(F.col(quantity).cast("decimal(19,0)"))

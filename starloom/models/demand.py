@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_index
+from starloom.functions.money import unit_total
 from starloom.operators.lookup import Lookup, attach
 from starloom.retail.model import line_date
 from starloom.sources.scratch import materialize
@@ -27,7 +28,7 @@ def forecast_demand(lines: DataFrame, first_month: date, history_months: int, ho
     """``forecast_units`` beside ``actual_units`` for the ``horizon`` months that follow the history."""
     step = (month_index(line_date("order_date")) - month_index(F.lit(first_month))).alias("step")
     monthly = materialize(
-        lines.dropna(subset=_PAIR).groupBy(*_PAIR, step).agg(F.zeroifnull(F.sum("quantity")).alias("units"))
+        lines.dropna(subset=_PAIR).groupBy(*_PAIR, step).agg(F.zeroifnull(unit_total("quantity")).alias("units"))
     )
     history = monthly.where(F.col("step").between(0, history_months - 1))
     # One number per month of the history.
@@ -45,7 +46,7 @@ def forecast_demand(lines: DataFrame, first_month: date, history_months: int, ho
         .select(
             *_PAIR,
             F.add_months(F.lit(first_month.replace(day=1)), "step").alias("month_start"),
-            F.zeroifnull("units").alias("actual_units"),
+            F.zeroifnull("units").try_cast("long").alias("actual_units"),
             forecast.alias("forecast_units"),
         )
     )

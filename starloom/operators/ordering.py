@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starloom.operators.sizing import shuffle_partitions
 from starloom.sources.scratch import materialize
 
 # monotonically_increasing_id() is documented to hold the partition above, and the row's index in, its low 33 bits.
@@ -27,40 +28,49 @@ class SortedRows:
         self._columns = rows.columns
         written = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
         self._is_one_range = len(written.inputFiles()) <= 1
-        self._rows = written.withColumn("_range", F.shiftright("_slot", _INDEX_BITS))
+        self._rows = written.withColumn("_range", _range_of_slot())
 
-    def with_columns(self, **columns: Column) -> DataFrame:
-        """The rows with further columns, which may use `row_number` and `running_total`."""
-        return self._rows.select(*self._columns, *(column.alias(name) for name, column in columns.items()))
+    def numbered(self, name: str, start: int = 1) -> DataFrame:
+        """The rows with their position, counting from ``start`` without gaps."""
+        return self._rows.select(*self._columns, self._row_number(start).alias(name))
 
-    def row_number(self, start: int = 1) -> Column:
-        """The row's position, counting from ``start`` without gaps."""
-        index = F.col("_slot").bitwiseAND(2**_INDEX_BITS - 1)
-        return self._total_of_earlier_ranges(F.count("*")) + index + start
-
-    def running_total(self, amount: str) -> Column:
-        """The sum of a non-null integer or decimal column up to and including the row."""
-        return self._total_of_earlier_ranges(F.sum(amount)) + F.sum(amount).over(_range_so_far())
+    def with_running_total(self, amount: str, total: str, number: str | None = None) -> DataFrame:
+        """The rows with the ``total`` of a non-null integer or decimal column so far, and their ``number`` from 1."""
+        added = {total: self._total_of_earlier_ranges(F.sum(amount)) + F.sum(amount).over(_range_so_far())}
+        if number:
+            added[number] = self._row_number(1)
+        return _one_task_per_range(self._rows).withColumns(added).select(*self._columns, *added)
 
     def fill_forward(self, column: str) -> DataFrame:
         """The rows, with each null in ``column`` replaced by the last value before it."""
-        rows = self._rows
-        if not self._is_one_range:
-            last_slots = self._per_range(F.max(F.when(F.isnotnull(column), F.col("_slot"))), absent=-1)
-            inherited = list(accumulate(last_slots, max, initial=-1))
-            heirs = rows.sparkSession.createDataFrame(pa.table({"_range": range(len(inherited)), "_slot": inherited}))
-            # One row per range, so the broadcast is bounded by the number of tasks.
-            rows = rows.unionByName(rows.drop("_range").join(F.broadcast(heirs), "_slot"))
-        filled = rows.withColumn(column, F.last(column, ignorenulls=True).over(_range_so_far()))
-        return filled.where(F.shiftright("_slot", _INDEX_BITS) == F.col("_range")).select(*self._columns)
+        rows = self._rows if self._is_one_range else self._rows.unionByName(self._inherited_rows(column))
+        return (
+            _one_task_per_range(rows)
+            .withColumn(column, F.last(column, ignorenulls=True).over(_range_so_far()))
+            .where(_range_of_slot() == F.col("_range"))
+            .select(*self._columns)
+        )
+
+    def _inherited_rows(self, column: str) -> DataFrame:
+        """For each range, a copy of the last row before it that has a value in ``column``."""
+        last_slots = self._per_range(F.max(F.when(F.isnotnull(column), F.col("_slot"))), absent=-1)
+        inherited = list(accumulate(last_slots[:-1], max, initial=-1))
+        heirs = pa.table({"_range": pa.array(range(len(inherited)), pa.int32()), "_slot": inherited})
+        # One row per range, so the broadcast is bounded by the number of tasks.
+        return self._rows.drop("_range").join(F.broadcast(self._rows.sparkSession.createDataFrame(heirs)), "_slot")
+
+    def _row_number(self, start: int) -> Column:
+        index_in_range = F.col("_slot").bitwiseAND(2**_INDEX_BITS - 1)
+        return self._total_of_earlier_ranges(F.count("*")) + index_in_range + start
 
     def _total_of_earlier_ranges(self, total: Column) -> Column:
         if self._is_one_range:
             return F.lit(0)
         with localcontext(Context(prec=38)):
-            offsets = ",".join(map(str, accumulate(self._per_range(total, absent=0), initial=0)))
+            offsets = list(accumulate(self._per_range(total, absent=0), initial=0))
+        # Thousands of offsets reach the JVM much faster as one text than one by one. Catalyst folds it into an array.
         kind = self._rows.select(total).dtypes[0][1]
-        return F.get(F.split(F.lit(offsets), ",").cast(f"array<{kind}>"), F.col("_range").cast("int"))
+        return F.get(F.split(F.lit(",".join(map(str, offsets))), ",").cast(f"array<{kind}>"), "_range")
 
     def _per_range(self, aggregate: Column, absent: int) -> list:
         """One number per range; the only data that leaves the executors."""
@@ -69,11 +79,19 @@ class SortedRows:
         return [absent if value is None else value for value in values]
 
 
+def _range_of_slot() -> Column:
+    return F.shiftright("_slot", _INDEX_BITS).cast("int")
+
+
+def _one_task_per_range(rows: DataFrame) -> DataFrame:
+    """Hashing the range numbers would leave some tasks idle and give others several ranges."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+
+
 def _range_so_far() -> WindowSpec:
     return Window.partitionBy("_range").orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add a column that numbers the rows from ``start`` without gaps, in the given order."""
-    ordered = SortedRows(rows, order)
-    return ordered.with_columns(**{name: ordered.row_number(start)})
+    return SortedRows(rows, order).numbered(name, start)

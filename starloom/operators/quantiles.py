@@ -20,8 +20,7 @@ def value_at_fraction(value: str, values_so_far: Column, group_size: Column, fra
 def exact_quantiles(rows: DataFrame, groups: Sequence[str], value: str, fractions: Mapping[str, Fraction]) -> DataFrame:
     """One row per group, with a column for each named fraction. Null values are skipped; nothing is interpolated."""
     histogram = rows.dropna(subset=[value]).groupBy(*groups, value).agg(F.count("*").alias("_count"))
-    ordered = SortedRows(histogram, [*groups, value])
-    running = ordered.with_columns(_through=ordered.running_total("_count"))
+    running = SortedRows(histogram, [*groups, value]).with_running_total("_count", "_through")
     extents = running.groupBy(*groups).agg(
         F.min(F.col("_through") - F.col("_count")).alias("_start"), F.sum("_count").alias("_size")
     )

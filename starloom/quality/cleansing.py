@@ -25,7 +25,7 @@ def cleanse_export(lines: DataFrame) -> DataFrame:
     """
     repaired = materialize(repair_garbled_text(lines.select("row_id", *EXPORT.names), TEXT_COLUMNS))
     padded = restore_leading_zeros(repaired, "postal_code", within=["country", "state"])
-    variants = find_spelling_variants(repaired, TYPED_COLUMNS, "row_id")
+    variants = materialize(find_spelling_variants(repaired, TYPED_COLUMNS, "row_id"))
     return keep_first(standardize_spellings(padded, variants, TYPED_COLUMNS), EXPORT.names, ["row_id"])
 
 

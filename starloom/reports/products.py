@@ -39,7 +39,7 @@ def abc_classes(star: Tables) -> DataFrame:
         .agg(F.sum(cents_or_zero("monto_ventas")).alias("sales"))
     )
     ordered = SortedRows(totals.where("sales > 0"), [F.desc("sales"), "id_producto"])
-    ranked = ordered.with_columns(rank_no=ordered.row_number(), through=ordered.running_total("sales"))
+    ranked = ordered.with_running_total("sales", "through", number="rank_no")
     total = cents(F.lit(ranked.agg(F.sum("sales")).first()[0]))
     percent_before = cents(F.col("through") - F.col("sales")) * 100
     abc_class = F.when(percent_before < total * 80, "A").when(percent_before < total * 95, "B").otherwise("C")

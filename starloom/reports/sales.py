@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_index, month_start
-from starloom.functions.money import cents, cents_or_zero, money_total
+from starloom.functions.money import cents, cents_or_zero, money_total, unit_total
 from starloom.plans.dimensions import find_members
 from starloom.plans.facts import with_attributes
 from starloom.plans.model import Tables
@@ -159,7 +159,7 @@ def _product_years(star: Tables) -> DataFrame:
         sales_with(star, "monto_ventas", "cantidad", order_date=["anio"])
         .where(F.isnotnull("anio"))
         .groupBy("id_producto", "anio")
-        .agg(F.sum(cents("monto_ventas")).alias("sales"), F.sum("cantidad").alias("units"))
+        .agg(F.sum(cents("monto_ventas")).alias("sales"), unit_total("cantidad").alias("units"))
         .select("id_producto", F.expr(as_this_and_as_prior_year).alias("anio", *amounts))
         .groupBy("id_producto", "anio")
         .agg(*(F.max(name).alias(name) for name in amounts))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.concurrency import map_concurrently
@@ -44,30 +46,40 @@ def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "export_records")
 
 
-class StoredStar(dict):
+class StoredStar(Mapping[str, DataFrame]):
     """The sales star in a data folder, by the model's table names. A table is opened when it is first used.
 
     It is the star that a refresh last published there, or else the plain tables in `STORED_NAMES`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        super().__init__()
         self._spark = spark
-        self._tables = open_warehouse(spark, data_dir).snapshot()
+        self._snapshot = open_warehouse(spark, data_dir).snapshot()
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            self._opened[table] = self._open(table)
+        return self._opened[table]
 
-    def __missing__(self, table: str) -> DataFrame:
-        stored = self._tables.get(table)
-        if stored is None:
-            columns = SALES_STAR.fact_columns if table == SALES else SALES_STAR.dimension(table).columns
-            stored = self._tables[STORED_NAMES[table]].selectExpr(*(f"{name.lower()} AS {name}" for name in columns))
-        self[table] = stored
-        return stored
+    def __iter__(self) -> Iterator[str]:
+        return iter(STORED_NAMES)
+
+    def __len__(self) -> int:
+        return len(STORED_NAMES)
 
     def opened(self) -> StoredStar:
-        """The star with all six tables opened, side by side."""
-        map_concurrently(self._spark, self.__getitem__, STORED_NAMES)
+        """The star with all six tables opened side by side, which is quicker for a job that uses them all."""
+        map_concurrently(self._spark, self.__getitem__, self)
         return self
 
+    def _open(self, table: str) -> DataFrame:
+        plain_name = STORED_NAMES[table]
+        if (published := self._snapshot.get(table)) is not None:
+            return published
+        columns = SALES_STAR.fact_columns if table == SALES else SALES_STAR.dimension(table).columns
+        return self._snapshot[plain_name].selectExpr(*(f"{name.lower()} AS {name}" for name in columns))
+
 
 def in_stored_spelling(rows: DataFrame) -> DataFrame:
     """Lower-case all column names, as the stored star has them."""

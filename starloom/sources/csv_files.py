@@ -7,6 +7,7 @@ a lookup that spreads hot keys, and records are numbered block by block. So no t
 from __future__ import annotations
 
 from collections.abc import Collection
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -74,20 +75,28 @@ class CsvFiles:
         has_content = ~F.equal_null(F.length("raw"), F.lit(0))
         self._records = records.select("file_id", "record_no", "raw").where(has_content)
         self._blocks = materialize(_summarize_blocks(records, has_content))
-        self._files = self._blocks.where("is_first_block").drop("block", "is_first_block", "lines_before")
+        self._files = materialize(_summarize_files(self._blocks))
 
     def files(self) -> DataFrame:
         """One row per file: its ``header`` and ``raw_header``, its non-empty ``records``, and ``unclosed_quote``."""
         return self._files.drop("header_no")
 
+    def where(self, condition: Column) -> CsvFiles:
+        """Just the files whose row in `files` meets a condition. The records of the others are never split."""
+        chosen = copy(self)
+        chosen._files = self._files.where(condition)
+        return chosen
+
     def data_records(self) -> DataFrame:
         """The data records, ``raw`` and as an array of ``fields``, with their file's ``header``."""
         return self._data_records(self._files).select("file_id", "record_no", "raw", "header", "fields")
 
     def with_line_numbers(self, rows: DataFrame) -> DataFrame:
         """Given one row per data record, swap its ``record_no`` for a ``line_no`` that counts from 1 in each file."""
+        records_before = F.sum("size").over(Window.partitionBy("file_id").orderBy("block")) - F.col("size")
+        without_header = F.greatest(records_before - 1, F.lit(0))
+        offsets = self._blocks.select("file_id", "block", without_header.alias("lines_before"))
         in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("record_no"))
-        offsets = self._blocks.select("file_id", "block", "lines_before")
         numbered = _in_blocks(rows).join(offsets, ["file_id", "block"], "left")
         line_no = (F.col("lines_before") + in_block).alias("line_no")
         return numbered.select(*(line_no if name == "record_no" else name for name in rows.columns))
@@ -156,7 +165,7 @@ class CsvFiles:
         files, dates = self._files, layout.only(layout.names_of("date"))
         if layout.date_style or not dates.fields:
             return files.withColumns({style_column(name): F.lit(layout.date_style) for name in dates.names})
-        is_near_top = F.col("record_no") - _TOP_RECORDS <= F.col("header_no")
+        is_near_top = F.try_subtract("record_no", "header_no") <= _TOP_RECORDS
         styled = _detect_styles(files, self._text(files, dates).where(is_near_top), dates.names)
         unsettled = styled.where("lacks_dates").select(*files.columns)
         if unsettled.isEmpty():
@@ -191,27 +200,27 @@ def _in_blocks(records: DataFrame) -> DataFrame:
 
 
 def _summarize_blocks(records: DataFrame, has_content: Column) -> DataFrame:
-    """One row per block, with the data records before it and with what concerns its whole file."""
     position = F.when(has_content, F.col("record_no"))
-    blocks = _in_blocks(records).groupBy("file_id", "block").agg(
-        F.count(position).alias("size"),
-        F.min(position).alias("first_no"),
-        F.min_by("raw", position).alias("first_raw"),
-        F.bool_or(F.isnull("raw")).alias("unfinished"),
+    return (
+        _in_blocks(records)
+        .groupBy("file_id", "block")
+        .agg(
+            F.count(position).alias("size"),
+            F.min(position).alias("first_no"),
+            F.min_by("raw", position).alias("first_raw"),
+            F.bool_or(F.isnull("raw")).alias("unfinished"),
+        )
     )
-    in_order = Window.partitionBy("file_id").orderBy("block")
-    in_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = blocks.select(
-        "file_id",
-        "block",
-        (F.row_number().over(in_order) == 1).alias("is_first_block"),
-        F.greatest(F.sum("size").over(in_order) - F.col("size") - 1, F.lit(0)).alias("lines_before"),
-        F.sum("size").over(in_file).alias("records"),
-        F.min("first_no").over(in_file).alias("header_no"),
-        F.min_by("first_raw", "first_no").over(in_file).alias("raw_header"),
-        F.bool_or("unfinished").over(in_file).alias("unclosed_quote"),
+
+
+def _summarize_files(blocks: DataFrame) -> DataFrame:
+    files = blocks.groupBy("file_id").agg(
+        F.sum("size").alias("records"),
+        F.min("first_no").alias("header_no"),
+        F.min_by("first_raw", "first_no").alias("raw_header"),
+        F.bool_or("unfinished").alias("unclosed_quote"),
     )
-    return blocks.withColumn("header", F.coalesce(split_record("raw_header"), F.array()))
+    return files.withColumn("header", F.coalesce(split_record("raw_header"), F.array()))
 
 
 def _detect_styles(files: DataFrame, records: DataFrame, names: list[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.sources.filesystem import Folder
 
-_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_roots: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _roots_lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -42,10 +42,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _application_root(spark: SparkSession) -> str:
+    """This application's own folder within the shared one."""
+    shared = _shared_folder(spark)
     with _roots_lock:
-        if spark.sparkContext not in _roots:
-            _roots[spark.sparkContext] = Folder(spark, _shared_folder(spark)).application_folder()
-        return _roots[spark.sparkContext]
+        roots = _roots.setdefault(spark.sparkContext, {})
+        if shared not in roots:
+            roots[shared] = Folder(spark, shared).application_folder()
+        return roots[shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:

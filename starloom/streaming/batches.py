@@ -1,28 +1,17 @@
-"""Run a stream into a warehouse so that each micro-batch takes effect exactly once."""
+"""Run a stream into a warehouse so that each micro-batch, and each event, takes effect exactly once."""
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.sources.scratch import scratch_scope
+from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.warehouse import Change, Warehouse
 
-# No event is ever too late, so state never expires. It has to live on disk and be checkpointed incrementally.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_starting = threading.Lock()
-
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -50,33 +39,24 @@ def start_stream(stream: DataFrame, target: StreamTarget, apply: Callable[[Chang
             if batch_id > change.mark(mark, default=-1):
                 apply(change, batch)
                 change.marks[mark] = batch_id
-            else:
-                # The tables have this batch already, but the stream's own state only advances when it is computed.
-                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", target.checkpoint).trigger(**trigger)
-    with _starting, _defaults(spark, _STATE_ON_DISK):
-        return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session leaves open, just long enough for a starting query to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return stream.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=target.checkpoint)
 
 
-def first_deliveries(events: DataFrame, key: str = "event_id") -> DataFrame:
-    """Each event of a stream once, in the batch that first brings it. The state holds keys only, never whole rows.
+def first_deliveries(change: Change, table: str, batch: DataFrame) -> DataFrame:
+    """The batch's events that ``table`` has not had before, each once. A ledger beside the table remembers them.
 
-    Copies are first dropped within each input split, so an event that is redelivered en masse does not fill one task.
+    No event is too late, so Spark's own deduplication could never expire its state, and it would send all copies of
+    an event to one task. Here copies are folded before the shuffle. A redelivery repeats its ``sent_at``, so of the
+    ledger a batch reads only the days that its events were sent on.
     """
-    thinned = events.withColumn("_split", F.spark_partition_id()).dropDuplicates([key, "_split"])
-    return thinned.drop("_split").dropDuplicates([key])
+    ledger = f"{table}_events"
+    events = batch.withColumn("sent_on", F.col("sent_at").cast("date"))
+    unseen = events.dropDuplicates(["event_id"])
+    if (seen := change.get(ledger)) is not None:
+        days = events.agg(F.collect_set("sent_on")).first()[0]
+        unseen = unseen.join(seen.where(F.col("sent_on").isin(days)), "event_id", "left_anti")
+    unseen = materialize(unseen)
+    change.append(ledger, unseen.select("event_id", "sent_on"))
+    return unseen

@@ -65,13 +65,13 @@ def load_facts(feed: DataFrame, target: StreamTarget, dimensions: Tables | None
 
     def append(change: Change, batch: DataFrame) -> None:
         dates = {"fecha_orden": line_date("order_date"), "fecha_envio": line_date("ship_date")}
-        lines = materialize(batch).withColumns(dates)
+        lines = first_deliveries(change, STREAMED_FACTS, batch).withColumns(dates)
         star = change if dimensions is None else dimensions
         facts = build_fact(lines, _STREAMED_STAR, star, on_repeated_key="lowest", keep=["event_id", *dates])
         change.append(STREAMED_FACTS, facts)
 
-    new_lines = inserts(feed).select("event_id", *SALES_STAR.source_columns(SALES_STAR.fact))
-    return start_stream(first_deliveries(new_lines), target, append)
+    new_lines = inserts(feed).select("event_id", "sent_at", *SALES_STAR.source_columns(SALES_STAR.fact))
+    return start_stream(new_lines, target, append)
 
 
 def grow_customers(feed: DataFrame, target: StreamTarget) -> StreamingQuery:

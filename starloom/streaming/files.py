@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.lookup import Lookup, attach
 from starloom.sources.csv_files import CsvFiles, Layout, missing_headers
 from starloom.sources.csv_records import read_records
 from starloom.sources.warehouse import Change
@@ -25,11 +24,12 @@ def land_folder(
 ) -> StreamingQuery:
     """Watch a folder into which finished CSV files are moved, and land them as `land_records` does.
 
-    The stream only announces file names. The files are then read in splits, so that a large one is not one task.
+    The stream only announces file names, at most ``files_per_batch`` at a time. The files are then read in splits, so
+    that a large one is not one task.
     """
 
     def land(change: Change, batch: DataFrame) -> None:
-        if paths := [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in batch.collect()]:
+        if paths := [_without_wildcards(file.path) for file in batch.collect()]:
             _land(change, CsvFiles(read_records(spark, paths)), layout)
 
     arrivals = spark.readStream.load(inbox, "binaryFile", _FILE_SCHEMA, maxFilesPerTrigger=files_per_batch)
@@ -46,12 +46,16 @@ def land_records(records: DataFrame, target: StreamTarget, layout: Layout) -> St
 
 
 def _land(change: Change, files: CsvFiles, layout: Layout) -> None:
-    is_sound = (F.size("missing_headers") == 0) & ~F.col("unclosed_quote")
-    log = (
-        files.files()
-        .select("file_id", missing_headers(layout).alias("missing_headers"), "unclosed_quote")
-        .withColumn("status", F.when(is_sound, "loaded").otherwise("refused"))
+    is_sound = (F.size(missing_headers(layout)) == 0) & ~F.col("unclosed_quote")
+    log = files.files().select(
+        "file_id",
+        F.when(is_sound, "loaded").otherwise("refused").alias("status"),
+        missing_headers(layout).alias("missing_headers"),
+        "unclosed_quote",
     )
-    lines = attach(files.text(layout), Lookup(log, ["file_id"], ["status"]))
-    change.append(LANDED_LINES, lines.where("status = 'loaded'").drop("status"))
+    change.append(LANDED_LINES, files.where(is_sound).text(layout))
     change.append(FILE_LOG, log)
+
+
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

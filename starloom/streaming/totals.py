@@ -21,8 +21,12 @@ LATE_AFTER_SECONDS = 3600
 
 def total_daily_sales(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep `DAILY_SALES`: what was booked per market on the day of each insert, however late it arrives."""
-    bookings = first_deliveries(inserts(feed).select("event_id", "changed_at", "market", "sales", "profit"))
-    figures = bookings.select(
+    bookings = inserts(feed).select("event_id", "changed_at", "sent_at", "market", "sales", "profit")
+    return start_stream(bookings, target, _book_sales)
+
+
+def _book_sales(change: Change, batch: DataFrame) -> None:
+    figures = first_deliveries(change, DAILY_SALES, batch).select(
         F.col("changed_at").cast("date").alias("booked_on"),
         "market",
         F.lit(1).alias("lines"),
@@ -30,45 +34,38 @@ def total_daily_sales(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
         cents("profit").alias("total_profit"),
     )
     combiners = {"lines": F.sum, "total_sales": F.sum, "total_profit": F.sum}
-    return _accumulate(figures, target, DAILY_SALES, ["booked_on", "market"], combiners)
+    _accumulate(change, DAILY_SALES, figures, ["booked_on", "market"], combiners)
 
 
 def monitor_feed(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep `FEED_HEALTH`: per day and kind of change, the deliveries and the distinct, late and early events."""
-    deliveries = feed.select("event_id", "op", "changed_at", "sent_at", F.lit(False).alias("is_event"))
-    # Every delivery passes once as itself, and the first of each event once more as the event.
-    events = first_deliveries(deliveries).withColumn("is_event", F.lit(True))
-    is_event = F.col("is_event")
+    return start_stream(feed.select("event_id", "op", "changed_at", "sent_at"), target, _count_deliveries)
+
+
+def _count_deliveries(change: Change, batch: DataFrame) -> None:
     delay = (F.col("sent_at") - F.col("changed_at")).cast("decimal(20,6)")
-    counters = {
-        "deliveries": ~is_event,
-        "distinct_events": is_event,
-        "late_events": is_event & (delay > LATE_AFTER_SECONDS),
-        "early_events": is_event & (delay < 0),
-    }
-    figures = deliveries.union(events).select(
-        F.col("sent_at").cast("date").alias("sent_on"),
+    deliveries = batch.select(F.col("sent_at").cast("date").alias("sent_on"), "op", F.lit(1).alias("deliveries"))
+    events = first_deliveries(change, FEED_HEALTH, batch).select(
+        "sent_on",
         "op",
-        *(condition.cast("long").alias(name) for name, condition in counters.items()),
+        F.lit(1).alias("distinct_events"),
+        (delay > LATE_AFTER_SECONDS).cast("long").alias("late_events"),
+        (delay < 0).cast("long").alias("early_events"),
         delay.cast("double").alias("max_delay_seconds"),
     )
-    combiners = {**dict.fromkeys(counters, F.sum), "max_delay_seconds": F.max}
-    return _accumulate(figures, target, FEED_HEALTH, ["sent_on", "op"], combiners)
+    counters = dict.fromkeys(["deliveries", "distinct_events", "late_events", "early_events"], F.sum)
+    figures = deliveries.unionByName(events, allowMissingColumns=True)
+    _accumulate(change, FEED_HEALTH, figures, ["sent_on", "op"], {**counters, "max_delay_seconds": F.max})
 
 
 def _accumulate(
-    figures: DataFrame,
-    target: StreamTarget,
+    change: Change,
     table: str,
+    figures: DataFrame,
     keys: Sequence[str],
     combiners: Mapping[str, Callable[[str], Column]],
-) -> StreamingQuery:
-    """Fold each batch of ``figures`` into a table, with an aggregate per column that also merges its own results."""
-
-    def add(change: Change, batch: DataFrame) -> None:
-        so_far = change.get(table)
-        rows = batch if so_far is None else so_far.unionByName(batch)
-        totals = (combine(name).alias(name) for name, combine in combiners.items())
-        change.replace(table, rows.groupBy(*keys).agg(*totals))
-
-    return start_stream(figures, target, add)
+) -> None:
+    """Fold ``figures`` into a table, with an aggregate per column that also merges its own results."""
+    so_far = change.get(table)
+    rows = figures if so_far is None else so_far.unionByName(figures)
+    change.replace(table, rows.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in combiners.items())))

@@ -75,6 +75,12 @@ def test_a_star_is_loaded_maintained_and_reported_on(run, tmp_path, feed, destin
     assert "h_ventas" in run("superseded", destination)
 
 
+def test_bad_records_can_be_set_aside(run, tmp_path, destination):
+    write_export(tmp_path / "inbox" / "1.csv", [*LINES[:2], LINES[0].replace("100.5", "lots")])
+    reports = run("stage-files", tmp_path / "inbox", destination).splitlines()
+    assert [json.loads(report)["rows_loaded"] for report in reports] == [2, 1]
+
+
 def test_a_stream_works_off_its_inbox_and_stops(run, tmp_path, feed, destination, warehouse):
     run("stream", feed, destination, tmp_path / "checkpoint", "--job", "lines")
     assert rows_of(warehouse.read("line_events"), "row_id", "sales") == [(7, 1.0)]
@@ -84,3 +90,4 @@ def test_every_query_is_listed_with_its_purpose(run):
     listed = [line.split(maxsplit=1) for line in run("list").splitlines()]
     assert [name for name, _ in listed] == list(QUERIES)
     assert all(purpose.endswith(".") for _, purpose in listed)
+    assert run("describe", listed[0][0]).startswith(listed[0][1])

@@ -33,10 +33,12 @@ def test_numbers_and_running_totals_continue_across_tasks(either_session):
     positions = random.Random(0).sample(range(-(2**61), 2**61), 500)
     amounts = {position: Decimal(position % 1000 - 300) / 100 for position in positions}
     ordered = SortedRows(table(either_session, "position long, amount decimal(24,2)", amounts.items()), ["position"])
-    result = ordered.with_columns(number=ordered.row_number(start=10), total=ordered.running_total("amount"))
+    numbered = ordered.numbered("number", start=10)
+    assert rows_of(numbered, "number", "position") == list(enumerate(sorted(positions), start=10))
+    result = ordered.with_running_total("amount", "total", "number")
     totals = itertools.accumulate(amounts[position] for position in sorted(positions))
-    assert rows_of(result, "position", "number", "total") == list(zip(sorted(positions), itertools.count(10), totals))
-    assert "SinglePartition" not in plan_of(result)
+    assert rows_of(result, "position", "number", "total") == list(zip(sorted(positions), itertools.count(1), totals))
+    assert "SinglePartition" not in plan_of(result) and plan_of(result).count("Exchange") == 1
 
 
 def test_a_value_is_carried_over_tasks_that_have_none(as_if_large):
