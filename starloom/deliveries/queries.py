@@ -22,28 +22,47 @@ def _files(spark: SparkSession, data_dir: str) -> CsvFiles:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data record's 23 fields as text, found by its file's header. Only empty fields are null."""
+    """Every data record's 23 fields as text, found by its file's header. Only empty fields are null.
+
+    This is the raw view of a delivery: nothing is trimmed or typed, and markers such as NA stay text. A field is also
+    null if its header is absent or its record ends early. ``line_no`` counts a file's data records from 1.
+    """
     files = _files(spark, data_dir)
     return files.with_line_numbers(files.text(replace(EXPORT, markers=("",))))
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of each file, judged by its content."""
+    """The type of each column of each file, inferred from its content.
+
+    It shows what a load without a declared schema would do, such as reading postal codes as numbers. A column is long
+    if all its fields are whole numbers, double if all that are present are numbers, and otherwise string.
+    """
     return infer_types(_files(spark, data_dir))
 
 
 def csv_null_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The markers that the reader turns into null, by column."""
+    """The markers that the reader turns into null, by column.
+
+    Check it before trusting the default markers, since NA may be a region or a name. The token of an empty field is
+    the empty text; fields that are cut off or lie beyond the header are not counted.
+    """
     return count_null_tokens(_files(spark, data_dir))
 
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order and ship date, read in the style that the first value of its file and column has."""
+    """Every order and ship date, read in the style that the first value of its file and column has.
+
+    Guessing value by value would silently swap days and months. A value that does not fit the style of its column is
+    listed with a null ``parsed`` instead.
+    """
     return read_dates(_files(spark, data_dir), EXPORT)
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's missing headers and faulty records, and whether a load would accept it."""
+    """Each file's missing headers and faulty records, and whether a load would accept it.
+
+    A record may count under several faults. Short records and files with only a header do no harm, so they pass.
+    """
     files = _files(spark, data_dir)
     return files.check(files.typed(EXPORT), EXPORT).select(
         "file_id",
@@ -58,18 +77,30 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data record as it was staged: typed if it is good, with just a reason if it was quarantined."""
+    """Every data record as it was staged: typed if it is good, with just a reason if it was quarantined.
+
+    Use it where a few bad records should not hold up the rest of their file. The quarantine table also keeps their
+    bytes, so that they can be mended and delivered again.
+    """
     written = stage_with_quarantine(_files(spark, data_dir), EXPORT, scratch_warehouse(spark))
     return written[QUARANTINE].drop("raw").unionByName(written[STAGING], allowMissingColumns=True)
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export after it was written as Latin-1 CSV files and read back, numbered by its place in those files."""
+    """The export after it was written as Latin-1 CSV files and read back, numbered by its place in those files.
+
+    It proves that an export can be handed over as CSV without losing order or content. Two things do change: a
+    character outside Latin-1 becomes a question mark, and empty text or a missing-value marker becomes null.
+    """
     lines, folder = order_lines(spark, data_dir), scratch_path(spark, "csv")
     write_csv_folder(lines, folder, EXPORT, order="row_id")
     return read_csv_folder(spark, folder, EXPORT, lines.schema)
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that repeat an earlier delivery and would load its sales twice."""
+    """The files that repeat an earlier delivery and would load its sales twice.
+
+    Every file is listed with the earliest one that has the same non-empty records in the same order, which is itself
+    unless it ``is_resent``.
+    """
     return find_resent_files(_files(spark, data_dir))

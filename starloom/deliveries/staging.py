@@ -24,10 +24,10 @@ def stage_with_quarantine(files: CsvFiles, layout: Layout, warehouse: Warehouse)
         .withColumn("reason", gravest_fault)
         .select("file_id", "record_no", "reason", F.when(~is_good, F.col("raw")).alias("raw"), *layout.names)
     )
-    judged = materialize(files.with_line_numbers(records))
+    checked = materialize(files.with_line_numbers(records))
     return warehouse.replace(
         {
-            STAGING: judged.where(is_good).select("file_id", "line_no", *layout.names),
-            QUARANTINE: judged.where(~is_good).select("file_id", "line_no", "reason", "raw"),
+            STAGING: checked.where(is_good).select("file_id", "line_no", *layout.names),
+            QUARANTINE: checked.where(~is_good).select("file_id", "line_no", "reason", "raw"),
         }
     )

@@ -31,7 +31,11 @@ def _copy_of(spark: SparkSession, data_dir: str, dimension: Dimension) -> Wareho
 
 
 def dim_geography_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored places followed by those that only the export has."""
+    """The stored places followed by those that only the export has.
+
+    Stored keys do not change, so existing facts stay valid. New keys follow the highest stored one, by first
+    appearance in the export.
+    """
     warehouse = _copy_of(spark, data_dir, GEOGRAPHY)
     new_keys = append_members(warehouse, order_lines(spark, data_dir), SALES_STAR, GEOGRAPHY)
     is_new = F.col(GEOGRAPHY.key) >= new_keys.start
@@ -39,37 +43,61 @@ def dim_geography_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customers with the export's latest names and segments, and its new customers."""
+    """The stored customers with the export's latest names and segments, and its new customers.
+
+    A customer is described by its last line, and its earlier description is lost. Keys do not change. ``action`` says
+    whether each member was inserted, updated or left unchanged.
+    """
     warehouse = _copy_of(spark, data_dir, CUSTOMER)
     return in_stored_spelling(upsert_members(warehouse, order_lines(spark, data_dir), SALES_STAR, CUSTOMER))
 
 
 def dim_product_version_merge(spark: SparkSession, data_dir: str, load_date: date = date(2024, 1, 1)) -> DataFrame:
-    """All product versions after the export's changed descriptions were opened as new ones."""
+    """All product versions after the export's changed descriptions were opened as new ones.
+
+    The version that a change replaces is closed on the load date and keeps its key, so that old facts still show the
+    product as it was sold.
+    """
     warehouse = _copy_of(spark, data_dir, PRODUCT)
     merge_versions(warehouse, order_lines(spark, data_dir), SALES_STAR, PRODUCT, load_date)
     return in_stored_spelling(warehouse.read(PRODUCT.table))
 
 
 def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's segments with the periods in which they held."""
+    """Each customer's segments with the periods in which they held.
+
+    The history is read from the order dates of the lines, and the last line of a day decides that day. Periods follow
+    each other without gaps: each ends on the day that the next begins.
+    """
     return scratch_table("customer_history", segment_history(order_lines(spark, data_dir)))
 
 
 def lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line with the segment that its customer had when it shipped."""
+    """Each line with the segment that its customer had when it shipped.
+
+    The customer dimension knows only the first segment ever seen. This is the one on the customer's latest order on
+    or before the ship date, or null if there is none.
+    """
     return segment_at_shipping(order_lines(spark, data_dir))
 
 
 def fact_customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's measures with the key of the version that its customer had on the order date."""
+    """Each line's measures with the key of the version that its customer had on the order date.
+
+    The versions are those of `dim_customer_history`, with keys. Sales by segment then stay as they were when a
+    customer moves to another segment.
+    """
     warehouse = scratch_warehouse(spark)
     load_versioned_sales(warehouse, order_lines(spark, data_dir))
     return warehouse.read(VERSIONED_SALES)
 
 
 def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products and customers that a full refresh would add, remove, change or keep, with old and new keys."""
+    """The products and customers that a full refresh would add, remove, change or keep, with old and new keys.
+
+    A refresh renumbers members, so review this first if anything outside the star holds their keys. A member counts
+    as changed only if its description differs.
+    """
     lines, star = order_lines(spark, data_dir), StoredStar(spark, data_dir)
 
     def changes(role: str) -> DataFrame:
@@ -83,53 +111,84 @@ def dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_duplicate_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored facts after members with the same natural key were merged."""
+    """The stored facts after members with the same natural key were merged.
+
+    Repeated members multiply lines in later loads and split totals. The one with the lowest key survives, and the
+    facts of the others are pointed to it.
+    """
     warehouse = scratch_warehouse(spark)
     merge_duplicate_members(StoredStar(spark, data_dir).opened(), SALES_STAR, warehouse)
     return in_stored_spelling(warehouse.read(SALES))
 
 
 def fact_orphan_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored facts after their null and dangling keys were pointed to an unknown member in each dimension."""
+    """The stored facts after their null and dangling keys were pointed to an unknown member in each dimension.
+
+    A tool that joins the star with inner joins would otherwise drop those facts and understate sales.
+    """
     warehouse = scratch_warehouse(spark)
     adopt_orphans(StoredStar(spark, data_dir).opened(), SALES_STAR, warehouse)
     return in_stored_spelling(warehouse.read(SALES))
 
 
 def fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored facts with the product and customer keys that a refresh from the export gives."""
+    """The stored facts with the product and customer keys that a refresh from the export gives.
+
+    It carries facts that are older than the export over a rebuild of those dimensions. A fact whose member is unknown
+    or no longer exported keeps its measures and gets a null key.
+    """
     warehouse, star = scratch_warehouse(spark), StoredStar(spark, data_dir)
     renumber_dimensions(star, order_lines(spark, data_dir), SALES_STAR, [PRODUCT, CUSTOMER], warehouse)
     return in_stored_spelling(warehouse.read(SALES))
 
 
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts that the feed's inserts add to the stored star."""
+    """The facts that the feed's inserts add to the stored star.
+
+    Members that the dimensions lack are added first, so only a missing or unreadable date gives a null key. Each
+    event is loaded once, however often it is delivered or the job is run.
+    """
     warehouse = scratch_warehouse(spark, StoredStar(spark, data_dir).opened())
     return in_stored_spelling(load_increment(warehouse, inserts(order_feed(spark, data_dir)), SALES_STAR_BY_EVENT))
 
 
 def star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts of a development copy of the star that holds a tenth of the orders, each whole."""
+    """The facts of a development copy of the star that holds a tenth of the orders, each whole.
+
+    Whether an order is in depends only on its number, so the sample is repeatable. The copy's dimensions hold exactly
+    the members that its facts use.
+    """
     warehouse = scratch_warehouse(spark)
     sample_star(StoredStar(spark, data_dir).opened(), SALES_STAR, warehouse, unit="orden_ID", fraction=0.1)
     return in_stored_spelling(warehouse.read(SALES))
 
 
 def star_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored star as one wide table in the export's 23 columns."""
+    """The stored star as one wide table in the export's 23 columns.
+
+    It serves tools that cannot join. There is one row per fact; a null or dangling key gives null attributes, and the
+    postal placeholder becomes null again.
+    """
     return scratch_table("sales_wide", flatten_star(SALES_STAR, StoredStar(spark, data_dir).opened(), EXPORT.names))
 
 
 def feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export lines as they are after the feed's inserts, updates and deletes."""
+    """The export lines as they are after the feed's inserts, updates and deletes.
+
+    This is the source for the next refresh. A line's latest change decides, and of simultaneous ones the one with the
+    highest event ID, so the order of delivery does not matter.
+    """
     warehouse = scratch_warehouse(spark, {"order_lines": order_lines(spark, data_dir).select("row_id", *EXPORT.names)})
     merge_feed(warehouse, "order_lines", order_feed(spark, data_dir))
     return warehouse.read("order_lines")
 
 
 def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines and sales by month and category, written for the export and then adjusted by the feed."""
+    """Lines and sales by month and category, written for the export and then adjusted by the feed.
+
+    A changed line is taken out of its old group and added to its new one, which gives the summary of the current
+    lines without aggregating them all again.
+    """
     warehouse, lines = scratch_warehouse(spark), order_lines(spark, data_dir)
     build_summary(warehouse, lines)
     refresh_summary(warehouse, lines, order_feed(spark, data_dir))
@@ -137,7 +196,11 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def fact_month_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's origin, lines and sales after the export replaced its months among the stored ones."""
+    """Each month's origin, lines and sales after the export replaced its months among the stored ones.
+
+    Lines are kept in one partition per order month, so a reload leaves older history untouched. Lines without a date
+    form the month unknown.
+    """
     warehouse = scratch_warehouse(spark)
     fill_months(warehouse, StoredStar(spark, data_dir))
     reload_months(warehouse, order_lines(spark, data_dir))

@@ -17,7 +17,7 @@ _ANY_NAME = ""
 
 
 def predict_labels(rows: DataFrame, key: str, name: str, label: str) -> DataFrame:
-    """``(key, label, predicted)`` for every row with a name. Labelled rows are judged as if they were not in training.
+    """``(key, label, predicted)`` for every row with a name. Labelled rows are scored as if they were not in training.
 
     The model is nothing but counts, so taking a row's own words and label off them gives exactly the model trained on
     all other rows. A prediction is null only if no other row has a label.

@@ -14,36 +14,59 @@ from starloom.models.recommendations import recommend_products
 from starloom.retail.model import PRODUCT
 from starloom.retail.tables import StoredStar, order_lines
 
-# Models learn from orders before this day, so that the later ones can judge them.
+# Models learn from orders before this day, so that they can be tested on the later ones.
 HOLDOUT_START = date(2023, 7, 1)
 
 
 def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category that each stored product's name suggests, to fill missing ones and question misfiled ones."""
+    """The category that each stored product's name suggests, to fill missing ones and question misfiled ones.
+
+    Only the words of the name are used. A product's own category never takes part in its prediction, so a
+    disagreement is worth a look.
+    """
     predictions = predict_labels(StoredStar(spark, data_dir)[PRODUCT.table], PRODUCT.key, "nombre", "categoria")
     return predictions.withColumnRenamed("predicted", "predicted_categoria")
 
 
 def shipping_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's expected shipping cost, to fill missing costs and spot overcharges."""
+    """Each line's expected shipping cost, to fill missing costs and spot overcharges.
+
+    It depends on sales, quantity, ship mode, priority and market. ``usage`` says whether a line was learned from
+    (train), held out to test the model (test), or only scored.
+    """
     return estimate_shipping_cost(order_lines(spark, data_dir), HOLDOUT_START)
 
 
 def loss_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's chance of losing money."""
+    """Each line's chance of losing money.
+
+    It depends only on what is known when a discount is granted: the discount, quantity, category, sub-category and
+    market. Lines from `HOLDOUT_START` on are held out to test the model.
+    """
     return estimate_loss_risk(order_lines(spark, data_dir), HOLDOUT_START)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of customers by recency, frequency and spend."""
+    """Five groups of customers by recency, frequency and spend.
+
+    Unlike scores by fifths, the groups follow where customers actually lie. Their numbers have no order.
+    """
     return cluster_customers(order_lines(spark, data_dir))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units per market and category for the second half of 2023, from the 42 months before."""
+    """Units per market and category for the second half of 2023, from the 42 months before.
+
+    The forecast stands beside the units that were really ordered, which it never sees, so that its error can be read
+    off.
+    """
     return forecast_demand(order_lines(spark, data_dir), first_month=date(2020, 1, 1), history_months=42, horizon=6)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten products for each customer that it has not bought yet."""
+    """Ten products for each customer that it has not bought yet.
+
+    They are learned from the orders before `HOLDOUT_START`, best first. A customer who lacks fewer than ten products
+    gets all of those.
+    """
     return recommend_products(order_lines(spark, data_dir), HOLDOUT_START)

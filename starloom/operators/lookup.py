@@ -1,9 +1,9 @@
 """Left joins that fetch columns from smaller tables and survive hot keys.
 
-A table within the session's broadcast threshold is broadcast, and the rows are never shuffled. A larger table needs a
-shuffle, where all rows of one key would meet in one task. For those lookups a sample finds the hot keys; their rows
-are salted over many tasks and only their few members are replicated. The sample decides where rows go, never which
-rows come out.
+No broadcast is forced: Spark broadcasts a table within the session's threshold, and the rows are then never shuffled.
+A larger table needs a shuffle, where all rows of one key would meet in one task. For those lookups a sample finds the
+hot keys; their rows are salted over many tasks and only their few members are replicated. The sample decides where
+rows go, never which rows come out.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ class _Join:
 
     def plain(self, rows: DataFrame) -> DataFrame:
         """Join on the key alone."""
-        return rows.join(F.broadcast(self.table) if self.is_broadcast else self.table, self._condition, "left")
+        return rows.join(self.table, self._condition, "left")
 
     def salted(self, rows: DataFrame, salts: Mapping[int, int]) -> DataFrame:
         """Join on key and salt. Each row of a hot key takes one of its salts, and each of its members takes all."""

@@ -114,7 +114,7 @@ def load_validated_facts(source: DataFrame, star: Tables, model: StarModel, ware
         unmatched[link.role] = F.isnull(matches) & needs_member
         ambiguous[link.role] = F.col(matches) > 1
     is_accepted = F.size("unmatched_lookups") + F.size("ambiguous_lookups") == 0
-    judged = materialize(
+    checked = materialize(
         attach(source, *lookups)
         .withColumn("unmatched_lookups", names_that_apply(**unmatched))
         .withColumn("ambiguous_lookups", names_that_apply(**ambiguous))
@@ -127,8 +127,8 @@ def load_validated_facts(source: DataFrame, star: Tables, model: StarModel, ware
             F.when(~is_accepted, F.struct(*source.columns)).alias("source_row"),
         )
     )
-    accepted = judged.where(is_accepted).drop("unmatched_lookups", "ambiguous_lookups", "source_row")
-    return warehouse.replace({ACCEPTED_FACTS: accepted, HELD_BACK_LINES: judged.where(~is_accepted)})
+    accepted = checked.where(is_accepted).drop("unmatched_lookups", "ambiguous_lookups", "source_row")
+    return warehouse.replace({ACCEPTED_FACTS: accepted, HELD_BACK_LINES: checked.where(~is_accepted)})
 
 
 def _total(count: Column | str) -> Column:

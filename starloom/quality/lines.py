@@ -38,9 +38,9 @@ def broken_rules() -> Column:
 
 def split_by_rules(lines: DataFrame, warehouse: Warehouse) -> Snapshot:
     """Publish the lines that break no rule as `CLEAN_LINES`, and the others with their rules as `QUARANTINED_LINES`."""
-    judged, is_clean = lines.withColumn("broken_rules", broken_rules()), F.size("broken_rules") == 0
+    checked, is_clean = lines.withColumn("broken_rules", broken_rules()), F.size("broken_rules") == 0
     return warehouse.replace(
-        {CLEAN_LINES: judged.where(is_clean).drop("broken_rules"), QUARANTINED_LINES: judged.where(~is_clean)}
+        {CLEAN_LINES: checked.where(is_clean).drop("broken_rules"), QUARANTINED_LINES: checked.where(~is_clean)}
     )
 
 

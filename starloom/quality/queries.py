@@ -29,23 +29,39 @@ CHILDREN_AND_PARENTS = (("sub_category", "category"), ("city", "state"), ("state
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, lengths and ranges of the 23 export columns."""
+    """Nulls, distinct values, lengths and ranges of the 23 export columns.
+
+    Run it before modelling a new export. Counts are exact; text columns have a range of lengths, and numeric ones a
+    range of values.
+    """
     return profile_columns(order_lines(spark, data_dir), TEXT_COLUMNS, NUMBER_COLUMNS)
 
 
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each candidate key determines each other text column, to place attributes in dimensions."""
+    """How well each candidate key determines each other text column, to place attributes in dimensions.
+
+    ``strength`` is the share of lines that hold their key's most frequent value. A column belongs in a key's
+    dimension if that is close to 1.
+    """
     pairs = [(key, column) for key in CANDIDATE_KEYS for column in TEXT_COLUMNS if column != key]
     return dependency_strengths(order_lines(spark, data_dir), pairs).drop("keys")
 
 
 def star_model_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A role in a star for every export column, with its evidence, proposed from the values alone."""
+    """A role in a star for every export column, with its evidence, proposed from the values alone.
+
+    Columns that determine each other form a dimension, and ``rolls_up_to`` gives their hierarchy.
+    `starloom.quality.suggestion.to_model` turns the proposal into a model that can be built.
+    """
     return suggestions_table(spark, suggest_roles(order_lines(spark, data_dir)))
 
 
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products and customers whose lines disagree on an attribute, and the value that a load keeps."""
+    """The products and customers whose lines disagree on an attribute, and the value that a load keeps.
+
+    A load keeps the first line's value without a word. ``overruled_lines`` shows how many lines said otherwise; null
+    counts as a value.
+    """
     pairs = [
         (key, attribute)
         for dimension in (PRODUCT, CUSTOMER)
@@ -56,66 +72,113 @@ def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sub-categories, cities, states and countries that roll up to more than one parent."""
+    """The sub-categories, cities, states and countries that roll up to more than one parent.
+
+    Their sales appear under several parents in a drill-down. ``usual_parent`` is the one on most lines, and
+    ``other_lines`` counts the rest.
+    """
     return find_hierarchy_conflicts(order_lines(spark, data_dir), CHILDREN_AND_PARENTS)
 
 
 def encoding_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's garbled values and what they should read."""
+    """The export's garbled values and what they should read.
+
+    Text that was UTF-8 but was decoded as Latin-1 makes a second member beside the sound spelling. Each distinct
+    value is listed per column, with its number of lines.
+    """
     return find_garbled_text(order_lines(spark, data_dir), TEXT_COLUMNS)
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard spelling for each stray spelling of a customer ID, product ID, ship mode or city."""
+    """The standard spelling for each stray spelling of a customer ID, product ID, ship mode or city.
+
+    Spellings that differ only in case or white space would each become a member. The most frequent is taken as the
+    standard, and the earliest if there is a tie.
+    """
     return find_spelling_variants(order_lines(spark, data_dir), TYPED_COLUMNS, "row_id")
 
 
 def export_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export with garbled text, stray spellings and lost leading zeros mended, and repeated lines removed."""
+    """The export with garbled text, stray spellings and lost leading zeros mended, and repeated lines removed.
+
+    Loads compare text exactly, so refresh from this table to get one member where the export's slips would give
+    several.
+    """
     return scratch_table("cleansed_lines", cleanse_export(order_lines(spark, data_dir)))
 
 
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of customer names that are one or two edits apart."""
+    """The pairs of customer names that are one or two edits apart.
+
+    They are candidates for merging, to be reviewed by a person. Names are compared as they are, and every such pair
+    is found, wherever the edits lie.
+    """
     return near_matches(order_lines(spark, data_dir).select("customer_name")).toDF("name_a", "name_b", "distance")
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of customer IDs that shared names link, as candidates for one customer."""
+    """The groups of customer IDs that shared names link, as candidates for one customer.
+
+    Links are followed through any number of IDs. A group is named after its smallest ID, and an ID without links is a
+    group of one.
+    """
     return group_identities(order_lines(spark, data_dir), "customer_id", "customer_name")
 
 
 def line_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule that each quarantined line breaks."""
+    """Each rule that each quarantined line breaks.
+
+    Lines with missing keys or measures, bad or reversed dates, or an impossible quantity or discount are set aside.
+    All others are written to a clean table that a load can use.
+    """
     written = split_by_rules(order_lines(spark, data_dir), scratch_warehouse(spark))
     return written[QUARANTINED_LINES].select("row_id", F.explode("broken_rules").alias("rule_name"))
 
 
 def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines whose quantity is far outside what is usual in their sub-category."""
+    """The lines whose quantity is far outside what is usual in their sub-category.
+
+    They are likely entry errors. Far means more than three interquartile ranges beyond the exact quartiles ``q1`` and
+    ``q3``.
+    """
     lines = order_lines(spark, data_dir).select("row_id", "sub_category", "quantity")
     return find_outliers(lines, "sub_category", "quantity")
 
 
 def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key gaps, repeated natural keys and unused members in the stored dimensions."""
+    """Key gaps, repeated natural keys and unused members in the stored dimensions.
+
+    Gaps and unused members are harmless, but a repeated natural key multiplies lines in a fact load.
+    `dimension_duplicate_merge` repairs it.
+    """
     checks = integrity.check_dimension_keys(StoredStar(spark, data_dir).opened(), SALES_STAR)
     return checks.replace(STORED_NAMES, subset=["table_name"])
 
 
 def fact_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and dangling foreign keys in the stored facts, and the sales at stake."""
+    """Null and dangling foreign keys in the stored facts, and the sales at stake.
+
+    There is one row per foreign key. ``orphan_sales`` are those whose key is in no dimension row;
+    `fact_orphan_repair` gives them a member.
+    """
     checks = integrity.check_foreign_keys(StoredStar(spark, data_dir).opened(), SALES_STAR, "monto_ventas")
     return checks.withColumn("key_column", F.lower("key_column"))
 
 
 def lookup_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each lookup of a fact load would fare against the stored dimensions."""
+    """How each lookup of a fact load would fare against the stored dimensions.
+
+    Run it before `fact_sales`: it counts the lines that would find no member, one or several, and the rows that
+    repeated members would add.
+    """
     return integrity.audit_lookups(order_lines(spark, data_dir), StoredStar(spark, data_dir).opened(), SALES_STAR)
 
 
 def lookup_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its unambiguous keys, its numbers of failed lookups, and whether it was loaded."""
+    """Every line with its unambiguous keys, its numbers of failed lookups, and whether it was loaded.
+
+    This is the cautious fact load. A line is held back if a member is absent or ambiguous, and is never multiplied.
+    """
     star = StoredStar(spark, data_dir).opened()
     written = integrity.load_validated_facts(order_lines(spark, data_dir), star, SALES_STAR, scratch_warehouse(spark))
     keys = ["row_id", *(link.foreign_key for link in SALES_STAR.links)]
@@ -130,23 +193,37 @@ def lookup_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily control totals of the export beside those of the stored star."""
+    """Daily control totals of the export beside those of the stored star.
+
+    A day is ``balanced`` if lines and sales agree to the cent; the others need reloading. Lines and facts without a
+    readable date form one day of their own.
+    """
     return reconcile_days(order_lines(spark, data_dir), StoredStar(spark, data_dir))
 
 
 def fact_line_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines on which the export and the stored facts disagree."""
+    """The lines on which the export and the stored facts disagree.
+
+    Facts have no key, so lines are compared by order, product, customer, quantity and sales, and counted on each
+    side. A corrected amount shows as one row for the old value and one for the new.
+    """
     return diff_lines(order_lines(spark, data_dir), StoredStar(spark, data_dir))
 
 
 def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the export's mix of labels is from the stored star's, to catch a partial export before it is loaded."""
+    """How far the export's mix of labels is from the stored star's, to catch a partial export before it is loaded.
+
+    ``drift`` runs from 0, the same mix, to 1, no label in common.
+    """
     stored = flatten_star(SALES_STAR, StoredStar(spark, data_dir), REPORTING_LABELS)
     return measure_drift(stored, order_lines(spark, data_dir), REPORTING_LABELS)
 
 
 def approx_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roughly how many members each dimension would have, and how many orders there are."""
+    """Roughly how many members each dimension would have, and how many orders there are.
+
+    It costs one scan and is meant for sizing a refresh. Estimates are usually within 1%.
+    """
     lines = order_lines(spark, data_dir)
     links = (link for link in SALES_STAR.links if isinstance(link.dimension, Dimension))
     natural_keys = {link.role: list(natural_key_of(lines, link).values()) for link in links}
@@ -154,10 +231,17 @@ def approx_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate distribution of line amounts in each sub-category."""
+    """The approximate distribution of line amounts in each sub-category.
+
+    It gives the 1st, 25th, 50th, 75th, 95th and 99th percentile, each an amount that occurs, without sorting the
+    lines.
+    """
     return estimate_percentiles(order_lines(spark, data_dir), "sub_category", "sales", [1, 25, 50, 75, 95, 99])
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key values that would skew a lookup: all on 1% of the lines or more, and none on less than 0.5%."""
+    """The key values that would skew a lookup: all on 1% of the lines or more, and none on less than 0.5%.
+
+    Null is a value, and often the hottest.
+    """
     return find_hot_values(order_lines(spark, data_dir), CANDIDATE_KEYS, min_share=0.0075)

@@ -10,85 +10,151 @@ from starloom.sources.warehouse import scratch_table
 
 
 def sales_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, sales and profit by order year and product category, as a fresh star would report them."""
+    """Lines, sales and profit by order year and product category, as a fresh star would report them.
+
+    A line counts under the category of its product's first line, which may not be its own. Amounts are rounded to
+    cents and summed exactly, here and in all reports.
+    """
     return sales.by_year_and_category(order_lines(spark, data_dir))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An order-level fact with milestones and totals."""
+    """An order-level fact with milestones and totals.
+
+    It answers questions about whole orders, such as their size or how long they took. ``completed_on`` stays null
+    until every line has a ship date.
+    """
     return scratch_table("order_facts", sales.by_order(order_lines(spark, data_dir)))
 
 
 def sales_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales and customers by market, country, state and city, with subtotals."""
+    """Sales and customers by market, country, state and city, with subtotals.
+
+    ``depth`` says how many levels a row is grouped by, which tells a subtotal from a place whose name is null.
+    Customers are counted exactly, and once at every depth.
+    """
     return sales.geography_rollup(StoredStar(spark, data_dir))
 
 
 def margin_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit margin by segment, category and discount, with all subtotals."""
+    """Profit margin by segment, category and discount, with all subtotals.
+
+    It shows where discounts cost more than they bring. ``rolled_up`` adds 4, 2 and 1 for a segment, category and
+    discount that is summed over. Facts without sales or profit are left out.
+    """
     return sales.margins(StoredStar(spark, data_dir))
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales per sub-category with year-to-date, trailing and year-over-year figures."""
+    """Monthly sales per sub-category with year-to-date, trailing and year-over-year figures.
+
+    The trailing figure covers three calendar months. ``growth`` is null unless the same month a year earlier had
+    positive sales.
+    """
     return sales.growth_by_month(StoredStar(spark, data_dir))
 
 
 def sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each category's sales changed from one year to the next: volume, price, new products or lost ones."""
+    """Why each category's sales changed from one year to the next: volume, price, new products or lost ones.
+
+    Last year's sales plus the four effects give this year's. Facts without an order date, sales or quantity are left
+    out.
+    """
     return sales.yearly_bridge(StoredStar(spark, data_dir))
 
 
 def shipping_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from order to shipment by ship mode and priority."""
+    """Days from order to shipment by ship mode and priority.
+
+    It gives the mean, the median and the 95th percentile. Facts that lack a date or shipped before they were ordered
+    are counted apart, so that they do not flatter the figures.
+    """
     return shipping.lead_times(StoredStar(spark, data_dir))
 
 
 def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unshipped lines of every day and market."""
+    """The unshipped lines of every day and market.
+
+    A line is open from its order date until the day before it ships, or for good if it has no ship date. Days on
+    which nothing is open have zeros.
+    """
     return shipping.backlog(StoredStar(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's scores for recency, frequency and spend."""
+    """Each customer's scores for recency, frequency and spend.
+
+    Each score is the customer's fifth among all customers, from 1 for the worst to 5 for the best. Equal values get
+    equal scores.
+    """
     return customers.rfm_scores(StoredStar(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each monthly cohort that orders again in later months."""
+    """The share of each monthly cohort that orders again in later months.
+
+    A customer's cohort is the month of its first order. Months in which nobody from a cohort ordered have no row.
+    """
     return customers.retention(StoredStar(spark, data_dir))
 
 
 def customer_month_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A periodic snapshot fact of each customer's sales, quiet months included."""
+    """A periodic snapshot fact of each customer's sales, quiet months included.
+
+    With a row for every month from a customer's first order on, lifetime sales at any month can be read without
+    summing history.
+    """
     return scratch_table("customer_months", customers.monthly_snapshot(StoredStar(spark, data_dir)))
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers at four grains, combined from written monthly summaries."""
+    """Distinct customers at four grains, combined from written monthly summaries.
+
+    Distinct counts cannot be added up, but sketches of them can be merged. So years, markets and the total need no
+    further look at the facts.
+    """
     return customers.reach(scratch_table("reach_summaries", customers.reach_summaries(StoredStar(spark, data_dir))))
 
 
 def top_products_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-selling products of each market and year."""
+    """The ten best-selling products of each market and year.
+
+    Products are ranked by sales, and a tie goes to the lower key.
+    """
     return products.best_sellers(StoredStar(spark, data_dir))
 
 
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products classed A, B or C by their cumulative share of sales."""
+    """Products classed A, B or C by their cumulative share of sales.
+
+    The best sellers that make up the first 80% are A, those up to 95% are B, and the long tail is C. Products without
+    positive sales are left out.
+    """
     return products.abc_classes(StoredStar(spark, data_dir))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that were ordered together at least twice."""
+    """The products that were ordered together at least twice.
+
+    ``confidence`` is the share of the first product's orders that also hold the second. A ``lift`` above 1 means that
+    they meet more often than chance would have it.
+    """
     return products.product_pairs(products.order_baskets(StoredStar(spark, data_dir)))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bundles of two to four products that at least five orders hold."""
+    """The bundles of two to four products that at least five orders hold.
+
+    They are candidates for offers. A bundle's products are listed in ascending order, and every smaller bundle within
+    it is listed too.
+    """
     return products.bundles(products.order_baskets(StoredStar(spark, data_dir)))
 
 
 def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is among the goods that are ordered together."""
+    """How central each product is among the goods that are ordered together.
+
+    The score is PageRank after 20 iterations, with links weighted by shared orders. High scores mark the anchors of
+    the assortment, whose loss would hurt other products too.
+    """
     return products.anchors(products.order_baskets(StoredStar(spark, data_dir)))

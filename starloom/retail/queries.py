@@ -61,51 +61,87 @@ def _loaded_dimension(spark: SparkSession, data_dir: str, dimension: Dimension |
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One member per product ID, described by its first line."""
+    """One member per product ID, described by its first line.
+
+    Keys run from 1 in the order in which products first appear. Later lines never change or complete a description,
+    and lines without a product ID share one member, so that no sale is left without a product.
+    """
     return _loaded_dimension(spark, data_dir, PRODUCT)
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One member per customer ID, described by its first line."""
+    """One member per customer ID, described by its first line.
+
+    Keys run from 1 in the order in which customers first appear. Two IDs with the same name stay two members, and
+    lines without a customer ID share one.
+    """
     return _loaded_dimension(spark, data_dir, CUSTOMER)
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One member per place of delivery, with N/A for a missing postal code."""
+    """One member per place of delivery, with N/A for a missing postal code.
+
+    A place is the combination of all six columns, since none of them identifies it alone. Postal codes stay text, so
+    05408 and 5408 are different places. Keys run from 1 by first appearance.
+    """
     return _loaded_dimension(spark, data_dir, GEOGRAPHY)
 
 
 def dim_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One member per pair of ship mode and priority that occurs."""
+    """One member per pair of ship mode and priority that occurs.
+
+    Two small labels share one dimension so that the fact needs only one key for both. A pair may hold nulls. Keys run
+    from 1 by first appearance.
+    """
     return _loaded_dimension(spark, data_dir, ORDER_DETAIL)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One member per day on which something was ordered or shipped."""
+    """One member per day on which something was ordered or shipped.
+
+    Keys rise with time, and each day has its year, month, day of month and English month name. A date that cannot be
+    read fails the load, because skipping it would leave facts without a day.
+    """
     return _loaded_dimension(spark, data_dir, CALENDAR)
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact with the keys of the stored dimensions, which stay as they are."""
+    """The sales fact with the keys of the stored dimensions, which stay as they are.
+
+    Every line stays: one that finds no member gets a null key. Where a dimension holds a natural key twice, the line
+    appears once per match; `lookup_match_audit` predicts that and `lookup_validated` avoids it.
+    """
     warehouse = scratch_warehouse(spark)
     load_fact(spark, table_path(data_dir, "order_lines"), warehouse, dimensions=StoredStar(spark, data_dir).opened())
     return warehouse.read(SALES)
 
 
 def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact after all six tables were rebuilt from the export."""
+    """The sales fact after all six tables were rebuilt from the export.
+
+    Dimensions and fact come from the same version of the export and are published together, so every line finds
+    exactly one member. Only a missing date gives a null key.
+    """
     warehouse = scratch_warehouse(spark)
     load_star(spark, table_path(data_dir, "order_lines"), warehouse)
     return warehouse.read(SALES)
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows extracted, produced and loaded for each table in a full refresh."""
+    """The rows extracted, produced and loaded for each table in a full refresh.
+
+    Produced rows are counted on their way to the writer and loaded rows in the written table, so an incomplete write
+    shows as a difference, and stops the refresh.
+    """
     return reports_table(spark, load_star(spark, table_path(data_dir, "order_lines"), scratch_warehouse(spark)))
 
 
 def star_refresh_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales fact after the star was rebuilt from the delivered files that pass validation."""
+    """The sales fact after the star was rebuilt from the delivered files that pass validation.
+
+    A file is refused whole for a missing header, an over-long record or an unreadable number or date, so that its
+    sender can deliver it again. Members are numbered through the accepted files in order of arrival.
+    """
     warehouse = scratch_warehouse(spark)
     load_star_from_deliveries(spark, export_records(spark, data_dir), warehouse)
     return warehouse.read(SALES)
@@ -116,7 +152,11 @@ class _RefreshStopped(Exception):
 
 
 def star_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the published row counts after a refresh stopped before its fact, and after its restart."""
+    """A recovery drill: the published row counts after a refresh stopped before its fact, and after its restart.
+
+    The stored star is published first. The counts after the stop must still be its counts, which shows that readers
+    never see new dimensions beside an old fact.
+    """
 
     def stop(reports: list[LoadReport]) -> None:
         raise _RefreshStopped(f"Stopped after {len(reports)} dimensions")
@@ -138,7 +178,11 @@ def _row_counts(star: Tables, name: str) -> DataFrame:
 
 
 def star_from_spec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact of `ORDERS_STAR`, built by the same code as the sales star."""
+    """The fact of `ORDERS_STAR`, built by the same code as the sales star.
+
+    Each order points to a customer, to a pair of status and priority, and to its day. Use it as the pattern for a
+    star over any other flat table.
+    """
     warehouse = scratch_warehouse(spark)
     refresh_star(read_table(spark, data_dir, "orders"), ORDERS_STAR, warehouse)
     facts = warehouse.read(ORDERS_STAR.fact)
@@ -146,19 +190,31 @@ def star_from_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_geography_legacy_postal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geography dimension with postal codes passed through numbers, to compare with a warehouse loaded that way."""
+    """The geography dimension with postal codes passed through numbers, to compare with a warehouse loaded that way.
+
+    A code of up to 15 digits loses its leading zeros and gains .0, and a missing one becomes nan. Places that differ
+    only in those zeros fall together.
+    """
     export, options = table_path(data_dir, "order_lines"), ExportOptions(legacy_postal=True)
     return build_dimension(open_export(spark, export, GEOGRAPHY.table, options=options), SALES_STAR, GEOGRAPHY)
 
 
 def dim_date_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day that the export spans, with quarter, ISO week and the lines ordered and shipped on it."""
+    """Every day that the export spans, with quarter, ISO week and the lines ordered and shipped on it.
+
+    The loaded calendar has only the days that occur, so a report over it hides the days without business. Here they
+    have rows with counts of zero. Unreadable dates are left out.
+    """
     usages = {"lines_ordered": line_date("order_date"), "lines_shipped": line_date("ship_date")}
     return continuous_calendar(order_lines(spark, data_dir), REPORTING_CALENDAR, usages)
 
 
 def dim_geography_snowflake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries, states and cities as three tables in which each member points to its parent."""
+    """Countries, states and cities as three tables in which each member points to its parent.
+
+    The result stacks the three, told apart by ``geo_level``. A name under two parents is two members, so that totals
+    roll up without ambiguity.
+    """
     levels = snowflake_levels(order_lines(spark, data_dir), ["country", "state", "city"], SALES_STAR.position)
     written = scratch_warehouse(spark).replace(levels)
     return reduce(DataFrame.union, (written[level].select(F.lit(level).alias("geo_level"), "*") for level in levels))

@@ -95,7 +95,10 @@ def lookup_role_playing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first of each group of lines that are equal in all 23 fields, with the number of ``copies``."""
+    """The first of each group of lines that are equal in all 23 fields, with the number of ``copies``.
+
+    Such lines were entered twice and would count their sale twice. Null equals null, and text compares exactly.
+    """
     lines = order_lines(spark, data_dir).select("row_id", *EXPORT.names)
     return keep_first(lines, EXPORT.names, ["row_id"], copies=F.count("*"))
 
@@ -118,7 +121,11 @@ def surrogate_key_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dense key for every order number by value, so that reordering the export changes no key."""
+    """A dense key for every order number by value, so that reordering the export changes no key.
+
+    Order numbers are sorted by code point and come with their number of lines. There are nearly as many as there are
+    lines, so the numbering is spread over all tasks.
+    """
     orders = (
         order_lines(spark, data_dir)
         .where(F.isnotnull("order_id"))
@@ -129,7 +136,11 @@ def surrogate_key_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's position when the export is sorted by order date, undated lines last."""
+    """Each line's position when the export is sorted by order date, undated lines last.
+
+    Lines that were entered late move to where they belong in time. Lines of the same day keep their order, and an
+    unreadable date counts as none.
+    """
     lines = order_lines(spark, data_dir).select("row_id", line_date("order_date").alias("ordered_on"))
     return number_rows(lines, [F.asc_nulls_last("ordered_on"), "row_id"], "sorted_no")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starloom.errors import SourceError
 from starloom.functions.fields import null_if_marker
 from starloom.functions.text import LATIN_1, to_latin_1
 from starloom.operators.ordering import number_rows
@@ -41,12 +42,21 @@ def write_csv_folder(rows: DataFrame, path: str, layout: Layout, order: str, rec
 def read_csv_folder(spark: SparkSession, path: str, layout: Layout, schema: StructType) -> DataFrame:
     """Read such a folder with the types in ``schema``, and number its records from 1 as ``line_no``.
 
-    A file with other headers, or a record that does not fit, fails the job.
+    Columns are found by header, in any order that all files share. A file with another header, or a record that does
+    not fit, fails the job.
     """
-    by_header = StructType([StructField(field.header, schema[field.name].dataType) for field in layout.fields])
-    scan = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, by_header)
-    # Files are never split, so an ID that rises within each task also rises within each file.
-    placed = scan.select("*", "_metadata.file_name", F.monotonically_increasing_id()).toDF(*layout.names, "file", "row")
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    headers = reader.csv(path).columns
+    if absent := [header for header in layout.headers if header not in headers]:
+        raise SourceError(f"{path} lacks the required columns {', '.join(absent)}")
+    types = {field.header: schema[field.name].dataType for field in layout.fields}
+    scan = reader.csv(path, StructType([StructField(header, types.get(header, StringType())) for header in headers]))
+    placed = scan.select(
+        *(F.col(field.header).alias(field.name) for field in layout.fields),
+        F.col("_metadata.file_name").alias("file"),
+        # Files are never split, so an ID that rises within each task also rises within each file.
+        F.monotonically_increasing_id().alias("row"),
+    )
     text_columns = [name for name in layout.names if isinstance(schema[name].dataType, StringType)]
     return (
         number_rows(placed, ["file", "row"], "line_no")

@@ -26,40 +26,67 @@ def _after_feed(
 
 
 def stream_current_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest state of every line in the feed that is not deleted."""
+    """The latest state of every line in the feed that is not deleted.
+
+    Changes take effect in the order in which they were made, not delivered. An old update that arrives after a delete
+    does not bring its line back.
+    """
     return feed.current_lines(_after_feed(spark, data_dir, feed.track_lines))
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fact per line that the feed inserts, with the keys of the stored dimensions."""
+    """One fact per line that the feed inserts, with the keys of the stored dimensions.
+
+    Redeliveries add nothing. The feed runs ahead of the calendar, so these facts carry their two dates in place of
+    calendar keys.
+    """
     job = partial(feed.load_facts, dimensions=StoredStar(spark, data_dir).opened())
     return in_stored_spelling(_after_feed(spark, data_dir, job)[feed.STREAMED_FACTS])
 
 
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers that the feed adds to a copy of the stored dimension."""
+    """The customers that the feed adds to a copy of the stored dimension.
+
+    A customer gets its key in the batch that first brings it, and keeps it. Its description is that of its earliest
+    change, even if that arrives later.
+    """
     stored = {CUSTOMER.table: StoredStar(spark, data_dir)[CUSTOMER.table]}
     return in_stored_spelling(feed.added_customers(_after_feed(spark, data_dir, feed.grow_customers, stored)))
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newly booked lines, sales and profit per day and market."""
+    """Newly booked lines, sales and profit per day and market.
+
+    An insert counts once, on the day it was made and not the day it arrived. Later updates and deletes do not alter
+    what was booked.
+    """
     totals = _after_feed(spark, data_dir, total_daily_sales)[DAILY_SALES]
     return totals.withColumns({name: F.col(name).cast("double") for name in ("total_sales", "total_profit")})
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redeliveries, late events and wrong clocks in the feed, per day and kind of change."""
+    """Redeliveries, late events and wrong clocks in the feed, per day and kind of change.
+
+    An event is late if it was sent more than an hour after its change. One that was sent before its change points to
+    a wrong clock.
+    """
     return _after_feed(spark, data_dir, monitor_feed)[FEED_HEALTH]
 
 
 def stream_order_to_ship(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line placed without a ship date, and its confirmation if one came within seven days."""
+    """Every line placed without a ship date, and its confirmation if one came within seven days.
+
+    The lines without a ``confirmed_at`` are those to chase. A confirmation is an update that has a ship date, and it
+    may arrive before the line does.
+    """
     return PLACEMENTS.read(_after_feed(spark, data_dir, match_shipments))
 
 
 def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered file's status, with the lines and sales that it has in the landing table."""
+    """Every delivered file's status, with the lines and sales that it has in the landing table.
+
+    A file with all required headers is landed as text, exactly once. Any other is refused and lands nothing.
+    """
     job = partial(land_records, layout=EXPORT)
     tables = replay(export_records(spark, data_dir), RECORD_SCHEMA, job, scratch_warehouse(spark), together="file_id")
     landed = tables[LANDED_LINES].groupBy("file_id").agg(

@@ -9,14 +9,14 @@ from pathlib import Path
 
 import pytest
 
-from starloom import Warehouse
+from starloom import SourceError, Warehouse
 from starloom.deliveries.queries import csv_round_trip
 from starloom.deliveries.staging import QUARANTINE, STAGING, stage_with_quarantine
 from starloom.functions.fields import MISSING_MARKERS, split_record
 from starloom.retail.model import EXPORT
 from starloom.retail.tables import order_lines
 from starloom.sources.csv_files import CsvFiles, in_arrival_order
-from starloom.sources.csv_folder import write_csv_folder
+from starloom.sources.csv_folder import read_csv_folder, write_csv_folder
 from starloom.sources.csv_records import RECORD_SCHEMA, read_records
 from tests.exports import LINES, write_export
 from tests.support import fetch, rows_of, settings, table
@@ -89,6 +89,15 @@ def test_written_files_are_plain_latin_1_csv(spark, small_data, tmp_path):
     assert names == [name or "" for name, in fetch(small_data, "SELECT state FROM order_lines ORDER BY row_id")]
 
 
+def test_a_folder_is_read_by_header(spark, small_data, tmp_path):
+    write_export(tmp_path / "a.csv", ["1.5,x,007", "2,y,NA"], "Sales,Note,Order ID")
+    schema = order_lines(spark, small_data).schema
+    found = read_csv_folder(spark, str(tmp_path), EXPORT.only(["order_id", "sales"]), schema)
+    assert rows_of(found) == [(1, "007", 1.5), (2, None, 2.0)]
+    with pytest.raises(SourceError, match="Profit"):
+        read_csv_folder(spark, str(tmp_path), EXPORT, schema)
+
+
 def test_quarantine_keeps_the_bytes_and_a_rerun_replaces_both_tables(spark, tmp_path):
     bad = LINES[0].replace("100.5", "lots")
     files = CsvFiles(read_records(spark, write_export(tmp_path / "in.csv", [LINES[1], bad, "r9,O-9"])))
