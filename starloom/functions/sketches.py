@@ -1,4 +1,4 @@
-"""Mergeable summaries of distinct values."""
+"""Summaries of a fixed size that can be merged."""
 
 from __future__ import annotations
 
@@ -7,8 +7,18 @@ from pyspark.sql import functions as F
 
 # 2^15 registers: at most 32 KB per sketch, and a standard error of about 0.6%.
 _LOG2_REGISTERS = 15
+# About the square root of the number of input splits in 100 TB.
+_MERGE_LANES = 1000
 
 
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values."""
     return F.hll_sketch_agg(value, _LOG2_REGISTERS)
+
+
+def merge_lane() -> Column:
+    """A further grouping column for building sketches that a second aggregation then merges.
+
+    Every input split yields a sketch, and with a single aggregation one task would have to merge them all.
+    """
+    return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LATIN_1 = "ISO-8859-1"
+_BEYOND_LATIN_1 = r"[^\x00-\xFF]"
 
 
 def fold_spelling(text: Column | str) -> Column:
@@ -20,17 +21,15 @@ def words(text: Column | str) -> Column:
 
 def to_latin_1(text: Column | str) -> Column:
     """Replace each code point that Latin-1 lacks with one question mark."""
-    return F.regexp_replace(text, r"[^\x00-\xFF]", "?")
-
-
-def has_accented_latin_1_only(text: Column | str) -> Column:
-    """Whether all code points are Latin-1 and at least one is beyond ASCII."""
-    return F.regexp_like(text, F.lit(r"\A[\x00-\x7F]*+[\x80-\xFF][\x00-\xFF]*+\z"))
+    return F.regexp_replace(text, _BEYOND_LATIN_1, "?")
 
 
 def repair_encoding(text: Column | str) -> Column:
     """What text meant before its UTF-8 bytes were decoded as Latin-1; null if it is not garbled that way."""
-    return F.when(has_accented_latin_1_only(text), F.try_validate_utf8(F.encode(text, LATIN_1).cast("string")))
+    # Garbled text always has a code point from U+0080 to U+00BF. Only those start with the byte C2, which is quick to
+    # search for and rare in sound text.
+    is_suspect = F.contains(F.encode(text, "UTF-8"), F.lit(b"\xc2")) & ~F.regexp_like(text, F.lit(_BEYOND_LATIN_1))
+    return F.when(is_suspect, F.try_validate_utf8(F.encode(text, LATIN_1).cast("string")))
 
 
 def code_through_number(code: Column | str) -> Column:

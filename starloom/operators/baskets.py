@@ -56,15 +56,17 @@ class Baskets:
             .groupBy("basket")
             .agg(F.sort_array(F.collect_list("item")).alias("items"))
             .where(F.size("items") > 1)
-            .select(F.monotonically_increasing_id().alias("basket"), "items")
+            .groupBy("items")
+            .agg(F.count("*").alias("copies"))
+            .withColumn("basket", F.monotonically_increasing_id())
         )
         self.items, self._small = map_concurrently(rows.sparkSession, materialize, [items, small])
 
     def small_basket_pairs(self) -> DataFrame:
-        """``(basket, item_1, item_2)`` for the small baskets, the lower item first."""
-        firsts = spread(self._small).select("basket", "items", F.posexplode("items").alias("place", "item_1"))
+        """``(basket, copies, item_1, item_2)``, the lower item first. Equal baskets list their pairs only once."""
+        firsts = spread(self._small).select("*", F.posexplode("items").alias("place", "item_1"))
         later = F.slice("items", F.col("place") + 2, F.size("items"))
-        return firsts.select("basket", "item_1", F.explode(later).alias("item_2"))
+        return firsts.select("basket", "copies", "item_1", F.explode(later).alias("item_2"))
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs ``(item_1, item_2)`` that share at least ``min_baskets``.
@@ -72,12 +74,12 @@ class Baskets:
         ``baskets`` is the number shared and ``bulk`` lists the bulk ones; ``baskets_1`` and ``baskets_2`` count each
         item's own.
         """
-        sightings = self.small_basket_pairs().select("item_1", "item_2", F.lit(1).alias("baskets"))
+        sightings = self.small_basket_pairs().select("item_1", "item_2", "copies")
         if self.has_bulk:
-            sightings = sightings.union(self._bulk_only_candidates(min_baskets).withColumn("baskets", F.lit(0)))
+            sightings = sightings.union(self._bulk_only_candidates(min_baskets).withColumn("copies", F.lit(0)))
         candidates = materialize(
             sightings.groupBy("item_1", "item_2")
-            .agg(F.sum("baskets").alias("baskets"))
+            .agg(F.sum("copies").alias("baskets"))
             .where(F.col("baskets") + self.most_bulk >= min_baskets)
         )
         first = Lookup(self.items, {"item": "item_1"}, {"baskets_1": "baskets", "bulk_1": "bulk"})
@@ -102,7 +104,7 @@ class Baskets:
         for size in range(3, max_size + 1):
             members = [f"item_{place}" for place in range(1, size + 1)]
             candidates = _extend(materialize(occurrences), members)
-            counts = candidates.groupBy(*members).agg(F.count("*").alias("baskets"))
+            counts = candidates.groupBy(*members).agg(F.sum("copies").alias("baskets"))
             frequent, count = materialize_counted(counts.where(F.col("baskets") >= min_baskets))
             found.append(frequent.select(F.sort_array(F.array(*members)), "baskets"))
             if not count or size == max_size:
@@ -121,13 +123,14 @@ class Baskets:
         return meet_in_bulk_baskets(members).where("item_1 < item_2").select("item_1", "item_2")
 
     def _occurrences_of(self, pairs: DataFrame) -> DataFrame:
-        """``(basket, item_1, item_2, weight)`` with the rarer item first; ``weight`` counts the last item's baskets."""
+        """Each pair in each of its baskets, the rarer item first; ``weight`` counts the last item's baskets."""
         columns = ["item_1", "item_2", "baskets_1", "baskets_2"]
         in_small = attach(self.small_basket_pairs(), Lookup(pairs, columns[:2], columns[2:])).dropna()
-        in_bulk = pairs.withColumn("bulk_no", F.explode("bulk")).select(-F.col("bulk_no"), *columns)
+        in_bulk = pairs.withColumn("bulk_no", F.explode("bulk")).select(-F.col("bulk_no"), F.lit(1), *columns)
         ends = _by_rarity("item_1", "baskets_1"), _by_rarity("item_2", "baskets_2")
         return in_small.union(in_bulk).select(
             "basket",
+            "copies",
             F.least(*ends)["item"].alias("item_1"),
             F.greatest(*ends)["item"].alias("item_2"),
             F.greatest(*ends)["weight"].alias("weight"),
@@ -152,7 +155,7 @@ def _by_rarity(item: str, baskets: str) -> Column:
 def _extend(occurrences: DataFrame, members: list[str]) -> DataFrame:
     """Occurrences of the sets ``members``, from those of the sets that are one item smaller."""
     *stem, last, added = members
-    shorter = spread(occurrences).withColumnRenamed("weight", "last_weight")
+    shorter = spread(occurrences).withColumnRenamed("weight", "last_weight").drop("copies")
     return (
         shorter.join(occurrences.withColumnRenamed(last, added), ["basket", *stem])
         .where(_by_rarity(last, "last_weight") < _by_rarity(added, "weight"))

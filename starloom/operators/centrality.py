@@ -21,7 +21,7 @@ _STEPS_PER_CHECKPOINT = 4
 
 def rank_items(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(item, neighbours, score)``. Scores start equal and sum to 1; items without neighbours share theirs evenly."""
-    weights = baskets.small_basket_pairs().groupBy("item_1", "item_2").agg(F.count("*").alias("weight"))
+    weights = baskets.small_basket_pairs().groupBy("item_1", "item_2").agg(F.sum("copies").alias("weight"))
     edges = materialize(weights.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (item, neighbour)", "weight"))
     nodes = materialize(_describe_items(baskets, edges).withColumn("node", F.monotonically_increasing_id()))
     size, isolated = nodes.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()

@@ -114,22 +114,16 @@ def _find_hot_keys(rows: DataFrame, joins: Sequence[_Join]) -> list[dict[int, in
     partitions = shuffle_partitions(rows.sparkSession)
     keys = rows.select(*(name for join in joins for name in join.row_keys))
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(estimated_bytes(keys), 1)))
-    # Every sampled row also counts towards one constant key, which comes out on top and gives the sample's size.
+    # Every sampled row also counts towards one constant key, so the highest count is the size of the sample.
     hashes = F.array(*(join.row_hash() for join in joins), F.lit(0).cast("long"))
-    largest = (
-        keys.sample(fraction, seed=1)
-        .select(F.posexplode(hashes).alias("join_no", "hash"))
-        .groupBy("join_no", "hash")
-        .count()
-        .orderBy(F.desc("count"), F.desc("join_no"))
-        .take(1 + 2 * partitions * len(joins))
-    )
-    hot: list[dict[int, int]] = [{} for _ in joins]
-    for join_no, key, count in largest[1:]:
-        partitions_filled = partitions * count / largest[0]["count"]
-        if count >= _MIN_HOT_SAMPLE_ROWS and partitions_filled > 0.5:
-            hot[join_no][key] = math.ceil(_SALTS_PER_PARTITION * partitions_filled)
-    return hot
+    sampled = keys.sample(fraction, seed=1).select(F.posexplode(hashes).alias("join_no", "hash"))
+    counts = sampled.groupBy("join_no", "hash").count().where(F.col("count") >= _MIN_HOT_SAMPLE_ROWS)
+    partitions_filled = F.col("count") * partitions / counts.agg(F.max("count")).scalar()
+    large = counts.select("join_no", "hash", partitions_filled.alias("filled")).where("filled > 0.5").collect()
+    return [
+        {key.hash: math.ceil(_SALTS_PER_PARTITION * key.filled) for key in large if key.join_no == join_no}
+        for join_no in range(len(joins))
+    ]
 
 
 def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,14 +5,14 @@ Texts are put into blocks so that every such pair shares one, and only texts of
 - Two short texts become equal when up to two characters are deleted from each. Each result of deleting is a block, and
   all texts in it are close to each other, so the comparisons follow the size of the result.
 - Deletions grow with the square of the length, so a long text is cut into four segments. Two edits leave two of them
-  intact, and those name the block. Texts that crowd a block differ only in the other two segments, so that half is
-  blocked again in the same way, until the block is small or the rest is short.
+  intact, and those name the block. Texts that crowd a block differ only in the other two segments. That rest, less the
+  start and end that they all share, is blocked again in the same way, until the block is small or the rest is short.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,67 +22,105 @@ from starloom.operators.sizing import spread
 from starloom.sources.scratch import materialize
 
 MAX_DISTANCE = 2
+# Up to this size, comparing a block's texts costs less than blocking them again.
+SMALL_BLOCK = 256
 _SHORT_LENGTH = 24
-_SMALL_BLOCK = 32
 _SEGMENTS = 4
 
 # How much longer each of two edited segments can be than in a partner that is no longer overall.
 _GROWTHS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2))
 
 
-def near_matches(texts: DataFrame) -> DataFrame:
+def near_matches(texts: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
     """``(smaller, larger, distance)`` for the distinct non-null values of a one-column table."""
     values = materialize(texts.toDF("value").dropna().distinct())
-    entries = values.select("value", F.lit(0).cast("long").alias("block"), F.col("value").alias("rest"))
+    # An entry's excess is by how much it is longer than the partners it seeks in its block; at first that is open.
+    entries = values.selectExpr("value", "0L AS block", "value AS rest", "CAST(NULL AS INT) AS excess")
     settled = []
     while True:
         settled.append(_deletion_blocks(spread(entries).where(F.length("rest") <= _SHORT_LENGTH + MAX_DISTANCE)))
         long_entries = entries.where(F.length("rest") > _SHORT_LENGTH)
         if long_entries.isEmpty():
             break
-        segmented = _segment_blocks(long_entries)
-        settled.append(segmented.where(~F.col("is_crowded")).select("block", "value"))
-        entries = segmented.where("is_crowded").drop("is_crowded")
+        segmented = _with_block_sizes(_segment_blocks(long_entries))
+        settled.append(segmented.where(F.col("size") <= small_block).select("block", "value"))
+        crowded = segmented.where(F.col("size") > small_block).drop("size")
+        if crowded.isEmpty():
+            break
+        entries = _without_shared_ends(crowded)
     return _compare_within_blocks(reduce(DataFrame.union, settled))
 
 
 def _deletion_blocks(entries: DataFrame) -> DataFrame:
-    # Position 0 deletes nothing. The second deletion lies before the first, so each choice of two is made once.
-    once = entries.withColumn("first", F.explode(F.sequence(F.lit(0), F.length("rest"))))
-    once = once.withColumn("rest", _without_character("rest", "first"))
-    twice = once.withColumn("second", F.explode(F.sequence(F.lit(0), F.greatest(F.col("first") - 1, F.lit(0)))))
-    return twice.select(F.xxhash64("block", _without_character("rest", "second")).alias("block"), "value")
+    # The second deletion never lies behind the first, so each choice of two is made once.
+    once = _with_deletions(entries, up_to=F.length("rest"))
+    twice = _with_deletions(once, up_to=F.least("deleted", F.length("rest")))
+    return twice.select(F.xxhash64("block", "rest").alias("block"), "value")
 
 
-def _without_character(text: str, position: str) -> Column:
-    return F.when(F.col(position) > 0, F.overlay(text, F.lit(""), position, F.lit(1))).otherwise(F.col(text))
+def _with_deletions(entries: DataFrame, up_to: Column) -> DataFrame:
+    """Each entry as it is, and without each character up to a position. Of a run of equal ones only the first goes."""
+    deleted = F.col("deleted")
+    starts_run = F.substring("rest", deleted, 1) != F.substring("rest", deleted - 1, 1)
+    shortened = F.when(deleted > 0, F.overlay("rest", F.lit(""), deleted, F.lit(1))).otherwise(F.col("rest"))
+    return (
+        entries.withColumn("deleted", F.explode(F.sequence(F.lit(0), up_to)))
+        .where((deleted <= 1) | starts_run)
+        .withColumn("rest", shortened)
+    )
 
 
 def _segment_blocks(entries: DataFrame) -> DataFrame:
-    """The blocks in which an entry can have a partner, with the edited segments as its new ``rest``."""
+    """One entry for each choice of two edited segments and of their growth, with those segments as its ``rest``."""
     choices = [(*edited, *growth) for edited in combinations(range(_SEGMENTS), 2) for growth in _GROWTHS]
-    table = F.expr(f"array({', '.join(map(str, choices))})")
-    cuts = spread(entries).select("*", F.inline(table).alias("first", "second", "first_growth", "second_growth"))
+    every_choice = F.inline(F.expr(f"array({', '.join(map(str, choices))})"))
     first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
     growth = shift + F.col("second_growth")
     partner_length = F.length("rest") - growth
 
     def start(segment: Column) -> Column:
+        """Where a segment starts in the partner."""
         return F.floor(segment * partner_length / _SEGMENTS).cast("int")
 
-    bounds = [F.lit(0), start(first), start(first + 1) + shift, start(second) + shift, start(second + 1) + growth]
-    pieces = [F.substring("rest", low + 1, high - low) for low, high in zip(bounds, [*bounds[1:], F.length("rest")])]
-    blocked = materialize(
-        cuts.select(
+    cuts = [start(first), start(first + 1) + shift, start(second) + shift, start(second + 1) + growth]
+    pieces = [F.substring("rest", low + 1, high - low) for low, high in pairwise([F.lit(0), *cuts, F.length("rest")])]
+    intact, edited = pieces[0::2], pieces[1::2]
+    return materialize(
+        spread(entries)
+        .select("*", every_choice.alias("first", "second", "first_growth", "second_growth"))
+        .where(F.isnull("excess") | (F.col("excess") == growth))
+        .select(
             "value",
-            F.xxhash64("block", partner_length, first, second, *pieces[0::2]).alias("block"),
-            F.concat(*pieces[1::2]).alias("rest"),
-            (growth == 0).alias("is_shortest"),
-        ).distinct()
+            F.xxhash64("block", partner_length, first, second, *intact).alias("block"),
+            F.concat(*edited).alias("rest"),
+            growth.alias("excess"),
+        )
+        .distinct()
     )
-    sizes = blocked.groupBy("block").agg(F.count("*").alias("size"), F.bool_or("is_shortest").alias("is_anchored"))
-    shared = Lookup(sizes.where("size > 1 AND is_anchored"), ["block"], {"is_crowded": F.col("size") > _SMALL_BLOCK})
-    return materialize(attach(blocked, shared).where(F.isnotnull("is_crowded")).drop("is_shortest"))
+
+
+def _with_block_sizes(entries: DataFrame) -> DataFrame:
+    """The entries of the blocks that can hold a pair, with the ``size`` of their block."""
+    sizes = entries.groupBy("block").agg(F.count("*").alias("size"), F.min("excess").alias("least_excess"))
+    promising = Lookup(sizes.where("size > 1 AND least_excess = 0"), ["block"], ["size"])
+    return materialize(attach(entries, promising).where(F.isnotnull("size")))
+
+
+def _without_shared_ends(entries: DataFrame) -> DataFrame:
+    """Cut off the start and end that all rests of a block share, which changes no distance between them."""
+    rest, length = F.col("rest"), F.length("rest")
+    head = _shared_start(rest)
+    tail = F.least(_shared_start(F.reverse(rest)), F.min(length) - head)
+    ends = entries.groupBy("block").agg(head.alias("head"), tail.alias("tail"))
+    middle = F.substring(rest, F.col("head") + 1, length - F.col("head") - F.col("tail"))
+    trimmed = attach(entries, Lookup(ends, ["block"], ["head", "tail"])).withColumn("rest", middle)
+    return materialize(trimmed.drop("head", "tail"))
+
+
+def _shared_start(text: Column) -> Column:
+    """Aggregate: how many leading characters all texts share, as the smallest and largest do; 0 if they are equal."""
+    agreement = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: F.equal_null(a, b))
+    return F.greatest(F.array_position(agreement, False) - 1, F.lit(0)).cast("int")
 
 
 def _compare_within_blocks(blocks: DataFrame) -> DataFrame:

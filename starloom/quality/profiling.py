@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.hashing import key_hash
-from starloom.functions.sketches import distinct_sketch
+from starloom.functions.sketches import distinct_sketch, merge_lane
 from starloom.operators.sizing import spread
 
 # Frequent-items sketches of this capacity miscount by less than 0.1% of the rows.
 _TRACKED_VALUES = 3000
+# Quantile sketches of this size are exact for as many values, and beyond that off by about 0.04% of the rows in rank.
+_QUANTILE_SKETCH_SIZE = 8192
 
 
 def profile_columns(rows: DataFrame, text_columns: Sequence[str], number_columns: Sequence[str]) -> DataFrame:
@@ -45,16 +47,29 @@ def profile_columns(rows: DataFrame, text_columns: Sequence[str], number_columns
 
 def estimate_members(rows: DataFrame, natural_keys: Mapping[str, Sequence[Column | str]]) -> DataFrame:
     """The approximate number of distinct values of each named key, from one scan and no shuffle of rows."""
-    sketches = (distinct_sketch(key_hash(*key)) for key in natural_keys.values())
-    estimates = rows.agg(F.count("*"), *map(F.hll_sketch_estimate, sketches)).toDF("lines", *natural_keys)
+    sketches = rows.groupBy(merge_lane()).agg(
+        F.count("*").alias("lines"),
+        *(distinct_sketch(key_hash(*key)).alias(name) for name, key in natural_keys.items()),
+    )
+    estimates = sketches.agg(
+        F.zeroifnull(F.sum("lines")).alias("lines"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in natural_keys),
+    )
     unpivoted = estimates.unpivot("lines", list(natural_keys), "dimension_name", "estimated_members")
     return unpivoted.select("dimension_name", "lines", "estimated_members")
 
 
 def estimate_percentiles(rows: DataFrame, group: str, value: str, percentiles: Sequence[int]) -> DataFrame:
-    """Each group's non-null values at the given percentiles, to within 0.01% of its rows in rank."""
-    sketch = F.percentile_approx(value, [percentile / 100 for percentile in percentiles], 10_000)
-    groups = rows.where(F.isnotnull(value)).groupBy(group).agg(F.count("*").alias("lines"), sketch.alias("estimates"))
+    """Each group's non-null values at about the given percentiles. Every estimate is a value that occurs."""
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    ranks = F.lit([percentile / 100 for percentile in percentiles])
+    groups = (
+        rows.where(F.isnotnull(value))
+        .groupBy(group, merge_lane())
+        .agg(F.count("*").alias("lines"), F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy(group)
+        .agg(F.sum("lines").alias("lines"), F.kll_sketch_get_quantile_double(merged, ranks).alias("estimates"))
+    )
     numbered = F.arrays_zip(F.lit(list(percentiles)).cast("array<long>"), "estimates")
     estimates = groups.select(group, "lines", F.inline(numbered).alias("percentile_no", f"estimated_{value}"))
     return estimates.select(group, "percentile_no", "lines", f"estimated_{value}")
@@ -63,11 +78,9 @@ def estimate_percentiles(rows: DataFrame, group: str, value: str, percentiles: S
 def find_hot_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values, null included, estimated to be on at least ``min_share`` of the rows of each text column.
 
-    Only sketches of a fixed size are shuffled, however many distinct values there are. They are merged in two levels
-    so that no task has to merge one from every input split.
+    Only sketches of a fixed size are shuffled, however many distinct values there are.
     """
-    lanes = rows.sparkSession.sparkContext.defaultParallelism
-    partial = rows.groupBy(F.spark_partition_id() % lanes).agg(
+    partial = rows.groupBy(merge_lane()).agg(
         F.count("*").alias("total_lines"),
         *(F.expr(f"approx_top_k_accumulate(`{name}`, {_TRACKED_VALUES})").alias(name) for name in columns),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_index, month_start
 from starloom.functions.money import cents_or_zero
-from starloom.functions.sketches import distinct_sketch
+from starloom.functions.sketches import distinct_sketch, merge_lane
 from starloom.operators.quantiles import exact_quantiles
 from starloom.plans.model import Tables
 from starloom.reports.facts import dated_sales, sales_with
@@ -103,8 +103,10 @@ def reach_summaries(star: Tables) -> DataFrame:
     return (
         sales_with(star, "id_cliente", order_date=["anio", "mes"], geography=["mercado"])
         .where(F.isnotnull("anio"))
-        .groupBy("mercado", "anio", "mes")
+        .groupBy("mercado", "anio", "mes", merge_lane())
         .agg(F.count("*").alias("lines"), distinct_sketch("id_cliente").alias("customers"))
+        .groupBy("mercado", "anio", "mes")
+        .agg(F.sum("lines").alias("lines"), F.hll_union_agg("customers").alias("customers"))
     )
 
 

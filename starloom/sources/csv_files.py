@@ -156,9 +156,9 @@ class CsvFiles:
         files = files.withColumns(
             {"places": places, "width": F.size("header"), "missing_header": F.array_contains(places, -1)}
         )
-        values = F.transform("fields", lambda field: null_if_marker(field, layout.markers))
-        columns = {name: F.expr(f"get(fields, places[{number}])") for number, name in enumerate(layout.names)}
-        return self._data_records(files.drop("header", "raw_header")).withColumn("fields", values).withColumns(columns)
+        values = F.transform("places", lambda place: null_if_marker(F.get("fields", place), layout.markers))
+        records = self._data_records(files.drop("header", "raw_header")).withColumn("values", values)
+        return records.withColumns({name: F.get("values", number) for number, name in enumerate(layout.names)})
 
     def _styled_files(self, layout: Layout) -> DataFrame:
         """The files with the style of each date column. Only a file with no date near its top is read any further."""

@@ -15,6 +15,7 @@ ORDERS = [
     *(set(DRAW.choices(range(12), k=DRAW.randrange(1, 6))) for _ in range(120)),
     *({50, 51, 52, 53, *DRAW.sample(range(45), DRAW.randrange(8, 20))} for _ in range(6)),
     set(range(60, 90)),
+    *[{3, 61, 91, 92}] * 60,
     {99},
     {99},
     {98},

@@ -158,5 +158,18 @@ def test_near_matches_of_short_long_and_crowded_texts(either_session):
     branches = {f"Amalgamated Trading Company of the North, branch {draw.randrange(3000)} (closed)" for _ in range(90)}
     texts |= branches | {slip(name) for name in sorted(branches)[:30]}
     distances = ((a, b, edit_distance(a, b)) for a, b in itertools.combinations(sorted(texts), 2))
-    found = near_matches(table(either_session, "name string", [(text,) for text in [None, "ab", *texts]]))
+    found = near_matches(table(either_session, "name string", zip([None, "ab", *texts])), small_block=32)
     assert Counter(map(tuple, found.collect())) == Counter(pair for pair in distances if pair[2] <= 2)
+
+
+def test_near_matches_in_a_crowd_that_shares_a_long_start_and_end(spark):
+    draw = random.Random(8)
+    start, end = ("".join(draw.choices("abc\U0001f600 ", k=length)) for length in (400, 60))
+    middles = sorted({"".join(draw.choices("abcdef", k=draw.randrange(4, 8))) for _ in range(150)})
+    expected = [
+        (*sorted(start + middle + end for middle in pair), distance)
+        for pair in itertools.combinations(middles, 2)
+        if (distance := edit_distance(*pair)) <= 2
+    ]
+    texts = table(spark, "name string", [(start + middle + end,) for middle in middles])
+    assert rows_of(near_matches(texts, small_block=8)) == sorted(expected)
