@@ -104,18 +104,22 @@ class Link:
 class StarModel:
     """A fact with one row per source row: its foreign keys, then the ``carried`` columns, copied from the source.
 
-    ``position`` is the source column that says which row is earlier. It must be unique and never null.
+    ``position`` is the source column that says which row is earlier. It must be unique and never null. ``numbers``
+    names the source columns that are read from CSV text as "long" or "double".
     """
 
     fact: str
     position: str
     links: tuple[Link, ...]
     carried: Mapping[str, str]
+    numbers: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         _require_unique(self.fact_columns, f"columns of {self.fact}")
         _require_unique(self.tables, "tables")
         _require_unique((link.role for link in self.links), "roles")
+        _require_known(self.numbers, self.source_columns(), "number columns")
+        _require_known(self.numbers.values(), ["long", "double"], "number types")
 
     @classmethod
     def from_dict(cls, declared: Mapping[str, Any]) -> StarModel:
@@ -125,7 +129,8 @@ class StarModel:
             calendars = [Calendar(**entry) for entry in declared.get("calendars", ())]
             by_table = {dimension.table: dimension for dimension in (*dimensions, *calendars)}
             links = tuple(Link(**{**entry, "dimension": by_table[entry["dimension"]]}) for entry in declared["links"])
-            return cls(declared["fact"], declared["position"], links, declared.get("carried", {}))
+            carried, numbers = declared.get("carried", {}), declared.get("numbers", {})
+            return cls(declared["fact"], declared["position"], links, carried, numbers)
         except (KeyError, TypeError) as error:
             raise ModelError(f"The model is incomplete or has an unknown entry: {error}") from error
 

@@ -64,7 +64,8 @@ VISITS = {
         {"role": "shop", "foreign_key": "shop_key", "dimension": "shops"},
         {"role": "Seen", "foreign_key": "seen_key", "dimension": "days"},
     ],
-    "carried": {"guests": "Guests"},
+    "carried": {"guests": "Guests", "width": "Width"},
+    "numbers": {"Width": "double"},
 }
 
 

@@ -45,12 +45,12 @@ def feed(spark, tmp_path):
 
 def test_building_a_declared_star(run, tmp_path, destination, warehouse):
     (tmp_path / "model.json").write_text(json.dumps(VISITS))
-    records = ["B,Bonn,2024/1/2,3", "A,Ulm,2024/1/1,4"]
-    source = write_export(tmp_path / "visits.csv", records, "Shop,Home Town,Seen,Guests")
+    records = ["B,Bonn,2024/1/2,3,1.5", "A,Ulm,2024/1/1,4,NA"]
+    source = write_export(tmp_path / "visits.csv", records, "Shop,Home Town,Seen,Guests,Width")
     run("build", tmp_path / "model.json", source, destination)
     assert rows_of(warehouse.read("shops")) == [(1, "B", "Bonn"), (2, "A", "Ulm")]
     assert rows_of(warehouse.read("days")) == [(1, date(2024, 1, 1), 1), (2, date(2024, 1, 2), 2)]
-    assert rows_of(warehouse.read("visits")) == [(1, 2, "3"), (2, 1, "4")]
+    assert rows_of(warehouse.read("visits")) == [(1, 2, "3", 1.5), (2, 1, "4", None)]
 
 
 def test_counts_and_refusals_are_reported(run, tmp_path, destination, capsys):
