@@ -38,7 +38,10 @@ def apply_feed(lines: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def merge_feed(warehouse: Warehouse, table: str, feed: DataFrame) -> None:
-    """Merge the feed into a table of export lines. Merging it again changes nothing."""
+    """Merge the feed into a table of export lines. Merging it again changes nothing.
+
+    The table does not record when a line last changed, so successive feeds must be merged oldest first.
+    """
     with warehouse.change() as change:
         change.replace(table, apply_feed(change[table], feed))
 

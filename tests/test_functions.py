@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import CALENDAR_PARTS, first_fitting_style, parse_date
 from starloom.functions.fields import ends_inside_quotes, parse_number, parse_whole_number, split_record
 from starloom.functions.hashing import key_hash
-from starloom.functions.money import cents
+from starloom.functions.money import cents, unit_total
 from starloom.functions.text import code_through_number, fold_spelling, repair_encoding
 from tests.support import table
 
@@ -56,6 +56,11 @@ def test_amounts_are_rounded_half_up_as_written(spark):
     assert apply(spark, cents, expected, "double") == {value: Decimal(text) for value, text in expected.items()}
 
 
+def test_quantities_add_up_beyond_the_range_of_a_long(either_session):
+    quantities = table(either_session, "quantity long", zip([2**63 - 1, 2**63 - 1, None]))
+    assert quantities.agg(unit_total("quantity")).first()[0] == 2**64 - 2
+
+
 def test_numbers_follow_a_strict_grammar(either_session):
     whole = {"+7": 7, "-007": -7, str(2**63 - 1): 2**63 - 1, str(2**63): None, "1.0": None, " 1": None, "": None}
     real = {"1.": 1.0, ".5": 0.5, "-1e3": -1000.0, "1d": None, "inf": None, "NaN": None, "1,5": None, "1\n": None}
