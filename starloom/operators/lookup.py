@@ -128,5 +128,20 @@ def _find_hot_keys(rows: DataFrame, joins: Sequence[_Join]) -> list[dict[int, in
 
 def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``table``; null equals null. Meant for rows that hold each key once."""
-    known = table.select(*keys).distinct().toDF(*(f"_known{number}" for number in range(len(keys))))
-    return rows.join(known, [F.equal_null(key, other) for key, other in zip(keys, known.columns)], "left_anti")
+    return _filter_by_keys(rows, keys, table.select(*keys).distinct(), "left_anti")
+
+
+def narrowed(table: DataFrame, on: Mapping[str, Column | str] | Sequence[str], rows: DataFrame) -> DataFrame:
+    """At least those members of ``table`` that ``rows`` match, with ``on`` as in a `Lookup`; null equals null.
+
+    If ``rows`` as a whole are within the broadcast threshold, the other members are dropped during the scan. A small
+    batch then does not shuffle a large dimension to find its few members.
+    """
+    if fits_broadcast(table) or not fits_broadcast(rows):
+        return table
+    return _filter_by_keys(table, list(on), rows.select(*_as_columns(on).values()), "left_semi")
+
+
+def _filter_by_keys(rows: DataFrame, keys: Sequence[str], values: DataFrame, how: str) -> DataFrame:
+    values = values.toDF(*(f"_other{number}" for number in range(len(keys))))
+    return rows.join(values, [F.equal_null(key, other) for key, other in zip(keys, values.columns)], how)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.errors import SourceError
-from starloom.operators.lookup import Lookup, attach
+from starloom.operators.lookup import Lookup, attach, narrowed
 from starloom.plans.dimensions import current_members, natural_key_of
 from starloom.plans.model import Calendar, Dimension, StarModel, Tables
 
@@ -42,30 +42,24 @@ def build_fact(
     Null matches null, and a row without a match keeps a null key. Where a dimension holds a natural key several
     times, the row appears once per match, takes the lowest key, or fails the job, as ``on_repeated_key`` says.
     """
-    keys = {
-        dimension.table: _keys(dimensions[dimension.table], dimension, on_repeated_key)
-        for dimension in model.dimensions
-    }
-    lookups = (
-        Lookup(
-            keys[link.dimension.table],
-            on=natural_key_of(source, link, strict_dates),
-            take={f"_key{number}": link.dimension.key},
-            match_nulls=isinstance(link.dimension, Dimension),
-        )
-        for number, link in enumerate(model.links)
-    )
-    found = (f"_key{number}" for number in range(len(model.links)))
+    if on_repeated_key == "fail":
+        for dimension in model.dimensions:
+            _require_unique_members(dimensions[dimension.table], dimension)
+    found = [f"_key{number}" for number in range(len(model.links))]
+    lookups = []
+    for name, link in zip(found, model.links):
+        dimension, on = link.dimension, natural_key_of(source, link, strict_dates)
+        members = narrowed(current_members(dimensions[dimension.table]).select(dimension.key, *on), on, source)
+        if on_repeated_key == "lowest":
+            members = keys_by_natural_key(members, dimension)
+        lookups.append(Lookup(members, on, {name: dimension.key}, match_nulls=isinstance(dimension, Dimension)))
     return attach(source, *lookups).select(*keep, *found, *model.carried.values()).toDF(*keep, *model.fact_columns)
 
 
-def _keys(stored: DataFrame, dimension: Dimension | Calendar, on_repeated_key: OnRepeatedKey) -> DataFrame:
-    if on_repeated_key == "multiply":
-        return current_members(stored)
-    distinct = keys_by_natural_key(stored, dimension)
-    if on_repeated_key == "fail" and (repeated := distinct.where("matches > 1").first()):
-        raise SourceError(f"{dimension.table} holds the natural key {repeated[:-2]} {repeated.matches} times")
-    return distinct
+def _require_unique_members(stored: DataFrame, dimension: Dimension | Calendar) -> None:
+    if repeated := keys_by_natural_key(stored, dimension).where("matches > 1").first():
+        natural_key = tuple(repeated[name] for name in dimension.natural_columns)
+        raise SourceError(f"{dimension.table} holds the natural key {natural_key} {repeated.matches} times")
 
 
 def with_attributes(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.maintenance.feed import EVENT_ORDER, deciding_events, inserts
 from starloom.operators.dedup import keep_first
+from starloom.operators.lookup import narrowed
 from starloom.operators.ordering import number_rows
 from starloom.plans.dimensions import FIRST_SEEN, find_members, in_layout_of, next_key
 from starloom.plans.facts import build_fact, keys_by_natural_key
@@ -92,17 +93,17 @@ def added_customers(tables: Snapshot) -> DataFrame:
 
 def _upsert_customers(change: Change, batch: DataFrame) -> None:
     key, stored = CUSTOMER.key, change[CUSTOMER.table]
-    stored_keys = keys_by_natural_key(stored, CUSTOMER).withColumnRenamed("cliente_ID", "stored_id")
-    members = materialize(
-        find_members(batch, replace(SALES_STAR, position="event"), CUSTOMER)
-        .join(stored_keys, F.equal_null("cliente_ID", "stored_id"), "left")
-        .select(*CUSTOMER.columns, F.col(FIRST_SEEN).alias("event"))
-    )
+    arrived = materialize(find_members(batch, replace(SALES_STAR, position="event"), CUSTOMER))
+    known = narrowed(stored, ["cliente_ID"], arrived)
+    stored_keys = keys_by_natural_key(known, CUSTOMER).withColumnRenamed("cliente_ID", "stored_id")
+    keyed = arrived.join(stored_keys, F.equal_null("cliente_ID", "stored_id"), "left")
+    members = materialize(keyed.select(*CUSTOMER.columns, F.col(FIRST_SEEN).alias("event")))
     added = number_rows(members.where(F.isnull(key)).drop(key), ["event"], key, next_key(stored, CUSTOMER))
     change.append(CUSTOMER.table, in_layout_of(stored, added.select(*CUSTOMER.columns)))
 
     sighted = added.select(key, "event")
     if (sightings := change.get(CUSTOMER_SIGHTINGS)) is not None:
+        sightings = narrowed(sightings, [key], members)
         earliest = keep_first(sightings, [key], ["event"]).withColumnRenamed("event", "earliest")
         seen_earlier = materialize(members.join(earliest, key).where("event < earliest"))
         _correct_customers(change, seen_earlier.select(*CUSTOMER.columns))
@@ -112,6 +113,7 @@ def _upsert_customers(change: Change, batch: DataFrame) -> None:
 
 def _correct_customers(change: Change, corrections: DataFrame) -> None:
     stored = change[CUSTOMER.table]
-    if not corrections.subtract(stored.select(*CUSTOMER.columns)).isEmpty():
+    as_stored = narrowed(stored, [CUSTOMER.key], corrections).select(*CUSTOMER.columns)
+    if not corrections.subtract(as_stored).isEmpty():
         others = stored.join(corrections, CUSTOMER.key, "left_anti")
         change.replace(CUSTOMER.table, others.unionByName(in_layout_of(stored, corrections)))

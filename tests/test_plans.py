@@ -1,6 +1,7 @@
 """What the plans of the main jobs read and shuffle."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +14,7 @@ from starloom.reports.sales import margins
 from starloom.retail.model import CUSTOMER, EXPORT, SALES_STAR
 from starloom.retail.tables import StoredStar, export_records, order_lines
 from starloom.sources.csv_files import CsvFiles
-from tests.support import assert_plan_scales, plan_of, settings
+from tests.support import assert_plan_scales, plan_of, rows_of, settings, table
 
 
 @pytest.fixture(autouse=True)
@@ -39,6 +40,16 @@ def test_facts_are_not_shuffled_while_the_dimensions_are_small(spark, small_data
     assert "hashpartitioning" not in plan_of(facts)
 
 
+def test_a_small_batch_does_not_shuffle_a_large_dimension(spark):
+    model = replace(SALES_STAR, links=(SALES_STAR.link("customer"),), carried={})
+    customers = spark.range(2_000_000).selectExpr("id AS id_cliente", "string(nullif(id div 2, 5)) AS cliente_ID")
+    batch = table(spark, "customer_id string", zip(["7", "7", None, "new"]))
+    facts = build_fact(batch, model, {CUSTOMER.table: customers}, on_repeated_key="lowest")
+    scan_stage = plan_of(facts).partition("Range")[0].rpartition("Exchange")[2]
+    assert "LeftSemi" in scan_stage
+    assert rows_of(facts) == [(None,), (10,), (14,), (14,)]
+
+
 def test_csv_records_are_parsed_without_a_shuffle(spark, small_data):
     assert "hashpartitioning" not in plan_of(CsvFiles(export_records(spark, small_data)).typed(EXPORT))
 
