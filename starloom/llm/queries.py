@@ -33,11 +33,15 @@ WITH texts AS (
     FROM texts
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM worded WHERE side = 'item' AND len(words) > 0
-), windows AS (
-    SELECT row_no, side, id, width, unnest(list_transform(
-        range(1, len(words) - width + 2),
-        lambda n: {'start': n, 'phrase': array_to_string(words[n:n + width - 1], ' ')}), recursive := true)
-    FROM worded JOIN widths ON side = 'document' OR width = least(len(words), 10)
+), placed AS (
+    SELECT row_no, side, id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS start FROM worded
+), ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS next
+    FROM placed
+), windows AS MATERIALIZED (
+    SELECT row_no, side, id, start, width, next[:width] AS phrase
+    FROM ahead JOIN widths ON start + width <= size
+    WHERE side = 'document' OR width = least(size, 10)
 ), hits AS (
     SELECT found.row_no, item.id::VARCHAR AS item_id, unnest(range(found.start, found.start + found.width)) AS word_no
     FROM windows AS found JOIN windows AS item USING (phrase)
