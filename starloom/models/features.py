@@ -1,4 +1,4 @@
-"""Training splits and feature vectors for the models that score export lines."""
+"""Training splits, and regression on numbers and labels, for the models that score export lines."""
 
 from __future__ import annotations
 
@@ -6,14 +6,18 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import fold_spelling
+from starloom.operators.lookup import Lookup, attach
 from starloom.retail.model import line_date
+from starloom.sources.scratch import materialize, materialize_counted
 
-# A label needs this share of the training lines to get a feature, so no column can have more than 200.
-_MIN_LABEL_SHARE = 0.005
+_RIDGE = 1e-4
+# The precision of a prior that draws a label's effect towards 0, so that a rare label counts for less.
+_PRIOR_PRECISION = 2.0
 
 
 def usage(target: str, cutoff: date) -> Column:
@@ -22,27 +26,43 @@ def usage(target: str, cutoff: date) -> Column:
     return F.when(is_earlier, "train").when(~is_earlier, "test").otherwise("score")
 
 
-def with_features(lines: DataFrame, training_size: int, numbers: Sequence[Column], labels: Sequence[str]) -> DataFrame:
-    """Add the vector ``features``: the numbers, a flag for each that is missing, and the labels common in training.
+def with_prediction(
+    lines: DataFrame, target: Column, numbers: Sequence[Column], labels: Sequence[str], family: str
+) -> DataFrame:
+    """Add the ``prediction`` of a "gaussian" or "binomial" regression on the training lines; null if there are none.
 
-    Labels are compared without regard to case and spacing. A null, rare or unseen label sets no feature.
+    The numbers, with a flag for each that is missing, are fitted first. Each label then gets an effect from the
+    errors on its lines, and the final fit takes these effects as further numbers. So every label is learned, however
+    many there are. Labels are compared without regard to case and spacing; a null or unseen one has no effect.
     """
-    common = _common_labels(lines, training_size, labels)
-    indicators = [F.equal_null(f"_{name}", F.lit(label)) for name, label in common]
-    values = [*(F.coalesce(number, F.lit(0.0)) for number in numbers), *map(F.isnull, numbers), *indicators]
+    values = [*(F.coalesce(number, F.lit(0.0)) for number in numbers), *map(F.isnull, numbers)]
     folded = {f"_{name}": fold_spelling(name) for name in labels}
-    vector = array_to_vector(F.array(*(value.cast("double") for value in values)))
-    return lines.withColumns(folded).withColumn("features", vector).drop(*folded)
-
-
-def _common_labels(lines: DataFrame, training_size: int, labels: Sequence[str]) -> list[tuple[str, str]]:
-    """The column and folded spelling of each label that holds `_MIN_LABEL_SHARE` of the training lines."""
-    common = (
-        lines.where("usage = 'train'")
-        .unpivot([], list(labels), "name", "label")
-        .dropna()
-        .groupBy("name", "label")
-        .count()
-        .where(F.col("count") >= _MIN_LABEL_SHARE * training_size)
-    )
-    return sorted(set(common.select("name", fold_spelling("label")).collect()))
+    inputs = {"_numbers": F.array(*(value.cast("double") for value in values)), **folded}
+    prepared = lines.withColumns(inputs)
+    # Equal lines are one weighted row, so that a fit to few distinct values iterates over those alone.
+    cases = prepared.where("usage = 'train'").groupBy(*inputs, target.cast("double").alias("label")).count()
+    training, size = materialize_counted(cases)
+    if not size:
+        return lines.withColumn("prediction", F.lit(None).cast("double"))
+
+    regression = GeneralizedLinearRegression(family=family, weightCol="count", regParam=_RIDGE, tol=1e-2)
+    by_numbers = training.withColumn("features", array_to_vector("_numbers"))
+    effects = materialize(_label_effects(regression.fit(by_numbers).transform(by_numbers), list(folded), family))
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        lookups = (
+            Lookup(effects.where(F.col("name") == name), {"value": name}, {name: "effect"}) for name in folded
+        )
+        features = F.concat("_numbers", F.array(*map(F.zeroifnull, folded)))
+        return attach(rows, *lookups).withColumn("features", array_to_vector(features)).drop(*inputs)
+
+    return regression.fit(materialize(with_features(training))).transform(with_features(prepared)).drop("features")
+
+
+def _label_effects(fitted: DataFrame, labels: list[str], family: str) -> DataFrame:
+    """For each column ``name`` and label ``value``, one Newton step from no ``effect`` towards the best."""
+    prediction, weight = F.col("prediction"), F.col("count")
+    curvature = prediction * (1 - prediction) if family == "binomial" else F.lit(1.0)
+    effect = F.sum(weight * (F.col("label") - prediction)) / (F.sum(weight * curvature) + _PRIOR_PRECISION)
+    stacked = fitted.unpivot(["label", "prediction", "count"], labels, "name", "value").dropna(subset="value")
+    return stacked.groupBy("name", "value").agg(effect.alias("effect"))

@@ -4,16 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.models.features import usage, with_features
-from starloom.sources.scratch import materialize
+from starloom.models.features import usage, with_prediction
 
 _CENT = 0.01
-_RIDGE = 1e-4
-_MAX_LOG_COST = 50.0
+_MAX_COST = 1e21
 
 
 def estimate_shipping_cost(lines: DataFrame, cutoff: date) -> DataFrame:
@@ -23,31 +20,19 @@ def estimate_shipping_cost(lines: DataFrame, cutoff: date) -> DataFrame:
     Fitting there also keeps a few huge lines from dominating. Returns cost as much as sales of the same size.
     """
     lines = lines.withColumn("usage", usage("shipping_cost", cutoff))
-    predicted = F.lit(0.0)
-    if training_size := lines.where("usage = 'train'").count():
-        sizes = [_log_amount(F.abs("sales")), _log_amount(F.abs(F.col("quantity").cast("double")))]
-        lines = with_features(lines, training_size, sizes, ["ship_mode", "order_priority", "market"])
-        label = _log_amount(F.greatest("shipping_cost", F.lit(0.0)))
-        training = lines.where("usage = 'train'").select("features", label.alias("label"))
-        lines = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(training).transform(lines)
-        predicted = F.greatest(F.exp(F.least("prediction", F.lit(_MAX_LOG_COST))) - _CENT, F.lit(0.0))
+    sizes = [_log_amount(F.abs("sales")), _log_amount(F.abs(F.col("quantity").cast("double")))]
+    log_cost = _log_amount(F.greatest("shipping_cost", F.lit(0.0)))
+    lines = with_prediction(lines, log_cost, sizes, ["ship_mode", "order_priority", "market"], "gaussian")
+    predicted = F.least(F.greatest(F.exp("prediction") - _CENT, F.lit(0.0)), F.lit(_MAX_COST))
     return lines.select("row_id", "usage", "shipping_cost", predicted.alias("predicted_cost"))
 
 
 def estimate_loss_risk(lines: DataFrame, cutoff: date) -> DataFrame:
-    """Each line's ``loss_probability``, by logistic regression on what is known when its discount is granted.
-
-    The features take few distinct values, so the fit iterates over weighted combinations and not over lines.
-    """
+    """Each line's ``loss_probability``, by logistic regression on what is known when its discount is granted."""
     lines = lines.withColumns({"usage": usage("profit", cutoff), "is_loss": F.col("profit") < 0})
-    probability = F.lit(0.5)
-    if training_size := lines.where("usage = 'train'").count():
-        lines = with_features(lines, training_size, _discount_terms(), ["category", "sub_category", "market"])
-        outcomes = lines.where("usage = 'train'").groupBy("features", F.col("is_loss").cast("double").alias("label"))
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_RIDGE, tol=1e-2)
-        lines = regression.fit(materialize(outcomes.count())).transform(lines)
-        probability = F.col("prediction")
-    return lines.select("row_id", "usage", "is_loss", probability.alias("loss_probability"))
+    labels = ["category", "sub_category", "market"]
+    lines = with_prediction(lines, F.col("is_loss"), _discount_terms(), labels, "binomial")
+    return lines.select("row_id", "usage", "is_loss", F.coalesce("prediction", F.lit(0.5)).alias("loss_probability"))
 
 
 def _discount_terms() -> list[Column]:

@@ -13,6 +13,7 @@ from starloom.models.categories import predict_labels
 from starloom.models.clusters import cluster_customers
 from starloom.models.demand import forecast_demand
 from starloom.models.lines import estimate_loss_risk, estimate_shipping_cost
+from starloom.models.recommendations import recommend_products
 from starloom.retail.model import line_date
 from starloom.retail.tables import order_lines
 from tests.support import assert_same_rows, fetch, rows_of, table
@@ -76,6 +77,23 @@ def test_odd_lines_are_scored_and_later_lines_are_not_learned_from(spark, awkwar
     scores(lines.withColumn(target, F.when(F.col("row_id") == 1, 1.0)))
 
 
+def test_each_of_many_equally_common_labels_is_learned(spark):
+    lines = spark.range(10_000).selectExpr(
+        "id AS row_id",
+        "if(id < 9750, '1-1-2022', '8-1-2023') AS order_date",
+        "'Label ' || id % 250 AS sub_category",
+        "sub_category AS ship_mode",
+        "if(id % 2 = 0, -1D, 1D) AS profit",
+        "if(id % 2 = 0, 10D, 2D) AS shipping_cost",
+        *(f"'same' AS {name}" for name in ("category", "market", "order_priority")),
+        *(f"1D AS {name}" for name in ("sales", "quantity", "discount")),
+    )
+    risks = estimate_loss_risk(lines, CUTOFF).where("usage = 'test'").collect()
+    assert len(risks) == 250 and all(abs(row.loss_probability - row.is_loss) < 0.05 for row in risks)
+    costs = estimate_shipping_cost(lines, CUTOFF).where("usage = 'test'").collect()
+    assert [row.predicted_cost for row in costs] == pytest.approx([row.shipping_cost for row in costs], rel=0.01)
+
+
 def test_clusters_are_tight(spark, medium_data):
     found = queries.customer_clusters(spark, medium_data).toPandas()
     activity = """
@@ -114,15 +132,17 @@ def test_demand_follows_trend_and_season(spark):
     assert [row[-1] for row in found] == pytest.approx([*map(units, range(42, 48)), *[0] * 6], rel=0.02)
 
 
-def test_demand_beats_the_mean_of_the_history(spark, medium_data):
+@pytest.mark.parametrize(("data", "share_of_error"), [("medium_data", 1.0), ("large_data", 0.7)])
+def test_demand_beats_the_mean_of_the_history(spark, data, share_of_error, request):
+    folder = request.getfixturevalue(data)
     history = """
         SELECT market, category, sum(quantity) / 42 FROM order_lines
         WHERE strptime(order_date, '%m-%d-%Y') BETWEEN '2020-01-01' AND '2023-06-30' GROUP BY ALL
     """
-    means = {(market, category): mean for market, category, mean in fetch(medium_data, history)}
-    found = queries.demand_forecast(spark, medium_data).collect()
+    means = {(market, category): mean for market, category, mean in fetch(folder, history)}
+    found = queries.demand_forecast(spark, folder).collect()
     baseline = sum(abs(row.actual_units - means[row.market, row.category]) for row in found)
-    assert sum(abs(row.actual_units - row.forecast_units) for row in found) <= baseline
+    assert sum(abs(row.actual_units - row.forecast_units) for row in found) <= share_of_error * baseline
 
 
 def purchases(data_dir):
@@ -162,3 +182,11 @@ def test_recommendations_beat_the_best_sellers(spark, medium_data):
 
 def test_customers_who_own_nearly_everything_get_what_is_left(as_if_large, awkward_data):
     recommended(as_if_large, awkward_data, purchases(awkward_data)[0])
+
+
+def test_purchases_are_linked_however_far_apart_they_lie_in_a_long_history(spark):
+    rows = [("large", f"p{number:03}", f"1-1-{1700 + number}") for number in range(300)] + [("small", "p000", "1-1-2020")]
+    rows += [(f"other {number}", "best seller", "1-1-2020") for number in range(5)]
+    lines = table(spark, "customer_id string, product_id string, order_date string", rows)
+    found = recommend_products(lines, CUTOFF, places=300, walks=1200).where("customer_id = 'small'")
+    assert rows_of(found, "rank_no", "product_id")[299:] == [(300, "best seller")]
