@@ -1,96 +1,109 @@
 """Exact co-occurrence of items in baskets of any size.
 
-Listing the pairs of a basket costs the square of its size, so only small baskets list theirs. The few largest, the
-bulk baskets, are kept as short lists on their items instead: two items share as many bulk baskets as their lists have
-in common. Nothing is capped or sampled.
+Listing the pairs of a basket costs the square of its size, so only small baskets list theirs. The others, the bulk
+baskets, are kept as one row per item, in which a pair that is already a candidate is looked up. Nothing is capped or
+sampled.
 """
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.concurrency import map_concurrently
+from starloom.operators.blocks import meet_in_blocks
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.ordering import number_rows
-from starloom.operators.sizing import shuffle_partitions, spread
+from starloom.operators.sizing import shuffle_partitions
 from starloom.sources.scratch import materialize, materialize_counted
 
 # A basket of this size has 32,640 pairs, which is little work for one task.
 SMALL_BASKET = 256
+_PAIR = ["item_1", "item_2"]
+_OWN_BASKETS = ["baskets_1", "baskets_2"]
+_OWN_BULK = ["bulk_1", "bulk_2"]
 
 
 class Baskets:
     """The sets of distinct items per basket, from a table of ``(basket, item)``. Rows with a null are left out.
 
-    There are ``count`` baskets, at most ``most_bulk`` of them bulk. ``items`` has one row per ``item``, with its
-    number of ``baskets``, the sorted numbers of the ``bulk`` baskets among them, and its ``bulk_company``: the other
-    items in those, with repeats. Bulk baskets are numbered from 1, smallest first.
+    There are ``count`` baskets, ``bulk_count`` of them bulk. ``items`` has one row per ``item``, with its number of
+    ``baskets``, the number of ``bulk`` ones among them, and its ``bulk_company``: the other items in those, with
+    repeats. ``bulk_members`` lists each bulk basket's items by ``bulk_no``, which counts from 1, smallest first.
     """
 
     def __init__(self, rows: DataFrame, small_basket: int = SMALL_BASKET):
         contents = materialize(rows.toDF("basket", "item").dropna().distinct())
-        sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-        # One row per power of two, so 64 at most.
-        by_magnitude = dict(sizes.groupBy(F.ceil(F.log2("size"))).count().collect())
-        limit = _small_basket_limit(by_magnitude, small_basket)
-        self.count: int = sum(by_magnitude.values())
-        self.most_bulk: int = _baskets_beyond(limit, by_magnitude)
-        self.has_bulk: bool = self.most_bulk > 0
-
+        sizes, is_bulk = contents.groupBy("basket").agg(F.count("*").alias("size")), F.col("size") > small_basket
+        self.count, self.bulk_count = sizes.agg(F.count("*"), F.count_if(is_bulk)).first()
+        self.has_bulk: bool = self.bulk_count > 0
         if self.has_bulk:
-            bulk = number_rows(sizes.where(F.col("size") > limit), ["size", "basket"], "bulk_no")
+            bulk = materialize(number_rows(sizes.where(is_bulk), ["size", "basket"], "bulk_no", 1, self.bulk_count))
             contents = attach(contents, Lookup(bulk, ["basket"], {"bulk_no": "bulk_no", "bulk_size": "size"}))
         else:
             contents = contents.withColumns(dict.fromkeys(["bulk_no", "bulk_size"], F.lit(None).cast("long")))
-        items = contents.groupBy("item").agg(
-            F.count("*").alias("baskets"),
-            F.sort_array(F.collect_list("bulk_no")).alias("bulk"),
-            F.zeroifnull(F.sum(F.col("bulk_size") - 1)).alias("bulk_company"),
+        self.items = materialize(
+            contents.groupBy("item").agg(
+                F.count("*").alias("baskets"),
+                F.count("bulk_no").alias("bulk"),
+                F.zeroifnull(F.sum(F.col("bulk_size") - 1)).alias("bulk_company"),
+            )
         )
-        small = (
-            contents.where(F.isnull("bulk_no"))
+        self.bulk_members = contents.where(F.isnotnull("bulk_no")).select("bulk_no", "item")
+        self._small_members = contents.where(F.isnull("bulk_no")).select("basket", "item")
+
+    def small_basket_pairs(self, min_baskets: int = 1) -> DataFrame:
+        """Each small ``basket``'s pairs of the items that are in at least ``min_baskets``, the lower item first.
+
+        Both come with their numbers of baskets and bulk baskets. Equal baskets are listed once, with their ``copies``.
+        """
+        firsts = (
+            self._frequent(self._small_members, min_baskets)
             .groupBy("basket")
-            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .agg(F.sort_array(F.collect_list(F.struct("item", "baskets", "bulk"))).alias("items"))
             .where(F.size("items") > 1)
             .groupBy("items")
-            .agg(F.count("*").alias("copies"))
-            .withColumn("basket", F.monotonically_increasing_id())
+            .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+            .repartition(shuffle_partitions(self.items.sparkSession), "basket")
+            .select("*", F.posexplode("items").alias("place", "end_1"))
         )
-        self.items, self._small = map_concurrently(rows.sparkSession, materialize, [items, small])
-
-    def small_basket_pairs(self) -> DataFrame:
-        """``(basket, copies, item_1, item_2)``, the lower item first. Equal baskets list their pairs only once."""
-        firsts = spread(self._small).select("*", F.posexplode("items").alias("place", "item_1"))
-        later = F.slice("items", F.col("place") + 2, F.size("items"))
-        return firsts.select("basket", "copies", "item_1", F.explode(later).alias("item_2"))
+        pairs = firsts.withColumn("end_2", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
+        ends = (f"end_{end}.{name} AS {name}_{end}" for name in ("item", "baskets", "bulk") for end in (1, 2))
+        return pairs.selectExpr("basket", "copies", *ends)
+
+    def in_bulk_baskets(self, pairs: DataFrame) -> DataFrame:
+        """Each pair once per ``bulk_no`` that holds both items. Only those of the item with fewer are tried."""
+        ends = _by_rarity("item_1", "bulk_1"), _by_rarity("item_2", "bulk_2")
+        rarer, other = F.least(*ends)["item"], F.greatest(*ends)["item"]
+        possible = pairs.where("bulk_1 > 0 AND bulk_2 > 0")
+        tried = attach(possible, Lookup(self.bulk_members, {"item": rarer}, ["bulk_no"]))
+        both = Lookup(self.bulk_members, {"item": other, "bulk_no": "bulk_no"}, {"holds_both": F.lit(True)})
+        return attach(tried, both).where("holds_both").drop("holds_both")
+
+    def candidate_pairs(self, min_baskets: int) -> DataFrame:
+        """The pairs that would reach ``min_baskets`` if they shared all the bulk baskets that they could.
+
+        ``baskets`` is the number of small baskets that they share.
+        """
+        described = [*_PAIR, *_OWN_BASKETS, *_OWN_BULK]
+        sightings = self.small_basket_pairs(min_baskets).select(*described, "copies")
+        if self.bulk_count >= min_baskets:
+            sightings = sightings.union(self._bulk_only_candidates(min_baskets).select(*described, F.lit(0)))
+        counted = sightings.groupBy(*described).agg(F.sum("copies").alias("baskets"))
+        return counted.where(F.col("baskets") + F.least(*_OWN_BULK) >= min_baskets)
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs ``(item_1, item_2)`` that share at least ``min_baskets``.
 
-        ``baskets`` is the number shared and ``bulk`` lists the bulk ones; ``baskets_1`` and ``baskets_2`` count each
-        item's own.
+        ``baskets`` is the number shared; ``baskets_1`` and ``baskets_2`` count each item's own.
         """
-        sightings = self.small_basket_pairs().select("item_1", "item_2", "copies")
-        if self.has_bulk:
-            sightings = sightings.union(self._bulk_only_candidates(min_baskets).withColumn("copies", F.lit(0)))
-        candidates = materialize(
-            sightings.groupBy("item_1", "item_2")
-            .agg(F.sum("copies").alias("baskets"))
-            .where(F.col("baskets") + self.most_bulk >= min_baskets)
-        )
-        first = Lookup(self.items, {"item": "item_1"}, {"baskets_1": "baskets", "bulk_1": "bulk"})
-        second = Lookup(self.items, {"item": "item_2"}, {"baskets_2": "baskets", "bulk_2": "bulk"})
-        return (
-            attach(candidates, first, second)
-            .withColumn("bulk", F.array_intersect("bulk_1", "bulk_2"))
-            .withColumn("baskets", F.col("baskets") + F.size("bulk"))
-            .where(F.col("baskets") >= min_baskets)
-            .drop("bulk_1", "bulk_2")
-        )
+        if not self.has_bulk:
+            return self.candidate_pairs(min_baskets)
+        candidates = materialize(self.candidate_pairs(min_baskets))
+        in_bulk = self.in_bulk_baskets(candidates).drop("bulk_no").withColumn("baskets", F.lit(1))
+        totals = candidates.unionByName(in_bulk).groupBy(*candidates.drop("baskets").columns)
+        return totals.agg(F.sum("baskets").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
     def frequent_itemsets(self, min_baskets: int, max_size: int) -> DataFrame:
         """``(items, baskets)`` for all sets of two to ``max_size`` items that lie within at least ``min_baskets``.
@@ -99,8 +112,8 @@ class Baskets:
         are taken rarest first, so that a best seller is never the stem that many others extend.
         """
         pairs = materialize(self.frequent_pairs(min_baskets))
-        found = [pairs.select(F.array("item_1", "item_2").alias("items"), "baskets")]
-        occurrences = self._occurrences_of(pairs)
+        found = [pairs.select(F.array(*_PAIR).alias("items"), "baskets")]
+        occurrences = self._occurrences_of(pairs, min_baskets)
         for size in range(3, max_size + 1):
             members = [f"item_{place}" for place in range(1, size + 1)]
             candidates = _extend(materialize(occurrences), members)
@@ -112,21 +125,27 @@ class Baskets:
             occurrences = attach(candidates, Lookup(frequent, members, ["baskets"])).dropna().drop("baskets")
         return reduce(DataFrame.union, found)
 
+    def _frequent(self, members: DataFrame, min_baskets: int) -> DataFrame:
+        """The members whose item is in at least ``min_baskets``, with its numbers of ``baskets`` and ``bulk`` ones."""
+        described = attach(members, Lookup(self.items, ["item"], ["baskets", "bulk"]))
+        return described.where(F.col("baskets") >= min_baskets)
+
     def _bulk_only_candidates(self, min_baskets: int) -> DataFrame:
         """The pairs that could reach ``min_baskets`` without any small basket.
 
         Such a pair shares a basket that is not among either item's ``min_baskets - 1`` largest, so those are skipped.
-        One giant basket therefore yields no pair at all.
+        One giant basket therefore yields no pair at all, and nor do any number of disjoint ones.
         """
-        spare = F.size("bulk") - min_baskets + 1
-        members = self.items.where(spare > 0).select(F.explode(F.slice("bulk", 1, spare)).alias("bulk_no"), "item")
-        return meet_in_bulk_baskets(members).where("item_1 < item_2").select("item_1", "item_2")
+        from_largest = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("bulk_no")))
+        members = self._frequent(self.bulk_members, min_baskets).where(F.col("bulk") >= min_baskets)
+        spare = members.withColumn("place", from_largest).where(F.col("place") >= min_baskets).drop("place")
+        return meet_in_blocks(materialize(spare), ["bulk_no"]).where("item_1 < item_2")
 
-    def _occurrences_of(self, pairs: DataFrame) -> DataFrame:
+    def _occurrences_of(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
         """Each pair in each of its baskets, the rarer item first; ``weight`` counts the last item's baskets."""
-        columns = ["item_1", "item_2", "baskets_1", "baskets_2"]
-        in_small = attach(self.small_basket_pairs(), Lookup(pairs, columns[:2], columns[2:])).dropna()
-        in_bulk = pairs.withColumn("bulk_no", F.explode("bulk")).select(-F.col("bulk_no"), F.lit(1), *columns)
+        listed = attach(self.small_basket_pairs(min_baskets), Lookup(pairs, _PAIR, ["baskets"])).dropna()
+        in_small = listed.selectExpr("'small ' || basket AS basket", "copies", *_PAIR, *_OWN_BASKETS)
+        in_bulk = self.in_bulk_baskets(pairs).selectExpr("'bulk ' || bulk_no", "1", *_PAIR, *_OWN_BASKETS)
         ends = _by_rarity("item_1", "baskets_1"), _by_rarity("item_2", "baskets_2")
         return in_small.union(in_bulk).select(
             "basket",
@@ -137,17 +156,6 @@ class Baskets:
         )
 
 
-def _small_basket_limit(by_magnitude: dict[int, int], limit: int) -> int:
-    """Double the limit until no more baskets exceed it than it allows items, which bounds both kinds of list."""
-    while _baskets_beyond(limit, by_magnitude) > limit:
-        limit *= 2
-    return limit
-
-
-def _baskets_beyond(limit: int, by_magnitude: dict[int, int]) -> int:
-    return sum(count for magnitude, count in by_magnitude.items() if 2**magnitude > limit)
-
-
 def _by_rarity(item: str, baskets: str) -> Column:
     return F.struct(F.col(baskets).alias("weight"), F.col(item).alias("item"))
 
@@ -155,30 +163,8 @@ def _by_rarity(item: str, baskets: str) -> Column:
 def _extend(occurrences: DataFrame, members: list[str]) -> DataFrame:
     """Occurrences of the sets ``members``, from those of the sets that are one item smaller."""
     *stem, last, added = members
-    shorter = spread(occurrences).withColumnRenamed("weight", "last_weight").drop("copies")
     return (
-        shorter.join(occurrences.withColumnRenamed(last, added), ["basket", *stem])
-        .where(_by_rarity(last, "last_weight") < _by_rarity(added, "weight"))
-        .drop("last_weight")
+        meet_in_blocks(occurrences.withColumnRenamed(last, "last"), ["basket", "copies", *stem])
+        .where(_by_rarity("last_1", "weight_1") < _by_rarity("last_2", "weight_2"))
+        .selectExpr("basket", "copies", *stem, f"last_1 AS {last}", f"last_2 AS {added}", "weight_2 AS weight")
     )
-
-
-def meet_in_bulk_baskets(members: DataFrame) -> DataFrame:
-    """Match rows with the same ``bulk_no``; their other columns get the suffixes ``_1`` and ``_2``.
-
-    Each basket is cut into a grid of tiles, so that its work spreads over all shuffle partitions.
-    """
-    partitions = shuffle_partitions(members.sparkSession)
-    grid_side = math.isqrt(4 * partitions)
-    tile = ["bulk_no", "tile_1", "tile_2"]
-    others = members.drop("bulk_no").columns
-
-    def tiled(own: int, other: int) -> DataFrame:
-        return members.select(
-            "bulk_no",
-            F.pmod(F.hash(*others), grid_side).alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), F.lit(grid_side - 1))).alias(f"tile_{other}"),
-            *(F.col(name).alias(f"{name}_{own}") for name in others),
-        ).repartition(partitions, *tile)
-
-    return tiled(1, 2).join(tiled(2, 1).hint("merge"), tile).drop("tile_1", "tile_2")

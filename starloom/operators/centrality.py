@@ -11,7 +11,8 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.baskets import Baskets, meet_in_bulk_baskets
+from starloom.operators.baskets import Baskets
+from starloom.operators.blocks import meet_in_blocks
 from starloom.operators.flows import flow_along
 from starloom.operators.lookup import Lookup, attach
 from starloom.sources.scratch import materialize
@@ -21,18 +22,19 @@ _STEPS_PER_CHECKPOINT = 4
 
 def rank_items(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(item, neighbours, score)``. Scores start equal and sum to 1; items without neighbours share theirs evenly."""
-    weights = baskets.small_basket_pairs().groupBy("item_1", "item_2").agg(F.sum("copies").alias("weight"))
-    edges = materialize(weights.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (item, neighbour)", "weight"))
-    nodes = materialize(_describe_items(baskets, edges).withColumn("node", F.monotonically_increasing_id()))
+    sightings = baskets.small_basket_pairs().groupBy("item_1", "item_2", "bulk_1", "bulk_2")
+    pairs = materialize(sightings.agg(F.sum("copies").alias("weight")))
+    nodes = materialize(_describe_items(baskets, pairs).withColumn("node", F.monotonically_increasing_id()))
     size, isolated = nodes.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
-    linked, most_nodes = nodes.where("neighbours > 0"), size + baskets.most_bulk
+    linked, most_nodes = nodes.where("neighbours > 0"), size + baskets.bulk_count
+    pooled = attach(baskets.bulk_members, Lookup(nodes, ["item"], ["node", "strength"]))
 
     # What every item gets without a link. It is the whole score of the isolated ones, so they need no rows.
     base = 1 / max(size, 1)
     scores = linked.select("node", F.lit(base).alias("value"))
     with (
-        flow_along(_payments(edges, linked), most_nodes) as pay,
-        flow_along(_withdrawals(linked), most_nodes) if baskets.has_bulk else nullcontext() as withdraw,
+        flow_along(_payments(_both_ways(pairs), linked, pooled), most_nodes) as pay,
+        flow_along(_withdrawals(linked, pooled), most_nodes) if baskets.has_bulk else nullcontext() as withdraw,
     ):
         for step in range(1, iterations + 1):
             base = (1 - damping + damping * isolated * base) / max(size, 1)
@@ -43,47 +45,52 @@ def rank_items(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     return nodes.join(scores, "node", "left").select("item", "neighbours", F.nvl("value", F.lit(base)).alias("score"))
 
 
-def _payments(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (item, neighbour)", "weight")
+
+
+def _payments(edges: DataFrame, nodes: DataFrame, pooled: DataFrame) -> DataFrame:
     """The share of each item's score that goes to a neighbour or into a pool.
 
     An item draws its pools whole, so a negative share to itself takes back what it paid in.
     """
     senders = Lookup(nodes, ["item"], ["node", "strength"])
     receivers = Lookup(nodes, {"item": "neighbour"}, {"target": "node"})
-    pooled = nodes.where(F.size("bulk") > 0)
     return (
         attach(edges, senders, receivers)
         .selectExpr("node", "target", "weight / strength AS share")
-        .union(pooled.withColumn("pool", F.explode("bulk")).selectExpr("node", "-pool", "1 / strength"))
-        .union(pooled.selectExpr("node", "node", "-size(bulk) / strength"))
+        .union(pooled.selectExpr("node", "-bulk_no", "1 / strength"))
+        .union(nodes.where("bulk > 0").selectExpr("node", "node", "-bulk / strength"))
     )
 
 
-def _withdrawals(nodes: DataFrame) -> DataFrame:
+def _withdrawals(nodes: DataFrame, pooled: DataFrame) -> DataFrame:
     """Each item keeps what was paid to it, and draws every pool that it is in."""
-    from_pools = nodes.withColumn("pool", F.explode("bulk")).selectExpr("-pool", "node")
+    from_pools = pooled.selectExpr("-bulk_no", "node")
     return nodes.selectExpr("node", "node AS target").union(from_pools).withColumn("share", F.lit(1.0))
 
 
-def _describe_items(baskets: Baskets, edges: DataFrame) -> DataFrame:
-    """Each item's ``bulk`` baskets, its ``strength`` (the sum of its weights) and its number of ``neighbours``."""
-    items, is_extra = baskets.items.withColumn("bulk_neighbours", F.lit(0)), F.lit(True)
+def _describe_items(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """Each item's number of ``bulk`` baskets, its ``strength`` (the sum of its weights) and its ``neighbours``."""
+    parts = baskets.items.selectExpr("item", "bulk", "bulk_company AS strength", "0L AS neighbours")
+    parts = parts.union(_both_ways(pairs).selectExpr("item", "0", "weight", "1"))
     if baskets.has_bulk:
-        items = attach(items, Lookup(_bulk_neighbours(items), ["bulk"], ["bulk_neighbours"]))
-        ends = (Lookup(baskets.items, {"item": end}, {f"{end}_bulk": "bulk"}) for end in ("item", "neighbour"))
-        edges = attach(edges, *ends)
-        is_extra = ~F.arrays_overlap("item_bulk", "neighbour_bulk")
-    small = edges.groupBy("item").agg(F.sum("weight").alias("weight"), F.count_if(is_extra).alias("extra"))
-    return (
-        items.join(small, "item", "left")
-        .fillna(0)
-        .selectExpr("item", "bulk", "weight + bulk_company AS strength", "extra + bulk_neighbours AS neighbours")
-    )
+        also_in_bulk = baskets.in_bulk_baskets(pairs).drop("bulk_no").distinct()
+        counted_twice = _both_ways(also_in_bulk).selectExpr("item", "0", "0", "-1")
+        in_bulk = _bulk_neighbours(baskets.bulk_members).selectExpr("item", "0", "0", "neighbours")
+        parts = parts.union(counted_twice).union(in_bulk)
+    return parts.groupBy("item").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+
 
+def _bulk_neighbours(members: DataFrame) -> DataFrame:
+    """Items in the same bulk baskets have the same neighbours there, so classes of them are matched, not items.
 
-def _bulk_neighbours(items: DataFrame) -> DataFrame:
-    """Items in the same bulk baskets have the same neighbours there, so classes of them are matched, not items."""
-    classes = materialize(items.where(F.size("bulk") > 0).groupBy("bulk").count())
-    met = meet_in_bulk_baskets(classes.withColumn("bulk_no", F.explode("bulk")))
-    once = met.where(F.col("bulk_no") == F.array_min(F.array_intersect("bulk_1", "bulk_2")))
-    return materialize(once.groupBy(F.col("bulk_1").alias("bulk")).agg((F.sum("count_2") - 1).alias("bulk_neighbours")))
+    A class is known by two sums of 64-bit hashes of its baskets.
+    """
+    sums = (F.sum(F.xxhash64(F.lit(seed), "bulk_no").cast("decimal(28, 0)")) for seed in (1, 2))
+    items = materialize(members.groupBy("item").agg(F.concat_ws(":", *sums).alias("class")))
+    classes = materialize(items.groupBy("class").agg(F.min("item").alias("item"), F.count("*").alias("size")))
+    met = meet_in_blocks(materialize(attach(members, Lookup(classes, ["item"], ["size"])).dropna()), ["bulk_no"])
+    counts = met.drop("bulk_no").distinct().groupBy("item_1").agg((F.sum("size_2") - 1).alias("neighbours"))
+    by_class = materialize(classes.join(counts, F.col("item") == F.col("item_1")))
+    return attach(items, Lookup(by_class, ["class"], ["neighbours"]))

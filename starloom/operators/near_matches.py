@@ -17,6 +17,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.blocks import meet_in_blocks
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.sizing import spread
 from starloom.sources.scratch import materialize
@@ -48,7 +49,7 @@ def near_matches(texts: DataFrame, small_block: int = SMALL_BLOCK) -> DataFrame:
         if crowded.isEmpty():
             break
         entries = _without_shared_ends(crowded)
-    return _compare_within_blocks(reduce(DataFrame.union, settled))
+    return _compare_within_blocks(reduce(DataFrame.union, settled), small_block)
 
 
 def _deletion_blocks(entries: DataFrame) -> DataFrame:
@@ -123,11 +124,11 @@ def _shared_start(text: Column) -> Column:
     return F.greatest(F.array_position(agreement, False) - 1, F.lit(0)).cast("int")
 
 
-def _compare_within_blocks(blocks: DataFrame) -> DataFrame:
-    # Size estimates ignore that each text has many blocks, so without the hint Spark might broadcast one side.
-    left, right = blocks.toDF("block", "smaller"), blocks.toDF("block", "larger").hint("merge")
+def _compare_within_blocks(blocks: DataFrame, tile_size: int) -> DataFrame:
+    """Deletion blocks can be of any size, as when many texts differ only in the same two places, so they are tiled."""
     return (
-        left.join(right, "block")
+        meet_in_blocks(materialize(blocks), ["block"], tile_size)
+        .withColumnsRenamed({"value_1": "smaller", "value_2": "larger"})
         .where("smaller < larger")
         .select("smaller", "larger", F.levenshtein("smaller", "larger", MAX_DISTANCE).cast("long").alias("distance"))
         .where("distance > 0")

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.sizing import shuffle_partitions
+from starloom.operators.sizing import broadcast_limit, shuffle_partitions
 from starloom.sources.scratch import materialize
 
 # monotonically_increasing_id() is documented to hold the partition above, and the row's index in, its low 33 bits.
 _INDEX_BITS = 33
+_ROW_BYTES = 256
 
 
 class SortedRows:
@@ -92,6 +93,15 @@ def _range_so_far() -> WindowSpec:
     return Window.partitionBy("_range").orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Add a column that numbers the rows from ``start`` without gaps, in the given order."""
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, most_rows: int | None = None
+) -> DataFrame:
+    """Add a column that numbers the rows from ``start`` without gaps, in the given order.
+
+    ``most_rows`` is a counted bound, if the caller has one. Rows that are few enough to broadcast are numbered by one
+    task, without being written first.
+    """
+    if most_rows is not None and most_rows * _ROW_BYTES <= broadcast_limit(rows.sparkSession):
+        in_order = rows.repartition(1).sortWithinPartitions(*order)
+        return in_order.withColumn(name, F.monotonically_increasing_id() + start)
     return SortedRows(rows, order).numbered(name, start)

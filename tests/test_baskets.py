@@ -66,3 +66,17 @@ def test_a_giant_basket_is_never_expanded_into_pairs(spark):
     baskets = Baskets(giant.union(table(spark, "basket string, item long", [("small", 5), ("small", 7)])))
     assert rows_of(baskets.frequent_pairs(2), "item_1", "item_2", "baskets") == [(5, 7, 2)]
     assert rows_of(rank_items(baskets, 1).select("neighbours").distinct()) == [(199_999,)]
+
+
+def test_many_disjoint_bulk_baskets_list_no_pairs(spark):
+    baskets = Baskets(spark.range(257 * 500).selectExpr("id div 500 AS basket", "id AS item"))
+    assert baskets.bulk_count == 257
+    assert baskets.small_basket_pairs().isEmpty() and baskets.candidate_pairs(2).isEmpty()
+
+
+def test_a_bulk_basket_does_not_make_other_rare_pairs_candidates(spark):
+    ring = [(str(number), (number + step) % 50) for number in range(50) for step in (0, 1)]
+    rows = [*ring, ("rare", 7), ("rare", 99), *(("bulk", item) for item in (0, 1, *range(100, 120)))]
+    baskets = Baskets(table(spark, "basket string, item long", rows), small_basket=8)
+    assert baskets.small_basket_pairs(2).count() == 50
+    assert rows_of(baskets.candidate_pairs(2), "item_1", "item_2") == [(0, 1)]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.asof import attach_as_of
+from starloom.operators.blocks import meet_in_blocks
 from starloom.operators.components import component_roots
 from starloom.operators.dedup import keep_first, keep_last
 from starloom.operators.flows import flow_along
@@ -173,3 +174,10 @@ def test_near_matches_in_a_crowd_that_shares_a_long_start_and_end(spark):
     ]
     texts = table(spark, "name string", [(start + middle + end,) for middle in middles])
     assert rows_of(near_matches(texts, small_block=8)) == sorted(expected)
+
+
+def test_a_crowded_block_is_spread_over_all_tasks(as_if_large):
+    rows = as_if_large.range(310).selectExpr("greatest(id - 299, 0) AS block", "id AS value")
+    met = meet_in_blocks(rows, ["block"], tile_size=20).withColumn("task", F.spark_partition_id()).collect()
+    assert len(met) == len({row[:3] for row in met}) == 300**2 + 10
+    assert max(Counter(row.task for row in met).values()) < 0.35 * len(met)
