@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starloom.sources.csv_files import FAULTS, CsvFiles, Layout
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.warehouse import Snapshot, Warehouse
 
 STAGING = "staged_lines"
@@ -24,10 +24,11 @@ def stage_with_quarantine(files: CsvFiles, layout: Layout, warehouse: Warehouse)
         .withColumn("reason", gravest_fault)
         .select("file_id", "record_no", "reason", F.when(~is_good, F.col("raw")).alias("raw"), *layout.names)
     )
-    checked = materialize(files.with_line_numbers(records))
-    return warehouse.replace(
-        {
-            STAGING: checked.where(is_good).select("file_id", "line_no", *layout.names),
-            QUARANTINE: checked.where(~is_good).select("file_id", "line_no", "reason", "raw"),
-        }
-    )
+    with scratch_scope(warehouse.spark):
+        checked = materialize(files.with_line_numbers(records))
+        return warehouse.replace(
+            {
+                STAGING: checked.where(is_good).select("file_id", "line_no", *layout.names),
+                QUARANTINE: checked.where(~is_good).select("file_id", "line_no", "reason", "raw"),
+            }
+        )

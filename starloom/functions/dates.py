@@ -1,6 +1,6 @@
 """Reading dates from text, and calendar attributes.
 
-Nothing here depends on the session's time zone, locale, ANSI mode or time parser policy.
+Nothing here depends on the session's time zone, locale or ANSI mode.
 """
 
 from __future__ import annotations
@@ -21,8 +21,11 @@ _OPTIONAL_TIME = r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
 def parse_date(text: Column | str, style: Column | str, allow_time: bool = False) -> Column:
     """The date that ``text`` spells in ``style``; null for impossible dates and any other text.
 
-    ``style`` is one of `DATE_STYLES`, or a column that names one for each row. Other styles are never tried.
+    ``style`` is one of `DATE_STYLES`, or a column that names one for each row. Other styles are never tried. It may
+    also be a Spark datetime pattern such as ``d-MMM-yyyy`` or ``M/d/yy HH:mm``, in which ``yy`` counts from 2000.
     """
+    if isinstance(style, str) and style not in DATE_STYLES:
+        return F.try_to_date(text, style)
     style = F.lit(style)
     separator = F.substring(style, 2, 1)
 

@@ -50,11 +50,15 @@ def null_if_marker(field: Column, markers: Sequence[str] = MISSING_MARKERS) -> C
     return F.when(~field.isin(*markers), field)
 
 
-def parse_whole_number(text: Column) -> Column:
-    """An optional sign and digits within 64 bits, as a long; null for other text."""
+def parse_whole_number(text: Column, lenient: bool = False) -> Column:
+    """An optional sign and digits within 64 bits, as a long; null for other text. ``lenient`` also takes ' 2.0'."""
+    if lenient:
+        text = F.regexp_replace(F.trim(text), r"\.0*+\z", "")
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long"))
 
 
-def parse_number(text: Column) -> Column:
-    """A decimal number with an optional exponent, as a double; null for other text, such as 'inf' or ' 1'."""
+def parse_number(text: Column, lenient: bool = False) -> Column:
+    """A decimal number with an optional exponent, as a double; null for other text. ``lenient`` also takes ' 1'."""
+    if lenient:
+        text = F.trim(text)
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))

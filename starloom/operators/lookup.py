@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.hashing import key_hash
-from starloom.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
+from starloom.operators.sizing import broadcast_limit, estimated_bytes, fits_broadcast, shuffle_partitions
 
 _SAMPLE_BYTES = 32 * 2**20
 _MIN_SAMPLE_FRACTION = 0.001
@@ -32,13 +32,15 @@ class Lookup:
 
     ``on`` maps the table's key columns to the rows' columns or expressions, and ``take`` maps output names to the
     table's columns or expressions. A plain list stands for columns of the same name. With ``match_nulls`` a null key
-    finds the member whose key is null.
+    finds the member whose key is null. ``counted_bytes`` is the size in memory of a table that compresses so well
+    that Spark's estimate from its files would be far too low.
     """
 
     table: DataFrame
     on: Mapping[str, Column | str] | Sequence[str]
     take: Mapping[str, Column | str] | Sequence[str]
     match_nulls: bool = False
+    counted_bytes: int = 0
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -75,6 +77,8 @@ class _Join:
         self.outputs = {name: f"{prefix}_value{number}" for number, name in enumerate(take)}
         self.table = lookup.table.select(*on, *take.values()).toDF(*self.table_keys, *self.outputs.values())
         self.is_broadcast = fits_broadcast(self.table)
+        if self.is_broadcast and lookup.counted_bytes > broadcast_limit(self.table.sparkSession):
+            self.is_broadcast, self.table = False, self.table.hint("merge")
         equals = " <=> " if lookup.match_nulls else " = "
         self._condition = F.expr(" AND ".join(map(equals.join, zip(self.row_keys, self.table_keys))))
 
@@ -98,7 +102,8 @@ class _Join:
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         copies = with_salts(self.table, key_hash(*self.table_keys)).withColumn("_copy", every_salt)
         same_salt = F.col("_salt") == F.col("_copy")
-        return salted.join(copies, self._condition & same_salt, "left").drop("_salts", "_salt", "_copy")
+        joined = salted.join(copies.hint("merge"), self._condition & same_salt, "left")
+        return joined.drop("_salts", "_salt", "_copy")
 
 
 def _as_columns(columns: Mapping[str, Column | str] | Sequence[str]) -> dict[str, Column]:

@@ -21,12 +21,14 @@ from starloom.functions.fields import MISSING_MARKERS, null_if_marker, parse_num
 from starloom.functions.flags import names_that_apply
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.ordering import number_rows
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_counted
 
 # A block spans 2^15 record numbers, which is about 10 MB of a sales export.
 _BLOCK_BITS = 15
 # A column's first value is nearly always among this many records at the top of its file.
 _TOP_RECORDS = 16
+# What a record needs to know about its file: its name, the places of the columns and the date styles.
+_FILE_ROW_BYTES = 512
 
 # What can be wrong with a record, most serious first. The first two concern its whole file.
 FAULTS = ("missing_header", "unclosed_quote", "too_long", "bad_number", "bad_date")
@@ -43,11 +45,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns to read, the values that mean "missing", and the date style if it is not to be detected."""
+    """The columns to read, the values that mean "missing", and the date style if it is not to be detected.
+
+    With ``lenient_numbers``, numbers may have spaces around them, and whole numbers zeros after a decimal point.
+    """
 
     fields: tuple[Field, ...]
     markers: tuple[str, ...] = MISSING_MARKERS
     date_style: str | None = None
+    lenient_numbers: bool = False
 
     @property
     def names(self) -> list[str]:
@@ -75,7 +81,7 @@ class CsvFiles:
         has_content = ~F.equal_null(F.length("raw"), F.lit(0))
         self._records = records.select("file_id", "record_no", "raw").where(has_content)
         self._blocks = materialize(_summarize_blocks(records, has_content))
-        self._files = materialize(_summarize_files(self._blocks))
+        self._files, self._file_count = materialize_counted(_summarize_files(self._blocks))
 
     def files(self) -> DataFrame:
         """One row per file: its ``header`` and ``raw_header``, its non-empty ``records``, and ``unclosed_quote``."""
@@ -88,8 +94,8 @@ class CsvFiles:
         return chosen
 
     def data_records(self) -> DataFrame:
-        """The data records, ``raw`` and as an array of ``fields``, with their file's ``header``."""
-        return self._data_records(self._files).select("file_id", "record_no", "raw", "header", "fields")
+        """The data records, ``raw`` and as an array of ``fields``."""
+        return self._data_records(self._files.select("file_id", "header_no")).drop("header_no")
 
     def with_line_numbers(self, rows: DataFrame) -> DataFrame:
         """Given one row per data record, swap its ``record_no`` for a ``line_no`` that counts from 1 in each file."""
@@ -112,7 +118,7 @@ class CsvFiles:
 
     def typed(self, layout: Layout) -> DataFrame:
         """The data records with the layout's columns parsed, a flag for each of `FAULTS`, and ``too_short``."""
-        parsed = {field.name: _parse(field) for field in layout.fields if field.kind != "string"}
+        parsed = {field.name: _parse(field, layout) for field in layout.fields if field.kind != "string"}
         records = self._text(self._styled_files(layout), layout)
         return records.withColumns({f"{name}_parsed": value for name, value in parsed.items()}).select(
             "file_id",
@@ -148,7 +154,8 @@ class CsvFiles:
 
     def _data_records(self, files: DataFrame) -> DataFrame:
         """The data records of just the given files, with those files' columns."""
-        records = attach(self._records, Lookup(files, ["file_id"], files.drop("file_id").columns))
+        about_files, size = files.drop("file_id").columns, self._file_count * _FILE_ROW_BYTES
+        records = attach(self._records, Lookup(files, ["file_id"], about_files, counted_bytes=size))
         return records.where("record_no > header_no").withColumn("fields", split_record("raw"))
 
     def _text(self, files: DataFrame, layout: Layout) -> DataFrame:
@@ -232,13 +239,13 @@ def _detect_styles(files: DataFrame, records: DataFrame, names: list[str]) -> Da
     return materialize(files.join(firsts, "file_id", "left").select(*files.columns, *styles, lacks_dates))
 
 
-def _parse(field: Field) -> Column:
+def _parse(field: Field, layout: Layout) -> Column:
     text = F.col(field.name)
     if field.kind == "long":
-        return parse_whole_number(text)
+        return parse_whole_number(text, layout.lenient_numbers)
     if field.kind == "double":
-        return parse_number(text)
-    return parse_date(text, F.col(style_column(field.name)), allow_time=True)
+        return parse_number(text, layout.lenient_numbers)
+    return parse_date(text, layout.date_style or F.col(style_column(field.name)), allow_time=True)
 
 
 def _any_unreadable(names: list[str]) -> Column:

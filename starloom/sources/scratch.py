@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.filesystem import Folder
@@ -76,6 +76,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and also return the number of rows without another pass."""
-    path = scratch_path(rows.sparkSession, "table")
-    count = write_counted(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+    written, (count,) = materialize_observed(rows, F.count("*"))
+    return written, count
+
+
+def materialize_observed(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like `materialize`, and also return some aggregates over all rows without another pass."""
+    observed = Observation()
+    named = (aggregate.alias(f"aggregate{number}") for number, aggregate in enumerate(aggregates))
+    written = materialize(rows.observe(observed, *named))
+    return written, [observed.get[f"aggregate{number}"] for number in range(len(aggregates))]

@@ -23,10 +23,11 @@ from tests.support import fetch, rows_of, settings, table
 
 
 @pytest.mark.parametrize("split_bytes", ["97", "1000000"])
-def test_records_survive_splits_inside_quoted_fields(spark, tmp_path, split_bytes):
-    draw = random.Random(6)
+def test_records_survive_splits_inside_quoted_fields(either_session, tmp_path, split_bytes):
+    spark, draw = either_session, random.Random(6)
     fields = ["", "é", '48" wide', '"a,b"', '"\n"', '"""\n"",\n\n"', '"x\r\ny"', '"' + "no quotes here\n" * 30 + '"']
-    text = "".join(",".join(draw.choices(fields, k=3)) + draw.choice(["\n", "\r\n", "\n\n"]) for _ in range(60)) + "a,b"
+    fields, line_ends = [*fields, '"\r"', '"é\r\ry\n\r"'], ["\n", "\r\n", "\n\n", "\r", "\r\r\n"]
+    text = "".join(",".join(draw.choices(fields, k=3)) + draw.choice(line_ends) for _ in range(90)) + "a,b"
     (tmp_path / "file.csv").write_bytes(text.encode("latin-1"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         records = read_records(spark, str(tmp_path)).where("length(raw) > 0").orderBy("record_no")

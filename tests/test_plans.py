@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from starloom.deliveries.inspection import count_null_tokens
 from starloom.operators.flows import flow_along
 from starloom.plans.dimensions import find_members
 from starloom.plans.facts import build_fact
@@ -54,6 +55,12 @@ def test_csv_records_are_parsed_without_a_shuffle(spark, small_data):
     assert "hashpartitioning" not in plan_of(CsvFiles(export_records(spark, small_data)).typed(EXPORT))
 
 
+def test_many_files_are_not_broadcast_however_well_they_compress(spark):
+    records = spark.range(60_000).selectExpr("id div 2 AS file_id", "id % 2 AS record_no", "binary('Sales') AS raw")
+    files = CsvFiles(records)
+    assert "Broadcast" not in plan_of(files.text(EXPORT)) + plan_of(count_null_tokens(files))
+
+
 def test_a_report_pushes_its_columns_and_filters_to_the_scan(spark, small_data):
     plan = plan_of(margins(StoredStar(spark, small_data)))
     assert columns_read(plan) == ["id_producto", "id_cliente", "monto_ventas", "desceunto", "ganancia"]
