@@ -8,12 +8,13 @@ files are never changed or removed, so a reader keeps a consistent star for as l
 from __future__ import annotations
 
 import json
+import logging
 import math
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,12 @@ from pyspark.sql.types import StructType
 
 from starloom.concurrency import map_concurrently
 from starloom.errors import WarehouseError
+from starloom.retries import with_retry
 from starloom.sources.filesystem import Folder
 from starloom.sources.scratch import scratch_path, write_counted
 
+log = logging.getLogger(__name__)
+
 CATALOG_PREFIX = "catalog:"
 
 # Beyond this many appended folders the small ones are merged, so that a stream's table stays quick to open.
@@ -110,13 +114,16 @@ class Warehouse:
     def _publish(self, base: Manifest, change: Change) -> None:
         """Add the next manifest. Jobs may publish side by side as long as they write different tables."""
         while True:
-            latest = self._latest()
-            contested = [table for table in change.staged if latest.tables.get(table) != base.tables.get(table)]
-            if contested:
-                raise WarehouseError(f"Another job changed {', '.join(contested)} in the meantime")
+            latest = self._latest_uncontested(base, change)
             if self._claim(Manifest(latest.version + 1, latest.tables | change.staged, latest.marks | change.marks)):
                 return
 
+    def _latest_uncontested(self, base: Manifest, change: Change) -> Manifest:
+        latest = self._latest()
+        if contested := [table for table in change.staged if latest.tables.get(table) != base.tables.get(table)]:
+            raise WarehouseError(f"Another job changed {', '.join(contested)} in the meantime")
+        return latest
+
     def _claim(self, manifest: Manifest) -> bool:
         # Renaming a folder never overwrites one that has content, so only one claimant's file gets the final name.
         draft, content = f"_versions/.draft-{uuid.uuid4().hex}", json.dumps(asdict(manifest))
@@ -130,6 +137,10 @@ def _manifest_file(version: int) -> str:
     return f"_versions/{version:010d}/manifest.json"
 
 
+def _last_name(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 class Snapshot:
     """The tables of a warehouse at one moment, by name."""
 
@@ -148,6 +159,18 @@ class Snapshot:
         stored = self._stored(table)
         return self._scan(stored) if stored else self._warehouse.foreign_table(table)
 
+    def partitions(self, table: str, values: Collection[int]) -> DataFrame | None:
+        """Like `get`, for some partitions of a table that is partitioned by a number. No other folder is opened."""
+        if (stored := self._stored(table)) is None:
+            return None
+        wanted = {f"{stored.partition_by}={value}" for value in values}
+        return self._scan(replace(stored, folders=[name for name in stored.folders if _last_name(name) in wanted]))
+
+    def locations(self) -> dict[str, list[str]]:
+        """The Parquet folders that make up each published table, for tools that read them without this library."""
+        tables = sorted(self._manifest.tables.items())
+        return {table: list(map(self._warehouse.root.path, stored.folders)) for table, stored in tables}
+
     def mark(self, name: str, default: int) -> int:
         """The published value of a progress mark."""
         return self._manifest.marks.get(name, default)
@@ -184,11 +207,11 @@ class Change(Snapshot):
         """Stage several independent tables side by side."""
         map_concurrently(self._warehouse.spark, lambda table: self.replace(table, tables[table]), tables)
 
-    def append(self, table: str, rows: DataFrame) -> int:
-        """Stage ``rows`` as an addition to the table, which may be new, and return their number."""
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Stage ``rows`` as an addition to the table and return their number. ``partition_by`` is for a new table."""
         stored = self._own(table)
         if stored is None:
-            return self.replace(table, rows)
+            return self.replace(table, rows, partition_by)
         added, count = self._write(table, _in_layout(rows, stored), stored.partition_by)
         if count:
             self.staged[table] = self._compacted(table, replace(stored, folders=stored.folders + added.folders))
@@ -200,10 +223,21 @@ class Change(Snapshot):
         if stored is None or stored.partition_by is None:
             raise WarehouseError(f"{table} is not a partitioned table")
         added, _ = self._write(table, _in_layout(rows, stored), stored.partition_by)
-        replaced = {folder.rpartition("/")[2] for folder in added.folders}
-        kept = [folder for folder in stored.folders if folder.rpartition("/")[2] not in replaced]
+        replaced = set(map(_last_name, added.folders))
+        kept = [folder for folder in stored.folders if _last_name(folder) not in replaced]
         self.staged[table] = replace(stored, folders=kept + added.folders)
 
+    def replace_rows(self, table: str, rows: DataFrame, key: str) -> None:
+        """Stage ``rows`` in place of those with the same ``key``. Only the folders that hold such rows are rewritten."""
+        stored = self._own(table)
+        if stored is None or stored.partition_by:
+            raise WarehouseError(f"{table} is not an unpartitioned table")
+        located = self._scan(stored).select(key, F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_folder"))
+        names = {name for (name,) in located.join(rows, key, "left_semi").select("_folder").distinct().collect()}
+        touched = replace(stored, folders=[folder for folder in stored.folders if _last_name(folder) in names])
+        self.staged[table] = replace(stored, folders=[name for name in stored.folders if name not in touched.folders])
+        self.append(table, self._scan(touched).join(rows, key, "left_anti").unionByName(rows))
+
     def _stored(self, table: str) -> StoredTable | None:
         return self.staged.get(table) or super()._stored(table)
 
@@ -214,16 +248,24 @@ class Change(Snapshot):
         return self._stored(table)
 
     def _compacted(self, table: str, stored: StoredTable) -> StoredTable:
-        """Merge the latest folders if there are too many. One that outweighs all later ones is never rewritten."""
-        if stored.partition_by or len(stored.folders) <= MAX_APPENDED_FOLDERS:
-            return stored
-        sizes = [self._warehouse.root.size(folder) for folder in stored.folders]
+        """The table with its latest folders merged if it has too many; a partitioned one, partition by partition."""
+        by_partition: dict[str, list[str]] = {}
+        for folder in stored.folders:
+            by_partition.setdefault(_last_name(folder) if stored.partition_by else "", []).append(folder)
+        merged = (self._merged(table, replace(stored, folders=folders)) for folders in by_partition.values())
+        return replace(stored, folders=[folder for folders in merged for folder in folders])
+
+    def _merged(self, table: str, part: StoredTable) -> list[str]:
+        """Fewer folders with the same rows. One that outweighs all later ones is never rewritten."""
+        if len(part.folders) <= MAX_APPENDED_FOLDERS:
+            return part.folders
+        sizes = [self._warehouse.root.size(folder) for folder in part.folders]
         kept = next((number for number, size in enumerate(sizes) if size <= sum(sizes[number + 1 :])), None)
         if kept is None:
-            return stored
-        latest = self._scan(replace(stored, folders=stored.folders[kept:]))
-        merged, _ = self._write(table, latest.coalesce(math.ceil(sum(sizes[kept:]) / _FILE_BYTES)), None)
-        return replace(stored, folders=stored.folders[:kept] + merged.folders)
+            return part.folders
+        latest = self._scan(replace(part, folders=part.folders[kept:]))
+        merged, _ = self._write(table, latest.coalesce(math.ceil(sum(sizes[kept:]) / _FILE_BYTES)), part.partition_by)
+        return part.folders[:kept] + merged.folders
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> tuple[StoredTable, int]:
         root, folder = self._warehouse.root, f"tables/{table}/{uuid.uuid4().hex}"
@@ -247,7 +289,8 @@ class CatalogWarehouse(Warehouse):
     """Tables in a database of the session's catalog, for readers that use plain SQL.
 
     They are external Parquet tables that are repointed once all of a change is written. Repointing moves no data, but
-    takes one catalog call per table; `snapshot` stays consistent even between those calls.
+    takes one catalog call per table; `snapshot` stays consistent even between those calls. A call that fails is tried
+    once more, and if it fails again, all tables are pointed back and nothing is published.
     """
 
     def __init__(self, spark: SparkSession, database: str):
@@ -268,9 +311,38 @@ class CatalogWarehouse(Warehouse):
                 raise WarehouseError(f"{name} is not an external table; replacing it would destroy its data")
             if stored.partition_by or len(stored.folders) != 1:
                 change.replace(table, change[table])
-        super()._publish(base, change)
-        for table, stored in change.staged.items():
-            self._repoint(table, stored, base.tables.get(table))
+        self._latest_uncontested(base, change)
+        restorations = {}
+        try:
+            for table, stored in change.staged.items():
+                restorations[table] = self._restoration(table, base)
+                with_retry(partial(self._repoint, table, stored, base.tables.get(table)), f"Repointing {table}")
+            super()._publish(base, change)
+        except BaseException:
+            for table, restore in restorations.items():
+                try:
+                    with_retry(restore, f"Restoring {table}")
+                except Exception:
+                    log.exception("%s could not be restored; publish it again", self._qualified(table))
+            raise
+
+    def _restoration(self, table: str, base: Manifest) -> Callable[[], None]:
+        """A step that points a catalog table back to its published rows, or defines it as another tool had."""
+        name, catalog = self._qualified(table), self.spark.catalog
+        statements = [f"DROP TABLE IF EXISTS {name}"]
+        if table not in base.tables and catalog.tableExists(name):
+            statements += self.spark.sql(f"SHOW CREATE TABLE {name}").first()
+            if any(column.isPartition for column in catalog.listColumns(name)):
+                statements.append(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+        def restore() -> None:
+            if published := self._latest().tables.get(table):
+                self._repoint(table, published, published)
+            else:
+                for statement in statements:
+                    self.spark.sql(statement)
+
+        return restore
 
     def _repoint(self, table: str, stored: StoredTable, earlier: StoredTable | None) -> None:
         name, location = self._qualified(table), self.root.path(stored.folders[0])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.dates import month_index
 from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.warehouse import Change, Warehouse
 
@@ -48,15 +49,16 @@ def first_deliveries(change: Change, table: str, batch: DataFrame) -> DataFrame:
     """The batch's events that ``table`` has not had before, each once. A ledger beside the table remembers them.
 
     No event is too late, so Spark's own deduplication could never expire its state, and it would send all copies of
-    an event to one task. Here copies are folded before the shuffle. A redelivery repeats its ``sent_at``, so of the
-    ledger a batch reads only the days that its events were sent on.
+    an event to one task. Here copies are folded before the shuffle. A redelivery repeats its ``sent_at``, so the
+    ledger is partitioned by month, and a batch opens only the months and reads only the days that it has events from.
     """
-    ledger = f"{table}_events"
-    events = batch.withColumn("sent_on", F.col("sent_at").cast("date"))
+    ledger, day = f"{table}_events", F.col("sent_at").cast("date")
+    events = batch.withColumns({"sent_on": day, "sent_month": F.zeroifnull(month_index(day))})
     unseen = events.dropDuplicates(["event_id"])
-    if (seen := change.get(ledger)) is not None:
-        days = events.agg(F.collect_set("sent_on")).first()[0]
-        unseen = unseen.join(seen.where(F.col("sent_on").isin(days)), "event_id", "left_anti")
+    days, months = events.agg(F.collect_set("sent_on"), F.collect_set("sent_month")).first()
+    if (seen := change.partitions(ledger, months)) is not None:
+        on_those_days = seen.where(F.col("sent_on").isin(days) | F.isnull("sent_on"))
+        unseen = unseen.join(on_those_days, "event_id", "left_anti")
     unseen = materialize(unseen)
-    change.append(ledger, unseen.select("event_id", "sent_on"))
-    return unseen
+    change.append(ledger, unseen.select("event_id", "sent_on", "sent_month"), partition_by="sent_month")
+    return unseen.drop("sent_month")

@@ -78,8 +78,8 @@ def load_facts(feed: DataFrame, target: StreamTarget, dimensions: Tables | None
 def grow_customers(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Add the feed's unknown customers to the target's customer dimension, each with a key that never changes.
 
-    An added customer is described by its earliest event, which `CUSTOMER_SIGHTINGS` records. New members are appended;
-    the dimension is rewritten only in a batch that brings an earlier event with another description.
+    An added customer is described by its earliest event, which `CUSTOMER_SIGHTINGS` records. New members are appended,
+    and an earlier event with another description rewrites just the folder that its member was appended to.
     """
     events = feed.where(F.col("op").isin("insert", "update")).withColumn("event", F.struct(*EVENT_ORDER))
     return start_stream(events.select("event", *CUSTOMER.sources.values()), target, _upsert_customers)
@@ -115,5 +115,4 @@ def _correct_customers(change: Change, corrections: DataFrame) -> None:
     stored = change[CUSTOMER.table]
     as_stored = narrowed(stored, [CUSTOMER.key], corrections).select(*CUSTOMER.columns)
     if not corrections.subtract(as_stored).isEmpty():
-        others = stored.join(corrections, CUSTOMER.key, "left_anti")
-        change.replace(CUSTOMER.table, others.unionByName(in_layout_of(stored, corrections)))
+        change.replace_rows(CUSTOMER.table, in_layout_of(stored, corrections), CUSTOMER.key)

@@ -126,7 +126,7 @@ def test_a_late_event_changes_a_description_but_never_a_key(spark, deliver, targ
     stored = table(
         spark, "id_cliente long, cliente_ID string, nombre string, segmento string", [(7, "old", "Kept", None)]
     )
-    target.warehouse.replace({CUSTOMER.table: stored})
+    stored_files = set(target.warehouse.replace({CUSTOMER.table: stored})[CUSTOMER.table].inputFiles())
     deliver(jobs.grow_customers, [event(1, "insert", 5, customer_id="new", customer_name="Later")])
     late = [
         event(2, "update", 1, customer_id="new", segment="Earlier"),
@@ -140,6 +140,7 @@ def test_a_late_event_changes_a_description_but_never_a_key(spark, deliver, targ
         (8, "new", None, "Earlier"),
         (9, None, "No ID", None),
     ]
+    assert stored_files < set(tables[CUSTOMER.table].inputFiles())
     first_seen = rows_of(jobs.added_customers(tables), "id_cliente", "first_seen_at")
     assert first_seen == [(8, START + timedelta(hours=1)), (9, START)]
 

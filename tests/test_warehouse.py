@@ -81,6 +81,29 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
     assert kept and kept <= set(warehouse.read("a").inputFiles())
 
 
+def test_appended_partitions_are_merged_and_opened_one_by_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starloom.sources.warehouse.MAX_APPENDED_FOLDERS", 2)
+    for month in (1, 2, 2, 2):
+        with warehouse.change() as change:
+            change.append("a", table(spark, "amount long, month int", [(7, month)]), partition_by="month")
+    second = warehouse.snapshot().partitions("a", [2, 3])
+    assert rows_of(second) == [(7, 2)] * 3 and len(second.inputFiles()) == 1
+    assert warehouse.read("a").count() == 4 and warehouse.snapshot().partitions("a", [3]).isEmpty()
+
+
+def test_a_failed_catalog_change_restores_the_table_of_another_tool(spark, tmp_path, monkeypatch):
+    def refuse(*arguments):
+        raise OSError("An outage, made up for the test")
+
+    warehouse = open_warehouse(spark, "catalog:shared")
+    theirs = spark.range(3).selectExpr("id", "id % 2 AS part")
+    theirs.write.saveAsTable("shared.a", partitionBy="part", path=str(tmp_path / "theirs"))
+    monkeypatch.setattr(Warehouse, "_claim", refuse)
+    with pytest.raises(OSError):
+        warehouse.replace({"a": spark.range(1), "b": spark.range(1)})
+    assert rows_of(spark.table("shared.a")) == rows_of(theirs) and not spark.catalog.tableExists("shared.b")
+
+
 def test_catalog_tables_follow_appends_and_new_schemas(spark):
     warehouse = open_warehouse(spark, "catalog:changing")
     warehouse.replace({"a": spark.range(1)})
