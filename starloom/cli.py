@@ -21,7 +21,14 @@ from starloom.functions.dates import DATE_STYLES
 from starloom.functions.fields import MISSING_MARKERS
 from starloom.maintenance.dimensions import append_members, merge_versions, upsert_members
 from starloom.maintenance.feed import inserts
-from starloom.maintenance.star import KEY_MAP, adopt_orphans, load_increment, merge_duplicate_members, sample_star
+from starloom.maintenance.star import (
+    KEY_MAP,
+    adopt_orphans,
+    load_increment,
+    merge_duplicate_members,
+    release_orphans,
+    sample_star,
+)
 from starloom.plans.model import Calendar, StarModel
 from starloom.plans.refresh import LoadReport, load_model
 from starloom.registry import QUERIES
@@ -68,9 +75,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     """Rebuild the sales star, or one of its tables, from an export."""
-    markers = tuple(marker for marker in MISSING_MARKERS if marker not in arguments.not_missing)
-    options = ExportOptions(markers, arguments.date_style, arguments.legacy_postal)
-    spark, source, destination = open_session(), arguments.source, arguments.destination
+    spark, source, destination, options = open_session(), arguments.source, arguments.destination, _options(arguments)
     if arguments.table is None:
         _print(load_star(spark, source, destination, options=options))
     elif arguments.table == SALES:
@@ -81,14 +86,15 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 def _refresh_from_files(arguments: argparse.Namespace) -> None:
     """Rebuild the sales star from the sound CSV files in a folder, and list the refused ones."""
-    _print(load_star_from_deliveries(open_session(), arguments.folder, arguments.destination))
+    options = _options(arguments)
+    _print(load_star_from_deliveries(open_session(), arguments.folder, arguments.destination, options=options))
 
 
 def _stage_files(arguments: argparse.Namespace) -> None:
     """Load a folder of CSV files record by record, setting bad records aside with their reason."""
     spark = open_session()
     files = CsvFiles(read_records(spark, arguments.folder))
-    written = stage_with_quarantine(files, EXPORT, open_warehouse(spark, arguments.destination))
+    written = stage_with_quarantine(files, _options(arguments).layout, open_warehouse(spark, arguments.destination))
     for table in (STAGING, QUARANTINE):
         print(json.dumps({"table_name": table, "rows_loaded": written[table].count()}))
 
@@ -105,7 +111,7 @@ def _merge(arguments: argparse.Namespace) -> None:
     if isinstance(dimension, Calendar) and arguments.mode != "append":
         raise ModelError("Days never change, so a calendar can only be appended to")
     spark = open_session()
-    lines = open_export(spark, arguments.source, dimension.table)
+    lines = open_export(spark, arguments.source, dimension.table, options=_options(arguments))
     warehouse = open_warehouse(spark, arguments.destination)
     if arguments.mode == "append":
         append_members(warehouse, lines, SALES_STAR, dimension)
@@ -119,7 +125,7 @@ def _merge(arguments: argparse.Namespace) -> None:
 def _increment(arguments: argparse.Namespace) -> None:
     """Append the lines that a Parquet change feed inserts to the published star, each once."""
     spark = open_session()
-    new_lines = inserts(spark.read.parquet(arguments.feed))
+    new_lines = _options(arguments).apply(inserts(spark.read.parquet(arguments.feed)))
     facts = load_increment(open_warehouse(spark, arguments.destination), new_lines, SALES_STAR_BY_EVENT)
     print(json.dumps({"table_name": SALES, "rows_appended": facts.count()}))
 
@@ -137,6 +143,12 @@ def _adopt_orphans(arguments: argparse.Namespace) -> None:
     adopt_orphans(warehouse.snapshot(), SALES_STAR, warehouse)
 
 
+def _release_orphans(arguments: argparse.Namespace) -> None:
+    """Give the facts that were pointed to an unknown member their old keys back."""
+    warehouse = open_warehouse(open_session(), arguments.destination)
+    release_orphans(warehouse.snapshot(), SALES_STAR, warehouse)
+
+
 def _sample(arguments: argparse.Namespace) -> None:
     """Publish a repeatable share of a star's orders, with the members they use, for development."""
     spark = open_session()
@@ -152,7 +164,8 @@ def _stream(arguments: argparse.Namespace) -> None:
     if arguments.job == "files":
         land_folder(spark, arguments.inbox, target, EXPORT).awaitTermination()
     else:
-        _FEED_JOBS[arguments.job](read_feed(spark, arguments.inbox), target).awaitTermination()
+        feed = _options(arguments).apply(read_feed(spark, arguments.inbox))
+        _FEED_JOBS[arguments.job](feed, target).awaitTermination()
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -170,6 +183,11 @@ def _show(arguments: argparse.Namespace) -> None:
     open_warehouse(open_session(), arguments.destination).read(arguments.table).show()
 
 
+def _locate(arguments: argparse.Namespace) -> None:
+    """Print the Parquet folders that make up each published table right now, for other tools to read."""
+    print(json.dumps(open_warehouse(open_session(), arguments.destination).snapshot().locations()))
+
+
 def _superseded(arguments: argparse.Namespace) -> None:
     """List the folders that no published table uses any more, for a retention job to expire."""
     for folder in open_warehouse(open_session(), arguments.destination).superseded_folders():
@@ -187,6 +205,11 @@ def _describe(arguments: argparse.Namespace) -> None:
     print(inspect.getdoc(QUERIES[arguments.name]))
 
 
+def _options(arguments: argparse.Namespace) -> ExportOptions:
+    markers = tuple(marker for marker in MISSING_MARKERS if marker not in arguments.not_missing)
+    return ExportOptions(markers, arguments.date_style, arguments.legacy_postal, arguments.lenient_numbers)
+
+
 def _print(reports: Iterable[LoadReport]) -> None:
     for report in reports:
         print(json.dumps(asdict(report)))
@@ -205,13 +228,8 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "source", "destination")
     refresh.add_argument("--table", choices=SALES_STAR.tables, help="load this table alone")
-    refresh.add_argument(
-        "--date-style", choices=DATE_STYLES, help="style of date text; detected per CSV file by default"
-    )
-    refresh.add_argument("--not-missing", nargs="+", default=[], metavar="MARKER", help="markers to keep as text")
-    refresh.add_argument("--legacy-postal", action="store_true", help="pass postal codes through numbers")
-    command("refresh-from-files", _refresh_from_files, "folder", "destination")
-    command("stage-files", _stage_files, "folder", "destination")
+    from_files = command("refresh-from-files", _refresh_from_files, "folder", "destination")
+    stage_files = command("stage-files", _stage_files, "folder", "destination")
     command("build", _build, "model", "source", "destination")
 
     merge = command("merge", _merge, "source", "destination")
@@ -223,9 +241,10 @@ def _parser() -> argparse.ArgumentParser:
         help="whether a changed description is ignored, overwritten or opened as a new version",
     )
     merge.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="the day new versions start")
-    command("increment", _increment, "feed", "destination")
+    increment = command("increment", _increment, "feed", "destination")
     command("merge-duplicates", _merge_duplicates, "destination")
     command("adopt-orphans", _adopt_orphans, "destination")
+    command("release-orphans", _release_orphans, "destination")
     command("sample", _sample, "star", "destination").add_argument("--fraction", type=float, default=0.1)
 
     stream = command("stream", _stream, "inbox", "destination", "checkpoint")
@@ -239,5 +258,16 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
     command("describe", _describe).add_argument("name", choices=QUERIES, metavar="name")
     command("show", _show, "destination", "table")
+    command("locate", _locate, "destination")
     command("superseded", _superseded, "destination")
+
+    parser.set_defaults(date_style=None, not_missing=[], lenient_numbers=False)
+    styles = f"one of {', '.join(DATE_STYLES)}, or a Spark datetime pattern; detected per CSV file by default"
+    for reader in (refresh, from_files, stage_files, merge):
+        reader.add_argument("--date-style", help=styles)
+        reader.add_argument("--not-missing", nargs="+", default=[], metavar="MARKER", help="markers to keep as text")
+        reader.add_argument("--lenient-numbers", action="store_true", help="take padded numbers, and 2.0 as a quantity")
+    for loader in (refresh, from_files, merge, increment, stream):
+        loader.add_argument("--legacy-postal", action="store_true", help="pass postal codes through numbers")
+    stage_files.set_defaults(legacy_postal=False)
     return parser

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,27 +14,33 @@ from starloom.concurrency import map_concurrently
 from starloom.functions.hashing import stable_fraction
 from starloom.maintenance.dimensions import stage_new_members
 from starloom.operators.lookup import Lookup, attach
-from starloom.plans.dimensions import build_dimension, current_members, in_layout_of, next_key
+from starloom.plans.dimensions import (
+    build_dimension,
+    current_members,
+    in_layout_of,
+    is_unknown_member,
+    next_key,
+    unknown_member,
+)
 from starloom.plans.facts import build_fact, keys_by_natural_key, used_keys, with_attributes
 from starloom.plans.model import Calendar, Dimension, Link, StarModel, Tables
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, scratch_scope
 from starloom.sources.warehouse import Warehouse
 
 KEY_MAP = "key_map"
-LOADED_ROWS = "loaded_rows"
-UNKNOWN = "(unknown)"
 
 
 def load_increment(warehouse: Warehouse, source: DataFrame, model: StarModel) -> DataFrame:
     """Append the source rows that were not loaded before, and the members that they are the first to use.
 
-    Rows are known by the model's position; those that share it must be copies. Members, facts and the ledger
-    `LOADED_ROWS` are published in one step, so neither a rerun nor a restart adds anything twice. A repeated natural
-    key resolves to its lowest surrogate key, and an unreadable date to none. Returns the new facts with their position.
+    Rows are known by the model's position; those that share it must be copies. Members, facts and the model's
+    ``ledger`` are published in one step, so neither a rerun nor a restart adds anything twice. A full load of the fact
+    empties the ledger, so after one, pass the rows that its export did not hold yet. A repeated natural key resolves
+    to its lowest surrogate key, and an unreadable date to none. Returns the new facts with their position.
     """
     with warehouse.change() as change:
         rows = source.select(model.position, *model.source_columns()).dropDuplicates([model.position])
-        if (loaded := change.get(LOADED_ROWS)) is not None:
+        if (loaded := change.get(model.ledger)) is not None:
             rows = rows.join(loaded, model.position, "left_anti")
         rows = materialize(rows)
         map_concurrently(
@@ -45,7 +52,7 @@ def load_increment(warehouse: Warehouse, source: DataFrame, model: StarModel) ->
             build_fact(rows, model, change, on_repeated_key="lowest", strict_dates=False, keep=[model.position])
         )
         change.append(model.fact, facts.select(*model.fact_columns))
-        change.append(LOADED_ROWS, facts.select(model.position))
+        change.append(model.ledger, facts.select(model.position))
     return facts
 
 
@@ -70,36 +77,56 @@ def merge_duplicate_members(star: Tables, model: StarModel, warehouse: Warehouse
             )
             for dimension in model.dimensions
         }
-        facts = _translate(star[model.fact], model.links, key_map, keep_unmapped=True)
-        change.replace_all({**survivors, model.fact: facts})
+        change.replace_all(survivors | _translated_facts(star, model, model.links, key_map, keep_unmapped=True))
 
 
 def adopt_orphans(star: Tables, model: StarModel, warehouse: Warehouse) -> None:
-    """Publish the star with an unknown member in every dimension, to which all null and dangling keys now point.
+    """Publish the star with an `unknown_member` in every dimension, to which all null and dangling keys now point.
 
-    Reporting tools that use inner joins then lose no facts. The member is `UNKNOWN` in text columns and null in the
-    others. It takes the next free key, unless an earlier run has added it.
+    Reporting tools that use inner joins then lose no facts. The member takes the next free key, unless an earlier run
+    has added it. The model's table ``adopted`` keeps every changed fact with its old keys. So `release_orphans` can
+    undo the repair, and another run gives a member that has arrived since then its facts back.
     """
-    tables, adopted = {}, {}
+    tables, repaired = {}, {}
     for dimension in model.dimensions:
         tables[dimension.table], unknown_key = _with_unknown_member(star[dimension.table], dimension)
         for link in model.links_to(dimension):
-            adopted[link.foreign_key] = F.coalesce(link.foreign_key, F.lit(unknown_key))
+            repaired[link.foreign_key] = F.coalesce(link.foreign_key, F.lit(unknown_key))
+    old_keys = {_old(name): F.col(name) for name in repaired}
+    is_changed = reduce(or_, (~F.equal_null(name, _old(name)) for name in repaired))
     # Fetching each key from its own dimension turns the dangling ones into nulls.
     known_keys = {link.role: {link.foreign_key: link.dimension.key} for link in model.links}
-    tables[model.fact] = with_attributes(star[model.fact], model, star, **known_keys).withColumns(adopted)
-    warehouse.replace(tables)
+    with scratch_scope(warehouse.spark):
+        checked = with_attributes(_unrepaired_facts(star, model).withColumns(old_keys), model, star, **known_keys)
+        facts = materialize(checked.withColumns(repaired))
+        warehouse.replace({**tables, model.fact: facts.drop(*old_keys), model.adopted: facts.where(is_changed)})
+
+
+def release_orphans(star: Tables, model: StarModel, warehouse: Warehouse) -> None:
+    """Publish the facts with the keys that they had before `adopt_orphans`. The unknown members stay, unused."""
+    warehouse.replace({model.fact: _unrepaired_facts(star, model), model.adopted: star[model.adopted].limit(0)})
+
+
+def _old(foreign_key: str) -> str:
+    return f"old_{foreign_key}"
+
+
+def _unrepaired_facts(star: Tables, model: StarModel) -> DataFrame:
+    facts, adopted = star[model.fact], star.get(model.adopted)
+    if adopted is None:
+        return facts
+    originals = adopted.withColumns({link.foreign_key: F.col(_old(link.foreign_key)) for link in model.links})
+    return facts.exceptAll(adopted.select(*facts.columns)).union(originals.select(*facts.columns))
 
 
 def _with_unknown_member(stored: DataFrame, dimension: Dimension | Calendar) -> tuple[DataFrame, int]:
     """The dimension with its unknown member, and that member's key."""
-    values = {name: F.lit(UNKNOWN).try_cast(kind) for name, kind in stored.select(*dimension.columns).dtypes}
-    is_unknown = reduce(and_, (F.equal_null(name, values[name]) for name in dimension.natural_columns))
-    key = stored.where(is_unknown).agg(F.min(dimension.key)).first()[0]
+    key = stored.where(is_unknown_member(stored, dimension)).agg(F.min(dimension.key)).first()[0]
     if key is not None:
         return stored, key
     key = next_key(stored, dimension)
-    member = stored.sparkSession.range(1).drop("id").withColumns(values | {dimension.key: F.lit(key)})
+    values = unknown_member(stored, dimension) | {dimension.key: F.lit(key)}
+    member = stored.sparkSession.range(1).drop("id").withColumns(values)
     return stored.unionByName(in_layout_of(stored, member)), key
 
 
@@ -116,7 +143,7 @@ def renumber_dimensions(
     links = [link for link in model.links if link.dimension in dimensions]
     with warehouse.change() as change:
         change.replace_all({**fresh, KEY_MAP: reduce(DataFrame.union, maps)})
-        change.replace(model.fact, _translate(star[model.fact], links, change[KEY_MAP], keep_unmapped=False))
+        change.replace_all(_translated_facts(star, model, links, change[KEY_MAP], keep_unmapped=False))
 
 
 def _map_keys(stored: DataFrame, targets: DataFrame, dimension: Dimension | Calendar) -> DataFrame:
@@ -128,6 +155,17 @@ def _entries(key_map: DataFrame, dimension: Dimension | Calendar) -> DataFrame:
     return key_map.where(F.col("table_name") == dimension.table)
 
 
+def _translated_facts(
+    star: Tables, model: StarModel, links: Sequence[Link], key_map: DataFrame, keep_unmapped: bool
+) -> dict[str, DataFrame]:
+    """The fact with new keys, and likewise the record of its adopted orphans, which must go on matching it."""
+    tables = {model.fact: _translate(star[model.fact], links, key_map, keep_unmapped)}
+    if (adopted := star.get(model.adopted)) is not None:
+        old_links = [replace(link, foreign_key=_old(link.foreign_key)) for link in links]
+        tables[model.adopted] = _translate(adopted, [*links, *old_links], key_map, keep_unmapped)
+    return tables
+
+
 def _translate(facts: DataFrame, links: Sequence[Link], key_map: DataFrame, keep_unmapped: bool) -> DataFrame:
     lookups, new_keys = [], {}
     for link in links:

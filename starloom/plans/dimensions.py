@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +14,15 @@ from starloom.functions.dates import CALENDAR_PARTS, parse_date, require_date
 from starloom.operators.dedup import keep_first, keep_last
 from starloom.operators.ordering import number_rows
 from starloom.plans.model import Calendar, Dimension, Link, StarModel
+from starloom.sources.scratch import materialize_observed
 
 # The position of a member's first source row, which decides its surrogate key.
 FIRST_SEEN = "_first_seen"
 # The further columns of a dimension that keeps history.
 VERSION_COLUMNS = ("valid_from", "valid_to", "is_current")
+# What an unknown member holds in text columns, and in date columns. Its numbers are 0.
+UNKNOWN = "(unknown)"
+UNKNOWN_DAY = date(9999, 12, 31)
 
 
 def natural_key_of(source: DataFrame, link: Link, strict_dates: bool = True) -> dict[str, Column]:
@@ -56,13 +63,15 @@ def find_members(
     if isinstance(dimension, Dimension):
         # Repeated descriptions are folded by hashing first, so that only distinct ones are sorted to pick a whole row.
         descriptions = keep_first(member_rows(source, dimension, model.position), list(dimension.sources), [FIRST_SEEN])
-        if not dimension.attributes:
-            return descriptions
-        return keep_first(descriptions, dimension.natural_columns, [FIRST_SEEN])
+        return _first_descriptions(descriptions, dimension)
     days = (natural_key_of(source, link, strict_dates)[dimension.day] for link in model.links_to(dimension))
     return source.select(F.explode(F.array(*days)).alias(dimension.day)).dropna().distinct()
 
 
+def _first_descriptions(descriptions: DataFrame, dimension: Dimension) -> DataFrame:
+    return keep_first(descriptions, dimension.natural_columns, [FIRST_SEEN]) if dimension.attributes else descriptions
+
+
 def latest_members(source: DataFrame, dimension: Dimension, position: str) -> DataFrame:
     """Like `find_members`, with each member described by its last source row."""
     descriptions = (
@@ -74,13 +83,13 @@ def latest_members(source: DataFrame, dimension: Dimension, position: str) -> Da
     return latest.drop("_first", "_last")
 
 
-def assign_keys(members: DataFrame, dimension: Dimension | Calendar, first_key: int = 1) -> DataFrame:
+def assign_keys(
+    members: DataFrame, dimension: Dimension | Calendar, first_key: int = 1, most_members: int | None = None
+) -> DataFrame:
     """Turn members into dimension rows with gapless keys: days ascending, other members by first appearance."""
-    if isinstance(dimension, Dimension):
-        return number_rows(members, [FIRST_SEEN], dimension.key, first_key).select(*dimension.columns)
-    return describe_days(number_rows(members, [dimension.day], dimension.key, first_key), dimension).select(
-        *dimension.columns
-    )
+    order = FIRST_SEEN if isinstance(dimension, Dimension) else dimension.day
+    keyed = number_rows(members, [order], dimension.key, first_key, most_members)
+    return (keyed if isinstance(dimension, Dimension) else describe_days(keyed, dimension)).select(*dimension.columns)
 
 
 def describe_days(days: DataFrame, calendar: Calendar) -> DataFrame:
@@ -93,6 +102,45 @@ def build_dimension(source: DataFrame, model: StarModel, dimension: Dimension |
     return assign_keys(find_members(source, model, dimension), dimension)
 
 
+class SourceSummary:
+    """All that some dimensions need from a source, gathered in one scan, and the source's number of ``rows``.
+
+    That is each dimension's distinct descriptions with their first position, and each date column's distinct values.
+    """
+
+    def __init__(self, source: DataFrame, model: StarModel, dimensions: Sequence[Dimension | Calendar]):
+        self._model = model
+        self._columns = model.source_columns(*(dimension.table for dimension in dimensions))
+        sets = {self._set_id(names): names for dimension in dimensions for names in self._sets_of(dimension)}
+        summary = (
+            source.select(*self._columns, F.col(model.position).alias(FIRST_SEEN))
+            .groupingSets(list(sets.values()), *self._columns)
+            .agg(F.grouping_id().alias("_set"), F.min(FIRST_SEEN).alias(FIRST_SEEN), F.count("*").alias("_rows"))
+        )
+        counts = (F.count_if(F.col("_set") == set_id) for set_id in sets)
+        self._summary, (total, *sizes) = materialize_observed(summary, F.sum("_rows"), *counts)
+        self._sizes = dict(zip(sets, sizes))
+        self.rows: int = (total or 0) // len(sets)
+
+    def build(self, dimension: Dimension | Calendar) -> DataFrame:
+        """The same rows as `build_dimension` gives."""
+        set_ids = [self._set_id(names) for names in self._sets_of(dimension)]
+        rows = self._summary.where(F.col("_set").isin(set_ids))
+        if isinstance(dimension, Calendar):
+            members = find_members(rows, self._model, dimension)
+        else:
+            members = _first_descriptions(member_rows(rows, dimension, FIRST_SEEN), dimension)
+        return assign_keys(members, dimension, most_members=sum(map(self._sizes.get, set_ids)))
+
+    def _sets_of(self, dimension: Dimension | Calendar) -> list[list[str]]:
+        names = self._model.source_columns(dimension.table)
+        return [[name] for name in names] if isinstance(dimension, Calendar) else [names]
+
+    def _set_id(self, names: list[str]) -> int:
+        """The value of ``grouping_id``, which has a bit for every column that is left out."""
+        return sum(1 << bit for bit, name in enumerate(reversed(self._columns)) if name not in names)
+
+
 def next_key(stored: DataFrame, dimension: Dimension | Calendar) -> int:
     """The key after the highest stored one. Gaps are never reused, since old facts may still point into them."""
     highest = stored.agg(F.max(dimension.key)).first()[0]
@@ -118,3 +166,20 @@ def in_layout_of(stored: DataFrame, members: DataFrame) -> DataFrame:
 def current_members(stored: DataFrame) -> DataFrame:
     """The members that new facts may point to: all of them, or the open versions if the dimension keeps history."""
     return stored.where("is_current") if is_versioned(stored) else stored
+
+
+def unknown_member(stored: DataFrame, dimension: Dimension | Calendar) -> dict[str, Column]:
+    """The values, all but the key, of the member that stands in where a fact's own is not known."""
+    placeholders = {"string": UNKNOWN, "date": UNKNOWN_DAY}
+    columns = stored.select(*dimension.columns[1:]).dtypes
+    return {name: F.lit(placeholders.get(kind, "0")).try_cast(kind) for name, kind in columns}
+
+
+def is_unknown_member(stored: DataFrame, dimension: Dimension | Calendar) -> Column:
+    """Whether a row of the dimension is its `unknown_member`."""
+    return reduce(and_, (F.equal_null(name, value) for name, value in unknown_member(stored, dimension).items()))
+
+
+def known_members(stored: DataFrame, dimension: Dimension | Calendar) -> DataFrame:
+    """The dimension without its `unknown_member`."""
+    return stored.where(~is_unknown_member(stored, dimension))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.errors import SourceError
 from starloom.operators.lookup import Lookup, attach, narrowed
-from starloom.plans.dimensions import current_members, natural_key_of
+from starloom.plans.dimensions import current_members, known_members, natural_key_of
 from starloom.plans.model import Calendar, Dimension, StarModel, Tables
 
 OnRepeatedKey = Literal["multiply", "lowest", "fail"]
@@ -45,15 +45,22 @@ def build_fact(
     if on_repeated_key == "fail":
         for dimension in model.dimensions:
             _require_unique_members(dimensions[dimension.table], dimension)
-    found = [f"_key{number}" for number in range(len(model.links))]
-    lookups = []
-    for name, link in zip(found, model.links):
+    rows, lookups, keys = source, [], []
+    for number, link in enumerate(model.links):
         dimension, on = link.dimension, natural_key_of(source, link, strict_dates)
         members = narrowed(current_members(dimensions[dimension.table]).select(dimension.key, *on), on, source)
         if on_repeated_key == "lowest":
             members = keys_by_natural_key(members, dimension)
-        lookups.append(Lookup(members, on, {name: dimension.key}, match_nulls=isinstance(dimension, Dimension)))
-    return attach(source, *lookups).select(*keep, *found, *model.carried.values()).toDF(*keep, *model.fact_columns)
+        key, day = f"_key{number}", f"_day{number}"
+        if isinstance(dimension, Dimension):
+            lookups.append(Lookup(members, on, {key: dimension.key}, match_nulls=True))
+            keys.append(F.col(key))
+        else:
+            # Spark drops the join with an empty calendar. The key depends on the date so that its check still runs.
+            rows = rows.withColumn(day, on[dimension.day])
+            lookups.append(Lookup(members, {dimension.day: day}, {key: dimension.key}))
+            keys.append(F.when(F.isnotnull(day), F.col(key)))
+    return attach(rows, *lookups).select(*keep, *keys, *model.carried.values()).toDF(*keep, *model.fact_columns)
 
 
 def _require_unique_members(stored: DataFrame, dimension: Dimension | Calendar) -> None:
@@ -67,16 +74,16 @@ def with_attributes(
 ) -> DataFrame:
     """Add dimension columns to facts, for example ``product=["categoria"]`` or ``order_date={"day": "fecha"}``.
 
-    Facts meet dimensions by surrogate key, so no fact is lost or doubled; a null or unknown key gives nulls.
+    Facts meet dimensions by surrogate key, so no fact is lost or doubled; a null or unknown key gives nulls, and so
+    does that of the unknown day, whose date is only a placeholder.
     """
-    links = {role: model.link(role) for role in by_role}
-    return attach(
-        facts,
-        *(
-            Lookup(star[link.dimension.table], {link.dimension.key: link.foreign_key}, by_role[role])
-            for role, link in links.items()
-        ),
-    )
+    lookups = []
+    for link in map(model.link, by_role):
+        members = star[link.dimension.table]
+        if isinstance(link.dimension, Calendar):
+            members = known_members(members, link.dimension)
+        lookups.append(Lookup(members, {link.dimension.key: link.foreign_key}, by_role[link.role]))
+    return attach(facts, *lookups)
 
 
 def flatten_star(model: StarModel, star: Tables, columns: Sequence[str]) -> DataFrame:

@@ -18,6 +18,8 @@ class Tables(Protocol):
 
     def __getitem__(self, table: str, /) -> DataFrame: ...
 
+    def get(self, table: str, /) -> DataFrame | None: ...
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -150,6 +152,16 @@ class StarModel:
         """The fact's columns in order."""
         return [*(link.foreign_key for link in self.links), *self.carried]
 
+    @property
+    def ledger(self) -> str:
+        """The table in which incremental loads note the source rows that are in the fact."""
+        return f"{self.fact}_loaded_rows"
+
+    @property
+    def adopted(self) -> str:
+        """The table that keeps the old keys of the facts that were pointed to an unknown member."""
+        return f"{self.fact}_adopted"
+
     def dimension(self, table: str) -> Dimension | Calendar:
         """The dimension stored in ``table``."""
         by_table = {dimension.table: dimension for dimension in self.dimensions}

@@ -14,6 +14,7 @@ from starloom.plans.facts import with_attributes
 from starloom.plans.model import Tables
 from starloom.reports.facts import dated_sales, sales_with
 from starloom.retail.model import GEOGRAPHY, PRODUCT, SALES, SALES_STAR, line_date
+from starloom.sources.scratch import materialize
 
 _PLACE_LEVELS = ["mercado", "pais", "estado", "ciudad"]
 
@@ -56,7 +57,7 @@ def by_order(lines: DataFrame) -> DataFrame:
 
 def geography_rollup(star: Tables) -> DataFrame:
     """Lines, exact distinct customers and sales at every ``depth`` from the grand total (0) to the city (4)."""
-    visits = (
+    visits = materialize(
         star[SALES]
         .groupBy(GEOGRAPHY.key, "id_cliente")
         .agg(F.count("*").alias("lines"), F.sum(cents("monto_ventas")).alias("sales"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import cents_or_zero
 from starloom.operators.quantiles import value_at_fraction
+from starloom.plans.dimensions import known_members
 from starloom.plans.model import Tables
 from starloom.reports.facts import sales_with
 from starloom.retail.model import CALENDAR
@@ -51,7 +52,7 @@ def backlog(star: Tables) -> DataFrame:
     """
     movements = materialize(_backlog_movements(star))
     # The distinct days of a calendar do not grow with the facts.
-    calendar_days = star[CALENDAR.table].agg(F.collect_set(CALENDAR.day)).scalar()
+    calendar_days = known_members(star[CALENDAR.table], CALENDAR).agg(F.collect_set(CALENDAR.day)).scalar()
     quiet_days = (
         movements.select("mercado")
         .distinct()

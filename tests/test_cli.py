@@ -2,7 +2,9 @@
 
 import json
 from datetime import date, datetime
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom import Warehouse
@@ -71,10 +73,34 @@ def test_a_star_is_loaded_maintained_and_reported_on(run, tmp_path, feed, destin
     run("adopt-orphans", destination)
     run("query", "fact_orphan_check", destination, "--destination", destination)
     assert rows_of(warehouse.read("fact_orphan_check"), "facts", "null_facts", "orphan_facts") == [(7, 0, 0)] * 6
+    run("merge-duplicates", destination)
+    run("release-orphans", destination)
+    assert warehouse.read("h_ventas").where("id_fecha_envio IS NULL").count() == 2
     assert json.loads(run("sample", destination, tmp_path / "copy", "--fraction", 1))["rows_loaded"] == 7
     assert "h_ventas" in run("superseded", destination)
 
 
+def test_a_full_load_lets_the_feed_be_applied_again_with_the_same_postal_rule(
+    run, tmp_path, feed, destination, warehouse
+):
+    export = write_export(tmp_path / "sales.csv", LINES[:4])
+    for part in ([], [], ["--table", "h_ventas"]):
+        run("refresh", export, destination, "--legacy-postal", *part)
+        assert json.loads(run("increment", feed, destination, "--legacy-postal"))["rows_appended"] == 1
+        assert warehouse.read("h_ventas").count() == 5
+    run("merge", export, destination, "--table", "d_ubic_geo", "--legacy-postal")
+    assert rows_of(warehouse.read("d_ubic_geo"), "codigo_postal") == [("5408.0",), ("nan",), ("nan",)]
+
+
+def test_other_tools_find_the_current_files_of_a_table(spark, run, destination, warehouse):
+    warehouse.replace({"a": spark.range(5)})
+    with warehouse.change() as change:
+        change.replace("a", spark.range(2))
+        change.append("a", spark.range(1))
+    folders = json.loads(run("locate", destination))["a"]
+    assert [pq.read_table(urlparse(folder).path).num_rows for folder in folders] == [2, 1]
+
+
 def test_bad_records_can_be_set_aside(run, tmp_path, destination):
     write_export(tmp_path / "inbox" / "1.csv", [*LINES[:2], LINES[0].replace("100.5", "lots")])
     reports = run("stage-files", tmp_path / "inbox", destination).splitlines()

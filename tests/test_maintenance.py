@@ -9,8 +9,10 @@ from starloom import WarehouseError
 from starloom.maintenance import feed as feed_jobs
 from starloom.maintenance import star as star_jobs
 from starloom.maintenance.dimensions import append_members, merge_versions, upsert_members
+from starloom.plans.dimensions import UNKNOWN
 from starloom.plans.facts import build_fact
 from starloom.quality.integrity import check_dimension_keys, check_foreign_keys
+from starloom.reports.facts import dated_sales
 from starloom.retail.model import CUSTOMER, GEOGRAPHY, SALES, SALES_STAR, SALES_STAR_BY_EVENT
 from starloom.retail.tables import StoredStar, order_feed, order_lines
 from starloom.sources.warehouse import Change, scratch_warehouse
@@ -81,17 +83,33 @@ def test_adopted_orphans_have_a_member_and_a_rerun_adds_none(spark, star):
     checks = check_foreign_keys(warehouse.snapshot(), SALES_STAR, "monto_ventas")
     assert rows_of(checks, "null_facts", "orphan_facts") == [(0, 0)] * 6
     assert once[CUSTOMER.table][:-1] == rows_of(star[CUSTOMER.table])
-    assert set(once[CUSTOMER.table][-1][1:]) == {star_jobs.UNKNOWN}
+    assert set(once[CUSTOMER.table][-1][1:]) == {UNKNOWN}
+    assert once["d_tiempo"][-1][1:] == (date(9999, 12, 31), 0, 0, 0, UNKNOWN)
     star_jobs.adopt_orphans(warehouse.snapshot(), SALES_STAR, warehouse)
     assert published_star(warehouse) == once
 
 
+def test_adopting_orphans_can_be_undone_and_a_late_member_gets_its_facts_back(spark, star):
+    key = star[SALES].join(star[CUSTOMER.table], CUSTOMER.key).agg({CUSTOMER.key: "min"}).first()[0]
+    its_own = f"{CUSTOMER.key} = {key}"
+    warehouse = scratch_warehouse(spark, {**star, CUSTOMER.table: star[CUSTOMER.table].where(f"NOT {its_own}")})
+    star_jobs.adopt_orphans(warehouse.snapshot(), SALES_STAR, warehouse)
+    assert warehouse.read(SALES).where(its_own).isEmpty()
+    assert rows_of(dated_sales(warehouse.snapshot()), "ordered_on") == rows_of(dated_sales(star), "ordered_on")
+    with warehouse.change() as change:
+        change.append(CUSTOMER.table, star[CUSTOMER.table].where(its_own))
+    star_jobs.adopt_orphans(warehouse.snapshot(), SALES_STAR, warehouse)
+    assert warehouse.read(SALES).where(its_own).count() == star[SALES].where(its_own).count()
+    star_jobs.release_orphans(warehouse.snapshot(), SALES_STAR, warehouse)
+    assert rows_of(warehouse.read(SALES)) == rows_of(star[SALES])
+
+
 def test_an_incremental_load_adds_nothing_twice_even_after_a_stop(spark, star, feed, monkeypatch):
     warehouse, inserts, append = scratch_warehouse(spark, star), feed_jobs.inserts(feed), Change.append
     before = published_star(warehouse)
 
     def stop_at_ledger(change, name, rows):
-        if name == star_jobs.LOADED_ROWS:
+        if name == SALES_STAR.ledger:
             raise KeyboardInterrupt
         return append(change, name, rows)
 
