@@ -49,8 +49,8 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], outpu
 
 
 def as_text(name: str) -> Column:
-    """The named column as a string, with null as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """The named column as a string, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def unpacked(struct: str, names: Iterable[str]) -> list[Column]:

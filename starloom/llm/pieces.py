@@ -57,7 +57,7 @@ def encode_pieces(
         raise ValueError("The dropout must lie between 0 and 1")
     model = read_piece_model(model_path)
     kernel = partial(_encode, PieceEncoder(model, dropout), PieceDecoder(model) if verify else None)
-    inputs = [F.col(text).cast("string"), F.xxhash64(F.lit(seed).cast("long"), F.col(key).cast("string"))]
+    inputs = [F.when(F.isnotnull(text), as_text(text)), F.xxhash64(F.lit(seed).cast("long"), as_text(key))]
     outputs = "ids array<int>, n_pieces long" + (", round_trip boolean" if verify else "")
     return with_computed(docs, kernel, inputs, outputs, _SLICE_BYTES)
 

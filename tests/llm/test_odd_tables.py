@@ -58,6 +58,13 @@ def test_no_rows_give_no_rows(name, spark, docs, tmp_path):
     assert OPERATORS[name](spark.read.parquet(str(tmp_path / "empty"))).collect() == []
 
 
+@pytest.mark.parametrize("name", OPERATORS)
+def test_bytes_that_are_not_utf8_stop_nothing(name, docs):
+    # The text is corrupted on purpose, for the test.
+    corrupted = docs.withColumn("text", F.concat("text", F.lit(b" token=abcdef \xff\xc3").cast("string")))
+    OPERATORS[name](corrupted).write.format("noop").mode("overwrite").save()
+
+
 @pytest.mark.parametrize("name", ROW_WISE)
 def test_texts_are_not_shuffled_and_reach_python_at_most_once(name, docs):
     plan = plan_of(ROW_WISE[name](docs))
