@@ -20,9 +20,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.hashing import stable_fraction
 from starloom.llm.automata import ALPHABET, CLASS_OF, FormatAutomaton
 from starloom.llm.batches import as_text, map_batches, slices, with_computed
 from starloom.llm.words import Words, replace_spans, utf8, word_table
@@ -96,12 +97,16 @@ def learn_formats(
     """
     observed = map_batches(docs.select(as_text(text)), _observe, "kind string, classes string, value string, n long")
     totals = materialize(observed.groupBy("kind", "classes", "value").agg(F.sum("n").alias("n")))
-    place = F.row_number().over(Window.partitionBy("kind", "classes").orderBy(F.xxhash64("value"), "value"))
-    sample = totals.where("kind IS NOT NULL").withColumn("place", place).where(F.col("place") <= max_examples)
+    found = totals.where("kind IS NOT NULL").withColumn("draw", stable_fraction("value", seed=0))
+    # One row per rule and set of character classes, so fewer than a hundred.
+    sizes = F.broadcast(found.groupBy("kind", "classes").count())
+    # Thinning by hash leaves about twice the tokens wanted, so that no task has to rank all those of one format.
+    thinned = found.join(sizes, ["kind", "classes"]).where(F.col("draw") * F.col("count") < 2 * max_examples)
 
     examples = defaultdict(list)
-    for kind, classes, value in sorted(sample.select("kind", "classes", "value").collect()):
-        examples[kind, classes].append(value)
+    for kind, classes, _, value in sorted(thinned.select("kind", "classes", "draw", "value").collect()):
+        if len(examples[kind, classes]) < max_examples:
+            examples[kind, classes].append(value)
     for kind, credentials in (published_examples() if labelled is None else labelled).items():
         examples[kind, None] = [token for credential in credentials for token in _example_tokens(credential)]
     enough = ((kind, tokens) for (kind, _), tokens in examples.items() if len(tokens) >= _MIN_EXAMPLES)
