@@ -25,8 +25,8 @@ from starloom.sources.scratch import materialize, materialize_counted
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
-# How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of the GPT-2 family split a text before merging. The group needs no backtracking.
+SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 # The splitter's stack overflows on huge runs of one kind, so the encoder gets these in portions.
 _PORTION = 10_000
@@ -110,6 +110,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate, turns_per_par
     fields = [F.isnull("turn").alias("is_unplaced"), "turn", *(as_text(name).alias(name) for name in ("role", "text"))]
     parted = _in_parts(turns.select("conv_id", F.struct(*fields).alias("turn")), turns_per_part)
     parts = parted.groupBy("conv_id", "part", "n_parts").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    # Directly above an aggregation, Spark would run the encoder once for each of its two results.
+    parts = parts.withColumn("turns", F.explode(F.array("turns")))
 
     def assemble(lists: pa.Array) -> dict:
         rows = (template.assemble([(turn["role"], turn["text"]) for turn in own]) for own in lists.to_pylist())

@@ -12,7 +12,7 @@ from starloom.llm.chat_audit import audit_conversations
 from starloom.llm.queries import MERGE_RANKS
 from starloom.llm.vocabularies import read_merge_ranks, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 FRAGMENTS = [TURN_START, TURN_END, "<|endoftext|>", "<", "|", "\\", "\n", " ", "%", "%0A", "assistant", "é🙂"]
@@ -88,5 +88,10 @@ def test_long_conversations_are_assembled_in_bounded_parts_with_the_same_result(
     assert rows_of(audit_conversations(formatted, template)) == expected
 
 
+def test_a_conversation_is_encoded_once_and_read_once(spark, template):
+    formatted = format_conversations(table(spark, SCHEMA, [(1, 0, "user", "Hi")]), template)
+    assert plan_of(read_back(formatted, template)).count("compute(") == 2
+
+
 def test_no_turns_give_no_conversations(spark, template):
     assert audit_conversations(format_conversations(table(spark, SCHEMA, []), template), template).collect() == []
