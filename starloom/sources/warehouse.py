@@ -228,7 +228,7 @@ class Change(Snapshot):
         self.staged[table] = replace(stored, folders=kept + added.folders)
 
     def replace_rows(self, table: str, rows: DataFrame, key: str) -> None:
-        """Stage ``rows`` in place of those with the same ``key``. Only the folders that hold such rows are rewritten."""
+        """Stage ``rows`` in place of those with the same ``key``. Only the folders that hold those are rewritten."""
         stored = self._own(table)
         if stored is None or stored.partition_by:
             raise WarehouseError(f"{table} is not an unpartitioned table")

@@ -185,8 +185,8 @@ def test_customers_who_own_nearly_everything_get_what_is_left(as_if_large, awkwa
 
 
 def test_purchases_are_linked_however_far_apart_they_lie_in_a_long_history(spark):
-    rows = [("large", f"p{number:03}", f"1-1-{1700 + number}") for number in range(300)] + [("small", "p000", "1-1-2020")]
-    rows += [(f"other {number}", "best seller", "1-1-2020") for number in range(5)]
+    rows = [("large", f"p{number:03}", f"1-1-{1700 + number}") for number in range(300)]
+    rows += [(f"other {number}", "best seller", "1-1-2020") for number in range(5)] + [("small", "p000", "1-1-2020")]
     lines = table(spark, "customer_id string, product_id string, order_date string", rows)
     found = recommend_products(lines, CUTOFF, places=300, walks=1200).where("customer_id = 'small'")
     assert rows_of(found, "rank_no", "product_id")[299:] == [(300, "best seller")]
