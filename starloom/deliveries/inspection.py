@@ -48,12 +48,11 @@ def infer_types(files: CsvFiles) -> DataFrame:
 def count_null_tokens(files: CsvFiles) -> DataFrame:
     """How often, and in how many files, each marker is read as null under each header. NA may be a real code."""
     cells = files.data_records().select("file_id", F.posexplode("fields").alias("place", "token"))
-    counts = cells.where(F.col("token").isin(*MISSING_MARKERS)).groupBy("file_id", "place", "token").count()
-    columns = files.files().select("file_id", F.posexplode("header").alias("place", "column_name"))
-    # Repeated headers take almost no room on disk, so without the hint Spark might broadcast those of every file.
-    named = counts.join(columns.hint("merge"), ["file_id", "place"])
-    return named.groupBy("column_name", "token").agg(
-        F.sum("count").alias("fields"), F.count_distinct("file_id").alias("files")
+    return (
+        files.with_headers(cells.where(F.col("token").isin(*MISSING_MARKERS)))
+        .where(F.col("place") < F.size("header"))
+        .groupBy(F.get("header", "place").alias("column_name"), "token")
+        .agg(F.count("*").alias("fields"), F.count_distinct("file_id").alias("files"))
     )
 
 

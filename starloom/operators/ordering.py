@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.sizing import broadcast_limit, shuffle_partitions
+from starloom.operators.sizing import are_few, shuffle_partitions
 from starloom.sources.scratch import materialize
 
 # monotonically_increasing_id() is documented to hold the partition above, and the row's index in, its low 33 bits.
 _INDEX_BITS = 33
-_ROW_BYTES = 256
 
 
 class SortedRows:
@@ -101,7 +100,7 @@ def number_rows(
     ``most_rows`` is a counted bound, if the caller has one. Rows that are few enough to broadcast are numbered by one
     task, without being written first.
     """
-    if most_rows is not None and most_rows * _ROW_BYTES <= broadcast_limit(rows.sparkSession):
+    if most_rows is not None and are_few(rows.sparkSession, most_rows):
         in_order = rows.repartition(1).sortWithinPartitions(*order)
         return in_order.withColumn(name, F.monotonically_increasing_id() + start)
     return SortedRows(rows, order).numbered(name, start)

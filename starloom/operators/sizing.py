@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _SMALL_SPLIT_BYTES = 4 * 2**20
+_ROW_BYTES = 256
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
@@ -27,6 +28,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def are_few(spark: SparkSession, count: int) -> bool:
+    """Whether so many rows of ordinary width are within the broadcast threshold, and so no burden for one task."""
+    return count * _ROW_BYTES <= broadcast_limit(spark)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import CALENDAR_PARTS, parse_date, require_date
 from starloom.operators.dedup import keep_first, keep_last
 from starloom.operators.ordering import number_rows
+from starloom.operators.sizing import are_few
 from starloom.plans.model import Calendar, Dimension, Link, StarModel
 from starloom.sources.scratch import materialize_observed
 
@@ -109,36 +110,47 @@ class SourceSummary:
     """
 
     def __init__(self, source: DataFrame, model: StarModel, dimensions: Sequence[Dimension | Calendar]):
-        self._model = model
-        self._columns = model.source_columns(*(dimension.table for dimension in dimensions))
-        sets = {self._set_id(names): names for dimension in dimensions for names in self._sets_of(dimension)}
+        self._model, self._types = model, {name.lower(): kind for name, kind in source.dtypes}
+        self._sets = list(dict.fromkeys(names for dimension in dimensions for names in self._sets_of(dimension)))
+        layouts = [self._slots(names) for names in self._sets]
+        slots = sorted(set().union(*layouts))
+        stacked = ", ".join(
+            ", ".join([str(number), *(f"`{layout[slot]}`" if slot in layout else "NULL" for slot in slots)])
+            for number, layout in enumerate(layouts)
+        )
         summary = (
-            source.select(*self._columns, F.col(model.position).alias(FIRST_SEEN))
-            .groupingSets(list(sets.values()), *self._columns)
-            .agg(F.grouping_id().alias("_set"), F.min(FIRST_SEEN).alias(FIRST_SEEN), F.count("*").alias("_rows"))
+            source.select(F.col(model.position), F.expr(f"stack({len(layouts)}, {stacked})"))
+            .toDF(FIRST_SEEN, "_set", *slots)
+            .groupBy("_set", *slots)
+            .agg(F.min(FIRST_SEEN).alias(FIRST_SEEN), F.count("*").alias("_rows"))
         )
-        counts = (F.count_if(F.col("_set") == set_id) for set_id in sets)
-        self._summary, (total, *sizes) = materialize_observed(summary, F.sum("_rows"), *counts)
-        self._sizes = dict(zip(sets, sizes))
-        self.rows: int = (total or 0) // len(sets)
+        counts = (F.expr(f"count_if(_set = {number})") for number in range(len(layouts)))
+        self._summary, (total, *self._sizes) = materialize_observed(summary, F.sum("_rows"), *counts)
+        self.rows: int = (total or 0) // len(layouts)
+        if are_few(source.sparkSession, sum(self._sizes)):
+            # In one partition, a dimension's members are picked without a shuffle.
+            self._summary = self._summary.coalesce(1)
 
     def build(self, dimension: Dimension | Calendar) -> DataFrame:
         """The same rows as `build_dimension` gives."""
-        set_ids = [self._set_id(names) for names in self._sets_of(dimension)]
-        rows = self._summary.where(F.col("_set").isin(set_ids))
+        own = self._sets_of(dimension)
+        numbers = list(map(self._sets.index, own))
+        columns = (F.col(slot).alias(name) for names in own for slot, name in self._slots(names).items())
+        rows = self._summary.where(F.col("_set").isin(numbers)).select(FIRST_SEEN, *columns)
         if isinstance(dimension, Calendar):
             members = find_members(rows, self._model, dimension)
         else:
             members = _first_descriptions(member_rows(rows, dimension, FIRST_SEEN), dimension)
-        return assign_keys(members, dimension, most_members=sum(map(self._sizes.get, set_ids)))
+        return assign_keys(members, dimension, most_members=sum(self._sizes[number] for number in numbers))
 
-    def _sets_of(self, dimension: Dimension | Calendar) -> list[list[str]]:
+    def _sets_of(self, dimension: Dimension | Calendar) -> list[tuple[str, ...]]:
         names = self._model.source_columns(dimension.table)
-        return [[name] for name in names] if isinstance(dimension, Calendar) else [names]
+        return list(zip(names)) if isinstance(dimension, Calendar) else [tuple(names)]
 
-    def _set_id(self, names: list[str]) -> int:
-        """The value of ``grouping_id``, which has a bit for every column that is left out."""
-        return sum(1 << bit for bit, name in enumerate(reversed(self._columns)) if name not in names)
+    def _slots(self, names: Sequence[str]) -> dict[str, str]:
+        """The source column in each column of the summary. Sets share those by type, which keeps the rows narrow."""
+        kinds = [list(self._types.values()).index(self._types[name.lower()]) for name in names]
+        return {f"_{kind}_{kinds[:place].count(kind)}": names[place] for place, kind in enumerate(kinds)}
 
 
 def next_key(stored: DataFrame, dimension: Dimension | Calendar) -> int:

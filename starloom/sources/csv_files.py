@@ -21,7 +21,7 @@ from starloom.functions.fields import MISSING_MARKERS, null_if_marker, parse_num
 from starloom.functions.flags import names_that_apply
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.ordering import number_rows
-from starloom.sources.scratch import materialize, materialize_counted
+from starloom.sources.scratch import materialize, materialize_observed
 
 # A block spans 2^15 record numbers, which is about 10 MB of a sales export.
 _BLOCK_BITS = 15
@@ -29,6 +29,8 @@ _BLOCK_BITS = 15
 _TOP_RECORDS = 16
 # What a record needs to know about its file: its name, the places of the columns and the date styles.
 _FILE_ROW_BYTES = 512
+# What a text takes up in an array in memory, besides its characters.
+_ELEMENT_BYTES = 16
 
 # What can be wrong with a record, most serious first. The first two concern its whole file.
 FAULTS = ("missing_header", "unclosed_quote", "too_long", "bad_number", "bad_date")
@@ -75,13 +77,15 @@ class Layout:
 
 
 class CsvFiles:
-    """Delivered files. A file's first non-empty record is its header, and the later ones are its data records."""
+    """``count`` delivered files. A file's first non-empty record is its header, and the later ones are its data."""
 
     def __init__(self, records: DataFrame):
         has_content = ~F.equal_null(F.length("raw"), F.lit(0))
         self._records = records.select("file_id", "record_no", "raw").where(has_content)
         self._blocks = materialize(_summarize_blocks(records, has_content))
-        self._files, self._file_count = materialize_counted(_summarize_files(self._blocks))
+        header_bytes = F.zeroifnull(F.sum(F.length("raw_header") + F.size("header") * _ELEMENT_BYTES))
+        self._files, sizes = materialize_observed(_summarize_files(self._blocks), F.count("*"), header_bytes)
+        self.count, self._header_bytes = sizes
 
     def files(self) -> DataFrame:
         """One row per file: its ``header`` and ``raw_header``, its non-empty ``records``, and ``unclosed_quote``."""
@@ -97,6 +101,10 @@ class CsvFiles:
         """The data records, ``raw`` and as an array of ``fields``."""
         return self._data_records(self._files.select("file_id", "header_no")).drop("header_no")
 
+    def with_headers(self, rows: DataFrame) -> DataFrame:
+        """Add their file's ``header`` to rows. Headers are broadcast only if their measured size in memory allows."""
+        return attach(rows, Lookup(self._files, ["file_id"], ["header"], counted_bytes=self._header_bytes))
+
     def with_line_numbers(self, rows: DataFrame) -> DataFrame:
         """Given one row per data record, swap its ``record_no`` for a ``line_no`` that counts from 1 in each file."""
         records_before = F.sum("size").over(Window.partitionBy("file_id").orderBy("block")) - F.col("size")
@@ -154,7 +162,7 @@ class CsvFiles:
 
     def _data_records(self, files: DataFrame) -> DataFrame:
         """The data records of just the given files, with those files' columns."""
-        about_files, size = files.drop("file_id").columns, self._file_count * _FILE_ROW_BYTES
+        about_files, size = files.drop("file_id").columns, self.count * _FILE_ROW_BYTES
         records = attach(self._records, Lookup(files, ["file_id"], about_files, counted_bytes=size))
         return records.where("record_no > header_no").withColumn("fields", split_record("raw"))
 
@@ -181,12 +189,12 @@ class CsvFiles:
         return styled.where("NOT lacks_dates").union(searched)
 
 
-def in_arrival_order(records: DataFrame, files: DataFrame, position: str) -> DataFrame:
+def in_arrival_order(records: DataFrame, files: DataFrame, position: str, most_files: int | None = None) -> DataFrame:
     """The records of the given files, with a column ``position`` that rises through all of them in order.
 
     It is one wide number and not a pair, because Spark can aggregate numbers by hashing but has to sort for pairs.
     """
-    numbered = number_rows(files.select("file_id"), ["file_id"], "file_no")
+    numbered = number_rows(files.select("file_id"), ["file_id"], "file_no", most_rows=most_files)
     starts = Lookup(numbered, ["file_id"], {position: F.expr(f"CAST(file_no AS DECIMAL(15, 0)) * {2**64}")})
     placed = attach(records, starts).where(F.isnotnull(position))
     return placed.withColumn(position, F.col(position) + F.col("record_no"))

@@ -56,8 +56,8 @@ def test_csv_records_are_parsed_without_a_shuffle(spark, small_data):
 
 
 def test_many_files_are_not_broadcast_however_well_they_compress(spark):
-    records = spark.range(60_000).selectExpr("id div 2 AS file_id", "id % 2 AS record_no", "binary('Sales') AS raw")
-    files = CsvFiles(records)
+    records = spark.range(60_000).selectExpr("id div 2 AS file_id", "id % 2 AS record_no")
+    files = CsvFiles(records.withColumn("raw", F.lit(",".join(EXPORT.headers).encode())))
     assert "Broadcast" not in plan_of(files.text(EXPORT)) + plan_of(count_null_tokens(files))
 
 
