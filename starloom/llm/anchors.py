@@ -26,7 +26,7 @@ from starloom.functions.hashing import stable_fraction
 from starloom.llm.batches import map_batches
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.sizing import shuffle_partitions, spread
-from starloom.sources.scratch import materialize_counted
+from starloom.sources.scratch import materialize, materialize_counted
 
 MAX_DISTANCE = 7
 _CODE_BITS = 31
@@ -45,7 +45,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int =
         raise ValueError(f"The distance must lie between 0 and {MAX_DISTANCE} bits")
     cells = in_cells(fingerprints.select("fingerprint"), max_distance, tile_size)
     dealt = cells.repartition(shuffle_partitions(cells.sparkSession), "cell").sortWithinPartitions("cell")
-    return map_batches(dealt, partial(_link_cells, max_distance), "fingerprint long, linked long")
+    # A retried task may choose another forest. Once written, each is read whole, never as a mixture of two attempts.
+    return materialize(map_batches(dealt, partial(_link_cells, max_distance), "fingerprint long, linked long"))
 
 
 def at_anchors(fingerprints: DataFrame, max_distance: int) -> DataFrame:
