@@ -6,9 +6,10 @@ between passes. Each range then works alone and needs just one number from the r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Context, localcontext
 from itertools import accumulate
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -41,22 +42,46 @@ class SortedRows:
             added[number] = self._row_number(1)
         return _one_task_per_range(self._rows).withColumns(added).select(*self._columns, *added)
 
-    def fill_forward(self, column: str) -> DataFrame:
-        """The rows, with each null in ``column`` replaced by the last value before it."""
-        rows = self._rows if self._is_one_range else self._rows.unionByName(self._inherited_rows(column))
-        return (
-            _one_task_per_range(rows)
-            .withColumn(column, F.last(column, ignorenulls=True).over(_range_so_far()))
-            .where(_range_of_slot() == F.col("_range"))
-            .select(*self._columns)
-        )
-
-    def _inherited_rows(self, column: str) -> DataFrame:
-        """For each range, a copy of the last row before it that has a value in ``column``."""
-        last_slots = self._per_range(F.max(F.when(F.isnotnull(column), F.col("_slot"))), absent=-1)
-        inherited = list(accumulate(last_slots[:-1], max, initial=-1))
-        heirs = pa.table({"_range": pa.array(range(len(inherited)), pa.int32()), "_slot": inherited})
-        # One row per range, so the broadcast is bounded by the number of tasks.
+    def with_stock(self, amount: str, stock: str, received: str) -> DataFrame:
+        """The rows with the ``stock`` before each, and the sum of the positive amounts ``received`` before it.
+
+        The stock is a running total of a non-null integer or decimal column that stops at zero. That is the plain
+        total less the lowest value which the plain total has had.
+        """
+
+        def total_before(value: Column) -> Column:
+            return self._total_of_earlier_ranges(F.sum(value)) + F.sum(value).over(_range_so_far()) - value
+
+        totals = {stock: total_before(F.col(amount)), received: total_before(F.greatest(amount, F.lit(0)))}
+        rows = _one_task_per_range(self._rows).withColumns(totals)
+        lowest = F.least(self._over_earlier_ranges(rows, F.min(stock), min), F.min(stock).over(_range_so_far()))
+        return rows.withColumn(stock, F.col(stock) - lowest).select(*self._columns, *totals)
+
+    def fill_forward(self, *columns: str) -> DataFrame:
+        """The rows, with each null in one of ``columns`` replaced by that column's last value before it."""
+        filled = {name: F.last(name, ignorenulls=True).over(_range_so_far()) for name in columns}
+        return self._looking_back(filled, [F.isnotnull(name) for name in columns])
+
+    def with_previous(self, **columns: str) -> DataFrame:
+        """The rows with the named columns of the row before each; null for the first."""
+        in_range = Window.partitionBy("_range").orderBy("_slot")
+        return self._looking_back({new: F.lag(name).over(in_range) for new, name in columns.items()}, [F.lit(True)])
+
+    def _looking_back(self, values: Mapping[str, Column], needed: Sequence[Column]) -> DataFrame:
+        """The rows with window ``values``, for which each range also sees the last earlier row of each needed kind."""
+        rows = self._rows if self._is_one_range else self._rows.unionByName(self._inherited_rows(needed))
+        own_rows = _one_task_per_range(rows).withColumns(values).where(_range_of_slot() == F.col("_range"))
+        return own_rows.select(*dict.fromkeys([*self._columns, *values]))
+
+    def _inherited_rows(self, conditions: Sequence[Column]) -> DataFrame:
+        """For each range and condition, a copy of the last row before the range that meets the condition."""
+        ranges, slots = [], []
+        for condition in conditions:
+            last_slots = _per_range(self._rows, F.max(F.when(condition, F.col("_slot"))), absent=-1)
+            ranges += range(len(last_slots))
+            slots += accumulate(last_slots[:-1], max, initial=-1)
+        heirs = pa.table({"_range": pa.array(ranges, pa.int32()), "_slot": slots})
+        # One row per range and condition, so the broadcast is bounded by the number of tasks.
         return self._rows.drop("_range").join(F.broadcast(self._rows.sparkSession.createDataFrame(heirs)), "_slot")
 
     def _row_number(self, start: int) -> Column:
@@ -64,19 +89,24 @@ class SortedRows:
         return self._total_of_earlier_ranges(F.count("*")) + index_in_range + start
 
     def _total_of_earlier_ranges(self, total: Column) -> Column:
+        return self._over_earlier_ranges(self._rows, total, add)
+
+    def _over_earlier_ranges(self, rows: DataFrame, aggregate: Column, combine: Callable) -> Column:
+        """Zero, combined with the aggregate of every range before the row's own."""
         if self._is_one_range:
             return F.lit(0)
         with localcontext(Context(prec=38)):
-            offsets = list(accumulate(self._per_range(total, absent=0), initial=0))
+            offsets = list(accumulate(_per_range(rows, aggregate, absent=0), combine, initial=0))
         # Thousands of offsets reach the JVM much faster as one text than one by one. Catalyst folds it into an array.
-        kind = self._rows.select(total).dtypes[0][1]
+        kind = rows.select(aggregate).dtypes[0][1]
         return F.get(F.split(F.lit(",".join(map(str, offsets))), ",").cast(f"array<{kind}>"), "_range")
 
-    def _per_range(self, aggregate: Column, absent: int) -> list:
-        """One number per range; the only data that leaves the executors."""
-        found = dict(self._rows.groupBy("_range").agg(aggregate).collect())
-        values = map(found.get, range(max(found, default=0) + 1))
-        return [absent if value is None else value for value in values]
+
+def _per_range(rows: DataFrame, aggregate: Column, absent: int) -> list:
+    """One number per range; the only data that leaves the executors."""
+    found = dict(rows.groupBy("_range").agg(aggregate).collect())
+    values = map(found.get, range(max(found, default=0) + 1))
+    return [absent if value is None else value for value in values]
 
 
 def _range_of_slot() -> Column:

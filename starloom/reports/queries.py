@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.reports import customers, products, sales, shipping
+from starloom.reports import customers, products, returns, sales, shipping
 from starloom.retail.tables import StoredStar, order_lines
 from starloom.sources.warehouse import scratch_table
 
@@ -158,3 +158,12 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     the assortment, whose loss would hurt other products too.
     """
     return products.anchors(products.order_baskets(StoredStar(spark, data_dir)))
+
+
+def returns_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier sales that each return takes its units from, oldest first, and how long they were held.
+
+    A return is a line with a negative quantity, and only sales of that product to that customer can cover it. Units
+    that none covers are listed without a sale: they point to a slip, or to a purchase from before the export.
+    """
+    return returns.match_returns(order_lines(spark, data_dir))
