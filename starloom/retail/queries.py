@@ -6,9 +6,11 @@ from contextlib import suppress
 from dataclasses import replace
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import map_concurrently
 from starloom.plans.calendar import continuous_calendar
 from starloom.plans.dimensions import build_dimension
 from starloom.plans.model import Calendar, Dimension, Link, StarModel, Tables
@@ -21,10 +23,12 @@ from starloom.retail.loads import (
     load_star,
     load_star_from_deliveries,
     open_export,
+    star_paths,
 )
 from starloom.retail.model import CALENDAR, CUSTOMER, GEOGRAPHY, ORDER_DETAIL, PRODUCT, SALES, SALES_STAR, line_date
 from starloom.retail.tables import StoredStar, export_records, order_lines, read_table, table_path
-from starloom.sources.warehouse import scratch_warehouse
+from starloom.sources.scratch import scratch_path
+from starloom.sources.warehouse import FixedPathWarehouse, scratch_warehouse
 
 REPORTING_CALENDAR = replace(
     CALENDAR,
@@ -177,6 +181,28 @@ def _row_counts(star: Tables, name: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def star_publish_for_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a plain Parquet reader finds at each table's fixed path after two loads.
+
+    Load 1 publishes the stored star, and load 2 replaces it by a refresh from the export. The paths stay the same and
+    hold nothing but the current rows, so another tool needs neither a catalog nor this library.
+    """
+    warehouse = FixedPathWarehouse(spark, scratch_path(spark, "warehouse"))
+
+    def visible(load_no: int) -> list[dict]:
+        paths = star_paths(spark, warehouse)
+        counts = map_concurrently(spark, lambda path: spark.read.parquet(path).count(), paths.values())
+        return [
+            {"load_no": load_no, "table_name": table, "table_path": warehouse.table_folder(table), "visible_rows": rows}
+            for table, rows in zip(paths, counts)
+        ]
+
+    warehouse.replace(StoredStar(spark, data_dir).opened())
+    after_first = visible(1)
+    load_star(spark, table_path(data_dir, "order_lines"), warehouse)
+    return spark.createDataFrame(pa.Table.from_pylist(after_first + visible(2)))
+
+
 def star_from_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of `ORDERS_STAR`, built by the same code as the sales star.
 

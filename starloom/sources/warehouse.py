@@ -30,10 +30,14 @@ from starloom.sources.scratch import scratch_path, write_counted
 log = logging.getLogger(__name__)
 
 CATALOG_PREFIX = "catalog:"
+FIXED_PREFIX = "fixed:"
 
 # Beyond this many appended folders the small ones are merged, so that a stream's table stays quick to open.
 MAX_APPENDED_FOLDERS = 32
 _FILE_BYTES = 128 * 2**20
+# The file that marks a warehouse with fixed paths, and the one in each of those that says what it is a copy of.
+_FIXED_MARKER = "_fixed_paths"
+_ORIGIN_FILE = "_origin"
 
 
 @dataclass(frozen=True)
@@ -137,6 +141,10 @@ def _manifest_file(version: int) -> str:
     return f"_versions/{version:010d}/manifest.json"
 
 
+def _new_folder(table: str) -> str:
+    return f"tables/{table}/{uuid.uuid4().hex}"
+
+
 def _last_name(folder: str) -> str:
     return folder.rpartition("/")[2]
 
@@ -268,7 +276,7 @@ class Change(Snapshot):
         return part.folders[:kept] + merged.folders
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> tuple[StoredTable, int]:
-        root, folder = self._warehouse.root, f"tables/{table}/{uuid.uuid4().hex}"
+        root, folder = self._warehouse.root, _new_folder(table)
         if partition_by is None:
             return StoredTable(rows.schema.jsonValue(), [folder]), write_counted(rows, root.path(folder))
         # Rebalancing gives small partitions one file each and splits an oversized partition over many tasks.
@@ -358,13 +366,80 @@ class CatalogWarehouse(Warehouse):
         return f"{self.database}.`{table}`"
 
 
+class FixedPathWarehouse(Warehouse):
+    """A folder warehouse that also keeps each table as plain Parquet in ``current/TABLE``, for any tool to read.
+
+    Changed tables are copied aside first, so that snapshots keep their files. Once all copies are complete, each is
+    renamed into place, and what it replaces joins the superseded folders. If that fails, all renames are undone and
+    nothing is published. If the job is killed between them, the next load puts every path right. Run one writer at a
+    time.
+    """
+
+    @staticmethod
+    def table_folder(table: str) -> str:
+        """A table's fixed folder, relative to the destination."""
+        return f"current/{table}"
+
+    def paths(self) -> dict[str, str]:
+        """The fixed location of each published table."""
+        return {table: self.root.path(self.table_folder(table)) for table in sorted(self._latest().tables)}
+
+    def _publish(self, base: Manifest, change: Change) -> None:
+        tables = self._latest_uncontested(base, change).tables | change.staged
+        outdated = [table for table, stored in tables.items() if self._origin(table) != stored.folders]
+
+        def copy_aside(table: str) -> str:
+            return with_retry(partial(self._copy, table, tables[table]), f"Copying {table}")
+
+        copies = map_concurrently(self.spark, copy_aside, outdated)
+        self.root.make_folder(self.table_folder(""))
+        moves, done = [], []
+        for table, copy in zip(outdated, copies):
+            if self.root.exists(fixed := self.table_folder(table)):
+                moves.append((fixed, _new_folder(table)))
+            moves.append((copy, fixed))
+        try:
+            for source, target in moves:
+                with_retry(partial(self._move, source, target), f"Moving {source}")
+                done.append((source, target))
+            if not self.root.exists(_FIXED_MARKER):
+                self.root.write_text(_FIXED_MARKER, "")
+            super()._publish(base, change)
+        except BaseException:
+            for source, target in reversed(done):
+                with_retry(partial(self._move, target, source), f"Restoring {source}")
+            raise
+
+    def _origin(self, table: str) -> list[str] | None:
+        """The folders whose rows a table's fixed folder holds."""
+        name = f"{self.table_folder(table)}/{_ORIGIN_FILE}"
+        return json.loads(self.root.read_text(name)) if self.root.exists(name) else None
+
+    def _copy(self, table: str, stored: StoredTable) -> str:
+        folder = _new_folder(table)
+        Snapshot(self, Manifest(tables={table: stored}))[table].write.parquet(self.root.path(folder))
+        self.root.write_text(f"{folder}/{_ORIGIN_FILE}", json.dumps(stored.folders))
+        return folder
+
+    def _move(self, source: str, target: str) -> None:
+        # A rename onto an existing folder would put the source inside it.
+        if self.root.exists(target) or not self.root.rename(source, target):
+            raise OSError(f"{self.root.path(source)} could not be moved to {target}")
+
+
 def open_warehouse(spark: SparkSession, destination: str | Warehouse) -> Warehouse:
-    """The warehouse at a folder path, or in a catalog database named as ``catalog:DATABASE``."""
+    """The warehouse at a folder path, or in a catalog database named as ``catalog:DATABASE``.
+
+    A folder that was once loaded as ``fixed:FOLDER`` keeps its tables at fixed paths, with or without the prefix.
+    """
     if isinstance(destination, Warehouse):
         return destination
     if str(destination).startswith(CATALOG_PREFIX):
         return CatalogWarehouse(spark, destination.removeprefix(CATALOG_PREFIX))
-    return Warehouse(spark, destination)
+    location = str(destination).removeprefix(FIXED_PREFIX)
+    if str(destination).startswith(FIXED_PREFIX) or Folder(spark, location).exists(_FIXED_MARKER):
+        return FixedPathWarehouse(spark, location)
+    return Warehouse(spark, location)
 
 
 def scratch_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame] | None = None) -> Warehouse:
