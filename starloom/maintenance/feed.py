@@ -25,9 +25,14 @@ def inserts(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("op") == "insert")
 
 
+def changes(feed: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes. Events of any other kind change nothing."""
+    return feed.where(F.col("op").isin("insert", "update", "delete"))
+
+
 def deciding_events(feed: DataFrame) -> DataFrame:
     """Each line's latest insert, update or delete. Redeliveries and the order of arrival make no difference."""
-    return keep_last(feed.where(F.col("op").isin("insert", "update", "delete")), ["row_id"], EVENT_ORDER)
+    return keep_last(changes(feed), ["row_id"], EVENT_ORDER)
 
 
 def apply_feed(lines: DataFrame, feed: DataFrame) -> DataFrame:

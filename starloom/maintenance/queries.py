@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import map_concurrently
+from starloom.maintenance.archive import archive_facts, member_usage
 from starloom.maintenance.dimensions import append_members, merge_versions, preview_refresh, upsert_members
 from starloom.maintenance.feed import SUMMARY, build_summary, inserts, merge_feed, refresh_summary
 from starloom.maintenance.history import VERSIONED_SALES, load_versioned_sales, segment_at_shipping, segment_history
+from starloom.maintenance.journal import JOURNAL, post_corrections
+from starloom.maintenance.loads import extend_dimension, load_feed_inserts
 from starloom.maintenance.months import MONTHLY_LINES, fill_months, reload_months
 from starloom.maintenance.star import (
     adopt_orphans,
@@ -21,8 +24,9 @@ from starloom.maintenance.star import (
 )
 from starloom.plans.facts import flatten_star
 from starloom.plans.model import Dimension
+from starloom.retail.loads import ExportOptions, load_star_from_deliveries
 from starloom.retail.model import CUSTOMER, EXPORT, GEOGRAPHY, PRODUCT, SALES, SALES_STAR, SALES_STAR_BY_EVENT
-from starloom.retail.tables import StoredStar, in_stored_spelling, order_feed, order_lines
+from starloom.retail.tables import StoredStar, export_records, in_stored_spelling, order_feed, order_lines, table_path
 from starloom.sources.warehouse import Warehouse, scratch_table, scratch_warehouse
 
 
@@ -42,6 +46,22 @@ def dim_geography_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_stored_spelling(warehouse.read(GEOGRAPHY.table).withColumn("is_new", is_new))
 
 
+def conformed_geography_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of the deliveries, the export and the feed, loaded in turn under one postal rule.
+
+    All three loads pass postal codes through numbers, so 05408 in one source and 5408 in another are one place, and
+    facts from any of them find it. Keys never change once given. ``first_source`` names the load that added a place.
+    """
+    warehouse, options = scratch_warehouse(spark), ExportOptions(legacy_postal=True)
+    reports = load_star_from_deliveries(spark, export_records(spark, data_dir), warehouse, options=options)
+    delivered = next(report.rows_loaded for report in reports if report.table_name == GEOGRAPHY.table)
+    exported = extend_dimension(spark, GEOGRAPHY.table, table_path(data_dir, "order_lines"), warehouse, options=options)
+    load_feed_inserts(spark, order_feed(spark, data_dir), warehouse, options=options)
+    key = F.col(GEOGRAPHY.key)
+    source = F.when(key <= delivered, "files").when(key < exported.stop, "export").otherwise("feed")
+    return warehouse.read(GEOGRAPHY.table).withColumn("first_source", source)
+
+
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customers with the export's latest names and segments, and its new customers.
 
@@ -163,6 +183,18 @@ def star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_stored_spelling(warehouse.read(SALES))
 
 
+def star_archive(spark: SparkSession, data_dir: str, cutoff: date = date(2021, 1, 1)) -> DataFrame:
+    """Each member's facts in the live star and in the archive, after the orders before the cutoff were moved there.
+
+    An order moves only if all its lines are that old. The archive has its own copy of the members that it needs, and
+    the live star retires those that only archived orders used. Members that nothing uses stay live.
+    """
+    live, archive = scratch_warehouse(spark, StoredStar(spark, data_dir).opened()), scratch_warehouse(spark)
+    archive_facts(live, archive, SALES_STAR, unit="orden_ID", role="order_date", before=cutoff)
+    usage = member_usage(SALES_STAR, live=live.snapshot(), archive=archive.snapshot())
+    return usage.withColumnRenamed("archive_facts", "archived_facts")
+
+
 def star_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star as one wide table in the export's 23 columns.
 
@@ -183,6 +215,17 @@ def feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("order_lines")
 
 
+def fact_correction_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's changes as bookings and reversals, posted on the day of each change.
+
+    A correction takes the line's previous amounts back and books the new ones, so totals by posting day never change
+    once they are reported. The export plus the journal adds up to the current lines.
+    """
+    warehouse = scratch_warehouse(spark)
+    post_corrections(warehouse, order_lines(spark, data_dir), order_feed(spark, data_dir))
+    return warehouse.read(JOURNAL)
+
+
 def summary_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and sales by month and category, written for the export and then adjusted by the feed.
 

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import map_concurrently
 from starloom.functions.hashing import stable_fraction
-from starloom.maintenance.dimensions import stage_new_members
+from starloom.maintenance.dimensions import first_free_key, stage_new_members
 from starloom.operators.lookup import Lookup, attach
 from starloom.plans.dimensions import (
     build_dimension,
     current_members,
     in_layout_of,
     is_unknown_member,
-    next_key,
     unknown_member,
 )
 from starloom.plans.facts import build_fact, keys_by_natural_key, used_keys, with_attributes
@@ -89,7 +88,7 @@ def adopt_orphans(star: Tables, model: StarModel, warehouse: Warehouse) -> None:
     """
     tables, repaired = {}, {}
     for dimension in model.dimensions:
-        tables[dimension.table], unknown_key = _with_unknown_member(star[dimension.table], dimension)
+        tables[dimension.table], unknown_key = _with_unknown_member(star[dimension.table], dimension, warehouse)
         for link in model.links_to(dimension):
             repaired[link.foreign_key] = F.coalesce(link.foreign_key, F.lit(unknown_key))
     old_keys = {_old(name): F.col(name) for name in repaired}
@@ -119,12 +118,14 @@ def _unrepaired_facts(star: Tables, model: StarModel) -> DataFrame:
     return facts.exceptAll(adopted.select(*facts.columns)).union(originals.select(*facts.columns))
 
 
-def _with_unknown_member(stored: DataFrame, dimension: Dimension | Calendar) -> tuple[DataFrame, int]:
+def _with_unknown_member(
+    stored: DataFrame, dimension: Dimension | Calendar, warehouse: Warehouse
+) -> tuple[DataFrame, int]:
     """The dimension with its unknown member, and that member's key."""
     key = stored.where(is_unknown_member(stored, dimension)).agg(F.min(dimension.key)).first()[0]
     if key is not None:
         return stored, key
-    key = next_key(stored, dimension)
+    key = first_free_key(stored, dimension, warehouse.snapshot())
     values = unknown_member(stored, dimension) | {dimension.key: F.lit(key)}
     member = stored.sparkSession.range(1).drop("id").withColumns(values)
     return stored.unionByName(in_layout_of(stored, member)), key

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.maintenance.dimensions import first_free_key
 from starloom.maintenance.feed import EVENT_ORDER, deciding_events, inserts
 from starloom.operators.dedup import keep_first
 from starloom.operators.lookup import narrowed
 from starloom.operators.ordering import number_rows
-from starloom.plans.dimensions import FIRST_SEEN, find_members, in_layout_of, next_key
+from starloom.plans.dimensions import FIRST_SEEN, find_members, in_layout_of
 from starloom.plans.facts import build_fact, keys_by_natural_key
 from starloom.plans.model import Tables
 from starloom.retail.model import CALENDAR, CUSTOMER, EXPORT, SALES_STAR, line_date
@@ -98,7 +99,8 @@ def _upsert_customers(change: Change, batch: DataFrame) -> None:
     stored_keys = keys_by_natural_key(known, CUSTOMER).withColumnRenamed("cliente_ID", "stored_id")
     keyed = arrived.join(stored_keys, F.equal_null("cliente_ID", "stored_id"), "left")
     members = materialize(keyed.select(*CUSTOMER.columns, F.col(FIRST_SEEN).alias("event")))
-    added = number_rows(members.where(F.isnull(key)).drop(key), ["event"], key, next_key(stored, CUSTOMER))
+    unknown = members.where(F.isnull(key)).drop(key)
+    added = number_rows(unknown, ["event"], key, first_free_key(stored, CUSTOMER, change))
     change.append(CUSTOMER.table, in_layout_of(stored, added.select(*CUSTOMER.columns)))
 
     sighted = added.select(key, "event")
