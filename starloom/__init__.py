@@ -1,9 +1,18 @@
 """Starloom turns flat sales exports into a star schema on Spark, keeps it current, checks it and reports on it."""
 
+from starloom.deliveries.exports import load_exports
 from starloom.errors import ModelError, SourceError, WarehouseError
+from starloom.maintenance.loads import extend_dimension, load_feed_inserts
 from starloom.plans.model import Calendar, Dimension, Link, StarModel
 from starloom.plans.refresh import LoadReport, load_model
-from starloom.retail.loads import ExportOptions, load_dimension, load_fact, load_star, load_star_from_deliveries
+from starloom.retail.loads import (
+    ExportOptions,
+    load_dimension,
+    load_fact,
+    load_star,
+    load_star_from_deliveries,
+    star_paths,
+)
 from starloom.retail.model import SALES_STAR
 from starloom.session import open_session
 from starloom.sources.warehouse import Warehouse, open_warehouse
@@ -20,11 +29,15 @@ __all__ = [
     "StarModel",
     "Warehouse",
     "WarehouseError",
+    "extend_dimension",
     "load_dimension",
+    "load_exports",
     "load_fact",
+    "load_feed_inserts",
     "load_model",
     "load_star",
     "load_star_from_deliveries",
     "open_session",
     "open_warehouse",
+    "star_paths",
 ]

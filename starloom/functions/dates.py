@@ -5,6 +5,7 @@ Nothing here depends on the session's time zone, locale or ANSI mode.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -16,16 +17,18 @@ DATE_STYLES = ("y-m-d", "y/m/d", "m-d-y", "m/d/y", "d-m-y", "d/m/y")
 # Three numbers, none of them the year 0. Casting then insists on four digits for the year and at most two for the rest.
 _THREE_NUMBERS = r"(?!0000)\d{1,4}+[-/]\d\d?+[-/](?!0000)\d{1,4}+"
 _OPTIONAL_TIME = r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
+# The latest year that two digits stand for, as in POSIX.
+_LAST_SHORT_YEAR = 2068
 
 
 def parse_date(text: Column | str, style: Column | str, allow_time: bool = False) -> Column:
     """The date that ``text`` spells in ``style``; null for impossible dates and any other text.
 
     ``style`` is one of `DATE_STYLES`, or a column that names one for each row. Other styles are never tried. It may
-    also be a Spark datetime pattern such as ``d-MMM-yyyy`` or ``M/d/yy HH:mm``, in which ``yy`` counts from 2000.
+    also be a Spark datetime pattern such as ``d-MMM-yyyy`` or ``M/d/yy HH:mm``, in which ``yy`` is 1969 to 2068.
     """
     if isinstance(style, str) and style not in DATE_STYLES:
-        return F.try_to_date(text, style)
+        return _parse_by_pattern(text, style)
     style = F.lit(style)
     separator = F.substring(style, 2, 1)
 
@@ -43,6 +46,14 @@ def parse_date(text: Column | str, style: Column | str, allow_time: bool = False
     return F.when(F.regexp_like(text, F.lit(rf"\A{shape}\z")), year_month_day.try_cast("date"))
 
 
+def _parse_by_pattern(text: Column | str, pattern: str) -> Column:
+    day = F.try_to_date(text, pattern)
+    if "yy" not in re.findall(r"'[^']*'|y+", pattern):
+        return day
+    # Spark reads two digits as 2000 to 2099.
+    return F.when(F.year(day) > _LAST_SHORT_YEAR, F.add_months(day, -1200)).otherwise(day)
+
+
 def require_date(text: Column | str, style: str) -> Column:
     """Like `parse_date`, but unreadable text fails the job. Null stays null."""
     complaint = F.raise_error(F.concat(F.lit(f"Not a date in the style {style}: "), text))
