@@ -1,7 +1,7 @@
 """Build, feed and query a star schema on Spark.
 
 A SOURCE is a Latin-1 CSV file (*.csv, or any path after csv:), a Parquet path or catalog:TABLE.
-A DESTINATION is a folder or catalog:DATABASE.
+A DESTINATION is a folder, fixed:FOLDER for tables at paths that never change, or catalog:DATABASE.
 """
 
 from __future__ import annotations
@@ -11,24 +11,20 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 from pathlib import Path
 
+from starloom.deliveries.exports import load_exports
 from starloom.deliveries.staging import QUARANTINE, STAGING, stage_with_quarantine
 from starloom.errors import ModelError, SourceError, WarehouseError
 from starloom.functions.dates import DATE_STYLES
 from starloom.functions.fields import MISSING_MARKERS
+from starloom.maintenance.archive import archive_facts
 from starloom.maintenance.dimensions import append_members, merge_versions, upsert_members
-from starloom.maintenance.feed import inserts
-from starloom.maintenance.star import (
-    KEY_MAP,
-    adopt_orphans,
-    load_increment,
-    merge_duplicate_members,
-    release_orphans,
-    sample_star,
-)
+from starloom.maintenance.journal import JOURNAL, post_corrections
+from starloom.maintenance.loads import load_feed_inserts
+from starloom.maintenance.star import KEY_MAP, adopt_orphans, merge_duplicate_members, release_orphans, sample_star
 from starloom.plans.model import Calendar, StarModel
 from starloom.plans.refresh import LoadReport, load_model
 from starloom.registry import QUERIES
@@ -39,8 +35,9 @@ from starloom.retail.loads import (
     load_star,
     load_star_from_deliveries,
     open_export,
+    star_paths,
 )
-from starloom.retail.model import EXPORT, SALES, SALES_STAR, SALES_STAR_BY_EVENT
+from starloom.retail.model import EXPORT, SALES, SALES_STAR
 from starloom.retail.tables import StoredStar
 from starloom.session import open_session
 from starloom.sources.csv_files import CsvFiles
@@ -99,6 +96,15 @@ def _stage_files(arguments: argparse.Namespace) -> None:
         print(json.dumps({"table_name": table, "rows_loaded": written[table].count()}))
 
 
+def _gather(arguments: argparse.Namespace) -> None:
+    """Load CSV exports, each with its own date style, into one typed table that a refresh can read."""
+    options, styles = _options(arguments), dict(arguments.style_of)
+    if unknown := sorted(set(styles) - set(arguments.exports)):
+        raise SourceError(f"--style-of names what is not among the exports: {', '.join(unknown)}")
+    exports = {path: replace(options, date_style=styles.get(path, options.date_style)) for path in arguments.exports}
+    _print([load_exports(open_session(), exports, arguments.destination, row_id_header=arguments.row_id_header)])
+
+
 def _build(arguments: argparse.Namespace) -> None:
     """Rebuild the star that a JSON file declares."""
     model = StarModel.from_dict(json.loads(Path(arguments.model).read_text("utf-8")))
@@ -125,9 +131,25 @@ def _merge(arguments: argparse.Namespace) -> None:
 def _increment(arguments: argparse.Namespace) -> None:
     """Append the lines that a Parquet change feed inserts to the published star, each once."""
     spark = open_session()
-    new_lines = _options(arguments).apply(inserts(spark.read.parquet(arguments.feed)))
-    facts = load_increment(open_warehouse(spark, arguments.destination), new_lines, SALES_STAR_BY_EVENT)
-    print(json.dumps({"table_name": SALES, "rows_appended": facts.count()}))
+    feed = spark.read.parquet(arguments.feed)
+    appended = load_feed_inserts(spark, feed, arguments.destination, options=_options(arguments))
+    print(json.dumps({"table_name": SALES, "rows_appended": appended}))
+
+
+def _journal(arguments: argparse.Namespace) -> None:
+    """Post a Parquet change feed as bookings and reversals against the Parquet export that it changes."""
+    spark = open_session()
+    lines, feed = spark.read.parquet(arguments.lines), spark.read.parquet(arguments.feed)
+    appended = post_corrections(open_warehouse(spark, arguments.destination), lines, feed)
+    print(json.dumps({"table_name": JOURNAL, "rows_appended": appended}))
+
+
+def _archive(arguments: argparse.Namespace) -> None:
+    """Move the orders from before a day into an archive star, and retire the members that only they used."""
+    spark = open_session()
+    live, archive = open_warehouse(spark, arguments.destination), open_warehouse(spark, arguments.archive)
+    moved = archive_facts(live, archive, SALES_STAR, unit="orden_ID", role="order_date", before=arguments.before)
+    print(json.dumps({"table_name": SALES, "rows_archived": moved}))
 
 
 def _merge_duplicates(arguments: argparse.Namespace) -> None:
@@ -188,6 +210,11 @@ def _locate(arguments: argparse.Namespace) -> None:
     print(json.dumps(open_warehouse(open_session(), arguments.destination).snapshot().locations()))
 
 
+def _paths(arguments: argparse.Namespace) -> None:
+    """Print the unchanging folder of each table of a star that was loaded into fixed:FOLDER."""
+    print(json.dumps(star_paths(open_session(), arguments.destination)))
+
+
 def _superseded(arguments: argparse.Namespace) -> None:
     """List the folders that no published table uses any more, for a retention job to expire."""
     for folder in open_warehouse(open_session(), arguments.destination).superseded_folders():
@@ -230,6 +257,11 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--table", choices=SALES_STAR.tables, help="load this table alone")
     from_files = command("refresh-from-files", _refresh_from_files, "folder", "destination")
     stage_files = command("stage-files", _stage_files, "folder", "destination")
+    gather = command("gather", _gather)
+    gather.add_argument("exports", nargs="+")
+    gather.add_argument("destination")
+    gather.add_argument("--style-of", nargs=2, action="append", default=[], metavar=("EXPORT", "DATE_STYLE"))
+    gather.add_argument("--row-id-header", help="the column that orders the lines; by default they are numbered")
     command("build", _build, "model", "source", "destination")
 
     merge = command("merge", _merge, "source", "destination")
@@ -242,6 +274,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     merge.add_argument("--load-date", type=date.fromisoformat, default=date.today(), help="the day new versions start")
     increment = command("increment", _increment, "feed", "destination")
+    command("journal", _journal, "lines", "feed", "destination")
+    archive = command("archive", _archive, "destination", "archive")
+    archive.add_argument("--before", type=date.fromisoformat, required=True, help="the first day that stays live")
     command("merge-duplicates", _merge_duplicates, "destination")
     command("adopt-orphans", _adopt_orphans, "destination")
     command("release-orphans", _release_orphans, "destination")
@@ -259,15 +294,15 @@ def _parser() -> argparse.ArgumentParser:
     command("describe", _describe).add_argument("name", choices=QUERIES, metavar="name")
     command("show", _show, "destination", "table")
     command("locate", _locate, "destination")
+    command("paths", _paths, "destination")
     command("superseded", _superseded, "destination")
 
-    parser.set_defaults(date_style=None, not_missing=[], lenient_numbers=False)
+    parser.set_defaults(date_style=None, not_missing=[], lenient_numbers=False, legacy_postal=False)
     styles = f"one of {', '.join(DATE_STYLES)}, or a Spark datetime pattern; detected per CSV file by default"
-    for reader in (refresh, from_files, stage_files, merge):
+    for reader in (refresh, from_files, stage_files, gather, merge):
         reader.add_argument("--date-style", help=styles)
         reader.add_argument("--not-missing", nargs="+", default=[], metavar="MARKER", help="markers to keep as text")
         reader.add_argument("--lenient-numbers", action="store_true", help="take padded numbers, and 2.0 as a quantity")
     for loader in (refresh, from_files, merge, increment, stream):
         loader.add_argument("--legacy-postal", action="store_true", help="pass postal codes through numbers")
-    stage_files.set_defaults(legacy_postal=False)
     return parser

@@ -117,3 +117,21 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert [name for name, _ in listed] == list(QUERIES)
     assert all(purpose.endswith(".") for _, purpose in listed)
     assert run("describe", listed[0][0]).startswith(listed[0][1])
+
+
+def test_exports_are_gathered_published_at_fixed_paths_and_archived(spark, run, tmp_path, destination):
+    first = write_export(tmp_path / "first.csv", LINES[:4])
+    late_lines = [LINES[4].replace("02-29-2012", "29-Feb-2012")]
+    second = write_export(tmp_path / "second.csv", late_lines, line_end="\r")
+    report = run("gather", first, second, f"fixed:{destination}", "--style-of", second, "d-MMM-yyyy")
+    assert list(json.loads(report).values()) == ["typed_lines", 5, 5, 5]
+    run("refresh", f"{destination}/current/typed_lines", destination)
+    assert json.loads(run("archive", destination, tmp_path / "archive", "--before", "2014-01-01"))["rows_archived"] == 3
+    paths = json.loads(run("paths", destination))
+    assert set(paths) == set(STAR)
+    assert pq.read_table(urlparse(paths["h_ventas"]).path)["orden_ID"].to_pylist() == ["O-1", "O-1"]
+
+
+def test_a_feed_is_posted_to_the_journal_once(run, small_data, feed, destination):
+    postings = (run("journal", f"{small_data}/order_lines.parquet", feed, destination) for _ in range(2))
+    assert [json.loads(posting)["rows_appended"] > 0 for posting in postings] == [True, False]
