@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.hashing import stable_fraction
 from starloom.llm.batches import map_batches
+from starloom.llm.words import sort_with_places
 from starloom.operators.lookup import Lookup, attach
 from starloom.operators.sizing import shuffle_partitions, spread
 from starloom.sources.scratch import materialize, materialize_counted
@@ -33,6 +34,8 @@ _CODE_BITS = 31
 _CHECK_BITS = 5
 _COVERING_RADIUS = 1
 _SAMPLED_PER_TILE = 64
+# Up to this many residents, comparing a visitor with each is cheaper than sorting the cell.
+_FEW_RESIDENTS = 32
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 4096) -> DataFrame:
@@ -118,23 +121,51 @@ def _link_cells(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterato
 
 
 def _forest(rows: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Compare all visitors with the first resident of their cell, then the second and so on, joining trees."""
+    """Links that join each visitor with the close residents of its cell, without a cycle within a cell."""
     cells, fingerprints = rows["cell"].to_numpy(), rows["fingerprint"].to_numpy()
     is_resident = rows["resident"].to_numpy(zero_copy_only=False)
-    residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
-    turn, stop = (np.searchsorted(cells[residents], cells[visitors], side) for side in ("left", "right"))
     bits, roots = fingerprints.view(np.uint64), np.arange(len(cells))
-    while (waiting := turn < stop).any():
-        visitors, turn, stop = visitors[waiting], turn[waiting], stop[waiting]
-        hosts = residents[turn]
+    for visitors, hosts in candidate_pairs(cells, bits, is_resident, max_distance):
         close = np.bitwise_count(bits[visitors] ^ bits[hosts]) <= max_distance
         roots = _joined(roots, visitors[close], hosts[close])
-        turn += 1
     links = np.column_stack([fingerprints, fingerprints[roots]])
     links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
     return pa.record_batch({"fingerprint": links[:, 0], "linked": links[:, 1]})
 
 
+def candidate_pairs(
+    cells: np.ndarray, bits: np.ndarray, is_resident: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices of visitors and residents of the same cell, in turns that together hold every close pair.
+
+    ``cells`` is sorted. The number of anchors is fixed, so in a corpus of billions each has hundreds of residents. In
+    such a cell the bits are dealt into one more block than may differ. A close pair then agrees on a whole block, and
+    only pairs that do are compared.
+    """
+    residents = cells[is_resident]
+    full_cells = residents[_FEW_RESIDENTS:][residents[_FEW_RESIDENTS:] == residents[:-_FEW_RESIDENTS]]
+    is_full = np.isin(cells, np.unique(full_cells))
+    yield from _turns(np.flatnonzero(~is_full), cells[~is_full], is_resident)
+    members = np.flatnonzero(is_full)
+    cell_numbers = np.unique(cells[members], return_inverse=True)[1]
+    for block in range(max_distance + 1):
+        mask = np.uint64(sum(1 << bit for bit in range(block, 64, max_distance + 1)))
+        values, value_numbers = np.unique(bits[members] & mask, return_inverse=True)
+        groups, places = sort_with_places(cell_numbers * len(values) + value_numbers)
+        yield from _turns(members[places], groups, is_resident)
+
+
+def _turns(members: np.ndarray, groups: np.ndarray, is_resident: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All visitors with the first resident of their group, then with the second and so on. ``groups`` is sorted."""
+    resides = is_resident[members]
+    residents, visitors = members[resides], members[~resides]
+    turn, stop = (np.searchsorted(groups[resides], groups[~resides], side) for side in ("left", "right"))
+    while (waiting := turn < stop).any():
+        visitors, turn, stop = visitors[waiting], turn[waiting], stop[waiting]
+        yield visitors, residents[turn]
+        turn += 1
+
+
 def _joined(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The root of every node once each left node shares a tree with its right node."""
     while (apart := roots[left] != roots[right]).any():

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from starloom.llm.anchors import in_cells, spanning_links
+from starloom.llm.anchors import candidate_pairs, in_cells, spanning_links
 from starloom.llm.queries import read_table, simhash_groups
 from starloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, with_simhash
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -75,6 +75,21 @@ def test_a_crowded_anchor_is_split_into_bounded_cells(scattered):
     assert_same_components(values, links, 2)
 
 
+@pytest.mark.parametrize("distance", [0, 1, 4, 7])
+def test_full_cells_compare_a_small_share_of_their_pairs_and_miss_none(distance):
+    draw, rows = random.Random(distance), []
+    for cell, size in [(-(2**63), 500), (3, 5), (2**62, 33)]:
+        for origin in (draw.getrandbits(64) for _ in range(size)):
+            neighbour = flipped(origin, draw.sample(range(64), distance)) % 2**64
+            rows += [(cell, origin, True), (cell, neighbour, False)]
+    cells, bits, is_resident = map(np.array, zip(*rows), (np.int64, np.uint64, bool))
+    turns = candidate_pairs(cells, bits, is_resident, distance)
+    compared = [pair for visitors, hosts in turns for pair in zip(visitors.tolist(), hosts.tolist())]
+    assert {(resident + 1, resident) for resident in range(0, len(rows), 2)} <= set(compared)
+    assert all(cells[visitor] == cells[host] and is_resident[host] > is_resident[visitor] for visitor, host in compared)
+    assert len(compared) < 500 * 500 / 15
+
+
 def test_the_query_follows_chains_of_near_copies(scattered, small_data, tmp_path):
     words, texts = prose(9, 600).split(), by_id(read_table(scattered, small_data, "documents"), "text")
     for place in range(0, 600, 4):
