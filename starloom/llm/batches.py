@@ -21,12 +21,18 @@ _SLICE_BYTES = 2**21
 
 
 def with_computed(
-    rows: DataFrame, kernel: Kernel, inputs: Sequence[Column], outputs: str, slice_bytes: int = _SLICE_BYTES
+    rows: DataFrame,
+    kernel: Kernel,
+    inputs: Sequence[Column],
+    outputs: str,
+    slice_bytes: int = _SLICE_BYTES,
+    if_null: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add the columns that ``outputs`` declares in DDL, replacing any of the same name.
 
     ``kernel`` gets one Arrow array per input and returns a value per row for each output. It sees at most
     ``slice_bytes`` of the first input at a time, or one longer row whole. Other columns never leave the JVM.
+    ``if_null`` names a column of ``rows`` that stands in for a null output, so an unchanged text need not come back.
     """
     schema = StructType.fromDDL(outputs)
     fields = list(to_arrow_type(schema))
@@ -40,7 +46,9 @@ def with_computed(
 
     result = f"_{uuid.uuid4().hex}"
     computed = rows.withColumn(result, F.arrow_udf(compute, schema)(*inputs))
-    return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
+    added = {name: F.col(result)[name] for name in schema.names}
+    added |= {name: F.coalesce(added[name], column) for name, column in (if_null or {}).items()}
+    return computed.withColumns(added).drop(result)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], outputs: StructType | str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import as_text, with_computed
+from starloom.llm.batches import Kernel, as_text, with_computed
 from starloom.llm.fm_index import FmIndex
 from starloom.llm.words import ALPHANUMERIC, Words, prefix_sums, ranges, replace_spans, runs, windows, word_table
 from starloom.operators.ordering import SortedRows
@@ -58,14 +58,19 @@ def find_contamination(
     items = benchmark.select("item_id", as_text("text").alias("text"))
     outputs = (
         f"n_words long, n_hit long, item_ids array<{items.dtypes[0][1]}>, "
-        "spans array<struct<start: long, end: long, first_word: long, n_words: long>>, clean_text string"
+        "spans array<struct<start: long, end: long, first_word: long, n_words: long>>"
     )
-    for number, block in enumerate(_blocks(items, block_bytes)):
-        earlier = [F.col("item_ids"), F.col("spans")] if number else []
-        kernel = partial(_scan_shard, _Windows(block.toArrow(), window))
-        docs = materialize(docs) if number else docs
-        docs = with_computed(docs, kernel, [as_text(text), *earlier], outputs, shard_bytes)
-    return docs.withColumn("clean_text", F.coalesce("clean_text", text))
+
+    def search_for(block: DataFrame) -> Kernel:
+        return partial(_scan_shard, _Windows(block.toArrow(), window))
+
+    *blocks, last_block = _blocks(items, block_bytes)
+    inputs = [as_text(text)]
+    for block in blocks:
+        docs = materialize(with_computed(docs, search_for(block), inputs, outputs, shard_bytes))
+        inputs = [as_text(text), F.col("item_ids"), F.col("spans")]
+    outputs += ", clean_text string"
+    return with_computed(docs, search_for(last_block), inputs, outputs, shard_bytes, if_null={"clean_text": text})
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> Iterator[DataFrame]:

@@ -123,10 +123,10 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 14.0
     has the kind ``format``, and also its ``bits`` and the kind that it is ``like``. A null or empty text has no
     secrets and stays as it is. Rows are scanned one by one, repeated ones too, and no rows give no rows.
     """
-    outputs = "secrets array<struct<kind: string, start: long, end: long, bits: double, like: string>>"
+    secret = "struct<kind: string, start: long, end: long, bits: double, like: string>"
+    outputs = f"secrets array<{secret}>, redacted_text string"
     kernel = partial(_scan, formats, min_bits)
-    scanned = with_computed(docs, kernel, [as_text(text)], f"{outputs}, redacted_text string")
-    return scanned.withColumn("redacted_text", F.coalesce("redacted_text", text))
+    return with_computed(docs, kernel, [as_text(text)], outputs, if_null={"redacted_text": text})
 
 
 def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, str, int, int]]:

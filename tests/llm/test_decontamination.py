@@ -76,6 +76,15 @@ def test_spans_are_merged_and_cut_out_but_never_cross_documents(spark):
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [20, 1000])
+def test_a_cleaned_text_can_be_checked_against_a_further_benchmark(spark, block_bytes):
+    docs = documents(spark, ["a one b two c three", "nothing to cut", None])
+    once = find_contamination(docs, table(spark, ITEMS, [(1, "one")]))
+    further = table(spark, ITEMS, [(2, "two"), (3, "three")])
+    twice = find_contamination(once, further, text="clean_text", block_bytes=block_bytes)
+    assert by_id(twice, "item_ids", "clean_text") == [([2, 3], "a \n b \n c \n"), ([], "nothing to cut"), ([], None)]
+
+
 def test_an_empty_benchmark_hits_nothing(spark, odd_docs):
     found = find_contamination(odd_docs, table(spark, ITEMS, []))
     assert by_id(found, "n_hit", "clean_text") == [(0, text) for text in ODD_TEXTS]

@@ -87,3 +87,9 @@ def test_the_query_matches_the_plain_rules(spark, tmp_path):
         assert digest == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert [span for span in spans.split(",") if span and not span.startswith("format")] == expected
     assert all(sum(row[column] for row in found) > 20 for column in range(3))
+
+
+def test_a_redacted_text_can_be_scanned_again(spark, formats):
+    once = scan_secrets(documents(spark, ["token = abcdef1 ends", "nothing to hide", None]), formats)
+    twice = scan_secrets(once, formats, text="redacted_text")
+    assert by_id(twice, "redacted_text") == ["token = [REDACTED] ends", "nothing to hide", None]
