@@ -1,13 +1,14 @@
 """Recognize licences by the Dice coefficient between the word bigrams of normalised text and of templates.
 
 A licence may be a whole document or one line of it, so each whole text, paragraph, line and sentence is a passage to
-compare. Two sets reach a coefficient of t only if neither is smaller than t / (2 - t) times the other. This bound
-leaves each passage a narrow range of the templates in order of size, and most passages none.
+compare. So is each run of paragraphs or lines that mostly use the templates' bigrams, such as a source file's header.
+Two sets reach a coefficient of t only if neither is smaller than t / (2 - t) times the other. This bound leaves each
+passage a narrow range of the templates in order of size, and most passages none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -84,7 +85,7 @@ class _Matcher:
         line_ends = np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n"))
 
         matches = []
-        for cuts in _passage_cuts(words, line_ends):
+        for cuts in _passage_cuts(words, line_ends, np.flatnonzero(is_known)):
             # A bigram counts for a passage if it ends there, and has not occurred there before.
             is_new = np.append(previous < np.repeat(cuts[:-1], np.diff(cuts))[:-1], False)
             is_new[cuts[1:] - 1] = False
@@ -123,15 +124,27 @@ def _previous_occurrences(values: np.ndarray) -> np.ndarray:
     return previous
 
 
-def _passage_cuts(words: Words, line_ends: np.ndarray) -> Iterator[np.ndarray]:
-    """The word numbers at which texts, paragraphs, lines and sentences begin or end, in this order.
+def _passage_cuts(words: Words, line_ends: np.ndarray, known: np.ndarray) -> list[np.ndarray]:
+    """For each kind of passage, the word numbers at which one begins or ends. Templates' bigrams start at ``known``.
 
     A line without words ends a paragraph. A sentence ends with its line, or with a word that is followed by one of
     ``.!?`` and at least one more separator.
     """
-    lines = np.searchsorted(words.starts, line_ends)
-    stops = np.flatnonzero(np.isin(np.frombuffer(words.raw, np.uint8)[words.ends[:-1]], _SENTENCE_ENDS))
-    sentences = stops[words.starts[stops + 1] > words.ends[stops] + 1] + 1
-    for cuts in ([], [lines[1:][lines[1:] == lines[:-1]]], [lines], [lines, sentences]):
+
+    def cut_at(*cuts: np.ndarray) -> np.ndarray:
         ordered = np.sort(np.concatenate([words.bounds, *cuts]))
-        yield ordered[np.diff(ordered, prepend=-1) > 0]
+        return ordered[np.diff(ordered, prepend=-1) > 0]
+
+    breaks = np.searchsorted(words.starts, line_ends)
+    paragraphs, lines = cut_at(breaks[1:][breaks[1:] == breaks[:-1]]), cut_at(breaks)
+    stops = np.flatnonzero(np.isin(np.frombuffer(words.raw, np.uint8)[words.ends[:-1]], _SENTENCE_ENDS))
+    sentences = cut_at(lines, stops[words.starts[stops + 1] > words.ends[stops] + 1] + 1)
+    runs = (cut_at(_changes_of_wording(cuts, known)) for cuts in (paragraphs, lines))
+    return [cut_at(), paragraphs, lines, sentences, *runs]
+
+
+def _changes_of_wording(cuts: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The cuts between a passage that has at least half of its bigrams from templates and one that has not."""
+    shared = np.searchsorted(known, cuts[1:] - 1) - np.searchsorted(known, cuts[:-1])
+    is_alike = 2 * shared >= np.diff(cuts) - 1
+    return cuts[1:-1][is_alike[1:] != is_alike[:-1]]

@@ -2,8 +2,11 @@
 
 import random
 import re
+import textwrap
 from itertools import pairwise
 
+import pytest
+
 from starloom.llm.license_templates import common_templates, read_templates
 from starloom.llm.licenses import scan_licenses
 from starloom.llm.queries import document_licenses, read_table
@@ -67,6 +70,24 @@ def test_a_reworded_licence_file_goes_to_the_closest_of_two_similar_templates(sp
     assert names == ("BSD-2-Clause", "BSD-3-Clause") and all(0.95 < dice < 1 for dice in coefficients)
 
 
+@pytest.mark.parametrize("gap", ["\n", "\n\n"])
+def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_file(spark, gap):
+    texts, expected = [], []
+    for name in ("BSD-2-Clause", "BSD-3-Clause", "MIT"):
+        paragraphs = re.split(r"(?<=[a-z][.:]) ", longest_template(name))
+        header = "\n#\n".join(textwrap.indent(textwrap.fill(paragraph), "# ") for paragraph in paragraphs)
+        texts.append(gap.join([prose(1, 90), header, prose(2, 400)]))
+        expected.append([(name, 1, 1 + len(gap), 1 + len(gap) + header.count("\n"))])
+    assert by_id(scan_licenses(documents(spark, texts).coalesce(1)), "licenses") == expected
+
+
+def test_a_foreign_line_does_not_break_a_licence_apart(spark):
+    paragraphs = re.split(r"(?<=[a-z][.:]) ", longest_template("MIT"))
+    paragraphs[2] += f"\n{prose(3, 8)}"
+    found = scan_licenses(documents(spark, ["\n\n".join([*paragraphs, prose(4, 400)])])).first()
+    assert found.license == "MIT" and 0.95 < found.dice < 1
+
+
 def test_odd_texts_and_no_templates_give_no_licence(odd_docs):
     for templates in (None, [], [("one word", "text"), ("none", "")]):
         found = by_id(scan_licenses(odd_docs, templates), "license", "dice", "licenses")
