@@ -3,12 +3,16 @@
 The smallest capacity for which a greedy fill needs no more shards than there are is found by binary search. The greedy
 check only asks where the last group ends before a given byte. It is answered from an outline of the groups' running
 total, which Spark refines around the cuts until they are exact. Only DataFrame functions touch the rows.
+
+Every exact cut depends on all cuts before it, so the passes grow with the shards. For thousands of shards, allow some
+slack: the search then needs only the groups that are larger than the slack, and one pass moves its cuts to group ends.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import as_text, unpacked
 from starloom.operators.ordering import SortedRows, number_rows
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize_observed
 
 # The first outline has up to 2**10 stretches. A pass splits those that 16 trial capacities cut into, each in 2**7.
 _OUTLINE_BITS = 10
@@ -34,16 +38,23 @@ def text_group(text: str = "text") -> Column:
     return F.unhex(F.sha2(as_text(text), 256))
 
 
-def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, order: Column) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, size: Column, group: Column, order: Column, slack: int = 0
+) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` there, from 0 without gaps; such columns are replaced.
 
     Rows are laid out by ``group`` and within it by ``order``, nulls first, and a group stays in one shard. A group
     beyond the capacity gets a shard of its own, so that the others stay even. With too few groups the last shards
     are empty. A null or negative ``size`` counts as 0. Tied and repeated rows get consecutive slots, and no rows give
     no rows. A large group is sorted by many tasks, as long as ``order`` tells its rows apart.
+
+    The largest shard exceeds the optimum by at most ``slack``, which is in the unit of ``size``. With a hundredth of
+    the mean shard as slack, planning holds one number per shard and at most a hundred groups per shard, mostly none.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
+    if slack < 0:
+        raise ValueError("The slack must not be negative")
     packed = rows.select(
         F.struct("*").alias("row"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
@@ -51,7 +62,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
         order.alias("order"),
     )
     laid_out = number_rows(packed, ["group", "order"], "position", start=0)
-    first_rows = _first_rows(laid_out, shards)
+    first_rows = _first_rows(laid_out, shards, slack)
     placed = laid_out.withColumn("shard", interval_of(F.col("position"), first_rows))
     slot = F.col("position") - F.get(_long_array(first_rows), "shard")
     kept = unpacked("row", (name for name in rows.columns if name.lower() not in ("shard", "slot")))
@@ -73,14 +84,44 @@ def _long_array(values: Sequence[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
-def _first_rows(laid_out: DataFrame, shards: int) -> list[int]:
+def _first_rows(laid_out: DataFrame, shards: int, slack: int) -> list[int]:
     """The position of the first row of each shard that has rows."""
     groups = laid_out.groupBy("group").agg(F.sum("size").alias("size"), F.max("position").alias("last_row"))
     totals = SortedRows(groups.drop("group"), ["last_row"]).with_running_total("size", "end")
-    ends = materialize(totals.select("end", "last_row"))
-    inner_cuts = _minimax_cuts(ends, shards)[:-1]
-    last_rows = ends.where(F.col("end").isin(inner_cuts)).groupBy("end").agg(F.max("last_row")).collect()
-    return [0, *sorted(last_row + 1 for _, last_row in last_rows)]
+    ends, (total,) = materialize_observed(totals, F.max("end"))
+    if not total:
+        return [0]
+    cuts = _cuts_with_slack(ends, total, shards, slack) if slack else _minimax_cuts(ends, total, shards)
+    shard = interval_of(F.col("end") - 1, [0, *cuts[:-1]])
+    last_rows = ends.withColumn("shard", shard).groupBy("shard").agg(F.max("last_row")).collect()
+    return [0, *sorted(last_row + 1 for _, last_row in last_rows)[:-1]]
+
+
+def _smallest_capacity(total: int, fill: Callable[[int], list[int]]) -> int:
+    """The least capacity at which the cuts of a greedy ``fill`` reach the total, by binary search."""
+    return bisect_left(range(total + 1), True, key=lambda capacity: fill(capacity)[-1] == total)
+
+
+def _cuts_with_slack(ends: DataFrame, total: int, shards: int, slack: int) -> list[int]:
+    """The best cuts if groups of up to ``slack`` could be split.
+
+    Their capacity is at most the optimum, and a split group that goes whole to the later shard adds at most its size.
+    """
+    large = sorted(map(tuple, ends.where(F.col("size") > slack).selectExpr("end - size", "end").collect()))
+    fill = partial(_fill_around, [(-1, 0), *large], total, shards)
+    return fill(_smallest_capacity(total, fill))
+
+
+def _fill_around(large: Sequence[tuple[int, int]], total: int, shards: int, capacity: int) -> list[int]:
+    """Fill shards greedily, cutting anywhere but between the first byte and the end of a ``large`` group."""
+    cuts, start = [], 0
+    while len(cuts) < shards and start < total:
+        reach = min(start + capacity, total)
+        first, end = large[bisect_left(large, (reach,)) - 1]
+        if reach < end:
+            reach = first if first > start else end
+        cuts.append(start := reach)
+    return cuts
 
 
 class _Stretch(NamedTuple):
@@ -91,18 +132,15 @@ class _Stretch(NamedTuple):
     bits: int
 
 
-def _minimax_cuts(ends: DataFrame, shards: int) -> list[int]:
+def _minimax_cuts(ends: DataFrame, total: int, shards: int) -> list[int]:
     """The byte at which each shard ends.
 
     Filling by the outline can only get further than filling by the groups, so its smallest capacity is a lower bound.
     Once that capacity cuts at known group ends alone, it is feasible too, and so it is the optimum.
     """
-    total = ends.agg(F.max("end")).first()[0]
-    if not total:
-        return []
     outline = _outline(ends, F.lit(max(total.bit_length() - _OUTLINE_BITS, 0)))
     while True:
-        capacity = bisect_left(range(total + 1), True, key=lambda trial: _fill(outline, shards, trial)[0][-1] == total)
+        capacity = _smallest_capacity(total, lambda trial: _fill(outline, shards, trial)[0])
         cuts, unsure = _fill(outline, shards, capacity)
         if not unsure:
             return cuts

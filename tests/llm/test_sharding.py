@@ -1,5 +1,6 @@
 """Shards against an exhaustive search over all contiguous partitions."""
 
+import math
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -14,9 +15,9 @@ from tests.llm.corpus import ODD_TEXTS, by_id
 from tests.support import table
 
 
-def shard(spark, rows, shards):
+def shard(spark, rows, shards, slack=0):
     sized = table(spark, "doc_id long, group long, size long", ((number, *row) for number, row in enumerate(rows)))
-    return assign_shards(sized, shards, F.col("size"), F.col("group"), F.col("doc_id"))
+    return assign_shards(sized, shards, F.col("size"), F.col("group"), F.col("doc_id"), slack)
 
 
 def loads(placed):
@@ -49,9 +50,33 @@ def test_the_largest_shard_is_as_small_as_possible(as_if_large, seed, shards, sc
     assert [(row.shard, row.slot) for row in placed] == [(s, slot) for s in range(shards) for slot in range(counts[s])]
 
 
-def test_a_group_with_a_third_of_the_rows_gets_a_shard_and_the_others_stay_even(as_if_large):
+@pytest.mark.parametrize(("shards", "slack"), [(16, 30), (60, 400)])
+def test_with_slack_the_largest_shard_is_that_close_to_the_optimum(as_if_large, shards, slack):
+    draw = random.Random(shards)
+    rows = [(draw.randrange(2000), int(40 * draw.lognormvariate(0, 1.2))) for _ in range(4000)]
+    placed = sorted(shard(as_if_large, rows, shards, slack).collect(), key=lambda row: (row.group, row.doc_id))
+    group_sizes = np.bincount([group for group, _ in rows], [size for _, size in rows])
+    assert max(loads(placed)) <= smallest_largest_shard(group_sizes, shards) + slack
+    assert len({(row.group, row.shard) for row in placed}) == len({group for group, _ in rows})
+    counts = Counter(row.shard for row in placed)
+    assert [(row.shard, row.slot) for row in placed] == [(s, slot) for s in range(shards) for slot in range(counts[s])]
+
+
+def test_with_slack_thousands_of_shards_are_planned_from_one_row_each(spark, monkeypatch):
+    rows, fetched = spark.range(400_000).selectExpr("id", "1 + pmod(hash(id), 50) AS size"), []
+    collect = type(rows).collect
+    with monkeypatch.context() as patched:
+        patched.setattr(type(rows), "collect", lambda frame: fetched.extend(found := collect(frame)) or found)
+        placed = assign_shards(rows, 5000, F.col("size"), F.col("id"), F.col("id"), slack=50)
+    sizes = [size for _, size in placed.groupBy("shard").sum("size").collect()]
+    capacity = math.ceil(sum(sizes) / 5000)
+    assert len(sizes) == math.ceil(sum(sizes) / capacity) and max(sizes) < capacity + 50 and len(fetched) < 5100
+
+
+@pytest.mark.parametrize("slack", [0, 5])
+def test_a_group_with_a_third_of_the_rows_gets_a_shard_and_the_others_stay_even(as_if_large, slack):
     rows = [(group, 1) for group in range(601) if group != 300] + [(300, 1)] * 300
-    assert loads(shard(as_if_large, rows, 7).collect()) == [100, 100, 100, 300, 100, 100, 100]
+    assert loads(shard(as_if_large, rows, 7, slack).collect()) == [100, 100, 100, 300, 100, 100, 100]
 
 
 def test_few_groups_leave_the_last_shards_empty(spark):
