@@ -1,11 +1,15 @@
 """From raw documents to token IDs: language filter, near-duplicate removal, decontamination, redaction, encoding.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-documents with the columns that they came with.
+documents with the columns that they came with. As a job: ``spark-submit corpus_pipeline.py DATA_DIR DESTINATION``.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,9 @@ from starloom.llm.queries import PIECE_MODEL, read_table
 from starloom.llm.secret_scan import learn_formats, scan_secrets
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.llm.vocabularies import tokenizer_file
-from starloom.sources.scratch import materialize
+from starloom.session import open_session
+from starloom.sources.scratch import materialize, scratch_scope
+from starloom.sources.warehouse import open_warehouse
 
 # Below one half, so that a document which mixes two known languages evenly still stays.
 MIN_LANGUAGE_SCORE = 0.4
@@ -79,6 +85,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, sf_dir: str, destination: str) -> dict[str, int]:
+    """Like `run`, but keep each stage's result as a table of a warehouse, and return the rows of each by its name.
+
+    A stage that the destination holds is not run again, so a job that stopped goes on after its last complete stage.
+    Other documents therefore need another destination.
+    """
+    warehouse = open_warehouse(spark, destination)
+    docs, kept = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        if warehouse.snapshot().get(name) is None:
+            with scratch_scope(spark), warehouse.change() as change:
+                change.replace(name, stage(spark, docs, sf_dir))
+        docs = warehouse.snapshot()[name]
+        kept[name] = docs.count()
+    return kept
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish the stages of a data folder, and print how many documents each kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("destination", help="a new folder, or that of a run which stopped")
+    arguments = parser.parse_args(argv)
+    print(json.dumps(publish(open_session(), arguments.data_dir, arguments.destination)))
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """The text beside the whole ``row``, whose columns an operator's results then cannot replace."""
     return docs.select(F.struct("*").alias("row"), "text")
+
+
+if __name__ == "__main__":
+    main()

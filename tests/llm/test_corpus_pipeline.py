@@ -1,9 +1,12 @@
 """The corpus pipeline on documents with planted faults. The documents and the credential are made up for the tests."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, keep_known_languages, run
+from corpus_pipeline import STAGES, keep_known_languages, main, publish, run
+from starloom import open_warehouse
 from starloom.llm.pieces import decode_pieces
 from starloom.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, prose
@@ -53,6 +56,22 @@ def test_the_result_decodes_to_the_cleaned_texts(spark, folder, piece_model):
     assert dict(rows_of(decode_pieces(run(spark, folder), piece_model), "doc_id", "text")) == expected
 
 
+def test_a_job_that_stopped_goes_on_after_its_last_complete_stage(spark, folder, tmp_path, monkeypatch, capsys):
+    def fail(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    failing = [(name, fail) for name, _ in STAGES]
+    monkeypatch.setattr("corpus_pipeline.STAGES", STAGES[:2] + failing[2:])
+    with pytest.raises(Exception, match="stopped"):
+        publish(spark, folder, str(tmp_path))
+    monkeypatch.setattr("corpus_pipeline.STAGES", failing[:2] + STAGES[2:])
+    capsys.readouterr()
+    main([folder, str(tmp_path)])
+    assert json.loads(capsys.readouterr().out) == dict(zip(dict(STAGES), [29, 27, 26, 26, 26]))
+    encoded = open_warehouse(spark, str(tmp_path)).snapshot()["sentencepiece_encoding"]
+    assert rows_of(encoded.where("n_pieces > 0"), "doc_id") == [(doc_id,) for doc_id in [*CLEAN, 105, 106]]
+
+
 @pytest.mark.parametrize(("number", "rows_kept"), [(0, 16), (1, 9), (2, 27), (3, 27), (4, 27)])
 def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, folder, number, rows_kept):
     stage = STAGES[number][1]
