@@ -1,6 +1,7 @@
 """The models on held-out data, against simple baselines, and on odd rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.models import queries
+from starloom.models import queries, recommendations
 from starloom.models.categories import predict_labels
 from starloom.models.clusters import cluster_customers
 from starloom.models.demand import forecast_demand
@@ -188,5 +189,36 @@ def test_purchases_are_linked_however_far_apart_they_lie_in_a_long_history(spark
     rows = [("large", f"p{number:03}", f"1-1-{1700 + number}") for number in range(300)]
     rows += [(f"other {number}", "best seller", "1-1-2020") for number in range(5)] + [("small", "p000", "1-1-2020")]
     lines = table(spark, "customer_id string, product_id string, order_date string", rows)
-    found = recommend_products(lines, CUTOFF, places=300, walks=1200).where("customer_id = 'small'")
+    found = recommend_products(lines, CUTOFF, places=300).where("customer_id = 'small'")
     assert rows_of(found, "rank_no", "product_id")[299:] == [(300, "best seller")]
+
+
+def recommend_slowly(history):
+    """Follow every path, with chances as whole numbers over a common denominator."""
+    buyers = defaultdict(list)
+    for customer, owned in history.items():
+        for product in owned:
+            buyers[product].append(customer)
+    whole = math.lcm(*map(len, buyers.values())) * math.lcm(*map(len, history.values()))
+    for customer, owned in sorted(history.items()):
+        at_buyers, scores = Counter(), Counter()
+        for product in owned:
+            at_buyers.update(dict.fromkeys(buyers[product], whole // len(buyers[product])))
+        for buyer, chance in at_buyers.items():
+            scores.update(dict.fromkeys(history[buyer], chance // len(history[buyer])))
+        best = sorted(buyers.keys() - owned, key=lambda product: (-scores[product], -len(buyers[product]), product))
+        yield from ((customer, rank, product) for rank, product in enumerate(best[:10], start=1))
+
+
+@pytest.mark.parametrize(
+    "sizes", [{}, {"_POOL_ABOVE": 4, "_CUSTOMERS_PER_BLOCK": 50, "_PRODUCTS_PER_TILE": 30, "_TERMS_AT_ONCE": 500}]
+)
+def test_every_path_counts_however_the_work_is_divided(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(recommendations, name, size)
+    draw, products = random.Random(3), [f"p{number:03}" for number in range(400)]
+    history = {f"c{number:03}": {"best seller", *draw.sample(products, draw.randrange(5))} for number in range(400)}
+    history |= {"large": set(products[:300]), "larger": set(products[50:]), "alone": {"rarity"}}
+    rows = [(customer, product, "1-1-2020") for customer, owned in history.items() for product in owned]
+    lines = table(spark, "customer_id string, product_id string, order_date string", rows)
+    assert rows_of(recommend_products(lines, CUTOFF)) == list(recommend_slowly(history))
