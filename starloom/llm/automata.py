@@ -10,9 +10,9 @@ from __future__ import annotations
 import math
 import string
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "_", "-")
+CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, *"_-+/.=")
 ALPHABET = "".join(CHARACTER_CLASSES)
 CLASS_OF = {character: members for members in CHARACTER_CLASSES for character in members}
 
@@ -41,13 +41,31 @@ class FormatAutomaton:
 
     def bits(self, candidate: str) -> float:
         """Minus the binary logarithm of the string's probability; infinite if the format has no path for it."""
-        state, total = 0, 0.0
-        for character in candidate:
+        state, total = self.follow(0, candidate)
+        return total + self.ending(state)
+
+    def follow(self, state: int, characters: str) -> tuple[int, float]:
+        """The state that the characters lead to and their bits, infinite if there is no path. Strings start in 0."""
+        total = 0.0
+        for character in characters:
             if character not in self._steps[state]:
-                return math.inf
+                return state, math.inf
             state, cost = self._steps[state][character]
             total += cost
-        return total + self._endings[state]
+        return state, total
+
+    def least_bits(self, characters: str) -> Iterator[float]:
+        """The bits of the likeliest string over these characters, for each length from 1 on."""
+        ways = [_cheapest(steps[each] for each in characters if each in steps) for steps in self._steps]
+        totals = {0: 0.0}
+        while True:
+            onward = [(to, total + cost) for state, total in totals.items() for to, cost in ways[state].items()]
+            totals = _cheapest(onward)
+            yield min((total + self.ending(state) for state, total in totals.items()), default=math.inf)
+
+    def ending(self, state: int) -> float:
+        """The bits of ending in a state."""
+        return self._endings[state]
 
 
 class _State:
@@ -78,6 +96,10 @@ class _State:
         return sum(count * bits.get(event, unseen) for event, count in other.events.items())
 
 
+def _cheapest(costs: Iterable[tuple[int, float]]) -> dict[int, float]:
+    return dict(sorted(costs, reverse=True))
+
+
 def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in examples:

@@ -1,7 +1,7 @@
 """Find credentials by three fixed rules, and more of them by formats that are inferred from labelled credentials.
 
 Whatever the rules find in a corpus is a labelled example, and so is anything that the caller adds. State merging turns
-each kind of example into a probabilistic automaton. Every long token of the corpus is then a candidate, and it is a
+each kind of example into a probabilistic automaton. Every token of the corpus is then a candidate, and it is a
 secret if a format explains it much better than the corpus's own prose does, and than random characters do. That finds
 a key which lacks the ``token =`` before it, and leaves long words and numbers alone.
 """
@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import pairwise
+from operator import le
 
 import numpy as np
 import pyarrow as pa
@@ -39,21 +40,26 @@ LEARNED = "format"
 REDACTED = "[REDACTED]"
 
 _LETTERS_AND_DIGITS = string.ascii_letters + string.digits
+_URL_SAFE = string.digits + string.ascii_letters + "_-"
 # The prefix, characters and number of characters of some tokens, as their issuers document them.
 _PUBLISHED_FORMATS = {
     "github": ("ghp_", _LETTERS_AND_DIGITS, 36),
-    "gitlab": ("glpat-", ALPHABET, 20),
-    "google": ("AIza", ALPHABET, 35),
+    "gitlab": ("glpat-", _URL_SAFE, 20),
+    "google": ("AIza", _URL_SAFE, 35),
     "npm": ("npm_", _LETTERS_AND_DIGITS, 36),
     "stripe": ("sk_live_", _LETTERS_AND_DIGITS, 24),
 }
 
-_MIN_TOKEN = 16
+_MIN_TOKEN = RULES["assign"][1]
 _TOKEN = re.compile(f"[{re.escape(ALPHABET)}]{{{_MIN_TOKEN},}}")
 _TOKEN_BYTES = word_table(ALPHABET.encode())
+# Each of these marks may belong to a credential, or set it off as in a URL or at the end of a sentence.
+_PIECE = re.compile("[+/.=]|[^+/.=]+")
 _MIN_EXAMPLES = 5
 _MAX_EXAMPLE_LENGTH = 256
 _MEAN_RANDOM_LENGTH = 32
+# Longer tokens are rare, and are compared with every format.
+_PRUNED_UP_TO = 40
 
 
 class SecretFormats:
@@ -61,19 +67,69 @@ class SecretFormats:
 
     def __init__(self, automata: list[tuple[str, FormatAutomaton]], pair_counts: Mapping[str, int]):
         self.automata = automata
-        self._prose_bits = {}
+        self._prose_bits, self._shortest = {}, {}
         for first in ALPHABET + " ":
             counts = {second: pair_counts.get(first + second, 0) + 1 for second in ALPHABET + " "}
             total = sum(counts.values())
             self._prose_bits.update({(first, second): math.log2(total / count) for second, count in counts.items()})
 
-    def score(self, token: str) -> tuple[float, str]:
-        """By how many bits the likeliest format beats both prose and chance as the token's source, and its kind."""
-        bits, kind = min(((automaton.bits(token), kind) for kind, automaton in self.automata), default=(math.inf, ""))
-        prose = sum(map(self._prose_bits.__getitem__, pairwise(f" {token} ")))
-        choices = len(_classes_in(token)) * _MEAN_RANDOM_LENGTH / (_MEAN_RANDOM_LENGTH - 1)
-        chance = len(token) * math.log2(choices) + math.log2(_MEAN_RANDOM_LENGTH)
-        return min(prose, chance) - bits, kind
+    def find(self, token: str, min_bits: float) -> list[tuple[int, int, float, str]]:
+        """The start, end, score and kind of the credentials in a token. Overlapping ones join, with the best score.
+
+        The score says by how many bits a format beats both prose and chance as the source.
+        """
+        if not (automata := self._possible_formats(token, min_bits)):
+            return []
+        pieces, found = _PIECE.findall(token), []
+        likely = (
+            (start, end, score, kind)
+            for kind, automaton in automata
+            for start, end, score in self._stretches(automaton, pieces, min_bits)
+        )
+        for start, end, score, kind in sorted(likely):
+            if found and start < found[-1][1]:
+                start, earlier_end, *earlier = found.pop()
+                end = max(end, earlier_end)
+                if earlier[0] >= score:
+                    score, kind = earlier
+            found.append((start, end, score, kind))
+        return found
+
+    def _possible_formats(self, token: str, min_bits: float) -> list[tuple[str, FormatAutomaton]]:
+        """The formats in which some string of the token's classes and at most its length beats chance by enough."""
+        classes = _classes_in(token)
+        if (classes, min_bits) not in self._shortest:
+            allowed = [_chance_bits(length, len(classes)) - min_bits + 1e-9 for length in range(1, _PRUNED_UP_TO + 1)]
+            fits = (map(le, automaton.least_bits(classes), allowed) for _, automaton in self.automata)
+            self._shortest[classes, min_bits] = [[*by_length, True].index(True) + 1 for by_length in fits]
+        return [entry for entry, least in zip(self.automata, self._shortest[classes, min_bits]) if least <= len(token)]
+
+    def _stretches(
+        self, automaton: FormatAutomaton, pieces: list[str], min_bits: float
+    ) -> Iterator[tuple[int, int, float]]:
+        """The start, end and score of runs of pieces that score ``min_bits``, in one pass however many there are.
+
+        A reading begins at every piece. Of those that reach one state with the same classes of characters, only the
+        one furthest ahead of chance goes on, as in Viterbi's algorithm. That of the whole token always does.
+        """
+        readings, end, last = [], 0, " "
+        for piece in pieces:
+            readings.append((end, 0, frozenset(), 0.0, 0.0))
+            first, end, leaders = end, end + len(piece), {}
+            for start, state, classes, bits, prose in readings:
+                state, cost = automaton.follow(state, piece)
+                if cost == math.inf:
+                    continue
+                bits, classes = bits + cost, classes.union(map(CLASS_OF.__getitem__, piece))
+                prose += sum(map(self._prose_bits.__getitem__, pairwise((last if start < first else " ") + piece)))
+                chance = _chance_bits(end - start, sum(map(len, classes)))
+                score = min(prose + self._prose_bits[piece[-1], " "], chance) - bits - automaton.ending(state)
+                if score >= min_bits and end - start >= _MIN_TOKEN:
+                    yield start, end, score
+                rivals = state, classes, start == 0
+                if rivals not in leaders or chance - bits > leaders[rivals][0]:
+                    leaders[rivals] = chance - bits, (start, state, classes, bits, prose)
+            readings, last = [reading for _, reading in leaders.values()], piece[-1]
 
 
 def published_examples(count: int = 300, seed: int = 0) -> dict[str, list[str]]:
@@ -92,13 +148,13 @@ def learn_formats(
 
     ``labelled`` is by default the `published_examples`. A rule finds all sorts of values, so its finds are divided by
     the classes of characters that they use. Of each such format the ``max_examples`` distinct tokens with the
-    smallest hashes are learned, if there are at least 5; tokens of over 256 characters are no examples. The pairs of
-    characters are counted over all texts. Null texts and empty tables add nothing.
+    smallest hashes are learned, if there are at least 5; one of over 256 characters gives its parts between ``+/.=``
+    that are no longer. The pairs of characters are counted over all texts. Null texts and empty tables add nothing.
     """
     observed = map_batches(docs.select(as_text(text)), _observe, "kind string, classes string, value string, n long")
     totals = materialize(observed.groupBy("kind", "classes", "value").agg(F.sum("n").alias("n")))
     found = totals.where("kind IS NOT NULL").withColumn("draw", stable_fraction("value", seed=0))
-    # One row per rule and set of character classes, so fewer than a hundred.
+    # One row per rule and set of character classes, so fewer than 520.
     sizes = F.broadcast(found.groupBy("kind", "classes").count())
     # Thinning by hash leaves about twice the tokens wanted, so that no task has to rank all those of one format.
     thinned = found.join(sizes, ["kind", "classes"]).where(F.col("draw") * F.col("count") < 2 * max_examples)
@@ -119,9 +175,10 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 14.0
 
     A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points; they are ordered by start and then
     as in `RULES`. A rule's matches are leftmost and do not overlap, but those of two rules may. Candidates are all
-    runs of 16 or more letters, digits, ``_`` and ``-`` that no rule's secret contains. One that scores ``min_bits``
-    has the kind ``format``, and also its ``bits`` and the kind that it is ``like``. A null or empty text has no
-    secrets and stays as it is. Rows are scanned one by one, repeated ones too, and no rows give no rows.
+    runs of 6 or more letters, digits and ``_-+/.=``, and their stretches that ``+/.=`` set off. One that scores
+    ``min_bits`` and that no rule's secret contains has the kind ``format``, and also its ``bits`` and the kind that it
+    is ``like``. A null or empty text has no secrets and stays as it is. Rows are scanned one by one, repeated ones
+    too, and no rows give no rows.
     """
     secret = "struct<kind: string, start: long, end: long, bits: double, like: string>"
     outputs = f"secrets array<{secret}>, redacted_text string"
@@ -168,8 +225,12 @@ def _scan(formats: SecretFormats, min_bits: float, texts: pa.Array) -> dict:
     places = defaultdict(list)
     for start, end in zip(tokens.starts[is_long].tolist(), tokens.ends[is_long].tolist()):
         places[tokens.raw[start:end].decode()].append(start)
-    scores = ((token, formats.score(token)) for token in places)
-    likely = [(start, len(token), score) for token, score in scores if score[0] >= min_bits for start in places[token]]
+    likely = [
+        (start + first, end - first, score)
+        for token in places
+        for first, end, *score in formats.find(token, min_bits)
+        for start in places[token]
+    ]
     starts = np.array([start for start, *_ in likely], np.int64)
     for row, start, (_, length, score) in zip(tokens.text_at(starts), tokens.code_point_offsets(starts), likely):
         if not is_found[tokens.offsets[row] + start :][:length].all():
@@ -185,7 +246,15 @@ def _scan(formats: SecretFormats, min_bits: float, texts: pa.Array) -> dict:
 
 
 def _example_tokens(credential: str) -> list[str]:
-    return [token for token in _TOKEN.findall(credential) if len(token) <= _MAX_EXAMPLE_LENGTH]
+    tokens = _TOKEN.findall(credential)
+    parted = ([token] if len(token) <= _MAX_EXAMPLE_LENGTH else _PIECE.findall(token) for token in tokens)
+    return [part for parts in parted for part in parts if _MIN_TOKEN <= len(part) <= _MAX_EXAMPLE_LENGTH]
+
+
+def _chance_bits(length: int, choices: int) -> float:
+    """The bits of so many random characters, and of ending after them."""
+    per_character = math.log2(choices * _MEAN_RANDOM_LENGTH / (_MEAN_RANDOM_LENGTH - 1))
+    return length * per_character + math.log2(_MEAN_RANDOM_LENGTH)
 
 
 def _classes_in(token: str) -> str:

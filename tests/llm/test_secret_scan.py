@@ -93,3 +93,26 @@ def test_a_redacted_text_can_be_scanned_again(spark, formats):
     once = scan_secrets(documents(spark, ["token = abcdef1 ends", "nothing to hide", None]), formats)
     twice = scan_secrets(once, formats, text="redacted_text")
     assert by_id(twice, "redacted_text") == ["token = [REDACTED] ends", "nothing to hide", None]
+
+
+@pytest.mark.parametrize(
+    ("prefix", "characters", "length", "padding"),
+    [
+        ("zq_X", string.digits, 2, ""),
+        ("pin_", string.digits, 8, ""),
+        ("ab.", string.ascii_uppercase + string.digits, 24, ""),
+        ("k8s/", string.ascii_letters + string.digits + "+/", 42, "=="),
+    ],
+)
+def test_short_and_punctuated_formats_are_learned_and_redacted_whole(spark, prefix, characters, length, padding):
+    labelled = made_up(1, 600, prefix, characters, length)
+    learned = learn_formats(documents(spark, [f"{prose(n, 50)} token={s}{padding}" for n, s in enumerate(labelled)]))
+    frame = prose(7, 50) + " {0} or {0}. Ordinary example.org/wording stays."
+    texts = [frame.format(secret + padding) for secret in made_up(2, 20, prefix, characters, length)]
+    assert by_id(scan_secrets(documents(spark, texts), learned), "redacted_text") == [frame.format("[REDACTED]")] * 20
+
+
+def test_credentials_are_found_between_marks_in_tokens_of_any_length(spark, formats):
+    frames = ["It is {}.", "https://example.org/{}/a.txt", "key={}", "a/" * 5000 + "{}" + "/b" * 5000]
+    scanned = scan_secrets(documents(spark, [frame.format(*made_up(3, 1)) for frame in frames]), formats)
+    assert by_id(scanned, "redacted_text") == [frame.format("[REDACTED]") for frame in frames]
