@@ -8,7 +8,7 @@ passage a narrow range of the templates in order of size, and most passages none
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -36,7 +36,8 @@ def scan_licenses(
     """Add the licences that each text states, replacing columns of the same names.
 
     ``templates`` are pairs of a licence and a text, by default the `common_templates`. A passage states the licence
-    whose template is most like it, if their coefficient reaches ``threshold``; on a tie, the first by name.
+    whose template is most like it, if their coefficient reaches ``threshold``; on a tie, the first by name. A sentence
+    may wrap over lines, and a passage that cuts it in two does not count if the whole sentence matches better.
     ``licenses`` lists each licence once, best first, with the ``dice``, ``first_line`` and ``last_line`` of its best
     and earliest passage. ``license`` and ``dice`` repeat the first of them, and are null if there is none, as for a
     null, empty or one-word text. Rows are scanned one by one, repeated ones too, and no rows give no rows.
@@ -85,7 +86,8 @@ class _Matcher:
         line_ends = np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n"))
 
         matches = []
-        for cuts in _passage_cuts(words, line_ends, np.flatnonzero(is_known)):
+        sentences, *others = _passage_cuts(words, line_ends, np.flatnonzero(is_known))
+        for cuts in (sentences, *others):
             # A bigram counts for a passage if it ends there, and has not occurred there before.
             is_new = np.append(previous < np.repeat(cuts[:-1], np.diff(cuts))[:-1], False)
             is_new[cuts[1:] - 1] = False
@@ -97,10 +99,11 @@ class _Matcher:
                 first, last = cuts[passage], cuts[passage + 1] - 1
                 dice, name = self._best(set(bigrams[first:last].tolist()), smallest[passage], beyond[passage])
                 if dice >= self._threshold:
-                    matches.append((-dice, name, *words.starts[[first, last]]))
+                    matches.append((-dice, name, first, last))
 
         found = [{} for _ in range(len(texts))]
-        for negated, name, *edges in sorted(matches):
+        for negated, name, first, last in sorted(_without_fragments(matches, sentences)):
+            edges = words.starts[[first, last]]
             lines = np.searchsorted(line_ends, edges) - np.searchsorted(line_ends, words.offsets[words.text_at(edges)])
             found[words.text_at(edges[0])].setdefault(name, (name, -negated, *(lines + 1).tolist()))
         return {"licenses": [list(own.values()) for own in found]}
@@ -111,6 +114,16 @@ class _Matcher:
         return min(scored, key=lambda match: (-match[0], match[1]))
 
 
+def _without_fragments(matches: list[tuple], sentences: np.ndarray) -> Iterator[tuple]:
+    """The matches that neither begin nor end in the middle of a sentence with a better match."""
+    coefficients = {(first, last + 1): -negated for negated, _, first, last in matches}
+    for negated, name, first, last in matches:
+        edges = first, last + 1
+        cut = [after for after, edge in zip(np.searchsorted(sentences, edges), edges) if sentences[after] != edge]
+        if all(coefficients.get((sentences[after - 1], sentences[after]), 0) <= -negated for after in cut):
+            yield negated, name, first, last
+
+
 def _bigrams(numbers: np.ndarray, largest: int) -> np.ndarray:
     return numbers[:-1].astype(np.int64) * (largest + 1) + numbers[1:]
 
@@ -127,8 +140,8 @@ def _previous_occurrences(values: np.ndarray) -> np.ndarray:
 def _passage_cuts(words: Words, line_ends: np.ndarray, known: np.ndarray) -> list[np.ndarray]:
     """For each kind of passage, the word numbers at which one begins or ends. Templates' bigrams start at ``known``.
 
-    A line without words ends a paragraph. A sentence ends with its line, or with a word that is followed by one of
-    ``.!?`` and at least one more separator.
+    A line without words ends a paragraph. A sentence ends with its paragraph, or with a word that is followed by one
+    of ``.!?`` and at least one more separator. Sentences are the first kind, and their parts on each line another.
     """
 
     def cut_at(*cuts: np.ndarray) -> np.ndarray:
@@ -138,9 +151,9 @@ def _passage_cuts(words: Words, line_ends: np.ndarray, known: np.ndarray) -> lis
     breaks = np.searchsorted(words.starts, line_ends)
     paragraphs, lines = cut_at(breaks[1:][breaks[1:] == breaks[:-1]]), cut_at(breaks)
     stops = np.flatnonzero(np.isin(np.frombuffer(words.raw, np.uint8)[words.ends[:-1]], _SENTENCE_ENDS))
-    sentences = cut_at(lines, stops[words.starts[stops + 1] > words.ends[stops] + 1] + 1)
+    sentences = cut_at(paragraphs, stops[words.starts[stops + 1] > words.ends[stops] + 1] + 1)
     runs = (cut_at(_changes_of_wording(cuts, known)) for cuts in (paragraphs, lines))
-    return [cut_at(), paragraphs, lines, sentences, *runs]
+    return [sentences, cut_at(), paragraphs, lines, cut_at(lines, sentences), *runs]
 
 
 def _changes_of_wording(cuts: np.ndarray, known: np.ndarray) -> np.ndarray:

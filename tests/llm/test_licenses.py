@@ -21,12 +21,21 @@ def scan_slowly(text, templates, threshold):
     def bigrams(passage):
         return set(pairwise(re.findall(r"\w+", passage)))
 
+    def passages(separator):
+        first = 0
+        for passage in re.split(separator, text):
+            own, end = bigrams(passage), first + len(re.findall(r"\w+", passage))
+            negated, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in sets)
+            yield first, end, -negated, name
+            first = end
+
     best, sets = {}, [(name, bigrams(template)) for name, template in templates]
-    for passage in [text, *re.split(r"\n\W*\n", text), *text.split("\n"), *re.split(r"\n|(?<=\w)\.\W", text)]:
-        own = bigrams(passage)
-        negated, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in sets)
-        if -negated >= threshold:
-            best[name] = max(best.get(name, 0), -negated)
+    sentences = list(passages(r"\n\W*\n|(?<=\w)\.\W"))
+    others = [passage for cut in (r"\Z", r"\n\W*\n", r"\n", r"\n|(?<=\w)\.\W") for passage in passages(cut)]
+    for first, end, dice, name in sentences + others:
+        is_fragment = any(whole > dice and (a < first < b or a < end < b) for a, b, whole, _ in sentences)
+        if dice >= threshold and not is_fragment:
+            best[name] = max(best.get(name, 0), dice)
     return sorted(best.items(), key=lambda found: (-found[1], found[0]))
 
 
@@ -61,6 +70,19 @@ def test_notices_are_found_by_line_and_by_sentence(spark):
     ]
 
 
+def test_a_notice_is_compared_whole_wherever_it_wraps(spark):
+    notices = {
+        "MIT": "Released under the MIT License.",
+        "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
+    }
+    texts, expected = [], []
+    for name, notice in notices.items():
+        for gap in re.finditer(" ", notice):
+            texts.append(f"{prose(1, 40)}. {notice[: gap.start()]}\n{notice[gap.end() :]} {prose(2, 40)}")
+            expected.append([(name, 1, 1, 2)])
+    assert by_id(scan_licenses(documents(spark, texts)), "licenses") == expected
+
+
 def test_a_reworded_licence_file_goes_to_the_closest_of_two_similar_templates(spark):
     texts = [
         "Copyright 2019 Some Body\n\n" + longest_template(name).replace("the copyright holder", "“Acme”").upper()
