@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+_TEXTS_FOLDER = str(Path(__file__).with_name("license_texts"))
+
 # What each licence is called in a one-line notice.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3", "the GNU AGPL v3"],
@@ -89,7 +91,7 @@ _FULL_TEXTS_AND_HEADERS = [
 
 
 def common_templates() -> list[tuple[str, str]]:
-    """A licence and a text for the usual one-line notices, SPDX tags, file headers and short licence texts."""
+    """A licence and a text for the usual one-line notices, SPDX tags, file headers and full licence texts."""
     names = _NAMES | {
         f"CC-{short}-{version}": [f"CC {short} {version}", f"a Creative Commons {full} {version} {reach} License"]
         for short, full in _CREATIVE_COMMONS.items()
@@ -98,7 +100,7 @@ def common_templates() -> list[tuple[str, str]]:
     openings = [f"{subject} {grant}" for subject in _SUBJECTS for grant in _GRANTS]
     notices = [(spdx, f"{opening} {name}") for spdx in names for name in names[spdx] for opening in openings]
     tags = [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in names]
-    return [*notices, *tags, *_FULL_TEXTS_AND_HEADERS]
+    return [*notices, *tags, *_FULL_TEXTS_AND_HEADERS, *read_templates(_TEXTS_FOLDER)]
 
 
 def read_templates(folder: str) -> list[tuple[str, str]]:

@@ -1,7 +1,8 @@
 """Recognize licences by the Dice coefficient between the word bigrams of normalised text and of templates.
 
 A licence may be a whole document or one line of it, so each whole text, paragraph, line and sentence is a passage to
-compare. So is each run of paragraphs or lines that mostly use the templates' bigrams, such as a source file's header.
+compare. So is each run of paragraphs or lines that mostly use the short templates' bigrams, such as a source file's
+header, or those of one full text, which keeps licences apart that follow each other.
 Two sets reach a coefficient of t only if neither is smaller than t / (2 - t) times the other. This bound leaves each
 passage a narrow range of the templates in order of size, and most passages none.
 """
@@ -23,6 +24,9 @@ from starloom.llm.words import ALPHANUMERIC, Words, prefix_sums, sort_with_place
 
 _WORDS = word_table(ALPHANUMERIC)
 _SLICE_BYTES = 2**20
+# In bigrams: short templates mark runs together, and each full text marks its own. A template may be both.
+_SHORT_UP_TO = 256
+_FULL_TEXT_FROM = 64
 # A copyright statement, which differs from copy to copy, and the punctuation beyond ASCII.
 _IGNORED = r"(copyright[ \t]*(\(c\)|©|\d{4})|©[ \t]*\d{4})[^.\n]*|[\x{80}-\x{BF}\x{2000}-\x{206F}]"
 # British spellings that occur in licences, and their American forms.
@@ -71,6 +75,13 @@ class _Matcher:
         self._templates = sorted(named, key=lambda template: len(template[1]))
         self._sizes = np.array([len(bigram_set) for _, bigram_set in self._templates])
         self._known = pa.array(set().union(*(bigram_set for _, bigram_set in named)), pa.int64())
+        short = set().union(*(bigram_set for _, bigram_set in named if len(bigram_set) <= _SHORT_UP_TO))
+        self._is_short = np.isin(self._known, list(short))
+        self._full_texts = [
+            (name, np.flatnonzero(np.isin(self._known, list(bigram_set))))
+            for name, bigram_set in named
+            if len(bigram_set) >= _FULL_TEXT_FROM
+        ]
         self._threshold = threshold
         # A little less than the bound, so that rounding cannot prune a template that just reaches it.
         self._size_ratio = threshold / (2 - threshold) * (1 - 1e-9)
@@ -82,12 +93,14 @@ class _Matcher:
         previous = _previous_occurrences(_bigrams(numbers, len(vocabulary)))
         template_numbers = pc.index_in(vocabulary, self._vocabulary).fill_null(len(self._vocabulary)).to_numpy()
         bigrams = _bigrams(template_numbers[numbers], len(self._vocabulary))
-        is_known = pc.is_in(bigrams, self._known).to_numpy(zero_copy_only=False)
+        entries = pc.index_in(bigrams, self._known).fill_null(-1).to_numpy()
+        is_known = entries >= 0
+        known, entries = np.flatnonzero(is_known), entries[is_known]
         line_ends = np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n"))
 
         matches = []
-        sentences, *others = _passage_cuts(words, line_ends, np.flatnonzero(is_known))
-        for cuts in (sentences, *others):
+        sentences, paragraphs, lines, *others = _passage_cuts(words, line_ends, known[self._is_short[entries]])
+        for cuts in (sentences, paragraphs, lines, *others):
             # A bigram counts for a passage if it ends there, and has not occurred there before.
             is_new = np.append(previous < np.repeat(cuts[:-1], np.diff(cuts))[:-1], False)
             is_new[cuts[1:] - 1] = False
@@ -101,6 +114,14 @@ class _Matcher:
                 if dice >= self._threshold:
                     matches.append((-dice, name, first, last))
 
+        for name, own in self._full_texts:
+            places = known[np.isin(entries, own)]
+            least = len(own) * self._size_ratio
+            for text in np.flatnonzero(np.diff(np.searchsorted(places, words.bounds)) >= least):
+                for cuts in (paragraphs, lines):
+                    first, last = np.searchsorted(cuts, words.bounds[text : text + 2])
+                    matches += self._runs_of(name, least, bigrams, cuts[first : last + 1], places)
+
         found = [{} for _ in range(len(texts))]
         for negated, name, first, last in sorted(_without_fragments(matches, sentences)):
             edges = words.starts[[first, last]]
@@ -108,6 +129,21 @@ class _Matcher:
             found[words.text_at(edges[0])].setdefault(name, (name, -negated, *(lines + 1).tolist()))
         return {"licenses": [list(own.values()) for own in found]}
 
+    def _runs_of(
+        self, name: str, least: float, bigrams: np.ndarray, cuts: np.ndarray, places: np.ndarray
+    ) -> Iterator[tuple]:
+        """The runs in one text that state the licence whose bigrams start at ``places``. That takes ``least``."""
+        cuts = np.concatenate([cuts[:1], _changes_of_wording(cuts, places), cuts[-1:]])
+        for run in np.flatnonzero(np.diff(np.searchsorted(places, cuts)) >= least):
+            first, last = cuts[run], cuts[run + 1] - 1
+            passage = set(bigrams[first:last].tolist())
+            smallest = np.searchsorted(self._sizes, len(passage) * self._size_ratio, "left")
+            beyond = np.searchsorted(self._sizes, len(passage) / self._size_ratio, "right")
+            if smallest < beyond:
+                dice, closest = self._best(passage, smallest, beyond)
+                if dice >= self._threshold and closest == name:
+                    yield -dice, name, first, last
+
     def _best(self, passage: set[int], smallest: int, beyond: int) -> tuple[float, str]:
         candidates = self._templates[smallest:beyond]
         scored = ((2 * len(passage & bigrams) / (len(passage) + len(bigrams)), name) for name, bigrams in candidates)
@@ -153,7 +189,7 @@ def _passage_cuts(words: Words, line_ends: np.ndarray, known: np.ndarray) -> lis
     stops = np.flatnonzero(np.isin(np.frombuffer(words.raw, np.uint8)[words.ends[:-1]], _SENTENCE_ENDS))
     sentences = cut_at(paragraphs, stops[words.starts[stops + 1] > words.ends[stops] + 1] + 1)
     runs = (cut_at(_changes_of_wording(cuts, known)) for cuts in (paragraphs, lines))
-    return [sentences, cut_at(), paragraphs, lines, cut_at(lines, sentences), *runs]
+    return [sentences, paragraphs, lines, cut_at(), cut_at(lines, sentences), *runs]
 
 
 def _changes_of_wording(cuts: np.ndarray, known: np.ndarray) -> np.ndarray:

@@ -103,6 +103,21 @@ def test_a_licence_of_several_paragraphs_is_found_inside_a_longer_file(spark, ga
     assert by_id(scan_licenses(documents(spark, texts).coalesce(1)), "licenses") == expected
 
 
+def test_the_query_knows_full_texts_alone_embedded_and_one_after_another(spark, tmp_path):
+    names = ["Apache-2.0", "CC-BY-3.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0", "CC0-1.0", "GFDL-1.3", "GPL-2.0", "GPL-3.0"]
+    names += ["ISC", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"]
+    texts, expected = [], []
+    for name in names:
+        # Without the appendix, whose sample header would give the licence away.
+        terms = re.split(r"END OF TERMS AND CONDITIONS|\nExhibit A - ", longest_template(name))[0]
+        assert len(terms.split()) > 100
+        texts += [terms, f"{prose(1, 3000)}\n\n{terms}\n\n{prose(2, 3000)}", f"{longest_template('MIT')}\n\n{terms}"]
+        expected += [{name}, {name}, {name, "MIT"}]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(document_licenses(spark, str(tmp_path)), "licenses")
+    assert [{match.license for match in own} for own in found] == expected
+
+
 def test_a_foreign_line_does_not_break_a_licence_apart(spark):
     paragraphs = re.split(r"(?<=[a-z][.:]) ", longest_template("MIT"))
     paragraphs[2] += f"\n{prose(3, 8)}"
