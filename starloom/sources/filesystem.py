@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def read_heads(spark: SparkSession, uris: Iterable[str], size: int) -> Iterator[bytes]:
+    """The first ``size`` bytes of each file, unpacked as Spark's text reader would."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    to_path, to_uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
+    open_unpacked = jvm.org.apache.spark.sql.execution.datasources.CodecStreams.createInputStream
+    for uri in uris:
+        stream = open_unpacked(settings, to_path(to_uri(uri)))
+        try:
+            yield bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Methods take paths relative to it."""
 

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import SourceError, Warehouse
 from starloom.deliveries.queries import csv_round_trip
@@ -45,6 +46,30 @@ def test_lines_keep_their_order_and_numbers_across_splits(spark, tmp_path, name,
     assert rows_of(numbered, "line_no", "order_id") == list(enumerate(orders, start=1))
 
 
+@pytest.mark.parametrize("header", ["Order ID", "long " * 4000], ids=["short header", "long header"])
+def test_a_file_with_cr_ends_is_split_over_tasks(spark, tmp_path, header):
+    lines = [header, *(f"O-{number:04}" for number in range(3000))]
+    for name, line_end in {"old mac [1].csv": "\r", "unix.csv": "\n", "windows.csv": "\r\n"}.items():
+        (tmp_path / name).write_bytes(line_end.join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
+        records = read_records(spark, str(tmp_path)).where("length(raw) > 0")
+    # Each task writes one file of the snapshot.
+    by_file = records.withColumn("task", F.input_file_name()).toPandas().sort_values("record_no").groupby("file_id")
+    assert len(by_file) == 3
+    for _, own in by_file:
+        assert [raw.decode() for raw in own.raw] == lines
+        assert own.task.value_counts().max() < len(lines) / 2
+
+
+def test_a_file_that_is_split_at_cr_keeps_other_line_ends_and_quoted_ones(spark, tmp_path):
+    text = "a,b\r" * 100 + '"x\r\ny","é\r\r"\r"\n",c\r\nd,e\nf,"\n\r"\r' * 20 + "g,h"
+    (tmp_path / "file.csv").write_bytes(text.encode("latin-1"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+        records = read_records(spark, str(tmp_path)).where("length(raw) > 0").orderBy("record_no")
+    found = [fields for fields, in records.select(split_record("raw")).collect()]
+    assert found == list(csv.reader(io.StringIO(text, newline="")))
+
+
 def test_a_first_date_far_down_its_file_still_sets_the_style(either_session):
     texts = {
         1: ["Order Date,Ship Date", *["3-4-2014,NA"] * 40, "3-4-2014,31-7-2012", "3-4-2014,3-4-2014"],
