@@ -98,15 +98,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of secrets by rule, a digest of their spans, and all spans, learned ones too."""
+    """Each document's number of secrets by rule, a digest of their spans, and all spans, learned ones too.
+
+    A rule's span is its whole match, so that of an assignment begins at its keyword.
+    """
     docs = read_table(spark, data_dir, "documents")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def span(secret: Column) -> Column:
+        kind_no = F.array_position(F.lit([*RULES, LEARNED]), secret["kind"])
+        spelt = F.concat_ws(":", secret["kind"], secret["match_start"], secret["end"])
+        return F.struct(secret["match_start"].alias("start"), kind_no.alias("kind_no"), spelt.alias("spelt"))
+
     def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(secrets, span))["spelt"], ",")
 
     return scan_secrets(docs, learn_formats(docs)).select(
         "doc_id",

@@ -179,21 +179,27 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats, min_bits: float = 14.0
     ``min_bits`` and that no rule's secret contains has the kind ``format``, and also its ``bits`` and the kind that it
     is ``like``. A null or empty text has no secrets and stays as it is. Rows are scanned one by one, repeated ones
     too, and no rows give no rows.
+
+    ``match_start`` is where the whole match begins: at the keyword of an assignment, and otherwise at ``start``. Only
+    the secret itself is redacted.
     """
-    secret = "struct<kind: string, start: long, end: long, bits: double, like: string>"
+    secret = "struct<kind: string, start: long, end: long, bits: double, like: string, match_start: long>"
     outputs = f"secrets array<{secret}>, redacted_text string"
     kernel = partial(_scan, formats, min_bits)
     return with_computed(docs, kernel, [as_text(text)], outputs, if_null={"redacted_text": text})
 
 
-def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, str, int, int]]:
-    """The row, kind, secret, start and end of every match. A fast search first finds the few texts that have any."""
+def _rule_matches(texts: pa.Array) -> Iterator[tuple[int, str, str, int, int, int]]:
+    """Every match's row, kind and secret, the secret's start and end, and the start of the whole match.
+
+    A fast search first finds the few texts that have any.
+    """
     for kind, (pattern, least) in RULES.items():
         compiled = re.compile(pattern, re.ASCII)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             for match in compiled.finditer(texts[row].as_py()):
                 if len(secret := match[compiled.groups]) >= least:
-                    yield row, kind, secret, *match.span(compiled.groups)
+                    yield row, kind, secret, *match.span(compiled.groups), match.start()
 
 
 def _observe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,8 +223,8 @@ def _scan(formats: SecretFormats, min_bits: float, texts: pa.Array) -> dict:
     secrets = [[] for _ in range(len(texts))]
     # A text has no more code points than bytes, so its stretch of this array has room for them.
     is_found = np.zeros(len(tokens.raw), bool)
-    for row, kind, _, start, end in _rule_matches(texts):
-        secrets[row].append((kind, start, end, None, None))
+    for row, kind, _, start, end, match_start in _rule_matches(texts):
+        secrets[row].append((kind, start, end, None, None, match_start))
         is_found[tokens.offsets[row] :][start:end] = True
 
     is_long = tokens.ends - tokens.starts >= _MIN_TOKEN
@@ -234,7 +240,7 @@ def _scan(formats: SecretFormats, min_bits: float, texts: pa.Array) -> dict:
     starts = np.array([start for start, *_ in likely], np.int64)
     for row, start, (_, length, score) in zip(tokens.text_at(starts), tokens.code_point_offsets(starts), likely):
         if not is_found[tokens.offsets[row] + start :][:length].all():
-            secrets[row].append((LEARNED, start, start + length, *score))
+            secrets[row].append((LEARNED, start, start + length, *score, start))
 
     return {
         "secrets": [sorted(own, key=lambda secret: secret[1]) for own in secrets],

@@ -23,7 +23,7 @@ def made_up(seed, count, prefix="acme_", characters=string.ascii_uppercase + "23
 
 def rule_spans(text):
     """Match without any least length, and then drop the matches that are too short."""
-    spans = [("assign", *match.span(2)) for match in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -89,6 +89,14 @@ def test_the_query_matches_the_plain_rules(spark, tmp_path):
     assert all(sum(row[column] for row in found) > 20 for column in range(3))
 
 
+def test_an_assignment_is_listed_from_its_keyword_on(spark, tmp_path):
+    texts = [f'é token = "{"0a" * 12}"', "0" * 24 + "api_key=hunter22", "AKIA" + "Z" * 16 + "TOKEN:hunter22"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:35,hex:11:35", "hex:0:25,assign:24:40", "access:0:25,assign:20:34"]
+    found = by_id(document_secrets(spark, str(tmp_path)), "base_sha256")
+    assert found == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
+
+
 def test_a_redacted_text_can_be_scanned_again(spark, formats):
     once = scan_secrets(documents(spark, ["token = abcdef1 ends", "nothing to hide", None]), formats)
     twice = scan_secrets(once, formats, text="redacted_text")
