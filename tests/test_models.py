@@ -222,3 +222,30 @@ def test_every_path_counts_however_the_work_is_divided(spark, monkeypatch, sizes
     rows = [(customer, product, "1-1-2020") for customer, owned in history.items() for product in owned]
     lines = table(spark, "customer_id string, product_id string, order_date string", rows)
     assert rows_of(recommend_products(lines, CUTOFF)) == list(recommend_slowly(history))
+
+
+def test_a_customer_who_owns_everything_does_not_make_everyone_rank_everything(spark, monkeypatch):
+    history = {f"c{number:03}": {"best seller", f"p{number:04}"} for number in range(200)}
+    history["walk-in"] = {"best seller", *(f"p{number:04}" for number in range(4000))}
+    rows = [(customer, product, "1-1-2020") for customer, owned in history.items() for product in owned]
+    lines = table(spark, "customer_id string, product_id string, order_date string", rows)
+    terms, best_unowned = [], recommendations._best_unowned
+
+    def counting(owned, reached, *others):
+        terms.append(reached.count())
+        return best_unowned(owned, reached, *others)
+
+    monkeypatch.setattr(recommendations, "_best_unowned", counting)
+    assert rows_of(recommend_products(lines, CUTOFF)) == list(recommend_slowly(history))
+    assert terms[0] < 20 * len(history)
+
+
+def test_long_lists_are_read_as_far_as_the_ranks_need(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_FEW_BUYERS", 8)
+    monkeypatch.setattr(recommendations, "_PRODUCTS_PER_TILE", 4)
+    draw, products = random.Random(4), [f"p{number:03}" for number in range(300)]
+    weights = [1 / rank for rank in range(1, 301)]
+    history = {f"c{number:03}": set(draw.choices(products, weights, k=draw.randrange(1, 20))) for number in range(300)}
+    rows = [(customer, product, "1-1-2020") for customer, owned in history.items() for product in owned]
+    lines = table(spark, "customer_id string, product_id string, order_date string", rows)
+    assert rows_of(recommend_products(lines, CUTOFF)) == list(recommend_slowly(history))
