@@ -1,14 +1,25 @@
-"""How well one column determines another, for many pairs of columns in one scan."""
+"""How well one column determines another, for many pairs of columns at once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.sizing import spread
+from starloom.operators.sizing import shuffle_partitions, spread
+
+# These sizes divide the work. No count depends on them.
+_FEW_KEYS = 1000
+_LINES_PER_TASK = 500_000
+_BYTES_AT_ONCE = 2**24
+# A line is its values joined by bars. Escaping leaves no bar within a value, and no value that reads like this null.
+_NULL = b"\\0"
+_TOTALS = ("lines", "keys", "conflicting_keys", "agreeing_lines")
 
 
 def count_value_pairs(rows: DataFrame, pairs: Sequence[tuple[str, str]], **extras: Column) -> DataFrame:
@@ -26,17 +37,114 @@ def dependency_strengths(rows: DataFrame, pairs: Sequence[tuple[str, str]], null
     """One row per ``(key_column, dependent_column)``, over the rows that have a key.
 
     ``agreeing_lines`` are those that hold their key's most frequent dependent value, and ``strength`` is their share.
-    Without ``null_is_value``, rows that lack the dependent value are left out too.
+    Without ``null_is_value``, rows that lack the dependent value are left out too. Values compare exactly, as text.
     """
-    counts = count_value_pairs(rows, pairs).dropna(subset=["key"] if null_is_value else ["key", "value"])
-    by_key = counts.groupBy("pair_no", "key").agg(F.sum("lines").alias("lines"), F.max("lines").alias("agreeing_lines"))
-    totals = by_key.groupBy("pair_no").agg(
-        F.sum("lines").alias("lines"),
-        F.count("*").alias("keys"),
-        F.count_if(F.col("agreeing_lines") < F.col("lines")).alias("conflicting_keys"),
-        F.sum("agreeing_lines").alias("agreeing_lines"),
-    )
     keys, dependents = zip(*pairs)
+    sizes = rows.agg(F.count("*"), *(F.approx_count_distinct(f"`{key}`", 0.2) for key in dict.fromkeys(keys)))
+    count, *distinct = sizes.first()
+    has_many = {key: values > _FEW_KEYS for key, values in zip(dict.fromkeys(keys), distinct)}
+    tallies = []
+    for by_key in sorted(set(has_many.values())):
+        chosen = {number: pair for number, pair in enumerate(pairs) if has_many[pair[0]] == by_key}
+        tallies.append(_tally(rows, count, chosen, null_is_value, by_key))
+
+    sums = [F.sum(name).alias(name) for name in _TOTALS]
+    per_value = reduce(DataFrame.union, tallies).groupBy("pair_no", "key", "value").agg(*sums)
+    per_key = per_value.groupBy("pair_no", "key").agg(*sums, F.max("lines").alias("most"))
+    totals = per_key.selectExpr(
+        "pair_no",
+        "lines",
+        "nvl(keys, 1) AS keys",
+        "nvl(conflicting_keys, int(most < lines)) AS conflicting_keys",
+        "nvl(agreeing_lines, most) AS agreeing_lines",
+    )
+    totals = totals.groupBy("pair_no").agg(*sums)
     names = pa.table({"pair_no": range(len(pairs)), "key_column": keys, "dependent_column": dependents})
     every_pair = rows.sparkSession.createDataFrame(names).join(totals, "pair_no", "left").fillna(0).drop("pair_no")
     return every_pair.withColumn("strength", F.try_divide("agreeing_lines", "lines"))
+
+
+def _tally(
+    rows: DataFrame, count: int, pairs: Mapping[int, tuple[str, str]], null_is_value: bool, by_key: bool
+) -> DataFrame:
+    """Per ``pair_no``, the `_TOTALS` of the keys that a task saw whole, and the others' lines by ``key`` and ``value``.
+
+    ``by_key`` shuffles each row once per key column, however many columns depend on it, and sorts by the key's hash.
+    Only the first and last key of a stretch can then go on elsewhere, as a hot key does over many tasks. Otherwise rows
+    are counted where they lie, which suits keys with few values. The functions are local so that Spark sends them to
+    executors that lack this package.
+    """
+    keys = list(dict.fromkeys(key for key, _ in pairs.values()))
+    columns = list(dict.fromkeys(name for pair in pairs.values() for name in pair))
+    fields = {"pair_no": pa.int64(), "key": pa.binary(), "value": pa.binary()} | dict.fromkeys(_TOTALS, pa.int64())
+
+    def batch(size: int, **known: Sequence) -> pa.RecordBatch:
+        return pa.record_batch([known.get(name, pa.nulls(size)) for name in fields], pa.schema(fields))
+
+    def tally(lines: pa.Array, is_open: np.ndarray, own: Mapping[int, tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+        cells, coded = pc.split_pattern(lines, "|").flatten(), {}
+        for name in {name for pair in own.values() for name in pair}:
+            column = cells.take(np.arange(columns.index(name), len(cells), len(columns))).dictionary_encode()
+            codes = column.indices.to_numpy().astype(np.int64)
+            coded[name] = codes, column.dictionary, codes != column.dictionary.index(_NULL).as_py()
+        for number, pair in own.items():
+            (key_codes, key_names, has_key), (value_codes, value_names, has_value) = map(coded.get, pair)
+            both = (key_codes << 32 | value_codes)[has_key & (has_value | null_is_value)]
+            both, counts = np.unique(both, return_counts=True)
+            key, value, open_keys = both >> 32, both & (2**32 - 1), np.zeros(len(key_names), bool)
+            open_keys[key_codes[is_open]] = True
+            part = open_keys[key]
+            if size := int(part.sum()):
+                named = {"key": key_names.take(key[part]), "value": value_names.take(value[part])}
+                yield batch(size, pair_no=np.full(size, number), lines=counts[part], **named)
+            if len(firsts := np.flatnonzero(np.diff(key[~part], prepend=-1))):
+                seen, most = np.add.reduceat(counts[~part], firsts), np.maximum.reduceat(counts[~part], firsts)
+                totals = [seen.sum()], [len(seen)], [(most < seen).sum()], [most.sum()]
+                yield batch(1, pair_no=[number], **dict(zip(_TOTALS, totals)))
+
+    def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for arrived in filter(len, batches):
+            held.append(arrived)
+            size += arrived.nbytes
+            if size >= _BYTES_AT_ONCE:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def tally_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in stretches(batches):
+            yield from tally(stretch["line"].combine_chunks(), np.ones(len(stretch), bool), pairs)
+
+    def tally_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in stretches(batches):
+            hashes, key_numbers = stretch["hash"].to_numpy(), stretch["key_no"].to_numpy()
+            lines, is_open = stretch["line"].combine_chunks(), (hashes == hashes[0]) | (hashes == hashes[-1])
+            for key_no in np.unique(key_numbers):
+                own = {number: pair for number, pair in pairs.items() if pair[0] == keys[key_no]}
+                yield from tally(lines.filter(key_numbers == key_no), is_open[key_numbers == key_no], own)
+
+    schema = ", ".join(["pair_no long, key binary, value binary", *(f"{name} long" for name in _TOTALS)])
+    texts = {name: F.col(f"`{name}`").cast("string") for name in columns}
+    line = F.concat_ws("|", *map(_escaped, texts.values())).cast("binary").alias("line")
+    if not by_key:
+        return rows.select(line).mapInArrow(tally_in_place, schema)
+    hashes = F.array(*(F.when(texts[key].isNotNull(), F.xxhash64(texts[key])) for key in keys))
+    # A range can end between any two runs of 1,024 input rows, so a hot key is spread even if it lies in one file.
+    origin = F.shiftright(F.monotonically_increasing_id(), 10)
+    return (
+        rows.select(line, hashes.alias("hashes"), origin.alias("origin"))
+        .select("line", "origin", F.posexplode("hashes").alias("key_no", "hash"))
+        .where("hash IS NOT NULL")
+        .repartitionByRange(
+            max(shuffle_partitions(rows.sparkSession), count * len(keys) // _LINES_PER_TASK), "hash", "origin"
+        )
+        .sortWithinPartitions("hash")
+        .mapInArrow(tally_sorted, schema)
+    )
+
+
+def _escaped(text: Column) -> Column:
+    without_bars = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\/"))
+    return F.coalesce(without_bars, F.lit(_NULL.decode()))

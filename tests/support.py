@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -61,6 +61,21 @@ def assert_plan_scales(rows: DataFrame) -> None:
         assert re.search(r"\w*Scan", broadcast)[0] == "LocalTableScan", plan
 
 
+def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows all stages of ``job`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def written() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(stages.apply, range(stages.size()))}
+
+    earlier = written()
+    job()
+    return sum(rows for stage, rows in written().items() if stage not in earlier)
+
+
 def fetch(data_dir: str | Path, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement over a data folder."""
     with database(data_dir) as connection:
