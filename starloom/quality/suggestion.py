@@ -143,11 +143,11 @@ def _measure_strengths(rows: DataFrame, labels: dict[str, Suggestion]) -> Streng
     pairs = [(key, other) for key, other in permutations(labels, 2) if _could_determine(labels[key], labels[other])]
     if not pairs:
         return {}
-    hashed = rows.select(*(F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in labels))
+    # Different values of other types may be spelt alike as text.
+    others = (name for name in labels if not isinstance(rows.schema[name].dataType, StringType))
+    comparable = rows.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in others})
     blind = [("_nothing", name) for name in labels]
-    measured = dependency_strengths(
-        hashed.withColumn("_nothing", F.lit(0).cast("long")), pairs + blind, null_is_value=False
-    )
+    measured = dependency_strengths(comparable.withColumn("_nothing", F.lit("")), pairs + blind, null_is_value=False)
     errors = {
         (pair.key_column, pair.dependent_column): (pair.lines - pair.agreeing_lines) / (pair.lines - pair.keys)
         for pair in measured.where("lines > keys").collect()
