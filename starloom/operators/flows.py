@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.lookup import Lookup, attach
 from starloom.operators.sizing import broadcast_limit, shuffle_partitions
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize_counted
 
-# A node with more links than this is split into several lanes, each of which may go to another task.
-LANE_SIZE = 10_000
+# One task streams through a lane of up to about so many links.
+LANE_SIZE = 2**24
+_LANES_PER_CORE = 2
 _VALUE_ROW_BYTES = 24
 
 Send = Callable[[DataFrame], DataFrame]
@@ -26,31 +27,38 @@ def flow_along(links: DataFrame, most_nodes: int, lane_size: int = LANE_SIZE) ->
     ``most_nodes`` is a counted bound on the rows of values. If it is within the broadcast threshold, the values are
     broadcast. Otherwise the links are partitioned and sorted once, and only the values are shuffled to them. They are
     cached for the length of the ``with`` block, and a partition that is lost is rebuilt from their written copy.
+
+    The partitions are lanes from one of ``side`` groups of nodes to one of as many groups of targets. A step therefore
+    shuffles at most ``side`` values and ``side`` partial sums per node, and a hub is spread over that many tasks.
     """
-    spark, links = links.sparkSession, materialize(links)
+    spark, (links, count) = links.sparkSession, materialize_counted(links)
     if most_nodes * _VALUE_ROW_BYTES <= broadcast_limit(spark):
         yield lambda values: _received(links.join(F.broadcast(values), "node"))
         return
 
-    hubs = materialize(links.groupBy("node").agg(F.ceil(F.count("*") / lane_size).alias("lanes")).where("lanes > 1"))
-    lanes = F.coalesce("lanes", F.lit(1))
-    placed = (
-        attach(links, Lookup(hubs, ["node"], ["lanes"]))
-        .select("node", F.pmod(F.xxhash64("target"), lanes).alias("lane"), "target", "share")
-        .repartition(shuffle_partitions(spark), "node", "lane")
-        .sortWithinPartitions("node", "lane")
+    side = math.ceil(math.sqrt(max(_LANES_PER_CORE * spark.sparkContext.defaultParallelism, count / lane_size)))
+    lane = F.pmod(F.xxhash64("node"), side) * side + F.pmod(F.xxhash64(F.lit(1), "target"), side)
+    links = links.withColumn("lane", lane.cast("int"))
+    placed = links.repartitionById(side**2, "lane").sortWithinPartitions("node", "lane").persist()
+    routes = (
+        placed.select("node", "lane")
+        .distinct()
+        .repartition(shuffle_partitions(spark), "node")
+        .sortWithinPartitions("node")
         .persist()
     )
 
     def send(values: DataFrame) -> DataFrame:
-        per_lane = values.join(hubs, "node", "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        per_lane = routes.join(values.hint("merge"), "node").repartitionById(side**2, "lane")
         return _received(placed.join(per_lane.hint("merge"), ["node", "lane"]))
 
     try:
         # Spark relies on the partitioning of a cache only once the cache is filled.
         placed.count()
+        routes.count()
         yield send
     finally:
+        routes.unpersist()
         placed.unpersist()
 
 

@@ -15,7 +15,7 @@ from starloom.reports.sales import margins
 from starloom.retail.model import CUSTOMER, EXPORT, SALES_STAR
 from starloom.retail.tables import StoredStar, export_records, order_lines
 from starloom.sources.csv_files import CsvFiles
-from tests.support import assert_plan_scales, plan_of, rows_of, settings, table
+from tests.support import assert_plan_scales, plan_of, rows_of, settings, shuffled_rows, table
 
 
 @pytest.fixture(autouse=True)
@@ -74,6 +74,14 @@ def test_iterating_over_a_large_graph_shuffles_the_values_and_not_the_links(as_i
     assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
 
 
+def test_a_step_shuffles_few_rows_per_node_however_many_partitions_there_are(as_if_large):
+    links = as_if_large.range(400 * 400).selectExpr("id % 400 AS node", "id div 400 AS target", "1D AS share")
+    values, received = as_if_large.range(400).selectExpr("id AS node", "1D AS value"), []
+    with settings(as_if_large, {"spark.sql.shuffle.partitions": "100"}), flow_along(links, 400) as send:
+        assert shuffled_rows(as_if_large, lambda: received.extend(rows_of(send(values)))) < 400 * 50
+    assert received == [(node, 400.0) for node in range(400)]
+
+
 def test_plans_that_would_not_scale_are_caught(as_if_large, small_data):
     lines = order_lines(as_if_large, small_data).select("row_id")
     numbered = lines.select(F.row_number().over(Window.orderBy("row_id")))
